@@ -5,18 +5,25 @@ as written less the white space between tokens. ``from_json`` alone does not giv
 ``1.50`` into ``1.5``, rounds long decimals, respells escapes inside nested values, ignores whatever
 follows the first object, and lets the first of two equal field names win.
 
-So a document is *shielded* before ``from_json`` sees it. Its escapes are doubled, and numbers that
-would not survive become strings that start with ``\#``. No valid JSON string holds that escape, so
-the mark cannot be mistaken for data. :func:`text_of` and :func:`fields_of` take the shield off
-again, and only for the values that a job uses.
+So a document is *shielded* before ``from_json`` sees it:
 
-Arguments that name a value are column names or SQL expressions.
+- Its escapes are doubled, so that parsing gives them back as written.
+- A number that would not survive becomes a string that starts with ``\#``.
+- A last field named ``\#`` is added, which the parser reaches only if nothing follows the object.
+- Where types matter, a string that could pass for another type gets ``\!`` in front.
+
+No valid JSON holds those two escapes, so the marks cannot be mistaken for data. :func:`text_of`
+and :func:`fields_of` take the shield off again. They take and give SQL, for the ``outputs`` of the
+``with_*`` functions, in which the parsed document is called ``doc``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+# How an object field is read: as a map, or only far enough to tell that it is an object.
+AS_MAP = "map<string,string>"
+SKIPPED = "struct<unread:string>"
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
@@ -27,7 +34,7 @@ _UP_TO_LAST_BRACE = r"(?s)\A(.*)\}[ \t\n\r]*\z"
 _VALID_ESCAPE = r'(\\["\\])|\\(?=[/bfnrt]|u[0-9a-fA-F]{4})'
 
 _BETWEEN_TOKENS = r'[^"0123456789-]*'
-_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_STRING = r'"[^"\\]*(?:"|(?:\\.[^"\\]*)++")'
 _SAFE_INTEGER = r"(?!-0)-?\d+(?![\d.eE])"
 _NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 # Anchored at the previous match and skipping whole tokens, so it never starts inside a string.
@@ -35,133 +42,128 @@ _FRAGILE_NUMBER = (
     rf"\G((?:{_BETWEEN_TOKENS}(?:{_STRING}|{_SAFE_INTEGER}))*+{_BETWEEN_TOKENS})({_NUMBER})(?!\s*:)"
 )
 
-# The opening quote of a string that, once parsed, could pass for a value of another type.
-_AMBIGUOUS_STRING = r'"(?<!\\")(?=[-0-9\[{]|true"|false")'
+_AMBIGUOUS_STRING_START = r'"(?<!\\")(?=[-0-9\[{]|true"|false")'
 _MARKS = r'\A\\!|"\\\\#([^"\\]*)"|(?<!\\)(")\\\\!'
 
-_MAP = "map<string,string>"
-_SKIPPED_OBJECT = "struct<unread:string>"
-
 
 def with_document(
     rows: DataFrame,
     source: str,
     texts: Sequence[str],
     objects: Sequence[str],
+    outputs: Mapping[str, str],
     *,
-    read_objects: bool = True,
+    object_type: str = AS_MAP,
     keep_types: bool = False,
 ) -> DataFrame:
-    """Add ``document``, a struct of the named fields of the JSON object in column ``source``.
+    """Add ``outputs``, computed from the named fields of the JSON object in column ``source``.
 
-    ``document`` is null unless ``source`` is exactly one JSON object in which each of ``objects``
-    is an object, null or absent. Read ``texts`` with :func:`text_of` and ``objects`` with
-    :func:`fields_of`. Without ``read_objects`` the objects can only be tested for null, which
-    halves the work. ``keep_types`` makes :func:`types_of` work on them.
+    ``doc`` is null unless ``source`` is exactly one JSON object in which each of ``objects`` is an
+    object, null or absent. ``keep_types`` makes :func:`types_of` work on those.
     """
 
-    def parse(text: str, object_type: str) -> str:
-        fields = [f"`{name}` string" for name in (*texts, r"\#")]
-        fields += [f"`{name}` {object_type}" for name in objects]
-        return _from_json(text, ", ".join(fields))
+    def parse(text: str, objects_as: str) -> str:
+        return _parse(text, dict.fromkeys(texts, "string") | dict.fromkeys(objects, objects_as))
 
-    sealed = _sealed(source)
-    shielded = _shield_numbers(sealed)
-    marked = _mark_strings(shielded)
-    if read_objects:
-        parsed = rows.withColumn("document", F.expr(parse(marked if keep_types else shielded, _MAP)))
+    shielded, parsed = _sealed(source), parse("_json", object_type)
+    if object_type == SKIPPED:
+        # Numbers then need no shield, unless a text shows a fraction, a zero or a nested string.
+        joined = ", ".join(f"doc.`{name}`" for name in texts)
+        suspect = rf"""concat_ws(' ', {joined}) RLIKE r'[."0](?<!\d0)'"""
+        again = parse(_shield_numbers("_json"), object_type)
+        parsed = _let("doc", parsed, f"IF({suspect}, {again}, doc)")
     else:
-        # Numbers need no shield unless a text turns out to hold a fraction, a zero or nesting.
-        joined_texts = ", ".join(f"document.`{name}`" for name in texts)
-        second_look = f"""
-            IF(concat_ws(' ', {joined_texts}) RLIKE r'[."]|\\b0',
-               {parse(shielded, _SKIPPED_OBJECT)}, document)"""
-        parsed = rows.withColumn("document", F.expr(parse(sealed, _SKIPPED_OBJECT)))
-        parsed = parsed.withColumn("document", F.expr(second_look))
+        shielded = _shield_numbers(shielded)
 
     # A field of the wrong type spoils the parse even if a later field of that name replaces it.
     # Only spoilt documents are parsed again, to look at the last field of each name.
-    last_are_objects = " AND ".join(
-        f"startswith(coalesce(again.`{name}`, '{{'), '{{')" for name in objects
-    )
-    valid = rf"""
-        document.`\#` IS NOT NULL AND (
-            document.corrupt IS NULL
-            OR exists(array({parse(marked, "string")}),
-                      again -> again.corrupt IS NULL AND {last_are_objects}))"""
-    return _settle(parsed, f"IF({valid}, document, NULL)")
-
-
-def with_loose_document(rows: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
-    """Like :func:`with_document` for fields of any type; see :func:`object_in`."""
-    fields = ", ".join(f"`{name}` string" for name in (*names, r"\#"))
-    marked = _mark_strings(_shield_numbers(_sealed(source)))
-    parsed = rows.withColumn("document", F.expr(_from_json(marked, fields)))
-    return _settle(
-        parsed, r"IF(document.corrupt IS NULL AND document.`\#` IS NOT NULL, document, NULL)"
+    are_objects = " AND ".join(f"coalesce(left(last.`{name}`, 1) = '{{', true)" for name in objects)
+    ends_well = _let(
+        "last", parse(_mark_strings("_json"), "string"), f"last.corrupt IS NULL AND {are_objects}"
     )
+    valid = rf"doc.`\#` IS NOT NULL AND (doc.corrupt IS NULL OR {ends_well})"
+    document = _let("doc", parsed, f"IF({valid}, doc, NULL)")
+    return _add(rows, _mark_strings(shielded) if keep_types else shielded, document, outputs)
 
 
-def with_flat_document(rows: DataFrame, source: str) -> DataFrame:
-    """Add ``document``, the whole JSON object in ``source`` for :func:`fields_of`, or null."""
-    wrapped = rf"""concat(r'{{"\\#":', {_shield_numbers(_sealed(source))}, '}}')"""
-    parsed = rows.withColumn("document", F.expr(_from_json(wrapped, rf"`\#` {_MAP}")))
-    return _settle(
-        parsed,
-        r"""IF(document.corrupt IS NULL AND map_contains_key(document.`\#`, r'\#'),
-               map_filter(document.`\#`, (name, value) -> name != r'\#'), NULL)""",
+def with_loose_document(
+    rows: DataFrame, source: str, names: Sequence[str], outputs: Mapping[str, str]
+) -> DataFrame:
+    """Like :func:`with_document`, for fields that may have any type; see :func:`object_in`."""
+    parsed = _parse("_json", dict.fromkeys(names, "string"))
+    document = _let("doc", parsed, r"IF(doc.corrupt IS NULL AND doc.`\#` IS NOT NULL, doc, NULL)")
+    return _add(rows, _mark_strings(_shield_numbers(_sealed(source))), document, outputs)
+
+
+def with_flat_document(rows: DataFrame, source: str, outputs: Mapping[str, str]) -> DataFrame:
+    """Like :func:`with_document`, where ``doc`` is the whole object, for :func:`fields_of`."""
+    # Spark reports errors only for a struct, so the object becomes the one field of another.
+    wrapped = rf"""concat(r'{{"\\!":', {_shield_numbers(_sealed(source))}, '}}')"""
+    document = _let(
+        "doc",
+        _parse("_json", {r"\!": AS_MAP}),
+        r"""IF(doc.corrupt IS NULL AND map_contains_key(doc.`\!`, r'\#'),
+               map_filter(doc.`\!`, (name, value) -> name != r'\#'), NULL)""",
     )
+    return _add(rows, wrapped, document, outputs)
 
 
-def text_of(value: str) -> Column:
-    """The exact text of one field of a document."""
-    return F.expr(_text(value))
+def text_of(value: str) -> str:
+    """The exact text of one field."""
+    unmarked = f"regexp_replace({value}, r'{_MARKS}', '$1$2')"
+    quotable = rf"""regexp_replace({unmarked}, r'\\(.)|(")', r'\\$1$2')"""
+    return rf"""IF(contains({value}, r'\'),
+        IF(startswith({value}, r'\#'), substr({value}, 3),
+           from_json(concat('["', {quotable}, '"]'), 'array<string>')[0]),
+        {value})"""
 
 
-def object_in(value: str) -> Column:
-    """A field of a loose document for :func:`fields_of`, or null if it is not an object."""
-    return F.expr(f"IF(startswith({value}, '{{'), from_json({value}, '{_MAP}', {_STRICT}), NULL)")
+def object_in(value: str) -> str:
+    """A field of a loose document as an object, or null if it is something else."""
+    return f"IF(startswith({value}, '{{'), from_json({value}, '{AS_MAP}', {_STRICT}), NULL)"
 
 
-def fields_of(json_object: str) -> Column:
+def fields_of(json_object: str) -> str:
     """A map from the names of an object's fields to their texts; the last of a name counts."""
-    return F.expr(
-        f"transform_values({_last_of_each_name(json_object)}, (name, value) -> {_text('value')})"
-    )
+    return _map_each_value(json_object, text_of("value"))
 
 
-def types_of(json_object: str) -> Column:
+def types_of(json_object: str) -> str:
     """A map from the names of an object's fields to their JSON types."""
-    return F.expr(
-        rf"""transform_values({_last_of_each_name(json_object)}, (name, value) -> CASE
-            WHEN value IS NULL THEN 'null'
-            WHEN value IN ('true', 'false') THEN 'boolean'
-            WHEN startswith(value, '{{') THEN 'object'
-            WHEN startswith(value, '[') THEN 'array'
-            WHEN value = r'\#-0' OR startswith(value, '-') OR left(value, 1) BETWEEN '0' AND '9'
-                THEN 'integer'
-            WHEN startswith(value, r'\#') THEN 'decimal'
-            ELSE 'string' END)"""
-    )
+    json_type = r"""CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN value IN ('true', 'false') THEN 'boolean'
+        WHEN startswith(value, '{') THEN 'object'
+        WHEN startswith(value, '[') THEN 'array'
+        WHEN value = r'\#-0' OR startswith(value, '-') OR value >= '0' AND value < ':' THEN 'integer'
+        WHEN startswith(value, r'\#') THEN 'decimal'
+        ELSE 'string' END"""
+    return _map_each_value(json_object, json_type)
+
+
+def sorted_pairs(fields: str) -> str:
+    """A map of texts as an array of ``(name, value)`` structs, sorted by name."""
+    return f"CAST(sort_array(map_entries({fields})) AS array<struct<name:string,value:string>>)"
 
 
-def sorted_pairs(fields: str) -> Column:
-    """A map of texts as an array of ``(name, value)`` structs, sorted by name."""
-    return F.expr(
-        f"CAST(sort_array(map_entries({fields})) AS array<struct<name:string,value:string>>)"
+def _add(rows: DataFrame, shielded: str, document: str, outputs: Mapping[str, str]) -> DataFrame:
+    """Parse inside a generator, since Catalyst would copy a projection into every later filter."""
+    columns = ", ".join(f"{sql} AS {name}" for name, sql in outputs.items())
+    return rows.selectExpr("*", f"{shielded} AS _json").selectExpr(
+        "* EXCEPT (_json)", f"inline(array({_let('doc', document, f'struct({columns})')}))"
     )
 
 
-def _sealed(text: str) -> str:
-    """Double the escapes, and add a mark before the last brace.
+def _let(name: str, value: str, result: str) -> str:
+    """Compute ``value`` once, and call it ``name`` in ``result``: a fold over nothing."""
+    return f"aggregate(array(), {value}, (kept, nothing) -> kept, {name} -> {result})"
 
-    The parser stops at the end of the first object, so it sees the mark only if nothing follows.
-    """
-    body = rf"""CASE
-        WHEN endswith({text}, '}}') AND NOT contains({text}, r'\')
-            THEN CAST(substr(CAST({text} AS binary), 1, octet_length({text}) - 1) AS string)
-        ELSE regexp_replace(regexp_extract({text}, r'{_UP_TO_LAST_BRACE}'),
-                            r'{_VALID_ESCAPE}', r'\\\\$1') END"""
+
+def _sealed(text: str) -> str:
+    """The text with its escapes doubled and the field that marks its end."""
+    body = rf"""IF(endswith({text}, '}}') AND NOT contains({text}, r'\'),
+        string(substr(binary({text}), 1, octet_length({text}) - 1)),
+        regexp_replace(regexp_extract({text}, r'{_UP_TO_LAST_BRACE}'), r'{_VALID_ESCAPE}', r'\\\\$1'))"""
     return rf"""concat({body}, IF(contains({text}, '"'), ',', ''), r'"\\#":""}}')"""
 
 
@@ -170,37 +172,21 @@ def _shield_numbers(text: str) -> str:
 
 
 def _mark_strings(text: str) -> str:
-    return rf"""regexp_replace({text}, r'{_AMBIGUOUS_STRING}', r'"\\\\!')"""
+    return rf"""regexp_replace({text}, r'{_AMBIGUOUS_STRING_START}', r'"\\\\!')"""
 
 
-def _from_json(text: str, fields: str) -> str:
-    return f"from_json({text}, r'{fields}, corrupt string', {_STRICT})"
+def _parse(text: str, types: Mapping[str, str]) -> str:
+    fields = "".join(f"`{name}` {field_type}, " for name, field_type in types.items())
+    return rf"from_json({text}, r'{fields}`\#` string, corrupt string', {_STRICT})"
 
 
-def _settle(parsed: DataFrame, document: str) -> DataFrame:
-    """Catalyst would copy the parse into every later filter, but stops at a generator."""
-    return parsed.withColumn("document", F.expr(f"explode(array({document}))"))
-
-
-def _text(value: str) -> str:
-    unmarked = f"regexp_replace({value}, r'{_MARKS}', '$1$2')"
-    quotable = rf"""regexp_replace({unmarked}, r'\\(.)|(")', r'\\$1$2')"""
-    return rf"""CASE
-        WHEN startswith({value}, r'\#') THEN substr({value}, 3)
-        WHEN contains({value}, r'\')
-            THEN from_json(concat('["', {quotable}, '"]'), 'array<string>')[0]
-        ELSE {value} END"""
-
-
-def _last_of_each_name(json_object: str) -> str:
-    names = f"map_keys({json_object})"
-    return rf"""IF(
-        size(array_distinct({names})) = size({names})
-            AND NOT contains(concat_ws('', {names}), r'\'),
-        {json_object},
-        aggregate(
-            zip_with({names}, map_values({json_object}),
-                     (name, value) -> map({_text("name")}, value)),
-            CAST(map() AS {_MAP}),
-            (kept, field) -> map_concat(
-                map_filter(kept, (name, value) -> NOT map_contains_key(field, name)), field)))"""
+def _map_each_value(json_object: str, result: str) -> str:
+    regular = r"""size(array_distinct(map_keys(object))) = size(object)
+        AND NOT contains(concat_ws('', map_keys(object)), r'\')"""
+    last_of_each_name = f"""aggregate(
+        zip_with(map_keys(object), map_values(object), (name, value) -> map({text_of("name")}, value)),
+        CAST(map() AS {AS_MAP}),
+        (kept, field) -> map_concat(
+            map_filter(kept, (name, value) -> NOT map_contains_key(field, name)), field))"""
+    named_once = f"IF({regular}, object, {last_of_each_name})"
+    return _let("object", json_object, f"transform_values({named_once}, (name, value) -> {result})")

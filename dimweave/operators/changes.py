@@ -1,11 +1,12 @@
 """From raw payloads to row changes: what kind each is, and which image of the row counts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions import json_text
 from dimweave.functions.text import is_plain_name
-from dimweave.plans.latest import once_each
 from dimweave.plans.sizing import spread
 
 # The two types that frame a full load of a source table and carry no row.
@@ -15,45 +16,46 @@ BOOTSTRAP_INSERT = "bootstrap-insert"
 
 _HEADER = ("database", "table", "type", "ts")
 _IMAGES = ("data", "old")
-_FEW_TABLES = 8
 
 _KIND = f"""CASE
     WHEN coalesce(payload, '') = '' THEN 'empty'
-    WHEN document IS NULL THEN 'bad_json'
-    WHEN change_type IN ('{BOOTSTRAP_START}', '{BOOTSTRAP_COMPLETE}') THEN 'marker'
-    WHEN change_type = 'delete' THEN 'delete'
+    WHEN _header IS NULL THEN 'bad_json'
+    WHEN _header[2] IN ('{BOOTSTRAP_START}', '{BOOTSTRAP_COMPLETE}') THEN 'marker'
+    WHEN _header[2] = 'delete' THEN 'delete'
     ELSE 'put' END"""
-_READS_OLD = "change_type <=> 'delete' AND document.old IS NOT NULL"
+_SOURCE_TIME = r"""timestamp_seconds(bigint(
+    IF(_header[3] RLIKE r'\A[0-9]{10}\z', _header[3], NULL)))"""
 
 
 def parse_headers(records: DataFrame) -> DataFrame:
-    """Add what each ``payload`` says about itself, without reading its row images.
+    """Add what each ``payload`` says about itself, at half the cost of reading its row images.
 
     ``kind`` is 'empty', 'bad_json', 'marker', 'delete' for the type 'delete' exactly, or else
     'put'. ``source_db``, ``source_table`` and ``change_type`` are texts and may be null.
-    ``source_time`` is null unless ``ts`` is ten digits. ``has_image`` says whether there is a row.
+    ``source_time`` is null unless ``ts`` is ten digits.
     """
-    return _parse(records, read_objects=False).drop("document")
+    return _parse(records, {}, object_type=json_text.SKIPPED)
 
 
-def parse_changes(records: DataFrame, *, distinct: bool = False) -> DataFrame:
-    """Like :func:`parse_headers`, with the maps ``data``, ``old`` and ``image`` of exact texts.
+def parse_changes(records: DataFrame) -> DataFrame:
+    """Like :func:`parse_headers`, with ``image``, the row in question as a map of exact texts.
 
-    ``image`` is the row that the change is about: ``data``, but for a delete ``old`` if it has one.
-    ``distinct`` drops copies of a record first, which pays where most of the output is kept.
+    That is ``data``, but for a delete ``old`` if it has one. It is null if there is neither.
     """
-    images = {
-        "data": json_text.fields_of("document.data"),
-        "old": json_text.fields_of("document.old"),
-        "image": json_text.fields_of(f"IF({_READS_OLD}, document.old, document.data)"),
-    }
-    return _parse(records, distinct).withColumns(images).drop("document")
+    is_delete = f"{json_text.text_of('doc.type')} = 'delete'"
+    image = json_text.fields_of(f"coalesce(IF({is_delete}, doc.old, NULL), doc.data)")
+    return _parse(records, {"image": image})
+
+
+def parse_both_images(records: DataFrame) -> DataFrame:
+    """Like :func:`parse_changes`, with the maps ``data`` and ``old`` as well."""
+    parsed = _parse(records, {name: json_text.fields_of(f"doc.{name}") for name in _IMAGES})
+    return parsed.selectExpr("*", "coalesce(IF(change_type = 'delete', old, NULL), data) AS image")
 
 
 def parse_field_types(records: DataFrame) -> DataFrame:
     """Like :func:`parse_headers`, with ``field_types``, the JSON type of each field of ``data``."""
-    parsed = _parse(records, keep_types=True)
-    return parsed.withColumn("field_types", json_text.types_of("document.data")).drop("document")
+    return _parse(records, {"field_types": json_text.types_of("doc.data")}, keep_types=True)
 
 
 def row_changes(changes: DataFrame) -> DataFrame:
@@ -61,48 +63,37 @@ def row_changes(changes: DataFrame) -> DataFrame:
     return changes.where("kind IN ('put', 'delete')")
 
 
-def changes_of_table(records: DataFrame, table: str) -> DataFrame:
-    """The parsed changes of one table. Records that cannot name it are not parsed."""
-    return parse_changes(_mentioning(records, [table])).where(F.col("source_table") == table)
-
+def with_named_table(records: DataFrame) -> DataFrame:
+    """Add ``named_table``, the only table that a payload can be a change of, without parsing it.
 
-def skip_other_tables(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """If there are only a few rules, skip records that cannot be of their tables, unparsed."""
-    few = rules.select("source_table").take(_FEW_TABLES + 1)
-    return _mentioning(records, [name for [name] in few]) if len(few) <= _FEW_TABLES else records
+    It is null unless the payload has no escapes and spells the field ``table`` exactly once.
+    """
+    after_first = """substr(payload, nullif(instr(payload, '"table"'), 0) + 7)"""
+    name = r"""IF(
+        startswith(_rest, ':"') AND NOT contains(_rest, 'table"') AND NOT contains(payload, r'\'),
+        substring_index(substr(_rest, 3), '"', 1), NULL)"""
+    return records.selectExpr("*", f"{after_first} AS _rest").selectExpr(
+        *records.columns, f"{name} AS named_table"
+    )
 
 
-def _mentioning(records: DataFrame, tables: list[str]) -> DataFrame:
-    """A plain name stands in a payload as it is, or else with a letter escaped."""
-    if not all(map(is_plain_name, tables)):
-        return records
-    spellings = [*(f'"{table}"' for table in tables), r"\u00"]
-    return records.where(" OR ".join(f"contains(payload, r'{text}')" for text in spellings))
+def changes_of_table(records: DataFrame, table: str) -> DataFrame:
+    """The parsed changes of one table. Records that plainly name another are not parsed."""
+    candidates = with_named_table(records).where(F.coalesce(F.col("named_table") == table, F.lit(True)))
+    return parse_changes(candidates.drop("named_table")).where(F.col("source_table") == table)
 
 
-def _parse(records: DataFrame, distinct: bool = False, **options: bool) -> DataFrame:
+def _parse(records: DataFrame, images: Mapping[str, str], **options) -> DataFrame:
     if "seq" in records.columns and not records.isStreaming:
         records = spread(records, "seq")
-    if distinct:
-        records = once_each(records)
-    return (
-        json_text.with_document(records, "payload", _HEADER, _IMAGES, **options)
-        .withColumns(
-            {
-                "source_db": json_text.text_of("document.database"),
-                "source_table": json_text.text_of("document.table"),
-                "change_type": json_text.text_of("document.type"),
-                "source_time": json_text.text_of("document.ts"),
-            }
-        )
-        .withColumns(
-            {
-                "source_time": F.expr(
-                    r"IF(source_time RLIKE r'\A[0-9]{10}\z',"
-                    " timestamp_seconds(try_cast(source_time AS bigint)), NULL)"
-                ),
-                "kind": F.expr(_KIND),
-                "has_image": F.expr(f"document.data IS NOT NULL OR {_READS_OLD}"),
-            }
-        )
+    header = f"IF(doc IS NULL, NULL, array({', '.join(f'doc.{name}' for name in _HEADER)}))"
+    outputs = {"_header": f"transform({header}, field -> {json_text.text_of('field')})", **images}
+    return json_text.with_document(records, "payload", _HEADER, _IMAGES, outputs, **options).selectExpr(
+        *records.columns,
+        f"{_KIND} AS kind",
+        "_header[0] AS source_db",
+        "_header[1] AS source_table",
+        "_header[2] AS change_type",
+        f"{_SOURCE_TIME} AS source_time",
+        *images,
     )

@@ -13,16 +13,9 @@ DUMP_TIES = ("source_db", "payload")
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Each dumped row as a put with an ``image``, or as 'bad_json' if it is not a JSON object."""
     rows = spread(dump, "row_json").withColumnRenamed("row_json", "payload")
-    return (
-        json_text.with_flat_document(rows, "payload")
-        .withColumns(
-            {
-                "kind": F.expr("IF(document IS NULL, 'bad_json', 'put')"),
-                "has_image": F.expr("document IS NOT NULL"),
-                "image": json_text.fields_of("document"),
-            }
-        )
-        .drop("document")
+    image = json_text.fields_of("doc")
+    return json_text.with_flat_document(
+        rows, "payload", {"kind": "IF(doc IS NULL, 'bad_json', 'put')", "image": image}
     )
 
 

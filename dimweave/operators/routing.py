@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.operators.changes import parse_changes, row_changes
-from dimweave.plans.sizing import broadcast_if_small
+from dimweave.operators.changes import parse_changes, row_changes, with_named_table
+from dimweave.plans.sizing import broadcast_if_small, gather_if_small
 
 REJECTED = "outcome IN ('bad_json', 'missing_row', 'missing_key', 'sink_missing')"
 APPLIED = "outcome IN ('put', 'delete')"
@@ -62,8 +62,18 @@ def to_mutations(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mutations(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """:func:`to_mutations` of raw records. Copies of a record stay."""
-    return to_mutations(parse_changes(records), rules)
+    """:func:`to_mutations` of raw records. Copies of a record stay.
+
+    Most of a log is usually facts, so records that plainly name a table without rules go unparsed.
+    """
+    ruled = gather_if_small(rules).selectExpr("source_table AS named_table", "true AS ruled").distinct()
+    candidates = (
+        with_named_table(records)
+        .join(broadcast_if_small(ruled), "named_table", "left")
+        .where("named_table IS NULL OR ruled")
+        .selectExpr(*records.columns)
+    )
+    return to_mutations(parse_changes(candidates), rules)
 
 
 def with_lifetime(routed: DataFrame, lifetimes: DataFrame, how: str = "inner") -> DataFrame:
@@ -87,7 +97,7 @@ def classify(changes: DataFrame, rules: DataFrame, lifetimes: DataFrame | None =
     outcome = f"""CASE
         WHEN kind NOT IN ('put', 'delete') THEN kind
         WHEN sink_table IS NULL THEN 'no_rule'
-        WHEN NOT has_image THEN 'missing_row'
+        WHEN image IS NULL THEN 'missing_row'
         WHEN row_key IS NULL THEN 'missing_key'
         WHEN {target_missing} THEN 'sink_missing'
         ELSE kind END"""

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions import json_text
 from dimweave.functions.text import comma_list, plain_name
-from dimweave.plans.latest import once_each
-from dimweave.plans.sizing import gather_if_small
+from dimweave.plans.sizing import gather_if_small, pin
 from dimweave.schemas import RULE_DATABASE, RULE_FIELDS, RULE_TABLE
 
 _RULE = f"struct<{','.join(f'{name}:string' for name in RULE_FIELDS)}>"
@@ -68,22 +67,24 @@ def parse_rule_records(
     ``status`` is 'bad_json', 'foreign' for an event of another table, 'unusable' if an image that
     the op needs is missing or unfit, or 'usable'.
     """
-    names = ("op", "source", "before", "after")
-    parsed = json_text.with_loose_document(rule_log.where("payload != ''"), "payload", names)
-    unpacked = parsed.withColumns(
+    fields = json_text.fields_of(json_text.object_in("part"))
+    parsed = json_text.with_loose_document(
+        rule_log.where("payload != ''"),
+        "payload",
+        ("op", "source", "before", "after"),
+        {
+            "malformed": "doc IS NULL",
+            "op": json_text.text_of("doc.op"),
+            "objects": f"transform(array(doc.source, doc.before, doc.after), part -> {fields})",
+        },
+    )
+    source = F.col("objects")[0]
+    records = parsed.withColumns(
         {
-            "op": json_text.text_of("document.op"),
-            **{name: json_text.object_in(f"document.{name}") for name in names[1:]},
+            "ours": source["db"].eqNullSafe(database) & source["table"].eqNullSafe(table),
+            "before": F.expr(_rule_in("objects[1]")),
+            "after": F.expr(_rule_in("objects[2]")),
         }
-    ).withColumns({name: json_text.fields_of(name) for name in names[1:]})
-    origin = F.expr("array(source['db'], source['table'])")
-    records = unpacked.withColumn("ours", origin == F.array(F.lit(database), F.lit(table)))
-    # The generator keeps later filters from repeating the parse.
-    records = records.selectExpr(
-        "seq",
-        "payload",
-        f"""inline(array(struct(document IS NULL AS malformed, ours, op,
-            {_rule_in("before")} AS before, {_rule_in("after")} AS after)))""",
     )
     checks = {"after_fits": is_usable("after"), "names_target": plain_name("before.sink_table")}
     status = f"""CASE
@@ -99,13 +100,16 @@ def parse_rule_records(
 
 
 def usable_events(records: DataFrame) -> DataFrame:
-    """The rule records that take effect, once each."""
-    return once_each(gather_if_small(records.where("status = 'usable'")))
+    """The rule records that take effect: a rule *history*. Copies in it do not alter routing."""
+    return gather_if_small(
+        records.where("status = 'usable'").selectExpr("seq", "op", "before", "after")
+    )
 
 
 def rule_history(startup_rules: DataFrame, rule_log: DataFrame) -> DataFrame:
-    """The usable start-up rules followed by the usable events of the rule feed."""
-    return usable_events(snapshot_records(startup_rules).union(parse_rule_records(rule_log)))
+    """The usable start-up rules followed by the usable events of the rule feed, once each."""
+    records = snapshot_records(startup_rules).union(parse_rule_records(rule_log))
+    return gather_if_small(pin(usable_events(records).distinct()))
 
 
 def rule_versions(history: DataFrame) -> DataFrame:

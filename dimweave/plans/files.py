@@ -24,8 +24,9 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.root) + 1 :] for status in found)
+        found = self._system.globStatus(self._path(pattern))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found) or []
+        return sorted(path.toString()[len(self.root) + 1 :] for path in paths)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -30,6 +30,7 @@ SLICE_ROWS = Setting("spark.dimweave.sliceRows", 50_000)
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _WORTH_A_TASK = 256 << 10
+_MOST_WRITERS = 32
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -77,3 +78,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     if tasks > 1 and size < tasks * _SMALLEST_SCAN_SPLIT:
         return rows.repartition(tasks, *columns)
     return rows
+
+
+def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few and well-sized files.
+
+    For large input adaptive execution splits the big folders. Small input is mostly the cost of
+    opening files, which all cores should share.
+    """
+    spark = rows.sparkSession
+    if input_bytes(rows) > SINGLE_TASK_BYTES.of(spark):
+        return rows.hint("rebalance", *columns)
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, _MOST_WRITERS), *columns)

@@ -3,3 +3,20 @@
 Each binds the inputs of a :class:`~dimweave.sources.feeds.DataFolder` and the settings in
 :mod:`dimweave.queries.settings`, runs the job to its end in scratch space, and returns the result.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimweave.queries import audits, changes, dimensions, rules, store, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, which are the public functions of the modules above."""
+    return {
+        name: function
+        for module in (streams, changes, rules, store, dimensions, audits)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

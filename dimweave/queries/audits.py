@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.operators.changes import skip_other_tables
 from dimweave.operators.routing import mutations
 from dimweave.operators.rules import usable_rules
 from dimweave.queries import settings
-from dimweave.queries.support import fixed_rule_mutations
+from dimweave.queries.support import fixed_rule_mutations, mutations_with_old
 from dimweave.reports import broker_health, load, log_health, ordering, volume
 from dimweave.sources.feeds import DataFolder
 
@@ -28,7 +27,7 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that do not follow from the one before them."""
-    return ordering.lost_changes(fixed_rule_mutations(DataFolder(spark, data_dir)))
+    return ordering.lost_changes(mutations_with_old(DataFolder(spark, data_dir)))
 
 
 def database_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +39,12 @@ def shared_target_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which rules that share a target overwrite or delete each other's cells."""
     data = DataFolder(spark, data_dir)
     sharing = ordering.rules_sharing_targets(usable_rules(data.startup_rules()))
-    records = skip_other_tables(data.change_log.read(), sharing)
-    return ordering.shared_target_conflicts(mutations(records, sharing), sharing)
+    return ordering.shared_target_conflicts(mutations(data.change_log.read(), sharing), sharing)
 
 
 def rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a primary key, with the row's final key."""
-    return ordering.rekeyed_rows(fixed_rule_mutations(DataFolder(spark, data_dir)))
+    return ordering.rekeyed_rows(mutations_with_old(DataFolder(spark, data_dir)))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dimweave.functions.text import folder_column
 from dimweave.operators import cells, changes, history, logs, routing, rules, topics
 from dimweave.operators.lifecycle import target_lifetimes
 from dimweave.plans.latest import once_each
-from dimweave.queries.support import fixed_rule_mutations, history_of, new_tables
+from dimweave.queries.support import fixed_rule_mutations, history_of, mutations_with_old, new_tables
 from dimweave.reports import log_health
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import DataFolder
@@ -25,11 +25,15 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty record of the log with its header and both row images as exact texts."""
     records = DataFolder(spark, data_dir).change_log.read().where("payload != ''")
-    images = {"data_fields": sorted_pairs("data"), "old_fields": sorted_pairs("old")}
-    return (
-        changes.parse_changes(records, distinct=True)
-        .withColumns(images)
-        .selectExpr("seq", "kind = 'bad_json' AS bad_json", *_HEADER, "source_time", *images)
+    return once_each(
+        changes.parse_both_images(records).selectExpr(
+            "seq",
+            "kind = 'bad_json' AS bad_json",
+            *_HEADER,
+            "source_time",
+            f"{sorted_pairs('data')} AS data_fields",
+            f"{sorted_pairs('old')} AS old_fields",
+        )
     )
 
 
@@ -41,16 +45,23 @@ def drop_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row change with the image that counts for it, which is null if it has none."""
-    parsed = changes.parse_changes(DataFolder(spark, data_dir).change_log.read(), distinct=True)
-    imaged = changes.row_changes(parsed).withColumn("fields", sorted_pairs("image"))
-    return imaged.selectExpr("seq", "source_table", "kind", "fields")
+    parsed = changes.parse_changes(DataFolder(spark, data_dir).change_log.read())
+    return once_each(changes.row_changes(parsed)).selectExpr(
+        "seq", "source_table", "kind", f"{sorted_pairs('image')} AS fields"
+    )
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension changes under the start-up rules, cut down to the listed columns."""
     projected = routing.project_columns(_under_startup_rules(DataFolder(spark, data_dir)))
-    return once_each(projected.withColumn("fields", sorted_pairs("fields"))).selectExpr(
-        "seq", "source_db", "change_type", "source_table", "sink_table", "sink_row_key", "fields"
+    return once_each(projected).selectExpr(
+        "seq",
+        "source_db",
+        "change_type",
+        "source_table",
+        "sink_table",
+        "sink_row_key",
+        f"{sorted_pairs('fields')} AS fields",
     )
 
 
@@ -142,7 +153,7 @@ def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new value of every field that an update of a dimension source changed."""
-    return history.column_changes(fixed_rule_mutations(DataFolder(spark, data_dir)))
+    return history.column_changes(mutations_with_old(DataFolder(spark, data_dir)))
 
 
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +174,7 @@ def split_unrouted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _under_startup_rules(data: DataFolder) -> DataFrame:
-    imaged = changes.row_changes(changes.parse_changes(data.change_log.read())).where("has_image")
+    imaged = changes.row_changes(changes.parse_changes(data.change_log.read())).where("image IS NOT NULL")
     return routing.route(imaged, rules.usable_rules(data.startup_rules()))
 
 

@@ -24,7 +24,7 @@ def enrich_facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     change_log = data.change_log.read()
     inserts = changes.changes_of_table(change_log, settings.PAYMENTS).where(
-        "change_type = 'insert' AND has_image"
+        "change_type = 'insert' AND image IS NOT NULL"
     )
     fields = settings.PAYMENT_FIELDS
     partner_rules = _of_target(rules.usable_rules(data.startup_rules()), settings.PARTNERS)
@@ -32,7 +32,7 @@ def enrich_facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         once_each(enrichment.with_fields(inserts, fields).selectExpr("seq", *fields)),
         "partner_id",
         _of_target(data.cells(), settings.PARTNERS),
-        routing.mutations(changes.skip_other_tables(change_log, partner_rules), partner_rules),
+        routing.mutations(change_log, partner_rules),
         settings.PAYMENT_PARTNER_CELLS,
     )
 

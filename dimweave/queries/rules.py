@@ -61,7 +61,7 @@ def row_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan of creations and drops that the rule feed calls for, without carrying it out."""
     records = rules.parse_rule_records(DataFolder(spark, data_dir).rule_log.read())
-    return lifecycle.table_actions(rules.usable_events(records)).selectExpr(
+    return lifecycle.table_actions(rules.usable_events(records).distinct()).selectExpr(
         "seq", "step", "action", "sink_table", "families"
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.operators import routing, rules
+from dimweave.operators import changes, routing, rules
 from dimweave.plans.scratch import scratch_folder
 from dimweave.sinks.store import DimensionStore, catalog_of
 from dimweave.sinks.tables import TableSet
@@ -44,3 +44,9 @@ def history_of(data: DataFolder) -> DataFrame:
 def fixed_rule_mutations(data: DataFolder) -> DataFrame:
     """The change log's mutations under the start-up rules alone."""
     return routing.mutations(data.change_log.read(), rules.usable_rules(data.startup_rules()))
+
+
+def mutations_with_old(data: DataFolder) -> DataFrame:
+    """:func:`fixed_rule_mutations` with both row images."""
+    parsed = changes.parse_both_images(data.change_log.read())
+    return routing.to_mutations(parsed, rules.usable_rules(data.startup_rules()))

@@ -47,7 +47,7 @@ def schema_drift(change_log: DataFrame) -> DataFrame:
     span_names = ("first_seq", "last_seq", "first_seen", "last_seen")
     shapes = (
         change_ops.parse_field_types(change_log)
-        .where("kind = 'put' AND has_image AND source_table IS NOT NULL")
+        .where("kind = 'put' AND field_types IS NOT NULL AND source_table IS NOT NULL")
         .selectExpr("seq", "arrived_at", "source_table", "map_entries(field_types) AS shape")
         .distinct()
         .selectExpr(

@@ -59,7 +59,7 @@ def rule_coverage(change_log: DataFrame, versions: DataFrame) -> DataFrame:
     A column that is always ``missing`` is probably misspelt. Puts are counted per shape before
     they are split into fields, and a table has few shapes.
     """
-    puts = route(parse_changes(change_log).where("kind = 'put' AND has_image"), versions)
+    puts = route(parse_changes(change_log).where("kind = 'put' AND image IS NOT NULL"), versions)
     shapes = puts.selectExpr(
         "seq",
         "source_table",
@@ -94,7 +94,7 @@ def row_key_candidates(dump: DataFrame) -> DataFrame:
     # Every row also gives one nameless field, whose count is the table's number of rows.
     fields = (
         dumps.parse_dump(first)
-        .where("has_image")
+        .where("image IS NOT NULL")
         .selectExpr("source_table", "inline(array_append(map_entries(image), NULL)) AS (field, text)")
     )
     counted = fields.groupBy("source_table", "field").agg(

@@ -15,6 +15,7 @@ from dimweave.functions.text import folder_column, folder_name, require_plain_na
 from dimweave.operators import cells as cell_ops
 from dimweave.operators.lifecycle import ACTION_ORDER
 from dimweave.operators.routing import REJECTED
+from dimweave.plans.sizing import cluster_for_writing
 from dimweave.sinks.tables import Table, TableSet, Version
 
 _STORED_WRITE = f"{cell_ops.WRITE}, written_at timestamp"
@@ -95,7 +96,7 @@ class StoreVersion(Version):
         target = F.when(F.expr("reject IS NULL"), folder_column("sink_table"))
         placed = net.withColumn("target", target.otherwise(_QUARANTINE_FOLDER))
         writes = cell_ops.to_writes(
-            placed.hint("rebalance", "period", "target"),
+            cluster_for_writing(placed, "period", "target"),
             "current_timestamp() AS written_at",
             "reject",
             "period",
@@ -170,7 +171,7 @@ class StoreVersion(Version):
 
     def _write_settled(self, writes: DataFrame) -> Staged:
         placed = writes.withColumn("target", folder_column("sink_table"))
-        written = self._write(_SETTLED, placed.hint("rebalance", "target"), ["target"])
+        written = self._write(_SETTLED, cluster_for_writing(placed, "target"), ["target"])
         return {folder.rpartition("=")[2]: folder for folder in self._files.glob(f"{written}/t*")}
 
 

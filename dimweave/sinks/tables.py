@@ -9,16 +9,19 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dimweave.plans.constants import constant_table
 from dimweave.plans.files import Files
-from dimweave.plans.sizing import Setting
+from dimweave.plans.sizing import Setting, cluster_for_writing
 
 # A table of this many folders has its newest ones merged before it takes another.
 MAX_FOLDERS = Setting("spark.dimweave.maxFolders", 16)
+_LISTED_WITHOUT_A_JOB = 32
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ class Version:
     def _write_table(self, table: Table, rows: DataFrame) -> str:
         rows = rows.selectExpr(*table.columns)
         if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
+            rows = cluster_for_writing(rows, *table.partition_by)
         return self._write(table.name, rows, table.partition_by)
 
     def _write(self, area: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
@@ -117,7 +120,11 @@ class Version:
         if not folders:
             return constant_table(self.spark, [], schema)
         paths = [f"{self._files.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        reader = self.spark.read.schema(schema).options(**options)
+        # Spark starts a job to list a longer run of paths, which pays only for very many.
+        per_scan = _LISTED_WITHOUT_A_JOB if len(paths) <= 4 * _LISTED_WITHOUT_A_JOB else len(paths)
+        scans = [reader.parquet(*some) for some in batched(paths, per_scan)]
+        return reduce(lambda rows, more: rows.union(more), scans)
 
     def _crowded(self, folders: list[str]) -> list[str]:
         """The newest folders, if it is time to merge them, up to one that dwarfs them all.
