@@ -12,9 +12,11 @@ So a document is *shielded* before ``from_json`` sees it:
 - A last field named ``\#`` is added, which the parser reaches only if nothing follows the object.
 - Where types matter, a string that could pass for another type gets ``\!`` in front.
 
-No valid JSON holds those two escapes, so the marks cannot be mistaken for data. :func:`text_of`
-and :func:`fields_of` take the shield off again. They take and give SQL, for the ``outputs`` of the
-``with_*`` functions, in which the parsed document is called ``doc``.
+For example ``{"a":1.50,"b":"\n"}`` is parsed as ``{"a":"\\#1.50","b":"\\n","\\#":""}``. No valid
+JSON holds the escapes ``\#`` or ``\!``, so the marks cannot be mistaken for data.
+
+:func:`text_of` and :func:`fields_of` take the shield off again. They take and give SQL, for the
+``outputs`` of the ``with_*`` functions, in which the parsed document is called ``doc``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -58,54 +60,42 @@ def with_document(
 ) -> DataFrame:
     """Add ``outputs``, computed from the named fields of the JSON object in column ``source``.
 
-    ``doc`` is null unless ``source`` is exactly one JSON object in which each of ``objects`` is an
-    object, null or absent. ``keep_types`` makes :func:`types_of` work on those.
+    ``doc`` is a struct of those fields. It is null unless ``source`` is exactly one JSON object in
+    which each of ``objects`` is an object, null or absent. :func:`types_of` needs ``keep_types``.
     """
+    types = dict.fromkeys(texts, "string") | dict.fromkeys(objects, object_type)
+    shielded, fully_shielded = _sealed(source), "_json"
 
-    def parse(text: str, objects_as: str) -> str:
-        return _parse(text, dict.fromkeys(texts, "string") | dict.fromkeys(objects, objects_as))
-
-    shielded, parsed = _sealed(source), parse("_json", object_type)
+    # One pass settles nearly every document. It cannot if a field of the wrong type may have been
+    # replaced by a later one, or if a letter of a field's name may have been escaped.
+    settled = r"""doc.corrupt IS NULL AND doc.`\#` IS NOT NULL
+        AND NOT contains(_json, r'\u006') AND NOT contains(_json, r'\u007')"""
     if object_type == SKIPPED:
         # Numbers then need no shield, unless a text shows a fraction, a zero or a nested string.
         joined = ", ".join(f"doc.`{name}`" for name in texts)
-        suspect = rf"""concat_ws(' ', {joined}) RLIKE r'[."0](?<!\d0)'"""
-        again = parse(_shield_numbers("_json"), object_type)
-        parsed = _let("doc", parsed, f"IF({suspect}, {again}, doc)")
+        settled += rf""" AND concat_ws(' ', {joined}) NOT RLIKE r'[."0](?<!\d0)'"""
+        fully_shielded = _shield_numbers(fully_shielded)
     else:
         shielded = _shield_numbers(shielded)
-
-    # A field of the wrong type spoils the parse even if a later field of that name replaces it.
-    # Only spoilt documents are parsed again, to look at the last field of each name.
-    are_objects = " AND ".join(f"coalesce(left(last.`{name}`, 1) = '{{', true)" for name in objects)
-    ends_well = _let(
-        "last", parse(_mark_strings("_json"), "string"), f"last.corrupt IS NULL AND {are_objects}"
+    if keep_types:
+        shielded = _mark_strings(shielded)
+
+    are_objects = " AND ".join(f"coalesce(left(top['{name}'], 1) = '{{', true)" for name in objects)
+    fields = [f"top['{name}'] AS `{name}`" for name in texts]
+    fields += [f"from_json(top['{name}'], '{object_type}', {_STRICT}) AS `{name}`" for name in objects]
+    level_by_level = _let(
+        "top",
+        _top_level(_mark_strings(fully_shielded)),
+        rf"""IF(top IS NOT NULL AND {are_objects},
+                struct({", ".join(fields)}, '' AS `\#`, '' AS corrupt), NULL)""",
     )
-    valid = rf"doc.`\#` IS NOT NULL AND (doc.corrupt IS NULL OR {ends_well})"
-    document = _let("doc", parsed, f"IF({valid}, doc, NULL)")
-    return _add(rows, _mark_strings(shielded) if keep_types else shielded, document, outputs)
+    document = _let("doc", _parse("_json", types), f"IF({settled}, doc, {level_by_level})")
+    return _add(rows, shielded, document, outputs)
 
 
-def with_loose_document(
-    rows: DataFrame, source: str, names: Sequence[str], outputs: Mapping[str, str]
-) -> DataFrame:
-    """Like :func:`with_document`, for fields that may have any type; see :func:`object_in`."""
-    parsed = _parse("_json", dict.fromkeys(names, "string"))
-    document = _let("doc", parsed, r"IF(doc.corrupt IS NULL AND doc.`\#` IS NOT NULL, doc, NULL)")
-    return _add(rows, _mark_strings(_shield_numbers(_sealed(source))), document, outputs)
-
-
-def with_flat_document(rows: DataFrame, source: str, outputs: Mapping[str, str]) -> DataFrame:
-    """Like :func:`with_document`, where ``doc`` is the whole object, for :func:`fields_of`."""
-    # Spark reports errors only for a struct, so the object becomes the one field of another.
-    wrapped = rf"""concat(r'{{"\\!":', {_shield_numbers(_sealed(source))}, '}}')"""
-    document = _let(
-        "doc",
-        _parse("_json", {r"\!": AS_MAP}),
-        r"""IF(doc.corrupt IS NULL AND map_contains_key(doc.`\!`, r'\#'),
-               map_filter(doc.`\!`, (name, value) -> name != r'\#'), NULL)""",
-    )
-    return _add(rows, wrapped, document, outputs)
+def with_any_document(rows: DataFrame, source: str, outputs: Mapping[str, str]) -> DataFrame:
+    """Like :func:`with_document`, where ``doc`` maps all field names to values of any type."""
+    return _add(rows, _mark_strings(_shield_numbers(_sealed(source))), _top_level("_json"), outputs)
 
 
 def text_of(value: str) -> str:
@@ -119,26 +109,30 @@ def text_of(value: str) -> str:
 
 
 def object_in(value: str) -> str:
-    """A field of a loose document as an object, or null if it is something else."""
+    """A field of any type as an object, or null if it is something else."""
     return f"IF(startswith({value}, '{{'), from_json({value}, '{AS_MAP}', {_STRICT}), NULL)"
 
 
 def fields_of(json_object: str) -> str:
-    """A map from the names of an object's fields to their texts; the last of a name counts."""
-    return _map_each_value(json_object, text_of("value"))
+    """A map from the names of an object field's own fields to their texts."""
+    return texts_in(_last_of_each_name(json_object))
+
+
+def texts_in(document: str) -> str:
+    """The same for the whole ``doc`` of :func:`with_any_document`."""
+    return f"transform_values({document}, (name, value) -> {text_of('value')})"
 
 
 def types_of(json_object: str) -> str:
-    """A map from the names of an object's fields to their JSON types."""
-    json_type = r"""CASE
+    """A map from the names of an object field's own fields to their JSON types."""
+    return rf"""transform_values({_last_of_each_name(json_object)}, (name, value) -> CASE
         WHEN value IS NULL THEN 'null'
         WHEN value IN ('true', 'false') THEN 'boolean'
-        WHEN startswith(value, '{') THEN 'object'
+        WHEN startswith(value, '{{') THEN 'object'
         WHEN startswith(value, '[') THEN 'array'
-        WHEN value = r'\#-0' OR startswith(value, '-') OR value >= '0' AND value < ':' THEN 'integer'
+        WHEN value = r'\#-0' OR value RLIKE r'\A[-0-9]' THEN 'integer'
         WHEN startswith(value, r'\#') THEN 'decimal'
-        ELSE 'string' END"""
-    return _map_each_value(json_object, json_type)
+        ELSE 'string' END)"""
 
 
 def sorted_pairs(fields: str) -> str:
@@ -161,9 +155,10 @@ def _let(name: str, value: str, result: str) -> str:
 
 def _sealed(text: str) -> str:
     """The text with its escapes doubled and the field that marks its end."""
+    opened = f"regexp_extract({text}, r'{_UP_TO_LAST_BRACE}')"
     body = rf"""IF(endswith({text}, '}}') AND NOT contains({text}, r'\'),
         string(substr(binary({text}), 1, octet_length({text}) - 1)),
-        regexp_replace(regexp_extract({text}, r'{_UP_TO_LAST_BRACE}'), r'{_VALID_ESCAPE}', r'\\\\$1'))"""
+        regexp_replace({opened}, r'{_VALID_ESCAPE}', r'\\\\$1'))"""
     return rf"""concat({body}, IF(contains({text}, '"'), ',', ''), r'"\\#":""}}')"""
 
 
@@ -180,13 +175,21 @@ def _parse(text: str, types: Mapping[str, str]) -> str:
     return rf"from_json({text}, r'{fields}`\#` string, corrupt string', {_STRICT})"
 
 
-def _map_each_value(json_object: str, result: str) -> str:
+def _top_level(shielded: str) -> str:
+    """A map of a document's fields under their real names, or null if it is not one object."""
+    # Spark reports errors only for a struct, so the object becomes the one field of another.
+    whole = _parse(rf"""concat(r'{{"\\!":', {shielded}, '}}')""", {r"\!": AS_MAP})
+    unsealed = r"""IF(whole.corrupt IS NULL AND map_contains_key(whole.`\!`, r'\#'),
+        map_filter(whole.`\!`, (name, value) -> name != r'\#'), NULL)"""
+    return _last_of_each_name(_let("whole", whole, unsealed))
+
+
+def _last_of_each_name(json_object: str) -> str:
     regular = r"""size(array_distinct(map_keys(object))) = size(object)
         AND NOT contains(concat_ws('', map_keys(object)), r'\')"""
-    last_of_each_name = f"""aggregate(
-        zip_with(map_keys(object), map_values(object), (name, value) -> map({text_of("name")}, value)),
+    one_by_one = f"""aggregate(
+        transform(map_entries(object), entry -> map({text_of("entry.key")}, entry.value)),
         CAST(map() AS {AS_MAP}),
         (kept, field) -> map_concat(
             map_filter(kept, (name, value) -> NOT map_contains_key(field, name)), field))"""
-    named_once = f"IF({regular}, object, {last_of_each_name})"
-    return _let("object", json_object, f"transform_values({named_once}, (name, value) -> {result})")
+    return _let("object", json_object, f"IF({regular}, object, {one_by_one})")

@@ -55,7 +55,7 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     lasting = f"{routing.REJECTED} OR {routing.APPLIED} AND NOT period <=> dropped_period"
     staged = version.stage(stamped(classified.where(lasting)), sync.CHANGE_LOG)
 
-    runs = _runs_per_target(store.checkout(), dates, actions)
+    runs = _runs_per_target(version.fork(), dates, actions)
     writes = version.writes().withColumn("period", F.lit(0)).unionByName(version.staged_writes(staged))
     version.append(_REPORT, _net_effects(writes, runs))
 

@@ -60,9 +60,8 @@ def restore(
     version = store.checkout(0)
     version.adopt(catalog, cells)
     sync.load_startup_rules(version, feeds.startup_rules)
-    records = sync.retained_logs(feeds).where(sync.up_to(position))
-    sync.apply_batch(version, feeds, sync.Batch.unseen(records, version))
     version.commit()
+    sync.advance(store, feeds, sync.retained_logs(feeds).where(sync.up_to(position)))
 
 
 def _merge_noting_births(version: StoreVersion, records: DataFrame) -> None:

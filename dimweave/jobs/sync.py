@@ -5,9 +5,11 @@ its cells. A step takes only records beyond those positions. So a record that is
 a whole batch that is repeated after a failure, changes nothing, and no rebuild happens twice.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from dimweave.sinks.store import DimensionStore, StoreVersion, in_order
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import SyncFeeds
 
+_LOG = logging.getLogger(__name__)
+
 CHANGE_LOG, RULE_LOG = "change_log", "rule_log"
 RULE_RECORDS = Table("rule_records", rules.RULE_RECORD)
 
@@ -37,6 +41,11 @@ class Offence:
     seq: int
     reason: str
 
+    @property
+    def preceding(self) -> str:
+        """The condition that a record comes before this one; at one seq the rule record does."""
+        return f"seq < {self.seq} OR seq = {self.seq} AND feed NOT IN ('{self.feed}', '{CHANGE_LOG}')"
+
 
 class SyncHalted(Exception):
     """A strict sync met an offence. The store holds all that came before it, and nothing else."""
@@ -48,22 +57,16 @@ class SyncHalted(Exception):
 
 @dataclass(frozen=True)
 class Batch:
-    """The records of both logs that a version has not seen, and each log's first and last seq."""
+    """The records of both logs that a version has not seen, and the last seq in each log."""
 
     records: DataFrame
-    first: dict[str, int]
     last: dict[str, int]
 
     @classmethod
-    def unseen(cls, records: DataFrame, version: StoreVersion) -> "Batch":
+    def unseen(cls, records: DataFrame, version: StoreVersion) -> Self:
         for feed, position in positions(version).items():
             records = records.where(f"feed != '{feed}' OR seq > {position}")
-        spans = records.groupBy("feed").agg(F.expr("min(seq)"), F.expr("max(seq)")).collect()
-        return cls(
-            records,
-            first={feed: first for feed, first, _ in spans},
-            last={feed: last for feed, _, last in spans},
-        )
+        return cls(records, dict(records.groupBy("feed").agg(F.expr("max(seq)")).collect()))
 
     def of(self, feed: str) -> DataFrame:
         return self.records.where(f"feed = '{feed}'").drop("feed")
@@ -124,6 +127,8 @@ def apply_rule_records(version: StoreVersion, records: DataFrame) -> None:
 
 def saved_history(version: StoreVersion) -> DataFrame:
     """The usable start-up rules and rule events that a version has seen."""
+    if RULE_RECORDS.name not in version.folders:
+        raise LookupError("this store has no rules yet; start a sync or a load on it first")
     return rules.usable_events(version.read(RULE_RECORDS))
 
 
@@ -160,29 +165,33 @@ def advance(
 
     The two logs need not keep pace. Rule events that run ahead wait in the saved history for their
     seq. One that comes in after later changes were applied sends the store back to the last version
-    before it, and the retained logs are applied again from there.
+    before it, and the retained logs are applied again from there; a backfill made since then has
+    to be repeated.
     """
     version = store.checkout()
     batch = Batch.unseen(records, version)
-    reached = positions(version) | batch.last
-
-    def again_before(seq: int, wanted: str = "true") -> tuple[StoreVersion, Batch]:
-        earlier = last_version_before(store, seq)
-        delivered = " OR ".join(f"feed = '{feed}' AND seq <= {last}" for feed, last in reached.items())
-        return earlier, Batch.unseen(retained_logs(feeds).where(delivered).where(wanted), earlier)
-
-    if has_late_rules(version, batch):
-        version, batch = again_before(batch.first[RULE_LOG])
-    offence = _first_offence(store.checkout(version.number), feeds, batch) if strict else None
+    # A halt leaves records unapplied that the feeds will not deliver again.
+    held_back = version.state.get("halt", {}).get("delivered", {})
+    delivered = _furthest(positions(version), held_back, batch.last)
+
+    def again_from(earlier: StoreVersion, wanted: str = "true") -> tuple[StoreVersion, Batch]:
+        load_startup_rules(earlier, feeds.startup_rules)
+        known = " OR ".join(f"feed = '{feed}' AND seq <= {seq}" for feed, seq in delivered.items())
+        return earlier, Batch.unseen(retained_logs(feeds).where(known).where(wanted), earlier)
+
+    if held_back:
+        version, batch = again_from(version)
+    if (late := _first_late_event(version, feeds, batch)) is not None:
+        _LOG.warning("rule event %d came after later changes, which are applied again", late)
+        version, batch = again_from(_last_version_before(store, late))
+    offence = _first_offence(version.fork(), feeds, batch) if strict else None
     if offence:
-        ties = f"feed = '{RULE_LOG}'" if offence.feed == CHANGE_LOG else "false"
-        before = f"seq < {offence.seq} OR seq = {offence.seq} AND {ties}"
-        version, batch = again_before(offence.seq, before)
+        version, batch = again_from(_last_version_before(store, offence.seq), offence.preceding)
 
     apply_batch(version, feeds, batch, handle_changes)
     version.state.pop("halt", None)
     if offence:
-        version.state["halt"] = asdict(offence)
+        version.state["halt"] = {"offence": asdict(offence), "delivered": delivered}
     version.commit()
     if offence:
         raise SyncHalted(offence)
@@ -222,7 +231,7 @@ def prepare(store: DimensionStore, startup_rules: DataFrame) -> None:
 def halted_at(version: StoreVersion) -> Offence | None:
     """The offence at which a strict sync left this version, if any."""
     halt = version.state.get("halt")
-    return Offence(**halt) if halt else None
+    return Offence(**halt["offence"]) if halt else None
 
 
 def quarantine(version: StoreVersion) -> DataFrame:
@@ -235,13 +244,21 @@ def rule_records_of(feeds: SyncFeeds, batch: Batch) -> DataFrame:
     return rules.parse_rule_records(batch.of(RULE_LOG), feeds.rule_database, feeds.rule_table)
 
 
-def has_late_rules(version: StoreVersion, batch: Batch) -> bool:
-    """Whether a batch has a rule record that should have come before an applied change."""
+def _furthest(*reached: dict[str, int]) -> dict[str, int]:
+    """The greatest of the given positions in each log."""
+    return dict(sorted(position for some in reached for position in some.items()))
+
+
+def _first_late_event(version: StoreVersion, feeds: SyncFeeds, batch: Batch) -> int | None:
+    """The seq of a batch's first usable rule event that belongs before an applied change."""
     applied = positions(version).get(CHANGE_LOG)
-    return applied is not None and batch.first.get(RULE_LOG, applied + 1) <= applied
+    if applied is None or RULE_LOG not in batch.last:
+        return None
+    late = rule_records_of(feeds, batch).where(f"status = 'usable' AND seq <= {applied}")
+    return late.selectExpr("min(seq)").first()[0]
 
 
-def last_version_before(store: DimensionStore, seq: int) -> StoreVersion:
+def _last_version_before(store: DimensionStore, seq: int) -> StoreVersion:
     """The latest version that has applied nothing from ``seq`` on."""
     version = store.checkout()
     while any(position >= seq for position in positions(version).values()):

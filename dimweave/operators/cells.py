@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.plans.latest import latest
+from dimweave.plans.sizing import fits_one_task, is_small
+from dimweave.schemas import STORED_ROW
 
 WRITE = (
     "sink_table string, row_key string, family string, qualifier string, cell_value string, "
@@ -79,6 +81,18 @@ def settle(writes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return writes.withColumns(marks).where(f"{newest} AND ({alive})").drop(*marks)
 
 
+def settle_onto(settled: DataFrame, writes: DataFrame) -> DataFrame:
+    """:func:`settle` of more writes on top of settled ones.
+
+    If few writes meet a large table, only the rows that they touch are shuffled.
+    """
+    if fits_one_task(settled) or not is_small(writes):
+        return settle(settled.union(writes))
+    touched = F.broadcast(writes.select(*STORED_ROW).distinct())
+    changing, resting = (settled.join(touched, list(STORED_ROW), how) for how in ("semi", "anti"))
+    return resting.union(settle(changing.union(writes)))
+
+
 def visible_cells(writes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cells that are stored after all ``writes``, separately for each value of ``by``."""
     return settle(writes, by).where("family IS NOT NULL")

@@ -13,8 +13,8 @@ DUMP_TIES = ("source_db", "payload")
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Each dumped row as a put with an ``image``, or as 'bad_json' if it is not a JSON object."""
     rows = spread(dump, "row_json").withColumnRenamed("row_json", "payload")
-    image = json_text.fields_of("doc")
-    return json_text.with_flat_document(
+    image = json_text.texts_in("doc")
+    return json_text.with_any_document(
         rows, "payload", {"kind": "IF(doc IS NULL, 'bad_json', 'put')", "image": image}
     )
 

@@ -67,15 +67,14 @@ def parse_rule_records(
     ``status`` is 'bad_json', 'foreign' for an event of another table, 'unusable' if an image that
     the op needs is missing or unfit, or 'usable'.
     """
-    fields = json_text.fields_of(json_text.object_in("part"))
-    parsed = json_text.with_loose_document(
+    fields = json_text.fields_of(json_text.object_in("doc[part]"))
+    parsed = json_text.with_any_document(
         rule_log.where("payload != ''"),
         "payload",
-        ("op", "source", "before", "after"),
         {
             "malformed": "doc IS NULL",
-            "op": json_text.text_of("doc.op"),
-            "objects": f"transform(array(doc.source, doc.before, doc.after), part -> {fields})",
+            "op": json_text.text_of("doc['op']"),
+            "objects": f"transform(array('source', 'before', 'after'), part -> {fields})",
         },
     )
     source = F.col("objects")[0]

@@ -46,12 +46,20 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{self.root}/{path}")
 
-    def temporary_folder(self, label: str) -> str:
-        """Make a folder with a new name, which goes when the application ends. Return its URL."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(name))
-        self._system.deleteOnExit(self._path(name))
-        return f"{self.root}/{name}"
-
     def _path(self, path: str):
         return self._path_class(f"{self.root}/{path}")
+
+
+class TemporaryFolder(Files):
+    """A folder with a new, random name below ``root``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, root: str, label: str):
+        super().__init__(spark, root)
+        self._own = self._path(f"{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+        self.url: str = self._own.toString()
+
+    def remove(self) -> None:
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

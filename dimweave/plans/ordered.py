@@ -17,7 +17,7 @@ from dimweave.plans.scratch import materialize
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SAMPLES_PER_SLICE = 500
-_DENSITY_STEPS = 16
+_DENSITY_STEPS = 64
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def look_along(
     The first order column is a whole number that is never null; further ones break its ties. A
     null key is a key like any other. Large input is written out once, so pass only needed columns.
     """
-    if sizing.input_bytes(rows) <= sizing.SINGLE_TASK_BYTES.of(rows.sparkSession):
+    if sizing.fits_one_task(rows):
         return _windowed(rows, keys, order, looks)
 
     rows = materialize(rows, "ordered")
@@ -140,12 +140,15 @@ def _slice_widths(rows: DataFrame, keys: Sequence[str], position: str) -> DataFr
             F.percentile_approx("position", shares, 1000).alias("steps"),
         )
         .where(f"sampled > {2 * per_slice}")
-        .selectExpr("_hash", f"greatest(1, try_cast({width} AS bigint)) AS _width")
+        .selectExpr("_hash", f"greatest(2, try_cast({width} AS bigint)) AS _width")
     )
 
 
 def _beyond_each_slice(hot: DataFrame, order: Sequence[str], looks: dict[str, Look]) -> DataFrame:
-    """One row per slice, with what each look finds in the key's other slices."""
+    """One row per slice, with what each look finds in the key's other slices.
+
+    A key with too many slices has those sliced in turn.
+    """
     place = f"struct({', '.join(order)})"
     summaries = hot.groupBy("_key", "_slice").agg(
         *(
@@ -154,4 +157,7 @@ def _beyond_each_slice(hot: DataFrame, order: Sequence[str], looks: dict[str, Lo
         )
     )
     far = {f"_far_{name}": replace(look, value=name) for name, look in looks.items()}
-    return materialize(_windowed(summaries, ["_key"], ["_slice"], far).drop(*looks), "slices")
+    renamed = {"_key": "sliced_key", "_slice": "slice"}
+    slices = materialize(summaries.withColumnsRenamed(renamed), "slices")
+    beyond = look_along(slices, ["sliced_key"], ["slice"], **far)
+    return beyond.selectExpr(*(f"{new} AS {old}" for old, new in renamed.items()), *far)

@@ -1,20 +1,44 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.plans.files import Files
+from dimweave.plans.files import TemporaryFolder
+
+_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return Files(spark, root).temporary_folder(f"dimweave-{label}")
+    folder = TemporaryFolder(spark, root, f"dimweave-{label}")
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    return folder.url
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that loops do not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

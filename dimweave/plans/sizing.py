@@ -1,5 +1,6 @@
 """Choices of plan that depend on a size. Each checks the size and has a way on beyond it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +59,23 @@ def gather_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if is_small(rows) else rows
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the input of ``rows`` is so small that no skew in it can matter."""
+    return input_bytes(rows) <= SINGLE_TASK_BYTES.of(rows.sparkSession)
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute a summary of a large input once, so that its own size is known from then on.
+    """Compute a table once, so that its own size is known and its plan is not repeated.
 
-    A few rows become a constant of the plan; more go to a scratch table.
+    A few rows from small input become a constant of the plan; all else goes to a scratch table.
     """
     spark = rows.sparkSession
-    limit = PINNED_ROWS.of(spark)
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialize(rows, "pinned")
-    return spark.createDataFrame(head, rows.schema)
+    if fits_one_task(rows):
+        limit = PINNED_ROWS.of(spark)
+        head = rows.limit(limit + 1).toArrow()
+        if 0 < head.num_rows <= limit:
+            return spark.createDataFrame(head, rows.schema)
+    return materialize(rows, "pinned")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -80,13 +87,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets few and well-sized files.
+def cluster_for_writing(
+    rows: DataFrame, folders: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Bring the rows of each output folder together, and still share a large folder among tasks.
 
-    For large input adaptive execution splits the big folders. Small input is mostly the cost of
-    opening files, which all cores should share.
+    That is done by ranges of ``within`` if given, which also lets readers skip files, and else by
+    adaptive execution. Small input costs mostly the opening of files, which all cores should share.
     """
-    spark = rows.sparkSession
-    if input_bytes(rows) > SINGLE_TASK_BYTES.of(spark):
-        return rows.hint("rebalance", *columns)
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, _MOST_WRITERS), *columns)
+    if fits_one_task(rows):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, _MOST_WRITERS), *folders)
+    return rows.repartitionByRange(*folders, *within) if within else rows.hint("rebalance", *folders)

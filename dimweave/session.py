@@ -12,5 +12,9 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Every batch runs the same few plans, so their generated code should be compiled once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     return builder.config(map=defaults | settings).getOrCreate()

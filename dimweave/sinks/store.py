@@ -36,10 +36,10 @@ Staged = Mapping[str, str]
 class StoreVersion(Version):
     """The targets as one commit left them, and the changes that the next commit will make."""
 
-    def __init__(self, *arguments):
-        super().__init__(*arguments)
-        self.families: dict[str, list[str]] = self.state.setdefault("families", {})
-        self._committed = self._as_json()
+    @property
+    def families(self) -> dict[str, list[str]]:
+        """The catalog: each existing target with its column families."""
+        return self.state.setdefault("families", {})
 
     def create(self, target: str, families: Sequence[str]) -> bool:
         """Create an empty target, unless it exists. Return whether it was created."""
@@ -76,7 +76,8 @@ class StoreVersion(Version):
         """Take over the targets in ``catalog``, as they are, with their ``cells``."""
         adopted = {row.sink_table: row.families for row in catalog.collect()}
         self.families.update(adopted)
-        self.rewrite(adopted, cell_ops.existing_cells(cells))
+        listed = cells.where(F.col("sink_table").isin(list(adopted)))
+        self.rewrite(adopted, cell_ops.existing_cells(listed))
 
     def merge(self, records: DataFrame, feed: str, ties: Sequence[str] = ()) -> None:
         """Upsert and delete rows in their targets; see :meth:`stage`."""
@@ -96,7 +97,7 @@ class StoreVersion(Version):
         target = F.when(F.expr("reject IS NULL"), folder_column("sink_table"))
         placed = net.withColumn("target", target.otherwise(_QUARANTINE_FOLDER))
         writes = cell_ops.to_writes(
-            cluster_for_writing(placed, "period", "target"),
+            cluster_for_writing(placed, ["period", "target"], ["row_key", "stamp"]),
             "current_timestamp() AS written_at",
             "reject",
             "period",
@@ -146,15 +147,18 @@ class StoreVersion(Version):
 
     def writes(self, targets: Iterable[str] | None = None) -> DataFrame:
         """The stored cells and tombstones of the given targets, by default of all."""
-        ready, to_fold = [], []
+        ready, bases, additions = [], [], []
         for target in self.families if targets is None else targets:
             folders = self._folders(target)
-            is_settled = len(folders) == 1 and folders[0].startswith(_SETTLED)
-            (ready if is_settled else to_fold).extend(folders)
+            if folders and folders[0].startswith(_SETTLED):
+                (bases if folders[1:] else ready).append(folders[0])
+                folders = folders[1:]
+            additions += folders
         writes = self._scan(ready, _STORED_WRITE)
-        if to_fold:
-            writes = writes.union(cell_ops.settle(self._scan(to_fold, _STORED_WRITE)))
-        return writes
+        if not additions:
+            return writes
+        base, added = self._scan(bases, _STORED_WRITE), self._scan(additions, _STORED_WRITE)
+        return writes.union(cell_ops.settle_onto(base, added))
 
     def cells(self, targets: Iterable[str] | None = None) -> DataFrame:
         """One row per stored cell. ``seq`` is that of its last put, or null if it was adopted."""
@@ -171,7 +175,8 @@ class StoreVersion(Version):
 
     def _write_settled(self, writes: DataFrame) -> Staged:
         placed = writes.withColumn("target", folder_column("sink_table"))
-        written = self._write(_SETTLED, cluster_for_writing(placed, "target"), ["target"])
+        clustered = cluster_for_writing(placed, ["target"], ["row_key", "qualifier"])
+        written = self._write(_SETTLED, clustered, ["target"])
         return {folder.rpartition("=")[2]: folder for folder in self._files.glob(f"{written}/t*")}
 
 

@@ -8,9 +8,11 @@ fail anywhere and run again. Nothing is ever overwritten or removed. One job wri
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from copy import copy, deepcopy
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,6 +63,12 @@ class Version:
         self.state: dict = saved.get("state", {})
         self._committed = self._as_json()
 
+    def fork(self) -> Self:
+        """A copy on which to try changes out."""
+        twin = copy(self)
+        twin.folders, twin.state = deepcopy(self.folders), deepcopy(self.state)
+        return twin
+
     def read(self, table: Table) -> DataFrame:
         rows = self.read_appends(table)
         return table.fold(rows) if table.fold else rows
@@ -102,7 +110,7 @@ class Version:
     def _write_table(self, table: Table, rows: DataFrame) -> str:
         rows = rows.selectExpr(*table.columns)
         if table.partition_by:
-            rows = cluster_for_writing(rows, *table.partition_by)
+            rows = cluster_for_writing(rows, table.partition_by)
         return self._write(table.name, rows, table.partition_by)
 
     def _write(self, area: str, rows: DataFrame, partition_by: Sequence[str]) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimweave.functions import utc
 from dimweave.plans.constants import constant_table
+from dimweave.plans.scratch import scratch_scope
 from dimweave.plans.sizing import broadcast_if_small
 from dimweave.sinks.tables import TableSet, Version
 
@@ -36,7 +37,8 @@ class Runner:
         """Pass each batch of ``stream`` to ``handle``, which must cope with a repeated batch."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            handle(batch)
+            with scratch_scope():
+                handle(batch)
             if self.after_batch:
                 self.after_batch(number)
 
