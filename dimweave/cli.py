@@ -36,7 +36,7 @@ _OPTIONS = {
     "rule-database": {"default": RULE_DATABASE, "help": "database of the rule table (%(default)s)"},
     "rule-table": {"default": RULE_TABLE, "help": "name of the rule table (%(default)s)"},
     "label": {"help": "text in front of each printed record"},
-    "start": {"type": datetime.fromisoformat, "help": "start at this time, not the earliest offset"},
+    "start": {"type": datetime.fromisoformat, "help": "time to start at, instead of the earliest"},
     "moment": {"required": True, "type": datetime.fromisoformat, "help": "time to restore (UTC)"},
     "through": {"required": True, "type": date.fromisoformat, "help": "last date to run"},
     "name": {"required": True, "choices": sorted(queries.by_name()), "metavar": "NAME"},
@@ -60,7 +60,8 @@ class _Run:
         return TableSet(self.spark, self.options.out)
 
     def runner(self) -> Runner:
-        return Runner(self.options.checkpoint, None if self.options.drain else self.options.interval)
+        interval = None if self.options.drain else self.options.interval
+        return Runner(self.options.checkpoint, interval)
 
     def rule_source(self) -> tuple[str, str]:
         return self.options.rule_database, self.options.rule_table

@@ -82,7 +82,8 @@ def with_document(
 
     are_objects = " AND ".join(f"coalesce(left(top['{name}'], 1) = '{{', true)" for name in objects)
     fields = [f"top['{name}'] AS `{name}`" for name in texts]
-    fields += [f"from_json(top['{name}'], '{object_type}', {_STRICT}) AS `{name}`" for name in objects]
+    for name in objects:
+        fields.append(f"from_json(top['{name}'], '{object_type}', {_STRICT}) AS `{name}`")
     level_by_level = _let(
         "top",
         _top_level(_mark_strings(fully_shielded)),

@@ -58,15 +58,15 @@ def backfill_from_log(store: DimensionStore, change_log: DataFrame) -> DataFrame
     for rule in final_rules.orderBy("source_table").select("sink_table", "families").collect():
         sync.revive_target(version, rule.sink_table, rule.families)
 
-    mutations = routing.mutations(change_log.where(sync.up_to(position)), final_rules.drop("to_seq"))
+    timeless = final_rules.drop("from_seq", "to_seq")
+    mutations = routing.mutations(change_log.where(sync.up_to(position)), timeless)
     net = cell_ops.net_mutations(cell_ops.stamped(mutations))
     lacking = cell_ops.visible_cells(cell_ops.to_writes(net)).join(
         version.cells(), list(CELL), "left_anti"
     )
     # The new stamp beats every stored tombstone and loses to every change yet to come.
-    recovered = version.append(
-        _RECOVERED, cell_ops.stamped(lacking, position or 0, cell_ops.RECOVERY_LANE, "stamp.position")
-    )
+    restamped = cell_ops.stamped(lacking, position or 0, cell_ops.RECOVERY_LANE, "stamp.position")
+    recovered = version.append(_RECOVERED, restamped)
     version.add_cells(recovered)
     version.commit()
     return recovered.selectExpr(*CELL, "cell_value", "stamp.position AS seq", "source_table")

@@ -43,9 +43,9 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
         return
     batch = sync.Batch.unseen(sync.retained_logs(feeds).where(sync.up_to(ends[-1])), version)
 
-    events = rules.usable_events(version.append(sync.RULE_RECORDS, sync.rule_records_of(feeds, batch)))
+    new_rules = version.append(sync.RULE_RECORDS, sync.rule_records_of(feeds, batch))
     actions = defaultdict(list)
-    for action in in_order(table_actions(events)):
+    for action in in_order(table_actions(rules.usable_events(new_rules))):
         actions[bisect_left(ends, action.seq) + 1].append(action)
 
     version.compact()
@@ -56,8 +56,8 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     staged = version.stage(stamped(classified.where(lasting)), sync.CHANGE_LOG)
 
     runs = _runs_per_target(version.fork(), dates, actions)
-    writes = version.writes().withColumn("period", F.lit(0)).unionByName(version.staged_writes(staged))
-    version.append(_REPORT, _net_effects(writes, runs))
+    stored = version.writes().withColumn("period", F.lit(0))
+    version.append(_REPORT, _net_effects(stored.unionByName(version.staged_writes(staged)), runs))
 
     for period, (run_date, end) in enumerate(zip(dates, ends), 1):
         version.carry_out(actions[period])
@@ -104,7 +104,8 @@ def _runs_per_target(trial: StoreVersion, dates: list[date], actions: dict[int,
         at_start = set(trial.families)
         effective = trial.carry_out(actions[period])
         dropped = {action.sink_table for action in effective if action.action == "drop"}
-        rows += [(period, run_date, name, name in dropped) for name in at_start | set(trial.families)]
+        for name in at_start | set(trial.families):
+            rows.append((period, run_date, name, name in dropped))
     schema = "period int, run_date date, sink_table string, dropped boolean"
     return constant_table(trial.spark, rows, schema)
 

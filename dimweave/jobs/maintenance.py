@@ -73,7 +73,8 @@ def upsert_rows(store: DimensionStore, change_log: DataFrame, rule_table: DataFr
         WHEN stamp <=> old_stamp THEN 'untouched'
         WHEN cell_value = old_value THEN 'unchanged'
         ELSE 'updated' END AS outcome"""
-    return version.cells().join(before, list(CELL), "left").selectExpr(*CELL, "cell_value", "seq", outcome)
+    compared = version.cells().join(before, list(CELL), "left")
+    return compared.selectExpr(*CELL, "cell_value", "seq", outcome)
 
 
 def delete_rows(store: DimensionStore, change_log: DataFrame, rule_table: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dimweave.operators.cells import stamped
 from dimweave.operators.changes import parse_changes
 from dimweave.plans.ordered import last_before, look_along
 from dimweave.plans.scratch import materialize
-from dimweave.schemas import STORED_ROW
+from dimweave.schemas import BY_STORED_ROW, STORED_ROW
 from dimweave.sinks.store import DimensionStore, StoreVersion
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import SyncFeeds
@@ -78,7 +78,7 @@ def _merge_noting_births(version: StoreVersion, records: DataFrame) -> None:
     version.merge(stamped(kept), sync.CHANGE_LOG)
 
     applied = kept.where(routing.APPLIED).select(*STORED_ROW, "seq", "kind").distinct()
-    births = look_along(applied, STORED_ROW[::-1], ["seq"], previous=last_before("kind")).where(
+    births = look_along(applied, BY_STORED_ROW, ["seq"], previous=last_before("kind")).where(
         "kind = 'put' AND NOT previous <=> 'put'"
     )
     version.replace(ROW_BIRTHS, births.groupBy(*STORED_ROW).agg(F.expr("max(seq) AS first_seq")))

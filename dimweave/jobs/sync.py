@@ -44,7 +44,9 @@ class Offence:
     @property
     def preceding(self) -> str:
         """The condition that a record comes before this one; at one seq the rule record does."""
-        return f"seq < {self.seq} OR seq = {self.seq} AND feed NOT IN ('{self.feed}', '{CHANGE_LOG}')"
+        if self.feed == RULE_LOG:
+            return f"seq < {self.seq}"
+        return f"seq < {self.seq} OR seq = {self.seq} AND feed = '{RULE_LOG}'"
 
 
 class SyncHalted(Exception):

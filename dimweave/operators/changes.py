@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions import json_text
-from dimweave.functions.text import is_plain_name
 from dimweave.plans.sizing import spread
 
 # The two types that frame a full load of a source table and carry no row.
@@ -79,7 +78,8 @@ def with_named_table(records: DataFrame) -> DataFrame:
 
 def changes_of_table(records: DataFrame, table: str) -> DataFrame:
     """The parsed changes of one table. Records that plainly name another are not parsed."""
-    candidates = with_named_table(records).where(F.coalesce(F.col("named_table") == table, F.lit(True)))
+    named = F.col("named_table")
+    candidates = with_named_table(records).where(named.isNull() | (named == table))
     return parse_changes(candidates.drop("named_table")).where(F.col("source_table") == table)
 
 
@@ -88,7 +88,8 @@ def _parse(records: DataFrame, images: Mapping[str, str], **options) -> DataFram
         records = spread(records, "seq")
     header = f"IF(doc IS NULL, NULL, array({', '.join(f'doc.{name}' for name in _HEADER)}))"
     outputs = {"_header": f"transform({header}, field -> {json_text.text_of('field')})", **images}
-    return json_text.with_document(records, "payload", _HEADER, _IMAGES, outputs, **options).selectExpr(
+    parsed = json_text.with_document(records, "payload", _HEADER, _IMAGES, outputs, **options)
+    return parsed.selectExpr(
         *records.columns,
         f"{_KIND} AS kind",
         "_header[0] AS source_db",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimweave.plans.latest import once_each
 from dimweave.plans.ordered import last_before, look_along, next_after, sum_before
-from dimweave.schemas import SOURCE_ROW
+from dimweave.schemas import BY_SOURCE_ROW, SOURCE_ROW
 
 
 def row_states(mutations: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def row_states(mutations: DataFrame) -> DataFrame:
     kept = ("sink_table", "qualifiers", "cell_values", "seq")
     return (
         once_each(mutations.select(*SOURCE_ROW, *kept))
-        .groupBy(*SOURCE_ROW[::-1])
+        .groupBy(*BY_SOURCE_ROW)
         .agg(
             F.expr(f"max_by(struct({', '.join(kept)}), seq) AS last"),
             F.expr("count(*) AS mutations"),
@@ -34,8 +34,9 @@ def effective_changes(mutations: DataFrame) -> DataFrame:
     """
     effect = """CASE WHEN cell_values IS NULL THEN 'delete' WHEN old_values IS NULL THEN 'insert'
         ELSE 'update' END"""
+    previous = last_before("struct(cell_values)")
     return (
-        look_along(mutations, SOURCE_ROW[::-1], ["seq"], old_values=last_before("struct(cell_values)"))
+        look_along(mutations, BY_SOURCE_ROW, ["seq"], old_values=previous)
         .withColumn("old_values", F.expr("old_values.cell_values"))
         .where("NOT cell_values <=> old_values")
         .withColumn("effect", F.expr(effect))
@@ -47,7 +48,7 @@ def row_versions(mutations: DataFrame) -> DataFrame:
     distinct = once_each(mutations.select(*SOURCE_ROW, "seq", "arrived_at", "cell_values"))
     steps = look_along(
         effective_changes(distinct).drop("old_values"),
-        SOURCE_ROW[::-1],
+        BY_SOURCE_ROW,
         ["seq"],
         earlier=sum_before("int(effect != 'delete')"),
         ending=next_after("struct(seq, arrived_at, IF(effect = 'delete', effect, 'put') AS kind)"),

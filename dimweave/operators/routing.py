@@ -66,10 +66,10 @@ def mutations(records: DataFrame, rules: DataFrame) -> DataFrame:
 
     Most of a log is usually facts, so records that plainly name a table without rules go unparsed.
     """
-    ruled = gather_if_small(rules).selectExpr("source_table AS named_table", "true AS ruled").distinct()
+    ruled = gather_if_small(rules).selectExpr("source_table AS named_table", "true AS ruled")
     candidates = (
         with_named_table(records)
-        .join(broadcast_if_small(ruled), "named_table", "left")
+        .join(broadcast_if_small(ruled.distinct()), "named_table", "left")
         .where("named_table IS NULL OR ruled")
         .selectExpr(*records.columns)
     )

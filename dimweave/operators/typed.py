@@ -49,13 +49,13 @@ def typed_rows(cells: DataFrame, columns: Sequence[TypedColumn]) -> DataFrame:
 
     So is a text that does not fit its type, and then ``bad_fields`` names the column.
     """
-    texts = widen(cells, {f"{column.name}_text": (column.family, column.name) for column in columns})
+    places = {f"{column.name}_text": (column.family, column.name) for column in columns}
     values = {column.name: column.type.read(f"`{column.name}_text`") for column in columns}
     misfits = ", ".join(
         f"IF(`{name}_text` != '' AND {value} IS NULL, '{name}', NULL)"
         for name, value in sorted(values.items())
     )
-    return texts.selectExpr(
+    return widen(cells, places).selectExpr(
         "row_key",
         *(f"{value} AS `{name}`" for name, value in values.items()),
         f"array_compact(array({misfits})) AS bad_fields",

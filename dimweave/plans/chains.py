@@ -42,7 +42,11 @@ def _doubled(walking: DataFrame, all_walks: DataFrame, keep_trail: bool) -> Data
     that very many walks have reached.
     """
     ahead = broadcast_if_small(all_walks.selectExpr("node AS next", "struct(*) AS ahead"))
-    columns = {"next": "ahead.next", "last_label": "ahead.last_label", "steps": "steps + 1 + ahead.steps"}
+    columns = {
+        "next": "ahead.next",
+        "last_label": "ahead.last_label",
+        "steps": "steps + 1 + ahead.steps",
+    }
     looped = "false"
     if keep_trail:
         columns["trail"] = "concat(ahead.trail, trail)"

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in this block at its end, so that loops do not pile them up."""
+    """Remove the scratch folders made in this block at its end, so that they do not pile up."""
     made: list[TemporaryFolder] = []
     token = _SCOPE.set(made)
     try:

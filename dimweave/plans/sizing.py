@@ -98,4 +98,6 @@ def cluster_for_writing(
     if fits_one_task(rows):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(min(cores, _MOST_WRITERS), *folders)
-    return rows.repartitionByRange(*folders, *within) if within else rows.hint("rebalance", *folders)
+    if within:
+        return rows.repartitionByRange(*folders, *within)
+    return rows.hint("rebalance", *folders)

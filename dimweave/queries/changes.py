@@ -8,7 +8,13 @@ from dimweave.functions.text import folder_column
 from dimweave.operators import cells, changes, history, logs, routing, rules, topics
 from dimweave.operators.lifecycle import target_lifetimes
 from dimweave.plans.latest import once_each
-from dimweave.queries.support import fixed_rule_mutations, history_of, mutations_with_old, new_tables
+from dimweave.queries.support import (
+    fixed_rule_mutations,
+    history_of,
+    mutations_with_old,
+    new_tables,
+    versions_of,
+)
 from dimweave.reports import log_health
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import DataFolder
@@ -95,19 +101,20 @@ def route_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row change with the target and the seq of the rule in force then, if it has one."""
     data = DataFolder(spark, data_dir)
     parsed = changes.row_changes(changes.parse_headers(data.change_log.read()))
-    routed = routing.route(parsed, rules.rule_versions(history_of(data)), "left")
+    routed = routing.route(parsed, versions_of(data), "left")
     return once_each(routed.selectExpr("seq", "source_table", "sink_table", "from_seq AS rule_seq"))
 
 
 def route_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row changes that came before their table's first rule event and took a start-up rule."""
-    return route_as_of(spark, data_dir).where("sink_table IS NOT NULL AND rule_seq IS NULL").drop("rule_seq")
+    routed = route_as_of(spark, data_dir).where("sink_table IS NOT NULL")
+    return routed.where("rule_seq IS NULL").drop("rule_seq")
 
 
 def classify_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as keyed puts and deletes for any wide-column store, each under its rule in force."""
     data = DataFolder(spark, data_dir)
-    keyed = routing.mutations(data.change_log.read(), rules.rule_versions(history_of(data)))
+    keyed = routing.mutations(data.change_log.read(), versions_of(data))
     return once_each(keyed).selectExpr(
         "seq",
         *schemas.STORED_ROW,
@@ -121,8 +128,10 @@ def classify_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of every change that the sync cannot apply, with reason and payload."""
     data = DataFolder(spark, data_dir)
-    rejects = _classified(data).where(routing.REJECTED).selectExpr(
-        "seq", "outcome AS reject_reason", "source_table", "sink_table", "payload"
+    rejects = (
+        _classified(data)
+        .where(routing.REJECTED)
+        .selectExpr("seq", "outcome AS reject_reason", "source_table", "sink_table", "payload")
     )
     return new_tables(spark).publish(Table.like("quarantine", rejects), once_each(rejects))
 
@@ -157,7 +166,7 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log written again with only the last record per message key, and how many each replaced."""
+    """The log rewritten with only the last record per message key, and how many each replaced."""
     change_log = DataFolder(spark, data_dir).change_log.read()
     table = Table("change_log", schemas.CHANGE_LOG)
     compacted = new_tables(spark).publish(table, logs.compact_log(change_log))
@@ -167,14 +176,15 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_unrouted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that no rule takes, written as one data set per source table and day."""
     data = DataFolder(spark, data_dir)
-    unrouted = logs.unrouted_changes(data.change_log.read(), rules.rule_versions(history_of(data)))
+    unrouted = logs.unrouted_changes(data.change_log.read(), versions_of(data))
     placed = unrouted.withColumn("table_folder", folder_column("source_table"))
     table = Table.like("unrouted", placed, "table_folder", "arrived_on")
     return new_tables(spark).publish(table, placed).drop("table_folder")
 
 
 def _under_startup_rules(data: DataFolder) -> DataFrame:
-    imaged = changes.row_changes(changes.parse_changes(data.change_log.read())).where("image IS NOT NULL")
+    parsed = changes.row_changes(changes.parse_changes(data.change_log.read()))
+    imaged = parsed.where("image IS NOT NULL")
     return routing.route(imaged, rules.usable_rules(data.startup_rules()))
 
 

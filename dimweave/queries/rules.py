@@ -6,7 +6,7 @@ from dimweave.jobs import maintenance
 from dimweave.operators import lifecycle, rules
 from dimweave.plans.latest import once_each
 from dimweave.plans.sizing import gather_if_small
-from dimweave.queries.support import catalog_store, history_of
+from dimweave.queries.support import catalog_store, history_of, versions_of
 from dimweave.reports import rule_checks
 from dimweave.schemas import RULE_FIELDS
 from dimweave.sources.feeds import DataFolder
@@ -44,13 +44,13 @@ def current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every rule, with its span and the changes that it routed."""
     data = DataFolder(spark, data_dir)
-    return rule_checks.version_traffic(data.change_log.read(), rules.rule_versions(history_of(data)))
+    return rule_checks.version_traffic(data.change_log.read(), versions_of(data))
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that rules list, set against the fields that changes carry."""
     data = DataFolder(spark, data_dir)
-    return rule_checks.rule_coverage(data.change_log.read(), rules.rule_versions(history_of(data)))
+    return rule_checks.rule_coverage(data.change_log.read(), versions_of(data))
 
 
 def row_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def table_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_table_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after all the rules' creations and drops are carried out on the stored targets."""
+    """The catalog after carrying out all the rules' creations and drops on the stored targets."""
     return _catalog_after(DataFolder(spark, data_dir), "true")
 
 

@@ -96,4 +96,6 @@ def _synced_store(data: DataFolder) -> DimensionStore:
 
 
 def _sync_inputs(data: DataFolder) -> store_changes.SyncInputs:
-    return store_changes.SyncInputs(data.change_log.read(), history_of(data), data.catalog(), data.cells())
+    return store_changes.SyncInputs(
+        data.change_log.read(), history_of(data), data.catalog(), data.cells()
+    )

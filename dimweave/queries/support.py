@@ -41,6 +41,10 @@ def history_of(data: DataFolder) -> DataFrame:
     return rules.rule_history(data.startup_rules(), data.rule_log.read())
 
 
+def versions_of(data: DataFolder) -> DataFrame:
+    return rules.rule_versions(history_of(data))
+
+
 def fixed_rule_mutations(data: DataFolder) -> DataFrame:
     """The change log's mutations under the start-up rules alone."""
     return routing.mutations(data.change_log.read(), rules.usable_rules(data.startup_rules()))

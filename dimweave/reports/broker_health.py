@@ -12,8 +12,9 @@ _PARTITION = ("topic", "partition_id")
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
     offsets = records.select(*_PARTITION, "msg_offset", "sent_at").distinct()
+    previous = last_before("struct(msg_offset, sent_at)")
     return (
-        look_along(offsets, _PARTITION[::-1], ["msg_offset"], lower=last_before("struct(msg_offset, sent_at)"))
+        look_along(offsets, ["partition_id", "topic"], ["msg_offset"], lower=previous)
         .where("msg_offset > lower.msg_offset + 1")
         .selectExpr(
             *_PARTITION,

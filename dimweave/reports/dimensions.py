@@ -74,7 +74,12 @@ def dangling_references(cells: DataFrame, references: Sequence[Reference]) -> Da
         .distinct()
     )
     return referred.join(keys, ["missing_key", "referenced_table"], "left_anti").selectExpr(
-        "sink_table", "qualifier", "missing_key", "referenced_table", "referring_rows", "first_row_key"
+        "sink_table",
+        "qualifier",
+        "missing_key",
+        "referenced_table",
+        "referring_rows",
+        "first_row_key",
     )
 
 
@@ -113,13 +118,12 @@ def split_points(cells: DataFrame, ranges: int) -> DataFrame:
     and only the runs' last keys and sizes are ranked. That puts every split within half a percent
     of the target's rows, plus one, of its ideal place, whatever the keys.
     """
-    spark = cells.sparkSession
-    shards = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = 4 * cells.sparkSession.sparkContext.defaultParallelism
     run = f"ntile({_RUNS_PER_SHARD}) OVER (PARTITION BY shard, sink_table ORDER BY row_key)"
     runs = (
         cells.select(*STORED_ROW)
         .distinct()
-        .withColumn("shard", F.expr(f"pmod(xxhash64(row_key), {4 * shards})"))
+        .withColumn("shard", F.expr(f"pmod(xxhash64(row_key), {shards})"))
         .withColumn("run", F.expr(run))
         .groupBy("shard", "sink_table", "run")
         .agg(F.expr("max(row_key) AS split_key"), F.expr("count(*) AS keys"))
@@ -131,5 +135,7 @@ def split_points(cells: DataFrame, ranges: int) -> DataFrame:
         }
     ).where(f"table_rows >= {ranges}")
     crossed = f"""filter(sequence(1, {ranges - 1}), split ->
-        (reached - keys) * {ranges} <= split * table_rows AND split * table_rows < reached * {ranges})"""
-    return ranked.selectExpr("sink_table", f"explode({crossed}) AS split_no", "split_key", "table_rows")
+        split * table_rows div {ranges} BETWEEN reached - keys AND reached - 1)"""
+    return ranked.selectExpr(
+        "sink_table", f"explode({crossed}) AS split_no", "split_key", "table_rows"
+    )

@@ -24,7 +24,10 @@ def changed_keys(mutations: DataFrame) -> DataFrame:
         .selectExpr("seq", "sink_table", "arrived_on", "xxhash64(row_key) AS key_hash")
         .distinct()
         .groupBy("sink_table", "arrived_on")
-        .agg(F.expr("count(*) AS mutations"), F.expr(f"hll_sketch_agg(key_hash, {_SKETCH_BITS}) AS keys"))
+        .agg(
+            F.expr("count(*) AS mutations"),
+            F.expr(f"hll_sketch_agg(key_hash, {_SKETCH_BITS}) AS keys"),
+        )
         .selectExpr(
             "sink_table",
             "arrived_on",
@@ -49,11 +52,11 @@ def hot_keys(change_log: DataFrame, share: Fraction) -> DataFrame:
 
 def with_lag(changes: DataFrame) -> DataFrame:
     """Add ``lag_ms``, the whole milliseconds from a change's source time to its arrival."""
-    return changes.withColumn("lag_ms", F.expr("unix_millis(arrived_at) - unix_millis(source_time)"))
+    return changes.selectExpr("*", "unix_millis(arrived_at) - unix_millis(source_time) AS lag_ms")
 
 
 def lag_quantiles(change_log: DataFrame) -> DataFrame:
-    """Per source table and day: the typical and the worst replication lag, from mergeable sketches."""
+    """Per source table and day: approximate quantiles of the replication lag, and its worst."""
     timed = row_changes(parse_headers(change_log)).where(
         "source_table IS NOT NULL AND source_time IS NOT NULL"
     )
@@ -64,7 +67,11 @@ def lag_quantiles(change_log: DataFrame) -> DataFrame:
         .selectExpr("seq", "source_table", "arrived_on", "lag_ms")
         .distinct()
         .groupBy("source_table", "arrived_on")
-        .agg(F.expr("count(*) AS changes"), F.expr(f"{quantiles} AS lags"), F.expr("max(lag_ms) AS max_ms"))
+        .agg(
+            F.expr("count(*) AS changes"),
+            F.expr(f"{quantiles} AS lags"),
+            F.expr("max(lag_ms) AS max_ms"),
+        )
         .selectExpr(
             "source_table",
             "arrived_on",

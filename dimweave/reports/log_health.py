@@ -53,7 +53,10 @@ def schema_drift(change_log: DataFrame) -> DataFrame:
         .selectExpr(
             "source_table",
             "shape",
-            *(f"{value} AS {name}" for value, name in zip(["seq"] * 2 + ["arrived_at"] * 2, span_names)),
+            "seq AS first_seq",
+            "seq AS last_seq",
+            "arrived_at AS first_seen",
+            "arrived_at AS last_seen",
         )
         .groupBy("source_table", "shape")
         .agg(F.expr("count(*) AS puts"), *spans)

@@ -11,9 +11,7 @@ from dimweave.plans.latest import once_each
 from dimweave.plans.ordered import last_before, look_along, max_before, next_after
 from dimweave.plans.scratch import materialize
 from dimweave.plans.sizing import broadcast_if_small, gather_if_small
-from dimweave.schemas import SOURCE_ROW, STORED_ROW
-
-_ROW = SOURCE_ROW[::-1]
+from dimweave.schemas import BY_SOURCE_ROW, BY_STORED_ROW, SOURCE_ROW, STORED_ROW
 
 
 def stale_overwrites(mutations: DataFrame) -> DataFrame:
@@ -22,8 +20,9 @@ def stale_overwrites(mutations: DataFrame) -> DataFrame:
     ``still_last`` marks those that nothing has overwritten since, so that their row is stale.
     """
     timed = mutations.selectExpr("seq", *SOURCE_ROW, "kind", "unix_seconds(source_time) AS second")
+    looks = {"newest": max_before("second"), "later": next_after("seq")}
     return (
-        look_along(timed.distinct(), _ROW, ["seq"], newest=max_before("second"), later=next_after("seq"))
+        look_along(timed.distinct(), BY_SOURCE_ROW, ["seq"], **looks)
         .where("newest > second")
         .selectExpr(
             "seq",
@@ -52,11 +51,13 @@ def lost_changes(mutations: DataFrame) -> DataFrame:
         WHEN change_type IN ('update', 'delete') AND previous.kind = 'delete'
             THEN 'change_of_deleted_row'
         WHEN size(fields) > 0 THEN 'old_mismatch' END"""
+    previous = last_before("struct(seq, kind, data)")
     return (
-        look_along(steps, source_row[::-1], ["seq"], previous=last_before("struct(seq, kind, data)"))
+        look_along(steps, [*BY_SOURCE_ROW, "source_db"], ["seq"], previous=previous)
         .withColumn("fields", F.expr(mismatches))
-        .selectExpr("seq", *source_row, "previous.seq AS previous_seq", f"{finding} AS finding", "fields")
+        .withColumn("finding", F.expr(finding))
         .where("finding IS NOT NULL")
+        .selectExpr("seq", *source_row, "previous.seq AS previous_seq", "finding", "fields")
     )
 
 
@@ -64,8 +65,8 @@ def database_collisions(mutations: DataFrame) -> DataFrame:
     """The rows that several databases write, since routing ignores the database."""
     placed = mutations.where("source_db IS NOT NULL").select("seq", *SOURCE_ROW, "source_db")
     per_database = (
-        look_along(placed.distinct(), _ROW, ["seq"], previous_db=last_before("source_db"))
-        .groupBy(*_ROW, "source_db")
+        look_along(placed.distinct(), BY_SOURCE_ROW, ["seq"], previous_db=last_before("source_db"))
+        .groupBy(*BY_SOURCE_ROW, "source_db")
         .agg(
             F.expr("count(*) AS mutations"),
             F.expr("count_if(source_db != previous_db) AS switches"),
@@ -73,7 +74,7 @@ def database_collisions(mutations: DataFrame) -> DataFrame:
         )
     )
     return (
-        per_database.groupBy(*_ROW)
+        per_database.groupBy(*BY_SOURCE_ROW)
         .agg(
             F.expr("sort_array(collect_list(source_db)) AS source_dbs"),
             F.expr("sum(mutations) AS mutations"),
@@ -88,8 +89,8 @@ def database_collisions(mutations: DataFrame) -> DataFrame:
 
 def rules_sharing_targets(rules: DataFrame) -> DataFrame:
     """The rules whose target another rule writes too."""
-    sharers = F.expr("count(*) OVER (PARTITION BY sink_table)")
-    return gather_if_small(rules).withColumn("sharers", sharers).where("sharers > 1").drop("sharers")
+    shares = F.expr("count(*) OVER (PARTITION BY sink_table) > 1")
+    return gather_if_small(rules).withColumn("shares", shares).where("shares").drop("shares")
 
 
 def shared_target_conflicts(mutations: DataFrame, rules: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def shared_target_conflicts(mutations: DataFrame, rules: DataFrame) -> DataFrame
         .agg(F.expr("sort_array(collect_list(qualifier)) AS lane_cells"))
         .withColumn("lane", F.expr("row_number() OVER (PARTITION BY sink_table ORDER BY writers)"))
     )
-    contested = "transform(lane_cells, name -> cell_values[int(array_position(qualifiers, name)) - 1])"
+    contested = "transform(lane_cells, name -> map_from_arrays(qualifiers, cell_values)[name])"
     touches = (
         mutations.join(broadcast_if_small(lanes), "sink_table")
         .where("kind = 'delete' OR array_contains(writers, source_table)")
@@ -126,7 +127,7 @@ def shared_target_conflicts(mutations: DataFrame, rules: DataFrame) -> DataFrame
     return (
         look_along(
             touches,
-            [*STORED_ROW[::-1], "lane"],
+            [*BY_STORED_ROW, "lane"],
             ["seq"],
             previous=last_before("struct(source_table, kind, texts)"),
         )
@@ -182,5 +183,11 @@ def rekeyed_rows(mutations: DataFrame) -> DataFrame:
     )
     ends = follow_chains(moves.selectExpr("seq AS node", "successor AS next", "new_key AS label"))
     return moves.join(ends, F.expr("seq = node")).selectExpr(
-        "seq", "source_table", "old_key", "new_key", "last_label AS final_key", "steps + 1 AS hops", "left_behind"
+        "seq",
+        "source_table",
+        "old_key",
+        "new_key",
+        "last_label AS final_key",
+        "steps + 1 AS hops",
+        "left_behind",
     )

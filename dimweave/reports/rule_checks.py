@@ -35,7 +35,10 @@ def version_traffic(change_log: DataFrame, versions: DataFrame) -> DataFrame:
         routed.selectExpr("seq", "source_table AS routed_table", "from_seq AS routed_from", "kind")
         .distinct()
         .groupBy("routed_table", "routed_from")
-        .agg(F.expr("count_if(kind = 'put') AS puts"), F.expr("count_if(kind = 'delete') AS deletes"))
+        .agg(
+            F.expr("count_if(kind = 'put') AS puts"),
+            F.expr("count_if(kind = 'delete') AS deletes"),
+        )
     )
     numbered = versions.withColumn(
         "version", F.expr("row_number() OVER (PARTITION BY source_table ORDER BY from_seq)")
@@ -95,7 +98,7 @@ def row_key_candidates(dump: DataFrame) -> DataFrame:
     fields = (
         dumps.parse_dump(first)
         .where("image IS NOT NULL")
-        .selectExpr("source_table", "inline(array_append(map_entries(image), NULL)) AS (field, text)")
+        .selectExpr("*", "inline(array_append(map_entries(image), NULL)) AS (field, text)")
     )
     counted = fields.groupBy("source_table", "field").agg(
         F.expr("count(*) AS showing"),

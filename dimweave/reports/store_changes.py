@@ -13,7 +13,7 @@ from dimweave.operators.lifecycle import table_actions, target_lifetimes
 from dimweave.operators.rules import rule_versions
 from dimweave.plans.latest import latest
 from dimweave.plans.sizing import broadcast_if_small
-from dimweave.schemas import CELL, SOURCE_ROW
+from dimweave.schemas import BY_SOURCE_ROW, CELL, SOURCE_ROW
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ def net_changes(inputs: SyncInputs, since: datetime, until: datetime) -> DataFra
     )
     change = """CASE WHEN old_value IS NULL THEN 'insert' WHEN new_value IS NULL THEN 'delete'
         ELSE 'update' END AS change"""
-    return timeline.cell_changes(writes).where("period = 2").selectExpr(*CELL, change, "old_value", "new_value")
+    between = timeline.cell_changes(writes).where("period = 2")
+    return between.selectExpr(*CELL, change, "old_value", "new_value")
 
 
 def reconcile_with_source(inputs: SyncInputs, dump: DataFrame) -> DataFrame:
@@ -95,12 +96,12 @@ def reconcile_with_source(inputs: SyncInputs, dump: DataFrame) -> DataFrame:
     versions = rule_versions(inputs.history)
     reads = routing.route(dumps.first_reads(dump), versions)
     dumped = routing.to_mutations(dumps.parse_dump(dumps.rows_of_reads(dump, reads)), versions)
-    expected = latest(dumped, SOURCE_ROW[::-1], dumps.DUMP_TIES).selectExpr(
+    expected = latest(dumped, BY_SOURCE_ROW, dumps.DUMP_TIES).selectExpr(
         *SOURCE_ROW, "cell_values AS expected"
     )
     differing = "filter(qualifiers, (name, place) -> expected[place] != actual[place])"
     return (
-        expected.join(_stored_at(inputs, reads), list(SOURCE_ROW[::-1]), "full")
+        expected.join(_stored_at(inputs, reads), list(BY_SOURCE_ROW), "full")
         .where("NOT expected <=> actual")
         .join(broadcast_if_small(reads), "source_table")
         .selectExpr(

@@ -88,9 +88,9 @@ def forecast_volume(
         utc.since_epoch(moment) // timedelta(hours=1) for moment in (since, until, until + ahead)
     )
     arrived = F.col("arrived_at")
-    in_range = change_log.where((arrived >= utc.instant(since)) & (arrived < utc.instant(until + ahead)))
+    in_range = (arrived >= utc.instant(since)) & (arrived < utc.instant(until + ahead))
     volumes = (
-        row_changes(parse_headers(in_range))
+        row_changes(parse_headers(change_log.where(in_range)))
         .where(f"NOT change_type <=> '{BOOTSTRAP_INSERT}'")
         .withColumn("hour", utc.hour_number("arrived_at"))
         .groupBy("source_table", "hour")
@@ -124,9 +124,9 @@ def volume_anomalies(change_log: DataFrame) -> DataFrame:
         return f"""{count} >= {_FEWEST_IN_BULK} AND {count} > 2 * {normal}
             AND {_surprise(count, normal)} > {_SURPRISE}"""
 
+    shortfall = _surprise(f"sum(changes) {in_lull}", f"sum(expected) {in_lull}")
     findings = f"""array_compact(array(
-        IF(is_low AND {_surprise(f"sum(changes) {in_lull}", f"sum(expected) {in_lull}")} > {_SURPRISE},
-           'outage', NULL),
+        IF(is_low AND {shortfall} > {_SURPRISE}, 'outage', NULL),
         IF({far_above("changes", "expected")}, IF({lagging}, 'backlog', 'bulk_change'), NULL),
         IF({far_above("deletes", "changes * normal_delete_share")}, 'mass_delete', NULL),
         IF({lagging}, 'high_lag', NULL)))"""

@@ -22,3 +22,7 @@ RULE_TABLE = "sync_rules"
 SOURCE_ROW = ("source_table", "row_key")
 STORED_ROW = ("sink_table", "row_key")
 CELL = (*STORED_ROW, "family", "qualifier")
+
+# The same for windows and groups. Spark sorts fastest when the first column tells rows apart.
+BY_SOURCE_ROW = ("row_key", "source_table")
+BY_STORED_ROW = ("row_key", "sink_table")

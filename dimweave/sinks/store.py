@@ -162,9 +162,8 @@ class StoreVersion(Version):
 
     def cells(self, targets: Iterable[str] | None = None) -> DataFrame:
         """One row per stored cell. ``seq`` is that of its last put, or null if it was adopted."""
-        return self.writes(targets).where("family IS NOT NULL").selectExpr(
-            "*", "stamp.position AS seq"
-        )
+        puts = self.writes(targets).where("family IS NOT NULL")
+        return puts.selectExpr("*", "stamp.position AS seq")
 
     def rejects(self) -> DataFrame:
         """The changes and dump rows that could not be applied, each once, with the reason."""
@@ -198,12 +197,19 @@ class DimensionStore(TableSet):
     def cells(self) -> DataFrame:
         return self.checkout().cells()
 
-    def table(self, target: str, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
-        """One target in wide form, with a column for each named ``(family, qualifier)``."""
+    def table(self, target: str, columns: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+        """One target in wide form, with a column for each named ``(family, qualifier)``.
+
+        By default these are all that it holds, named ``family:qualifier``.
+        """
         version = self.checkout()
         if target not in version.families:
             raise KeyError(f"no such target: {target}")
-        return cell_ops.widen(version.cells([target]), columns)
+        cells = version.cells([target])
+        if columns:
+            return cell_ops.widen(cells, columns)
+        named = cells.withColumn("name", F.concat_ws(":", "family", "qualifier"))
+        return named.groupBy("row_key").pivot("name").agg(F.max("cell_value"))
 
 
 def in_order(actions: DataFrame) -> list[Row]:

@@ -40,7 +40,8 @@ def start_fact_enrichment(
     """
 
     def write(version: Version, batch: DataFrame) -> None:
-        puts = changes_of_table(batch, wide.source_table).where("kind = 'put' AND image IS NOT NULL")
+        changes = changes_of_table(batch, wide.source_table)
+        puts = changes.where("kind = 'put' AND image IS NOT NULL")
         facts = once_each(with_fields(puts, wide.fields).select("seq", *wide.fields))
         version.append(wide.table, look_up(facts, read_cells(), wide.lookups))
 

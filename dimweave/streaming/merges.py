@@ -11,7 +11,7 @@ from dimweave.operators.rules import usable_rules
 from dimweave.plans.latest import latest, once_each
 from dimweave.plans.scratch import materialize
 from dimweave.plans.sizing import broadcast_if_small, pin
-from dimweave.schemas import SOURCE_ROW
+from dimweave.schemas import BY_SOURCE_ROW, SOURCE_ROW
 from dimweave.sinks.tables import Table, TableSet, Version
 from dimweave.streaming.runner import Runner
 
@@ -24,14 +24,14 @@ EFFECTIVE_CHANGES = Table(
 _LAST_VALUES = Table(
     "last_values",
     "source_table string, row_key string, seq bigint, cell_values array<string>",
-    fold=lambda rows: latest(rows, SOURCE_ROW[::-1], ["seq"]),
+    fold=lambda rows: latest(rows, BY_SOURCE_ROW, ["seq"]),
 )
 _WINNERS = Table(
     "rows",
     "source_table string, row_key string, cell_values array<string>, effective_at timestamp, "
     "seq bigint, table_folder string",
     partition_by=("table_folder",),
-    fold=lambda rows: latest(rows, SOURCE_ROW[::-1], ["effective_at", "seq"]),
+    fold=lambda rows: latest(rows, BY_SOURCE_ROW, ["effective_at", "seq"]),
 )
 
 
@@ -40,6 +40,10 @@ def start_effective_changes(
 ) -> StreamingQuery:
     """Append to ``EFFECTIVE_CHANGES`` only the mutations that alter their row's listed columns."""
     rules = usable_rules(rule_table)
+    changed = F.expr(
+        """filter(qualifiers, (name, place) ->
+            effect != 'update' OR cell_values[place] != old_values[place])"""
+    )
 
     def write(version: Version, batch: DataFrame) -> None:
         new = once_each(mutations(batch, rules).select(*_LAST_VALUES.columns, "qualifiers"))
@@ -48,10 +52,9 @@ def start_effective_changes(
             keys = broadcast_if_small(pin(new.select(*SOURCE_ROW).distinct()))
             known = version.read_appends(_LAST_VALUES).join(keys, list(SOURCE_ROW), "left_semi")
             new = new.unionByName(_LAST_VALUES.fold(known), allowMissingColumns=True)
+        # Remembered rows lead their keys' mutations, and are told from them by having no columns.
         effective = effective_changes(new).where("qualifiers IS NOT NULL")
-        changed = """IF(effect = 'update',
-            filter(qualifiers, (name, place) -> cell_values[place] != old_values[place]), qualifiers)"""
-        written = version.append(EFFECTIVE_CHANGES, effective.withColumn("changed", F.expr(changed)))
+        written = version.append(EFFECTIVE_CHANGES, effective.withColumn("changed", changed))
         version.append(_LAST_VALUES, _LAST_VALUES.fold(written))
 
     return runner.follow_log("effective_changes", change_log, out, write)

@@ -41,7 +41,9 @@ SILENCES = Table(
 )
 # The first and last arrival of each watched table in each slot of time; null stands for the rest.
 _ACTIVITY = Table(
-    "activity", "source_table string, slot bigint, first_us bigint, last_us bigint", fold=_join_bursts
+    "activity",
+    "source_table string, slot bigint, first_us bigint, last_us bigint",
+    fold=_join_bursts,
 )
 
 
@@ -59,23 +61,30 @@ def start_change_rates(
         timed = row_changes(parse_headers(batch)).where(
             "source_table IS NOT NULL AND source_time IS NOT NULL"
         )
-        changes = timed.select("seq", "source_table", "kind", "source_time", "arrived_at").distinct()
-        counted = changes.withColumn("hour", utc.hour_number("source_time")).withColumns(
-            {
-                "hour_start": utc.hour_start("hour"),
-                "puts": F.expr("int(kind = 'put')"),
-                "deletes": F.expr("int(kind = 'delete')"),
-                "late": F.expr(f"int(unix_micros(arrived_at) - unix_micros(source_time) > {limit})"),
-                "last_arrival": F.expr("arrived_at"),
-            }
+        counted = (
+            timed.withColumn("hour", utc.hour_number("source_time"))
+            .withColumn("hour_start", utc.hour_start("hour"))
+            .selectExpr(
+                "seq",
+                "source_table",
+                "hour_start",
+                "int(kind = 'put') AS puts",
+                "int(kind = 'delete') AS deletes",
+                f"int(unix_micros(arrived_at) - unix_micros(source_time) > {limit}) AS late",
+                "arrived_at AS last_arrival",
+            )
         )
-        version.append(CHANGE_RATES, _sum_rates(counted))
+        version.append(CHANGE_RATES, _sum_rates(counted.distinct()))
 
     return runner.follow_log("change_rates", change_log, out, write)
 
 
 def start_silence_alerts(
-    change_log: DataFrame, rule_table: DataFrame, out: TableSet, runner: Runner, longer_than: timedelta
+    change_log: DataFrame,
+    rule_table: DataFrame,
+    out: TableSet,
+    runner: Runner,
+    longer_than: timedelta,
 ) -> StreamingQuery:
     """Keep ``SILENCES`` current: the spans in which a ruled table sent no row change.
 

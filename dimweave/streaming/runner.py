@@ -110,19 +110,21 @@ def new_topic_records(
     )
 
     starts, moved = [], {}
-    for partition, first, last, clock in extents.collect():
+    for partition, first, last, last_sent in extents.collect():
         before = saved.get(str(partition), {})
         first = before["offset"] + 1 if before else first
         if first is not None and first <= last:
             starts.append((partition, first, before.get("clock")))
-            moved[str(partition)] = {"offset": last, "clock": max(clock, before.get("clock", clock))}
+            clock = max(last_sent, before.get("clock", last_sent))
+            moved[str(partition)] = {"offset": last, "clock": clock}
     if not starts:
         return None
 
     version.state["partitions"] = saved | moved
     schema = "partition_id bigint, first_offset bigint, earlier_clock bigint"
+    partitions = constant_table(version.spark, starts, schema)
     return (
-        batch.join(broadcast_if_small(constant_table(version.spark, starts, schema)), "partition_id")
+        batch.join(broadcast_if_small(partitions), "partition_id")
         .where("msg_offset >= first_offset")
         .withColumn("earlier_clock", F.expr("timestamp_micros(earlier_clock)"))
         .drop("first_offset")

@@ -63,7 +63,11 @@ def start_route_only(
     def emit(version: StoreVersion, records: DataFrame) -> None:
         changes = row_changes(parse_changes(records)).where("image IS NOT NULL")
         routed = project_columns(route(changes, rule_versions(sync.saved_history(version))))
-        shown = {"label": F.lit(label), "rule_seq": F.col("from_seq"), "fields": F.expr(sorted_pairs("fields"))}
+        shown = {
+            "label": F.lit(label),
+            "rule_seq": F.col("from_seq"),
+            "fields": F.expr(sorted_pairs("fields")),
+        }
         written = version.append(ROUTED_CHANGES, once_each(routed.withColumns(shown)))
         if echo:
             print_labelled(written)

@@ -17,7 +17,8 @@ from dimweave.sinks.tables import Table, TableSet, Version
 from dimweave.streaming.runner import Runner, new_topic_records
 
 TAPPED = Table(
-    "tapped", "partition_id bigint, msg_offset bigint, label string, payload string, repaired boolean"
+    "tapped",
+    "partition_id bigint, msg_offset bigint, label string, payload string, repaired boolean",
 )
 RULE_FEED = Table(
     "rule_feed",
@@ -58,13 +59,10 @@ def start_rule_feed(
     """Emit to ``RULE_FEED`` a snapshot of one rule table, once, and then that table's events."""
 
     def emit(version: Version, records: DataFrame) -> None:
-        images = {
-            f"{image}_rule": F.expr(
-                f"IF({image} IS NULL, NULL, array({', '.join(f'{image}.{name}' for name in schemas.RULE_FIELDS)}))"
-            )
-            for image in ("before", "after")
-        }
-        _emit(version, RULE_FEED, records.withColumns(images), label, echo)
+        for image in ("before", "after"):
+            texts = F.array(*(f"{image}.{name}" for name in schemas.RULE_FIELDS))
+            records = records.withColumn(f"{image}_rule", F.when(F.isnotnull(image), texts))
+        _emit(version, RULE_FEED, records, label, echo)
 
     def write(version: Version, batch: DataFrame) -> None:
         records = rules.parse_rule_records(batch, database, table)
@@ -108,8 +106,8 @@ def start_dropping_retries(change_log: DataFrame, out: TableSet, runner: Runner)
         firsts = latest(records, ["fingerprint"], ["-seq"])
         if CLEAN_LOG.name in version.folders:
             asked = broadcast_if_small(pin(records.select("fingerprint").distinct()))
-            seen = version.read(CLEAN_LOG).select("fingerprint").join(asked, "fingerprint", "left_semi")
-            firsts = firsts.join(seen, "fingerprint", "left_anti")
+            seen = version.read(CLEAN_LOG).join(asked, "fingerprint", "left_semi")
+            firsts = firsts.join(seen.select("fingerprint"), "fingerprint", "left_anti")
         version.append(CLEAN_LOG, firsts)
 
     return runner.follow_log("drop_retries", change_log, out, write)

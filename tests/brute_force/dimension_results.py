@@ -57,7 +57,9 @@ def dangling_references(world):
         ("dim_asset", "partner_id", "dim_partner"),
         ("dim_contact", "partner_id", "dim_partner"),
     ):
-        values = {key: world.stored.get((target, key, "info", qualifier)) for key in _keys(world, target)}
+        values = {
+            key: world.stored.get((target, key, "info", qualifier)) for key in _keys(world, target)
+        }
         known = _keys(world, other)
         for value, keys in grouped(values, values.get).items():
             if value and value not in known:
@@ -66,7 +68,9 @@ def dangling_references(world):
 
 def department_hierarchy(world):
     nodes = _keys(world, "dim_department")
-    parents = {n: world.stored.get(("dim_department", n, "info", "parent_id")) or None for n in nodes}
+    parents = {
+        n: world.stored.get(("dim_department", n, "info", "parent_id")) or None for n in nodes
+    }
     paths = {}
     for node in nodes:
         path = [node]

@@ -33,7 +33,8 @@ def changelog_source(world):
     for partition, records in world.partitions.items():
         for r in dropwhile(lambda record: record.sent_at < march(5), records):
             if r.payload:
-                yield partition, r.msg_offset, r.sent_at.date(), decode(r.msg_key), decode(r.payload)
+                texts = (decode(r.msg_key), decode(r.payload))
+                yield partition, r.msg_offset, r.sent_at.date(), *texts
 
 
 def offset_gaps(world):
@@ -69,7 +70,8 @@ def select_row_image(world):
 
 
 def compact_change_log(world):
-    for records in grouped(world.records, lambda r: r.seq if r.msg_key is None else r.msg_key).values():
+    by_key = grouped(world.records, lambda r: r.seq if r.msg_key is None else r.msg_key)
+    for records in by_key.values():
         last = records[-1]
         if last.payload is not None:
             yield last.seq, last.arrived_at, last.msg_key, last.payload, len(records) - 1
@@ -112,7 +114,8 @@ def bootstrap_audit(world):
 
 def stream_change_rates(world):
     timed = (change for change in world.row_changes if change.table is not None and change.time)
-    for hour, own in grouped(timed, lambda c: (c.table, c.time.replace(minute=0, second=0))).items():
+    hours = grouped(timed, lambda c: (c.table, c.time.replace(minute=0, second=0)))
+    for hour, own in hours.items():
         kinds = Counter(change.kind for change in own)
         late = sum(change.arrived_at - change.time > timedelta(seconds=600) for change in own)
         yield *hour, kinds["put"], kinds["delete"], late, max(change.arrived_at for change in own)

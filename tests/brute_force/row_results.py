@@ -60,7 +60,8 @@ def _differing(a, b):
 
 
 def lost_change_audit(world):
-    for row, own in grouped(world.mutations, lambda m: (m.change.db, m.change.table, m.key)).items():
+    rows = grouped(world.mutations, lambda m: (m.change.db, m.change.table, m.key))
+    for row, own in rows.items():
         for previous, change in pairwise(mutation.change for mutation in own):
             found = (change.seq, *row, previous.seq)
             if previous.kind == "delete":

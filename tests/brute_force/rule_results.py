@@ -9,7 +9,9 @@ def rule_snapshot(world):
     stored = {row.sink_table for row in world.table("dim_catalog")}
     for rule in world.rule_table:
         shares = any(r.target == rule.target and r is not rule for r in world.rules.values())
-        flags = (rule.usable, rule.key_column in (rule.columns or []), rule.target in stored, shares)
+        flags = (
+            rule.usable, rule.key_column in (rule.columns or []), rule.target in stored, shares
+        )
         yield rule.source, rule.target, rule.families, rule.columns, rule.key_column, *flags
 
 

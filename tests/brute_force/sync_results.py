@@ -121,7 +121,8 @@ def record_accounting(world):
     rows, sizes = Counter(), Counter()
     for change, outcome, _, _ in world.judged:
         day = change.arrived_at.date()
-        for group in [(day, change.table, outcome), *[(day, None, "repeat")] * (copies[change.seq] - 1)]:
+        repeats = [(day, None, "repeat")] * (copies[change.seq] - 1)
+        for group in [(day, change.table, outcome), *repeats]:
             rows[group] += 1
             sizes[group] += len((change.payload or "").encode())
     return [(*group, rows[group], sizes[group]) for group in rows]
@@ -138,7 +139,8 @@ def upsert_rows(world):
     for place in world.stored.keys() - written.keys():
         yield *place, world.stored[place], None, "untouched"
     for place, cell in written.items():
-        outcome = {None: "inserted", cell.value: "unchanged"}.get(world.stored.get(place), "updated")
+        held = world.stored.get(place)
+        outcome = "inserted" if held is None else "unchanged" if held == cell.value else "updated"
         yield *place, cell.value, cell.seq, outcome
 
 

@@ -143,7 +143,9 @@ def odd_tables(seed: int, records: int = 900) -> dict[str, list[tuple]]:
 def _row(chance: random.Random, odd: bool = True) -> str:
     keys = [*_KEYS, "null", '""'] if odd else _KEYS
     fields = [("id", chance.choice(keys))] if not odd or chance.random() < 0.9 else []
-    fields += [(name, chance.choice(_VALUES)) for name in chance.choices(_FIELDS, k=chance.randint(0, 4))]
+    fields += [
+        (name, chance.choice(_VALUES)) for name in chance.choices(_FIELDS, k=chance.randint(0, 4))
+    ]
     for name in chance.sample(["partner_id", "partner_id", "asset_id", "employee_id"], 2):
         fields.append((name, chance.choice(keys)))
     return "{" + ",".join(f'"{name}":{value}' for name, value in fields) + "}"
@@ -179,7 +181,9 @@ def _rule_log(chance: random.Random, seqs: list[int]) -> list[tuple]:
     for seq in seqs:
         op = chance.choice(["r", "r", "c", "c", "u", "u", "d", "x", None])
         before, after = (any_rule() if chance.random() < 0.95 else None for _ in range(2))
-        _, time, whole = rule_event(seq, op, before, after, chance.choice([RULE_NAMES, CAMEL_NAMES]))
+        _, time, whole = rule_event(
+            seq, op, before, after, chance.choice([RULE_NAMES, CAMEL_NAMES])
+        )
         spoilt = [None, "", whole[:-1], "[]", whole.replace("sync_rules", "other")]
         spoilt += [whole[:-1] + ',"before":"{}"}', whole[:-1] + ',"after":[1],"op":1.50}']
         rows.append((seq, time, chance.choice(spoilt) if chance.random() < 0.2 else whole))
@@ -201,9 +205,12 @@ def _broker_records(chance: random.Random, log: list[tuple]) -> list[tuple]:
     for _, time, key, payload in log:
         place = (chance.choice(["erp_changes"] * 9 + ["Erp_changes"]), chance.choice([0, 0, 1, 7]))
         offsets[place] = offsets.get(place, 2**33) + chance.choice([1] * 20 + [2, 50])
-        raw = payload and payload.encode().replace(b'"b"', chance.choice([b'"\xff"', b'"\xed\xa0\x80"']))
+        raw = payload and payload.encode().replace(
+            b'"b"', chance.choice([b'"\xff"', b'"\xed\xa0\x80"'])
+        )
         raw_key = key and chance.choice([key.encode(), b"\xfe", b"\xff", b"%d" % (time.day // 2)])
-        sent = time.replace(minute=0, second=0, microsecond=0) - timedelta(hours=chance.choice([0, 0, 9]))
+        delay = timedelta(hours=chance.choice([0, 0, 9]))
+        sent = time.replace(minute=0, second=0, microsecond=0) - delay
         rows.append((*place, offsets[place], sent, raw_key, raw))
     return rows
 
@@ -215,7 +222,8 @@ def _cells(chance: random.Random) -> list[tuple]:
             for name, values in _CELL_VALUES.items():
                 if chance.random() < 0.6:
                     cells[target, key, "info", name] = chance.choice(values)
-            cells[target, key, chance.choice(["risk", "info", "old"]), "grade"] = chance.choice("AB")
+            family = chance.choice(["risk", "info", "old"])
+            cells[target, key, family, "grade"] = chance.choice("AB")
             cells[target, key, "info", "id"] = key
     parents = {str(node): str(node - 1) for node in range(1, 38)}
     parents |= {f"leaf{node}": chance.choice(["3", "3", "20", "x", "lost"]) for node in range(20)}

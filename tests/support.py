@@ -49,7 +49,9 @@ def rows_of(result) -> Counter:
 
 def assert_same_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
-    unexpected, missing = (sorted(rows, key=repr) for rows in (actual - expected, expected - actual))
+    unexpected, missing = (
+        sorted(rows, key=repr) for rows in (actual - expected, expected - actual)
+    )
     if unexpected or missing:
         raise AssertionError(
             f"{len(unexpected)} unexpected, such as {unexpected[:3]}\n"

@@ -84,7 +84,9 @@ def test_backfills_change_nothing_the_second_time(data, store, odd):
 
 
 def test_the_sync_writes_to_a_target_that_a_backfill_brought_back(spark, empty_store, tmp_path):
-    customers, tiers = ((source, "dim_a", "info", "id,name", "id") for source in ("customer", "tier"))
+    customers, tiers = (
+        (source, "dim_a", "info", "id,name", "id") for source in ("customer", "tier")
+    )
     log = [change(seq, "customer", "insert", {"id": seq, "name": "old"}) for seq in (1, 3)]
     others = {"startup_rules": [customers, tiers], "rule_log": [rule_event(2, "d", tiers)]}
     first = DataFolder(spark, made_up.write_folder(tmp_path / "first", change_log=log, **others))

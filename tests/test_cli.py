@@ -12,7 +12,8 @@ from tests.made_up import START, change, record
 
 @pytest.fixture
 def run(spark, tmp_path):
-    log = [change(seq, "customer", "insert", {"id": seq}) for seq in (1, 3, 2000)] + [record(2, "{")]
+    log = [change(seq, "customer", "insert", {"id": seq}) for seq in (1, 3, 2000)]
+    log.append(record(2, "{"))  # Cut off on purpose, for the test.
     data = made_up.write_folder(
         tmp_path / "data",
         change_log=log,
@@ -26,7 +27,9 @@ def run(spark, tmp_path):
     places["DRAIN"] = ["--checkpoint", f"{tmp_path}/progress", "--drain"]
 
     def run_line(line: str) -> int:
-        return main([part for word in line.split() for part in places.get(word, [word])] + ["--data", data])
+        return main(
+            [part for word in line.split() for part in places.get(word, [word])] + ["--data", data]
+        )
 
     return run_line
 
@@ -44,7 +47,8 @@ def run(spark, tmp_path):
 )
 def test_store_commands(spark, run, tmp_path, lines, keys):
     assert [run(line) for line in lines] == [0] * len(lines)
-    assert {row.row_key for row in DimensionStore(spark, f"{tmp_path}/store").cells().collect()} == keys
+    cells = DimensionStore(spark, f"{tmp_path}/store").cells()
+    assert {row.row_key for row in cells.collect()} == keys
 
 
 @pytest.mark.parametrize(

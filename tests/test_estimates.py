@@ -47,13 +47,16 @@ def test_lag_quantiles_have_the_right_ranks(spark, world):
     rows = audits.lag_quantiles(spark, world.folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(days)
     for table, day, count, *quantiles, worst in rows:
-        lags = sorted((c.arrived_at - c.time) // timedelta(milliseconds=1) for c in days[table, day])
+        lags = sorted(
+            (c.arrived_at - c.time) // timedelta(milliseconds=1) for c in days[table, day]
+        )
         assert (count, worst) == (len(lags), lags[-1])
         assert quantiles == sorted(quantiles)
         for share, lag in zip((0.5, 0.95, 0.99), quantiles):
             slack = 0.005 * count + 1
             assert lag in lags
-            assert bisect_left(lags, lag) + 1 - slack <= share * count <= bisect_right(lags, lag) + slack
+            lowest_rank, highest_rank = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            assert lowest_rank - slack <= share * count <= highest_rank + slack
 
 
 def assert_even_ranges(rows, keys_by_target):

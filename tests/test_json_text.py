@@ -64,19 +64,28 @@ def _rows(parsed):
 
 def assert_parsed_exactly(spark, payloads):
     records, expected = _frame(spark, payloads), [Change(payload) for payload in payloads]
-    parses = (changes.parse_headers, changes.parse_changes, changes.parse_both_images, changes.parse_field_types)
+    parses = (
+        changes.parse_headers,
+        changes.parse_changes,
+        changes.parse_both_images,
+        changes.parse_field_types,
+    )
     flat = dumps.parse_dump(records.withColumnRenamed("payload", "row_json"))
     results = [*(parse(records) for parse in parses), flat, changes.with_named_table(records)]
 
     for change, *parsed, dumped, named in zip(expected, *map(_rows, results), strict=True):
         for row in parsed:
-            header = (row.kind, row.source_db, row.source_table, row.change_type, bool(row.source_time))
+            header = (
+                row.kind, row.source_db, row.source_table, row.change_type, bool(row.source_time)
+            )
             wanted = (change.kind, change.db, change.table, change.type, bool(change.time))
             assert header == wanted, change.payload
         _, single, both, typed = parsed
         assert (single.image, both.image) == (change.image, change.image), change.payload
         assert (both.data, both.old) == (change.data, change.old), change.payload
-        types = change.typed_data and {name: value.type for name, value in change.typed_data.items()}
+        types = change.typed_data and {
+            name: value.type for name, value in change.typed_data.items()
+        }
         assert typed.field_types == types, change.payload
         assert dumped.image == texts(read_object(change.payload)), change.payload
         assert None in (named.named_table, change.table) or named.named_table == change.table

@@ -71,7 +71,9 @@ def test_only_checked_sizes_are_broadcast(spark, skewed):
     unknown_size = spark.createDataFrame([("hot",)], "key string")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(skewed.join(sizing.broadcast_if_small(skewed), "seq"))
-        assert "Broadcast" not in plan_of(skewed.join(sizing.broadcast_if_small(unknown_size), "key"))
+        assert "Broadcast" not in plan_of(
+            skewed.join(sizing.broadcast_if_small(unknown_size), "key")
+        )
     with settings(spark, AS_IF_HUGE):
         assert "Broadcast" not in plan_of(skewed.join(sizing.broadcast_if_small(skewed), "seq"))
         assert sizing.gather_if_small(skewed) is skewed
@@ -102,7 +104,13 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
 
 @pytest.mark.parametrize(
     "name",
-    ["route_changes", "classify_mutations", "record_accounting", "dimension_state", "rebuild_losses"],
+    [
+        "route_changes",
+        "classify_mutations",
+        "record_accounting",
+        "dimension_state",
+        "rebuild_losses",
+    ],
 )
 def test_the_log_is_read_and_parsed_once_and_meets_its_rules_without_a_shuffle(spark, sample, name):
     plan = plan_of(queries.by_name()[name](spark, sample.folder))

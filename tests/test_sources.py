@@ -21,12 +21,16 @@ SENT = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 def kafka_messages(spark, partition: int):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     return constant_table(spark, [(b"k", b"{}", "changes", partition, 7, SENT)], schema)
 
 
 def test_rule_columns_bind_by_position(spark):
-    table = spark.sql("SELECT 'a' AS sink_table, 'b' AS `x.y`, 'c' AS z, 4 AS z, 'e' AS k, 'f' AS more")
+    table = spark.sql(
+        "SELECT 'a' AS sink_table, 'b' AS `x.y`, 'c' AS z, 4 AS z, 'e' AS k, 'f' AS more"
+    )
     database = MagicMock()
     database.read.jdbc.return_value = table
     rules = read_jdbc_rules(database, "jdbc:mysql://db.example/config", "rules", fetchsize="10")
@@ -64,9 +68,16 @@ def test_a_rule_topic_must_have_one_partition(spark):
 
 def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
     raws = [bytes(four) for four in product(b"A\x80\xa0\xc0\xc3\xe0\xed\xf0\xf4\xff", repeat=4)]
-    records = constant_table(spark, [(raw, None, raw) for raw in [*raws, b"", None]], "raw binary, msg_key binary, payload binary")
+    records = constant_table(
+        spark,
+        [(raw, None, raw) for raw in [*raws, b"", None]],
+        "raw binary, msg_key binary, payload binary",
+    )
     texts = {raw: raw.decode(errors="replace") for raw in raws}
-    assert_same_rows(decode_payloads(records), [(raw, None, text, text.encode() != raw) for raw, text in texts.items()])
+    assert_same_rows(
+        decode_payloads(records),
+        [(raw, None, text, text.encode() != raw) for raw, text in texts.items()],
+    )
 
 
 def test_a_feed_path_is_taken_literally(spark, tmp_path):

@@ -103,6 +103,7 @@ def test_create_keeps_and_drop_wipes(store):
 
     assert store.checkout().families == {"dim_a": ["new"], "Dim_A": ["info"]}
     assert (names(store, "dim_a"), names(store, "Dim_A")) == ({}, {"1": "upper"})
+    assert store.table("Dim_A").first().asDict() == {"row_key": "1", "info:name": "upper"}
     with pytest.raises(KeyError):
         names(store, "dim_b")
 

@@ -16,7 +16,13 @@ from dimweave.sources.feeds import DataFolder, Feed, SyncFeeds
 from dimweave.streaming import broker, enrichment, merges, monitors, sync, taps
 from dimweave.streaming.runner import Runner
 from tests import made_up
-from tests.brute_force import dimension_results, log_results, row_results, rule_results, sync_results
+from tests.brute_force import (
+    dimension_results,
+    log_results,
+    row_results,
+    rule_results,
+    sync_results,
+)
 from tests.made_up import change, rule_event
 from tests.support import assert_same_rows, settings
 
@@ -44,7 +50,8 @@ class Rig:
         return SyncFeeds(self.feed("change_log"), self.feed("rule_log"), startup_rules)
 
     def rules(self, *rules):
-        return DataFolder(self.spark, made_up.write_folder(self.folder / "data", startup_rules=rules)).startup_rules()
+        folder = made_up.write_folder(self.folder / "data", startup_rules=rules)
+        return DataFolder(self.spark, folder).startup_rules()
 
     def deliver(self, name: str, *batches) -> None:
         for rows in batches:
@@ -100,10 +107,15 @@ def cut_topics(rows) -> list[list]:
 
 
 def expected_quarantine(world):
-    rules = [("startup_rules", None, "unusable_rule") for rule in world.rule_table if not rule.usable]
+    rules = [
+        ("startup_rules", None, "unusable_rule") for rule in world.rule_table if not rule.usable
+    ]
     reasons = {"bad_json": "bad_json", "unusable": "unusable_rule"}
-    events = [("rule_log", r.seq, reasons[r.status]) for r in world.rule_records if r.status in reasons]
-    return rules + events + [("change_log", *row[:2]) for row in sync_results.rejected_changes(world)]
+    events = [
+        ("rule_log", r.seq, reasons[r.status]) for r in world.rule_records if r.status in reasons
+    ]
+    changes = [("change_log", *row[:2]) for row in sync_results.rejected_changes(world)]
+    return rules + events + changes
 
 
 @pytest.mark.parametrize("rule_cuts", [(0.8, 0.9), (0.1, 0.5)], ids=["rules_ahead", "rules_late"])
@@ -111,19 +123,25 @@ def test_sync(rig, data, odd, odd_tables, rule_cuts):
     rig.deliver("change_log", *cut_log(odd_tables["change_log"], 0.4, 0.9))
     rig.deliver("rule_log", *cut_log(odd_tables["rule_log"], *rule_cuts))
     rig.store.adopt(data.catalog(), data.cells())
-    rig.run_with_a_failure(lambda runner: sync.start_sync(rig.feeds(data.startup_rules()), rig.store, runner))
+    rig.run_with_a_failure(
+        lambda runner: sync.start_sync(rig.feeds(data.startup_rules()), rig.store, runner)
+    )
 
     version = rig.store.checkout()
     assert_same_rows(rig.cells(), sync_results.dimension_sync(odd))
     assert version.families == odd.store().run(odd.events).families
-    assert_same_rows(quarantine(version).select("feed", "seq", "reject_reason"), expected_quarantine(odd))
+    assert_same_rows(
+        quarantine(version).select("feed", "seq", "reject_reason"), expected_quarantine(odd)
+    )
 
 
 def test_route_only_manages_targets_and_writes_no_rows(rig, data, odd, odd_tables):
     rig.deliver("change_log", *cut_log(odd_tables["change_log"], 0.3, 0.8))
     rig.deliver("rule_log", *cut_log(odd_tables["rule_log"], 0.5, 0.6))
     feeds = rig.feeds(data.startup_rules())
-    rig.run_with_a_failure(lambda runner: sync.start_route_only(feeds, rig.store, runner, "dim>>>>"))
+    rig.run_with_a_failure(
+        lambda runner: sync.start_route_only(feeds, rig.store, runner, "dim>>>>")
+    )
 
     assert_same_rows(rig.store.read(sync.ROUTED_CHANGES), sync_results.route_only(odd))
     assert rig.store.checkout().families == odd.store(from_catalog=False).run(odd.events).families
@@ -137,7 +155,11 @@ def test_a_repeated_rebuild_wipes_nothing_and_an_idle_run_commits_nothing(rig):
     rig.deliver(
         "change_log",
         [change(1, "customer", "insert", {"id": 1, "name": "wiped"})],
-        [change(2, "customer", "insert", {"id": 2, "name": "kept"}), gone, change(5, "customer", "delete", {"id": 3})],
+        [
+            change(2, "customer", "insert", {"id": 2, "name": "kept"}),
+            gone,
+            change(5, "customer", "delete", {"id": 3}),
+        ],
         [gone],
     )
     rig.deliver("rule_log", [], [rebuild], [rebuild])
@@ -157,7 +179,9 @@ def test_a_running_sync_picks_up_new_files(rig):
     try:
         for seq, name in enumerate(["first", "second"]):
             draft = rig.folder / "draft.parquet"
-            made_up.write_table(draft, "change_log", [change(seq, "customer", "update", {"id": 1, "name": name})])
+            made_up.write_table(
+                draft, "change_log", [change(seq, "customer", "update", {"id": 1, "name": name})]
+            )
             draft.rename(rig.folder / "change_log" / f"{seq}.parquet")
             query.processAllAvailable()
             assert rig.names() == {"1": name}
@@ -188,8 +212,17 @@ def test_strict_sync_undoes_a_drop_that_ran_ahead_of_the_offence(rig):
 def test_strict_sync_validates_a_rule_before_dropping_and_can_be_resumed_leniently(rig):
     feeds = rig.feeds(rig.rules(CUSTOMERS))
     late_rule = ("client", "dim_client", "info", "id", "id")
-    rig.deliver("rule_log", [rule_event(2, "u", CUSTOMERS, (*CUSTOMERS[:2], None, "id", "id")), rule_event(3, "c", None, late_rule)])
-    rig.deliver("change_log", [change(seq, "customer", "insert", {"id": seq, "name": "a"}) for seq in (1, 2)])
+    rig.deliver(
+        "rule_log",
+        [
+            rule_event(2, "u", CUSTOMERS, (*CUSTOMERS[:2], None, "id", "id")),
+            rule_event(3, "c", None, late_rule),
+        ],
+    )
+    rig.deliver(
+        "change_log",
+        [change(seq, "customer", "insert", {"id": seq, "name": "a"}) for seq in (1, 2)],
+    )
     with pytest.raises(SyncHalted, match="rule_log seq 2: unusable_rule"):
         sync.await_sync(sync.start_sync(feeds, rig.store, rig.runner(), strict=True), rig.store)
     assert rig.names() == {"1": "a"}
@@ -202,7 +235,11 @@ def test_strict_sync_validates_a_rule_before_dropping_and_can_be_resumed_lenient
 def test_resuming_after_a_halt_applies_the_rule_events_that_the_halt_undid(rig):
     feeds = rig.feeds(rig.rules(CUSTOMERS))
     rig.deliver("rule_log", [rule_event(9, "d", CUSTOMERS)])
-    rig.deliver("change_log", [change(1, "customer", "insert", {"id": 1})], [change(2, "customer", "insert")])
+    rig.deliver(
+        "change_log",
+        [change(1, "customer", "insert", {"id": 1})],
+        [change(2, "customer", "insert")],
+    )
     with pytest.raises(SyncHalted, match="missing_row"):
         sync.await_sync(sync.start_sync(feeds, rig.store, rig.runner(), strict=True), rig.store)
 
@@ -214,7 +251,9 @@ def test_broker_sync(rig, data, odd, odd_tables):
     rig.deliver("broker_records", *cut_topics(odd_tables["broker_records"]))
     records = rig.feed("broker_records").stream()
     rig.run_with_a_failure(
-        lambda runner: broker.start_broker_sync(records, "erp_changes", data.startup_rules(), rig.store, runner)
+        lambda runner: broker.start_broker_sync(
+            records, "erp_changes", data.startup_rules(), rig.store, runner
+        )
     )
     assert_same_rows(broker.cells_with_offsets(rig.store), sync_results.broker_sync(odd))
 
@@ -238,16 +277,22 @@ def test_unordered_changes_meet_the_rules_that_have_arrived(rig):
     )
     streams = (rig.feed("broker_records").stream(), "changes", rig.feed("rule_log").stream())
     rules = rig.rules(CUSTOMERS)
-    rig.run_with_a_failure(lambda runner: broker.start_unordered_sync(*streams, rules, rig.store, runner))
+    rig.run_with_a_failure(
+        lambda runner: broker.start_unordered_sync(*streams, rules, rig.store, runner)
+    )
 
     assert rig.names() == {"4": "client", "5": "customer"}
-    assert_same_rows(rig.store.checkout().rejects().select("msg_offset", "reject_reason"), [(3, "sink_missing")])
+    assert_same_rows(
+        rig.store.checkout().rejects().select("msg_offset", "reject_reason"), [(3, "sink_missing")]
+    )
 
 
 def test_topic_tap(rig, odd, odd_tables):
     rig.deliver("broker_records", *cut_topics(odd_tables["broker_records"]))
     records = rig.feed("broker_records").stream()
-    rig.run_with_a_failure(lambda runner: taps.start_topic_tap(records, "erp_changes", "changes>>>", rig.store, runner))
+    rig.run_with_a_failure(
+        lambda runner: taps.start_topic_tap(records, "erp_changes", "changes>>>", rig.store, runner)
+    )
     assert_same_rows(rig.store.read(taps.TAPPED), log_results.stream_tap(odd))
 
 
@@ -256,7 +301,9 @@ def test_archive(rig, odd, odd_tables):
     rig.deliver("broker_records", *cut(by_offset, 0.02, 0.1, 0.5))
     records = rig.feed("broker_records").stream()
     rig.run_with_a_failure(
-        lambda runner: taps.start_archive(records, "erp_changes", rig.store, runner, chosen.ARCHIVE_START)
+        lambda runner: taps.start_archive(
+            records, "erp_changes", rig.store, runner, chosen.ARCHIVE_START
+        )
     )
     assert_same_rows(rig.store.read(taps.ARCHIVE), log_results.changelog_source(odd))
     assert list((rig.folder / "store" / "archive").glob("*/sent_on=2025-03-20"))
@@ -265,7 +312,9 @@ def test_archive(rig, odd, odd_tables):
 def test_rule_feed(rig, data, odd, odd_tables):
     rig.deliver("rule_log", *cut_log(odd_tables["rule_log"], 0.3, 0.6))
     inputs = (data.startup_rules(), rig.feed("rule_log").stream(), "sync_config", "sync_rules")
-    rig.run_with_a_failure(lambda runner: taps.start_rule_feed(*inputs, "rules>>>", rig.store, runner))
+    rig.run_with_a_failure(
+        lambda runner: taps.start_rule_feed(*inputs, "rules>>>", rig.store, runner)
+    )
     assert_same_rows(rig.store.read(taps.RULE_FEED), rule_results.rule_feed(odd))
 
 
@@ -277,39 +326,52 @@ def log(rig, odd_tables):
 
 def test_dropping_retries(rig, log, odd):
     rig.run_with_a_failure(lambda runner: taps.start_dropping_retries(log, rig.store, runner))
-    assert_same_rows(rig.store.read(taps.CLEAN_LOG).drop("fingerprint"), log_results.stream_drop_retries(odd))
+    assert_same_rows(
+        rig.store.read(taps.CLEAN_LOG).drop("fingerprint"), log_results.stream_drop_retries(odd)
+    )
 
 
 def test_fact_enrichment(rig, log, data, odd):
     wide = chosen.WIDE_AGREEMENTS
-    rig.run_with_a_failure(lambda runner: enrichment.start_fact_enrichment(log, wide, data.cells, rig.store, runner))
-    facts = rig.store.read(wide.table).select(
-        "seq", "agreement_id", "amount", "partner_name", "sector_name", "asset_model", "employee_name"
+    rig.run_with_a_failure(
+        lambda runner: enrichment.start_fact_enrichment(log, wide, data.cells, rig.store, runner)
     )
+    names = ("partner_name", "sector_name", "asset_model", "employee_name")
+    facts = rig.store.read(wide.table).select("seq", "agreement_id", "amount", *names)
     assert_same_rows(facts, dimension_results.stream_enrich_facts(odd))
 
 
 def test_effective_changes(rig, log, data, odd):
     rules = data.startup_rules()
-    rig.run_with_a_failure(lambda runner: merges.start_effective_changes(log, rules, rig.store, runner))
-    assert_same_rows(rig.store.read(merges.EFFECTIVE_CHANGES), row_results.stream_effective_changes(odd))
+    rig.run_with_a_failure(
+        lambda runner: merges.start_effective_changes(log, rules, rig.store, runner)
+    )
+    assert_same_rows(
+        rig.store.read(merges.EFFECTIVE_CHANGES), row_results.stream_effective_changes(odd)
+    )
 
 
 def test_late_safe_merge_takes_records_in_any_order(rig, data, odd, odd_tables):
     rig.deliver("change_log", *cut(odd_tables["change_log"], 0.3, 0.7), [])
     log, rules = rig.feed("change_log").stream(), data.startup_rules()
-    rig.run_with_a_failure(lambda runner: merges.start_late_safe_merge(log, rules, rig.store, runner))
+    rig.run_with_a_failure(
+        lambda runner: merges.start_late_safe_merge(log, rules, rig.store, runner)
+    )
     assert_same_rows(merges.late_safe_rows(rig.store), row_results.stream_late_safe_merge(odd))
 
 
 def test_change_rates(rig, log, odd):
-    rig.run_with_a_failure(lambda runner: monitors.start_change_rates(log, rig.store, runner, chosen.LATE_AFTER))
+    rig.run_with_a_failure(
+        lambda runner: monitors.start_change_rates(log, rig.store, runner, chosen.LATE_AFTER)
+    )
     assert_same_rows(rig.store.read(monitors.CHANGE_RATES), log_results.stream_change_rates(odd))
 
 
 def test_silence_alerts(rig, log, data, odd):
     rules = data.startup_rules()
     rig.run_with_a_failure(
-        lambda runner: monitors.start_silence_alerts(log, rules, rig.store, runner, chosen.SILENT_AFTER)
+        lambda runner: monitors.start_silence_alerts(
+            log, rules, rig.store, runner, chosen.SILENT_AFTER
+        )
     )
     assert_same_rows(rig.store.read(monitors.SILENCES), log_results.stream_silent_sources(odd))

@@ -23,7 +23,9 @@ def _hour(moment) -> int:
 
 
 def _volumes(world) -> Counter:
-    counted = (c for c in world.row_changes if c.table in world.rules and c.type != "bootstrap-insert")
+    counted = (
+        c for c in world.row_changes if c.table in world.rules and c.type != "bootstrap-insert"
+    )
     return Counter((change.table, _hour(change.arrived_at)) for change in counted)
 
 
@@ -38,7 +40,10 @@ def test_forecast_beats_the_mean_on_a_held_out_week(spark, samples):
 def test_forecast_covers_every_hour_and_ignores_the_future(spark, odd, odd_tables, tmp_path):
     past = [row for row in odd_tables["change_log"] if row[1] < march(24)]
     without_future = made_up.write_folder(tmp_path, **odd_tables | {"change_log": past})
-    rows, blind = (sorted(audits.change_volume_forecast(spark, f).collect()) for f in (odd.folder, without_future))
+    rows, blind = (
+        sorted(audits.change_volume_forecast(spark, f).collect())
+        for f in (odd.folder, without_future)
+    )
     volumes = _volumes(odd)
     assert [(row.source_table, _hour(row.hour_start), row.actual) for row in rows] == [
         (table, hour, volumes[table, hour]) for table in odd.rules for hour in range(504, 672)
@@ -61,18 +66,26 @@ def troubled(tmp_path_factory) -> str:
                 change = {
                     "table": table,
                     "type": "delete" if chance.random() < deletes else "update",
-                    "ts": int(arrival.timestamp()) - (900 if (table, hour) == ("busy", SLOW) else 1),
+                    "ts": int(arrival.timestamp()) - (
+                        900 if (table, hour) == ("busy", SLOW) else 1
+                    ),
                 }
                 rows.append((len(rows), arrival, None, json.dumps(change)))
     rules = [("busy", "dim_busy", "info", "id", "id")]
-    return made_up.write_folder(tmp_path_factory.mktemp("log"), change_log=rows, startup_rules=rules)
+    return made_up.write_folder(
+        tmp_path_factory.mktemp("log"), change_log=rows, startup_rules=rules
+    )
 
 
 def test_planted_faults_are_flagged_and_nothing_else(spark, troubled):
     rows = audits.change_volume_anomalies(spark, troubled).collect()
     found = {(row.source_table, _hour(row.hour_start)): row.findings for row in rows}
     planted = {(table, hour): ["outage"] for table in ("busy", "quiet") for hour in OUTAGE}
-    planted |= {("busy", BULK): ["bulk_change"], ("busy", PURGE): ["mass_delete"], ("busy", SLOW): ["high_lag"]}
+    planted |= {
+        ("busy", BULK): ["bulk_change"],
+        ("busy", PURGE): ["mass_delete"],
+        ("busy", SLOW): ["high_lag"],
+    }
     # A nearly empty hour next to the outage cannot be told from it.
     edges = {("quiet", OUTAGE.start - 1), ("quiet", OUTAGE.stop)}
     assert {hour: findings for hour, findings in found.items() if hour not in edges} == planted
