@@ -28,6 +28,7 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "folder below which streams save their progress"},
     "interval": {"default": Runner.interval, "help": "time between batches (%(default)s)"},
     "drain": {"action": "store_true", "help": "stop once the feeds hold nothing new"},
+    "files-per-batch": {"type": int, "help": "most files that a batch takes from each feed"},
     "strict": {"action": "store_true", "help": "halt at the first record that cannot be applied"},
     "topic": {"default": settings.CHANGE_TOPIC, "help": "topic of the row changes (%(default)s)"},
     "kafka": {"help": "bootstrap servers, to read instead of broker_records.parquet"},
@@ -42,7 +43,7 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(queries.by_name()), "metavar": "NAME"},
 }
 _RULES = ("rule-jdbc", "rule-database", "rule-table")
-_STREAM = ("checkpoint", "interval", "drain")
+_STREAM = ("checkpoint", "interval", "drain", "files-per-batch")
 _TOPIC = ("topic", "kafka")
 
 
@@ -51,7 +52,7 @@ class _Run:
 
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark, self.options = spark, options
-        self.data = DataFolder(spark, options.data)
+        self.data = DataFolder(spark, options.data, getattr(options, "files_per_batch", None))
 
     def store(self) -> DimensionStore:
         return DimensionStore(self.spark, self.options.store)

@@ -36,11 +36,12 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     Runs that are due together share one pass over the new records. A finished date is never run
     again, so ``through`` should be a day that is over; by default it is the log's last day.
     """
-    sync.prepare(store, feeds.startup_rules)
     version = store.checkout()
     dates, ends = _due_runs(feeds.changes.read(), version, through)
     if not dates:
         return
+    before = set(version.families)
+    sync.load_startup_rules(version, feeds.startup_rules)
     batch = sync.Batch.unseen(sync.retained_logs(feeds).where(sync.up_to(ends[-1])), version)
 
     new_rules = version.append(sync.RULE_RECORDS, sync.rule_records_of(feeds, batch))
@@ -55,7 +56,7 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     lasting = f"{routing.REJECTED} OR {routing.APPLIED} AND NOT period <=> dropped_period"
     staged = version.stage(stamped(classified.where(lasting)), sync.CHANGE_LOG)
 
-    runs = _runs_per_target(version.fork(), dates, actions)
+    runs = _runs_per_target(before, version.fork(), dates, actions)
     stored = version.writes().withColumn("period", F.lit(0))
     version.append(_REPORT, _net_effects(stored.unionByName(version.staged_writes(staged)), runs))
 
@@ -97,15 +98,17 @@ def _due_runs(
     return [day for day, _ in days], list(ends)
 
 
-def _runs_per_target(trial: StoreVersion, dates: list[date], actions: dict[int, list]) -> DataFrame:
+def _runs_per_target(
+    at_start: set[str], trial: StoreVersion, dates: list[date], actions: dict[int, list]
+) -> DataFrame:
     """The targets that exist at each run's start or end, and whether the run drops them."""
     rows = []
     for period, run_date in enumerate(dates, 1):
-        at_start = set(trial.families)
         effective = trial.carry_out(actions[period])
         dropped = {action.sink_table for action in effective if action.action == "drop"}
         for name in at_start | set(trial.families):
             rows.append((period, run_date, name, name in dropped))
+        at_start = set(trial.families)
     schema = "period int, run_date date, sink_table string, dropped boolean"
     return constant_table(trial.spark, rows, schema)
 

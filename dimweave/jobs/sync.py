@@ -59,16 +59,22 @@ class SyncHalted(Exception):
 
 @dataclass(frozen=True)
 class Batch:
-    """The records of both logs that a version has not seen, and the last seq in each log."""
+    """The records of both logs that a version has not seen, and each log's first and last seq."""
 
     records: DataFrame
+    first: dict[str, int]
     last: dict[str, int]
 
     @classmethod
     def unseen(cls, records: DataFrame, version: StoreVersion) -> Self:
         for feed, position in positions(version).items():
             records = records.where(f"feed != '{feed}' OR seq > {position}")
-        return cls(records, dict(records.groupBy("feed").agg(F.expr("max(seq)")).collect()))
+        spans = records.groupBy("feed").agg(F.expr("min(seq)"), F.expr("max(seq)")).collect()
+        return cls(
+            records,
+            first={feed: first for feed, first, _ in spans},
+            last={feed: last for feed, _, last in spans},
+        )
 
     def of(self, feed: str) -> DataFrame:
         return self.records.where(f"feed = '{feed}'").drop("feed")
@@ -165,35 +171,31 @@ def advance(
 ) -> None:
     """Apply what is new in ``records``, a table of :func:`both_logs`, in one commit.
 
-    The two logs need not keep pace. Rule events that run ahead wait in the saved history for their
-    seq. One that comes in after later changes were applied sends the store back to the last version
-    before it, and the retained logs are applied again from there; a backfill made since then has
-    to be repeated.
+    The two logs need not keep pace. If rule events run ahead, each change still finds its own
+    rule in the saved history. If one comes in after later changes were applied, the store goes back
+    to the last version before it and catches up from the retained logs; a backfill made since that
+    version has to be repeated.
     """
     version = store.checkout()
-    batch = Batch.unseen(records, version)
-    # A halt leaves records unapplied that the feeds will not deliver again.
-    held_back = version.state.get("halt", {}).get("delivered", {})
-    delivered = _furthest(positions(version), held_back, batch.last)
-
-    def again_from(earlier: StoreVersion, wanted: str = "true") -> tuple[StoreVersion, Batch]:
-        load_startup_rules(earlier, feeds.startup_rules)
-        known = " OR ".join(f"feed = '{feed}' AND seq <= {seq}" for feed, seq in delivered.items())
-        return earlier, Batch.unseen(retained_logs(feeds).where(known).where(wanted), earlier)
-
-    if held_back:
-        version, batch = again_from(version)
-    if (late := _first_late_event(version, feeds, batch)) is not None:
-        _LOG.warning("rule event %d came after later changes, which are applied again", late)
-        version, batch = again_from(_last_version_before(store, late))
+    if halted_at(version):
+        # A halt leaves records unapplied that the stream will not deliver again.
+        records = retained_logs(feeds)
+    version, batch = _line_up(store, feeds, version, records)
+
     offence = _first_offence(version.fork(), feeds, batch) if strict else None
     if offence:
-        version, batch = again_from(_last_version_before(store, offence.seq), offence.preceding)
+        # One feed may lag behind the other, so the verdict must rest on all that they hold.
+        base, whole = _line_up(store, feeds, version, retained_logs(feeds))
+        if whole.last != batch.last:
+            version, batch, offence = base, whole, _first_offence(base.fork(), feeds, whole)
+    if offence:
+        version = _go_back(store, feeds, version, offence.seq)
+        batch = Batch.unseen(retained_logs(feeds).where(offence.preceding), version)
 
     apply_batch(version, feeds, batch, handle_changes)
     version.state.pop("halt", None)
     if offence:
-        version.state["halt"] = {"offence": asdict(offence), "delivered": delivered}
+        version.state["halt"] = asdict(offence)
     version.commit()
     if offence:
         raise SyncHalted(offence)
@@ -210,6 +212,7 @@ def apply_batch(
         apply_rule_records(version, rule_records_of(feeds, batch))
     if CHANGE_LOG in batch.last:
         handle_changes(version, batch.of(CHANGE_LOG))
+        version.state["first_change"] = batch.first[CHANGE_LOG]
     if batch.last:
         version.state["positions"] = positions(version) | batch.last
 
@@ -233,7 +236,7 @@ def prepare(store: DimensionStore, startup_rules: DataFrame) -> None:
 def halted_at(version: StoreVersion) -> Offence | None:
     """The offence at which a strict sync left this version, if any."""
     halt = version.state.get("halt")
-    return Offence(**halt["offence"]) if halt else None
+    return Offence(**halt) if halt else None
 
 
 def quarantine(version: StoreVersion) -> DataFrame:
@@ -243,28 +246,39 @@ def quarantine(version: StoreVersion) -> DataFrame:
 
 
 def rule_records_of(feeds: SyncFeeds, batch: Batch) -> DataFrame:
+    """The parsed records of a batch's rule log."""
     return rules.parse_rule_records(batch.of(RULE_LOG), feeds.rule_database, feeds.rule_table)
 
 
-def _furthest(*reached: dict[str, int]) -> dict[str, int]:
-    """The greatest of the given positions in each log."""
-    return dict(sorted(position for some in reached for position in some.items()))
-
-
-def _first_late_event(version: StoreVersion, feeds: SyncFeeds, batch: Batch) -> int | None:
-    """The seq of a batch's first usable rule event that belongs before an applied change."""
+def _line_up(
+    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, records: DataFrame
+) -> tuple[StoreVersion, Batch]:
+    """A version and the batch to apply to it, such that no rule event in that comes too late."""
+    batch = Batch.unseen(records, version)
     applied = positions(version).get(CHANGE_LOG)
     if applied is None or RULE_LOG not in batch.last:
-        return None
-    late = rule_records_of(feeds, batch).where(f"status = 'usable' AND seq <= {applied}")
-    return late.selectExpr("min(seq)").first()[0]
-
-
-def _last_version_before(store: DimensionStore, seq: int) -> StoreVersion:
-    """The latest version that has applied nothing from ``seq`` on."""
-    version = store.checkout()
+        return version, batch
+    events = rule_records_of(feeds, batch).where(f"status = 'usable' AND seq <= {applied}")
+    [[late]] = events.selectExpr("min(seq)").collect()
+    if late is None:
+        return version, batch
+    _LOG.warning("rule event %d came after later changes, which are applied again", late)
+    earlier = _go_back(store, feeds, version, late)
+    return earlier, Batch.unseen(retained_logs(feeds), earlier)
+
+
+def _go_back(
+    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, seq: int
+) -> StoreVersion:
+    """The nearest ancestor of a version, or itself, that has applied nothing from ``seq`` on."""
+    needed = None
     while any(position >= seq for position in positions(version).values()):
-        version = store.checkout(version.parent)
+        undone, version = version, store.checkout(version.parent)
+        if undone.state.get("first_change") != version.state.get("first_change"):
+            needed = undone.state["first_change"]
+    if needed is not None and feeds.changes.read().where(f"seq = {needed}").isEmpty():
+        raise LookupError(f"the change log no longer reaches back to seq {needed}")
+    load_startup_rules(version, feeds.startup_rules)
     return version
 
 

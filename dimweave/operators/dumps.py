@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions import json_text
-from dimweave.plans.sizing import broadcast_if_small, pin, spread
+from dimweave.plans.sizing import broadcast_if_small, spread
 
 # Among rows of one table read at one seq, the last in this order wins.
 DUMP_TIES = ("source_db", "payload")
@@ -21,7 +21,7 @@ def parse_dump(dump: DataFrame) -> DataFrame:
 
 def first_reads(dump: DataFrame) -> DataFrame:
     """For each ``source_table`` the ``seq`` at which it was first read."""
-    return pin(dump.groupBy("source_table").agg(F.expr("min(seq) AS seq")))
+    return dump.groupBy("source_table").agg(F.expr("min(seq) AS seq"))
 
 
 def rows_of_reads(dump: DataFrame, reads: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self) -> bool:
+        """Whether ``root`` itself is a file."""
+        return self._system.isFile(self._path(""))
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -30,7 +30,7 @@ SINGLE_TASK_BYTES = Setting("spark.dimweave.singleTaskBytes", 32 << 20)
 SLICE_ROWS = Setting("spark.dimweave.sliceRows", 50_000)
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
-_WORTH_A_TASK = 256 << 10
+_WORTH_A_TASK = 128 << 10
 _MOST_WRITERS = 32
 
 

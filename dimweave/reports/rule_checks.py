@@ -7,7 +7,7 @@ from dimweave.operators import dumps, rules
 from dimweave.operators.changes import parse_changes, parse_headers, row_changes
 from dimweave.operators.routing import route
 from dimweave.plans.latest import once_each
-from dimweave.plans.sizing import broadcast_if_small, gather_if_small
+from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
 
 
 def check_rule_table(rule_table: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def rule_coverage(change_log: DataFrame, versions: DataFrame) -> DataFrame:
 
 def row_key_candidates(dump: DataFrame) -> DataFrame:
     """Rank each table's fields by the number of rows of its first read that they tell apart."""
-    first = dumps.rows_of_reads(dump, dumps.first_reads(dump)).distinct()
+    first = dumps.rows_of_reads(dump, pin(dumps.first_reads(dump))).distinct()
     # Every row also gives one nameless field, whose count is the table's number of rows.
     fields = (
         dumps.parse_dump(first)

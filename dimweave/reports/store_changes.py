@@ -12,7 +12,7 @@ from dimweave.operators import dumps, routing, timeline
 from dimweave.operators.lifecycle import table_actions, target_lifetimes
 from dimweave.operators.rules import rule_versions
 from dimweave.plans.latest import latest
-from dimweave.plans.sizing import broadcast_if_small
+from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
 from dimweave.schemas import BY_SOURCE_ROW, CELL, SOURCE_ROW
 
 
@@ -93,9 +93,9 @@ def reconcile_with_source(inputs: SyncInputs, dump: DataFrame) -> DataFrame:
     ``finding`` is 'missing' from the store, 'extra' in it, or 'different' in the ``differing``
     columns. A stored row counts for a table only if it has all the cells that its rule lists.
     """
-    versions = rule_versions(inputs.history)
-    reads = routing.route(dumps.first_reads(dump), versions)
-    dumped = routing.to_mutations(dumps.parse_dump(dumps.rows_of_reads(dump, reads)), versions)
+    # Each read with the rule that held at its seq, which makes this a rule table too.
+    reads = pin(routing.route(dumps.first_reads(dump), rule_versions(inputs.history)))
+    dumped = routing.to_mutations(dumps.parse_dump(dumps.rows_of_reads(dump, reads)), reads)
     expected = latest(dumped, BY_SOURCE_ROW, dumps.DUMP_TIES).selectExpr(
         *SOURCE_ROW, "cell_values AS expected"
     )
@@ -126,7 +126,9 @@ def _stored_at(inputs: SyncInputs, reads: DataFrame) -> DataFrame:
         )
     )
     lasts = "coalesce(read_seq < dropped_seq, true)"
-    seen = inputs.mutations().join(checks, "sink_table").where(f"seq <= read_seq AND {lasts}")
+    [[last_read]] = gather_if_small(reads).selectExpr("max(seq)").collect()
+    mutations = inputs.mutations(up_to(last_read))
+    seen = mutations.join(checks, "sink_table").where(f"seq <= read_seq AND {lasts}")
     check = ("checked_table", "checked_family", "checked_columns")
     writes = cell_ops.to_writes(cell_ops.net_mutations(seen, ["checked_table"]), *check)
     stored = inputs.initial_writes().join(checks, "sink_table").where(lasts).select(*writes.columns)

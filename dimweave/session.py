@@ -15,6 +15,10 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         # Every batch runs the same few plans, so their generated code should be compiled once.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # On small data, describing plans and noting call sites take a good part of the time.
         "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # So does writing a checksum file beside every local file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return builder.config(map=defaults | settings).getOrCreate()

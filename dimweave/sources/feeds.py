@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dimweave import schemas
+from dimweave.plans.files import Files
 from dimweave.sources.rule_table import bind_rule_columns
 
 
@@ -24,20 +25,23 @@ class Feed:
 
     def read(self) -> DataFrame:
         """All that the feed holds now."""
-        return self.spark.read.schema(self.schema).parquet(self._pattern())
+        return self.spark.read.schema(self.schema).parquet(self._literal_path())
 
     def stream(self) -> DataFrame:
         """The feed from its start, without end."""
         reader = self.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self._pattern())
+        path = self._literal_path()
+        if Files(self.spark, self.path).is_file():
+            # A file stream takes a single file only in the form of a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
+        return reader.parquet(path)
 
-    def _pattern(self) -> str:
-        """The path as a pattern, since a file stream takes a single file only in that form."""
-        literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path.rstrip("/"))
-        parent, slash, name = literal.rpartition("/")
-        return f"{parent}{slash}{{{name}}}"
+    def _literal_path(self) -> str:
+        """The path, escaped because Spark reads every path as a pattern."""
+        return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path)
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,7 @@ class DataFolder:
 
     spark: SparkSession
     path: str
+    files_per_batch: int | None = None
 
     @property
     def change_log(self) -> Feed:
@@ -89,4 +94,4 @@ class DataFolder:
         return SyncFeeds(self.change_log, self.rule_log, self.startup_rules())
 
     def _feed(self, name: str, schema: str) -> Feed:
-        return Feed(self.spark, f"{self.path}/{name}.parquet", schema)
+        return Feed(self.spark, f"{self.path}/{name}.parquet", schema, self.files_per_batch)

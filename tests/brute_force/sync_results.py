@@ -207,9 +207,10 @@ def daily_incremental_merge(world):
         }
 
     store, reached = world.store(), BEFORE_ALL
+    end = {target: rows for target, rows in texts(store).items() if target not in store.created}
     for day in sorted({record.arrived_at.date() for record in world.records}):
         position = world.position(datetime.combine(day + timedelta(days=1), time(), UTC))
-        start, end = texts(store), texts(store.run(world.both_logs, reached, position))
+        start, end = end, texts(store.run(world.both_logs, reached, position))
         reached = position
         for target in start.keys() | end.keys():
             old, new = start.get(target, {}), end.get(target, {})

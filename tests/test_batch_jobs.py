@@ -60,6 +60,18 @@ def test_daily_runs_in_steps_and_across_a_failure(data, store, odd, monkeypatch)
     assert store.checkout().rejects().count() == len(list(sync_results.rejected_changes(odd)))
 
 
+def test_a_target_that_comes_and_goes_in_one_run_is_not_reported(spark, empty_store, tmp_path):
+    lasting, passing = ((name, f"dim_{name}", "info", "id", "id") for name in "ab")
+    folder = made_up.write_folder(
+        tmp_path / "data",
+        startup_rules=[lasting, passing],
+        rule_log=[rule_event(2, "d", passing)],
+        change_log=[change(1, "b", "insert", {"id": 1}), change(3, "a", "insert", {"id": 1})],
+    )
+    daily.run_daily_merges(DataFolder(spark, folder).sync_feeds(), empty_store)
+    assert_same_rows(daily.daily_report(empty_store), [(date(2025, 3, 3), "dim_a", 1, 0, 0, 1)])
+
+
 def test_a_replay_replaces_all_that_the_store_held(data, store, odd):
     for _ in range(2):
         rebuild.replay(data.sync_feeds(), store)

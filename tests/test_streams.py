@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from dimweave import schemas
 from dimweave.jobs.sync import Offence, SyncHalted, quarantine
+from dimweave.plans.scratch import scratch_folder
 from dimweave.queries import settings as chosen
 from dimweave.sinks.store import DimensionStore
 from dimweave.sources.feeds import DataFolder, Feed, SyncFeeds
@@ -24,7 +25,7 @@ from tests.brute_force import (
     sync_results,
 )
 from tests.made_up import change, rule_event
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 CUSTOMERS = ("customer", "dim_customer", "info", "id,name", "id")
 _SCHEMAS = {
@@ -247,6 +248,53 @@ def test_resuming_after_a_halt_applies_the_rule_events_that_the_halt_undid(rig):
     assert rig.store.checkout().families == {}
 
 
+def test_strict_sync_waits_for_the_changes_before_a_bad_rule_that_ran_ahead(rig):
+    rig.deliver("rule_log", [rule_event(9, "d")])
+    rig.deliver(
+        "change_log",
+        *([change(seq, "customer", "insert", {"id": seq, "name": "a"})] for seq in (1, 8, 9)),
+    )
+    query = sync.start_sync(rig.feeds(rig.rules(CUSTOMERS)), rig.store, rig.runner(), strict=True)
+    with pytest.raises(SyncHalted, match="rule_log seq 9"):
+        sync.await_sync(query, rig.store)
+    assert rig.names() == {"1": "a", "8": "a"}
+
+
+def test_strict_sync_does_not_halt_at_a_change_that_a_lagging_rule_makes_right(rig):
+    rekeyed = (*CUSTOMERS[:4], "name")
+    rig.deliver("rule_log", [], [rule_event(1, "u", CUSTOMERS, rekeyed)])
+    rig.deliver("change_log", [change(2, "customer", "insert", {"name": "a"})])
+    query = sync.start_sync(rig.feeds(rig.rules(CUSTOMERS)), rig.store, rig.runner(), strict=True)
+    sync.await_sync(query, rig.store)
+    assert rig.names() == {"a": "a"}
+
+
+def test_a_late_rule_fails_the_sync_if_the_log_was_trimmed_since(rig):
+    feeds = rig.feeds(rig.rules(CUSTOMERS))
+    rig.deliver("change_log", [change(5, "customer", "insert", {"id": 1, "name": "a"})])
+    sync.start_sync(feeds, rig.store, rig.runner()).awaitTermination()
+
+    made_up.write_table(rig.folder / "change_log" / "1.parquet", "change_log", [])
+    rig.deliver("rule_log", [rule_event(4, "r", None, CUSTOMERS)])
+    with pytest.raises(StreamingQueryException, match="no longer reaches back to seq 5"):
+        sync.start_sync(feeds, rig.store, rig.runner()).awaitTermination()
+    assert rig.names() == {"1": "a"}
+
+
+def test_batches_have_adaptive_execution_and_leave_no_scratch_behind(rig):
+    seen = []
+
+    def handle(batch) -> None:
+        scratch = Path(scratch_folder(rig.spark, "test").removeprefix("file:"))
+        seen.append((plan_of(batch.groupBy("seq").count()), scratch))
+
+    rig.deliver("change_log", [change(1, "customer", "insert")])
+    rig.runner().start("probe", rig.feed("change_log").stream(), handle).awaitTermination()
+    [(plan, scratch)] = seen
+    assert plan.startswith("AdaptiveSparkPlan") and not scratch.exists()
+    assert (rig.folder / "progress" / "probe").is_dir()
+
+
 def test_broker_sync(rig, data, odd, odd_tables):
     rig.deliver("broker_records", *cut_topics(odd_tables["broker_records"]))
     records = rig.feed("broker_records").stream()
