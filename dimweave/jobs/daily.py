@@ -1,11 +1,10 @@
 """The sync as a scheduled batch: one run per day of arrivals, each reporting its net effect."""
 
 from bisect import bisect_left
-from collections import defaultdict
+from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dimweave.functions import utc
@@ -16,11 +15,13 @@ from dimweave.operators.changes import parse_changes
 from dimweave.operators.lifecycle import table_actions
 from dimweave.operators.timeline import cell_changes, period_of
 from dimweave.plans.constants import constant_table
-from dimweave.plans.sizing import broadcast_if_small
-from dimweave.sinks.store import DimensionStore, StoreVersion, in_order
+from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
+from dimweave.schemas import BY_STORED_ROW, STORED_ROW
+from dimweave.sinks.store import DimensionStore, Staged, StoreVersion, in_order
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import SyncFeeds
 
+# Runs that were reported but failed before their commit are reported again, with the same rows.
 _REPORT = Table(
     "daily_report",
     "run_date date, sink_table string, rows_added bigint, rows_removed bigint, "
@@ -29,6 +30,16 @@ _REPORT = Table(
 )
 
 
+@dataclass
+class _Run:
+    """A run that is due: its number from 1, the position it reaches and its table actions."""
+
+    period: int
+    day: date
+    end: int
+    actions: list[Row] = field(default_factory=list)
+
+
 def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | None = None) -> None:
     """Do every run after the last finished one, up to and including the date ``through``.
 
@@ -36,109 +47,127 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     Runs that are due together share one pass over the new records. A finished date is never run
     again, so ``through`` should be a day that is over; by default it is the log's last day.
     """
-    version = store.checkout()
-    dates, ends = _due_runs(feeds.changes.read(), version, through)
-    if not dates:
+    before = store.checkout()
+    runs = _due_runs(feeds.changes.read(), before, through)
+    if not runs:
         return
-    before = set(version.families)
+    ends = [run.end for run in runs]
+    version = before.fork()
     sync.load_startup_rules(version, feeds.startup_rules)
     batch = sync.Batch.unseen(sync.retained_logs(feeds).where(sync.up_to(ends[-1])), version)
 
     new_rules = version.append(sync.RULE_RECORDS, sync.rule_records_of(feeds, batch))
-    actions = defaultdict(list)
     for action in in_order(table_actions(rules.usable_events(new_rules))):
-        actions[bisect_left(ends, action.seq) + 1].append(action)
+        runs[bisect_left(ends, action.seq)].actions.append(action)
+    staged = _stage_by_run(version, batch.of(sync.CHANGE_LOG), ends)
+    targets = _targets_by_run(set(before.families), version.fork(), runs)
+    version.append(_REPORT, _net_effects(before, version.staged_writes(staged), targets))
 
     version.compact()
-    classified = sync.classify(version, parse_changes(batch.of(sync.CHANGE_LOG))).withColumns(
-        {"period": period_of("seq", ends), "dropped_period": period_of("dropped_seq", ends)}
-    )
-    lasting = f"{routing.REJECTED} OR {routing.APPLIED} AND NOT period <=> dropped_period"
-    staged = version.stage(stamped(classified.where(lasting)), sync.CHANGE_LOG)
-
-    runs = _runs_per_target(before, version.fork(), dates, actions)
-    stored = version.writes().withColumn("period", F.lit(0))
-    version.append(_REPORT, _net_effects(stored.unionByName(version.staged_writes(staged)), runs))
-
-    for period, (run_date, end) in enumerate(zip(dates, ends), 1):
-        version.carry_out(actions[period])
-        version.attach(staged.get(period, {}))
-        version.state["positions"] = {sync.CHANGE_LOG: end, sync.RULE_LOG: end}
-        version.state["finished_date"] = run_date.isoformat()
+    for run in runs:
+        version.carry_out(run.actions)
+        version.attach(staged.get(run.period, {}))
+        version.state["positions"] = {sync.CHANGE_LOG: run.end, sync.RULE_LOG: run.end}
+        version.state["last_run"] = {"date": run.day.isoformat(), "after_version": version.number}
         version.commit()
 
 
-def daily_report(store: DimensionStore) -> DataFrame:
+def daily_report(version: StoreVersion) -> DataFrame:
     """For each finished run and target, the rows added, removed and changed, and the total."""
-    version = store.checkout()
     return version.read(_REPORT).where(F.col("run_date") <= finished_date(version))
 
 
 def finished_date(version: StoreVersion) -> date | None:
     """The date of the last finished run."""
-    finished = version.state.get("finished_date")
-    return date.fromisoformat(finished) if finished else None
-
+    run = version.state.get("last_run")
+    return date.fromisoformat(run["date"]) if run else None
 
-def _due_runs(
-    change_log: DataFrame, version: StoreVersion, through: date | None
-) -> tuple[list[date], list[int]]:
-    """The dates still to run, and the position that each run reaches."""
 
-    def midnight_after(day: date):
+def _due_runs(change_log: DataFrame, version: StoreVersion, through: date | None) -> list[_Run]:
+    def midnight_after(day: date) -> Column:
         return utc.instant(datetime.combine(day + timedelta(days=1), time()))
 
     if finished := finished_date(version):
         change_log = change_log.where(F.col("arrived_at") >= midnight_after(finished))
     if through:
         change_log = change_log.where(F.col("arrived_at") < midnight_after(through))
-    days = sorted(change_log.groupBy(utc.date_of("arrived_at")).agg(F.max("seq")).collect())
-    reached = list(sync.positions(version).values())
-    ends = accumulate((max([last, *reached]) for _, last in days), max)
-    return [day for day, _ in days], list(ends)
+    days = change_log.groupBy(utc.date_of("arrived_at")).agg(F.max("seq")).collect()
+
+    runs, reached = [], list(sync.positions(version).values())
+    for period, (day, last_seq) in enumerate(sorted(days), 1):
+        reached.append(last_seq)
+        runs.append(_Run(period, day, max(reached)))
+    return runs
+
+
+def _stage_by_run(version: StoreVersion, records: DataFrame, ends: list[int]) -> dict[int, Staged]:
+    """Write each run's rejects, and its mutations whose target lasts to the end of the run."""
+    classified = sync.classify(version, parse_changes(records)).withColumns(
+        {"period": period_of("seq", ends), "dropped_period": period_of("dropped_seq", ends)}
+    )
+    lasting = f"{routing.REJECTED} OR {routing.APPLIED} AND NOT period <=> dropped_period"
+    return version.stage(stamped(classified.where(lasting)), sync.CHANGE_LOG)
 
 
-def _runs_per_target(
-    at_start: set[str], trial: StoreVersion, dates: list[date], actions: dict[int, list]
-) -> DataFrame:
+def _targets_by_run(at_start: set[str], trial: StoreVersion, runs: list[_Run]) -> list[Row]:
     """The targets that exist at each run's start or end, and whether the run drops them."""
-    rows = []
-    for period, run_date in enumerate(dates, 1):
-        effective = trial.carry_out(actions[period])
-        dropped = {action.sink_table for action in effective if action.action == "drop"}
-        for name in at_start | set(trial.families):
-            rows.append((period, run_date, name, name in dropped))
+    targets = []
+    for run in runs:
+        done = trial.carry_out(run.actions)
+        dropped = {action.sink_table for action in done if action.action == "drop"}
+        targets += [
+            Row(period=run.period, run_date=run.day, sink_table=name, dropped=name in dropped)
+            for name in at_start | set(trial.families)
+        ]
         at_start = set(trial.families)
+    return targets
+
+
+def _net_effects(before: StoreVersion, writes: DataFrame, targets: list[Row]) -> DataFrame:
+    """The report's rows for new ``writes``. Period 0 stands for what was stored before them.
+
+    If nothing has changed the store since the last run, its totals still hold, and only the stored
+    rows that the new runs write or drop need to be compared.
+    """
     schema = "period int, run_date date, sink_table string, dropped boolean"
-    return constant_table(trial.spark, rows, schema)
+    runs = gather_if_small(constant_table(before.spark, targets, schema))
+    if before.state.get("last_run", {}).get("after_version") == before.parent:
+        dropped = {target.sink_table for target in targets if target.dropped}
+        written = broadcast_if_small(pin(writes.select(*STORED_ROW).distinct()))
+        touched = before.writes(set(before.families) - dropped).join(written, [*STORED_ROW], "semi")
+        totals = daily_report(before).where(F.col("run_date") == finished_date(before))
+        counts = (
+            _count_row_changes(touched.unionByName(before.writes(dropped)), writes, runs)
+            .where("period > 0")
+            .union(totals.selectExpr("sink_table", "0 AS period", "rows_total", "0", "0"))
+        )
+    else:
+        counts = _count_row_changes(before.writes(), writes, runs)
 
+    total = F.expr("sum(rows_added - rows_removed) OVER (PARTITION BY sink_table ORDER BY period)")
+    every_run = counts.join(runs, ["sink_table", "period"], "full").fillna(0)
+    return every_run.withColumn("rows_total", total).where("period > 0")
 
-def _net_effects(writes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Compare each run's end with its start. Period 0 of ``writes`` is what was stored before."""
+
+def _count_row_changes(stored: DataFrame, writes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per target and period, the rows that appear, vanish or differ since the period before."""
     drops = runs.where("dropped").groupBy("sink_table").agg(F.collect_list("period").alias("drops"))
-    with_drops = writes.join(broadcast_if_small(drops), "sink_table", "left").withColumn(
-        "dropped_period", F.expr("array_min(filter(drops, drop -> drop > period))")
-    )
-    row_changes = (
-        cell_changes(with_drops)
-        .groupBy("row_key", "sink_table", "period")
-        .agg(F.expr("count(new_value) - count(old_value) AS gained"))
-        .withColumn(
-            "held", F.expr("sum(gained) OVER (PARTITION BY row_key, sink_table ORDER BY period)")
-        )
+    timeline = (
+        stored.withColumn("period", F.lit(0))
+        .unionByName(writes)
+        .join(broadcast_if_small(drops), "sink_table", "left")
+        .withColumn("dropped_period", F.expr("array_min(filter(drops, drop -> drop > period))"))
     )
+    held = F.expr("sum(gained) OVER (PARTITION BY row_key, sink_table ORDER BY period)")
     return (
-        row_changes.unionByName(runs, allowMissingColumns=True)
+        cell_changes(timeline)
+        .groupBy(*BY_STORED_ROW, "period")
+        .agg(F.expr("count(new_value) - count(old_value) AS gained"))
+        .withColumn("held", held)
         .groupBy("sink_table", "period")
         .agg(
-            F.expr("max(run_date) AS run_date"),
             F.expr("count_if(held = gained) AS rows_added"),
             F.expr("count_if(held = 0) AS rows_removed"),
             F.expr("count_if(held != gained AND held != 0) AS rows_changed"),
         )
-        .withColumn(
-            "rows_total",
-            F.expr("sum(rows_added - rows_removed) OVER (PARTITION BY sink_table ORDER BY period)"),
-        )
-        .where("run_date IS NOT NULL")
     )

@@ -12,9 +12,11 @@ SELECT
     markers.source_db,
     markers.source_table,
     end_seq,
-    CASE end_type WHEN 'bootstrap-complete' THEN 'complete' WHEN 'bootstrap-start' THEN 'restarted' ELSE 'open' END AS status,
+    CASE end_type WHEN 'bootstrap-complete' THEN 'complete'
+        WHEN 'bootstrap-start' THEN 'restarted' ELSE 'open' END AS status,
     count(inside.seq) FILTER (inside.change_type = 'bootstrap-insert') AS loaded,
-    count(inside.seq) FILTER (inside.change_type IS DISTINCT FROM 'bootstrap-insert') AS live_changes
+    count(inside.seq) FILTER (inside.change_type IS DISTINCT FROM 'bootstrap-insert')
+        AS live_changes
 FROM markers
 LEFT JOIN parsed_changes AS inside
     ON inside.source_db IS NOT DISTINCT FROM markers.source_db

@@ -13,5 +13,6 @@ SELECT
 FROM dim_cells AS own
 JOIN links USING (sink_table, qualifier)
 WHERE family = 'info' AND cell_value != '' AND NOT EXISTS (
-    SELECT * FROM dim_cells AS other WHERE other.sink_table = referenced_table AND other.row_key = own.cell_value)
+    SELECT * FROM dim_cells AS other WHERE other.sink_table = referenced_table
+        AND other.row_key = own.cell_value)
 GROUP BY ALL

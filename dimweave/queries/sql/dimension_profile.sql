@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT
         *,
         count(DISTINCT row_key) OVER (PARTITION BY sink_table) AS table_rows,
-        count(nullif(cell_value, '')) OVER (PARTITION BY sink_table, family, qualifier, cell_value) AS alike
+        count(nullif(cell_value, ''))
+            OVER (PARTITION BY sink_table, family, qualifier, cell_value) AS alike
     FROM dim_cells
 )
 SELECT

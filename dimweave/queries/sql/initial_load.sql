@@ -5,7 +5,8 @@ WITH cells AS (
     JOIN rule_spans USING (source_table)
     WHERE from_seq IS NULL AND sink_row_key IN qualifiers AND texts[sink_row_key] != ''
 )
-SELECT sink_table, row_key, family, qualifier, coalesce(texts[qualifier], '') AS cell_value, source_table, seq
+SELECT sink_table, row_key, family, qualifier, coalesce(texts[qualifier],
+    '') AS cell_value, source_table, seq
 FROM cells
 QUALIFY 1 = row_number() OVER (
     PARTITION BY sink_table, row_key, family, qualifier

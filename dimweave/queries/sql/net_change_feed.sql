@@ -6,15 +6,18 @@ WITH earlier AS (
     SELECT
         sink_table, row_key, family, qualifier,
         max(cell_value) FILTER (
-            (seq IS NULL OR seq <= (FROM earlier)) AND coalesce(until_seq > (FROM earlier), true)) AS old_value,
+            (seq IS NULL OR seq <= (FROM earlier))
+                AND coalesce(until_seq > (FROM earlier), true)) AS old_value,
         max(cell_value) FILTER (
-            (seq IS NULL OR seq <= (FROM later)) AND coalesce(until_seq > (FROM later), true)) AS new_value
+            (seq IS NULL OR seq <= (FROM later))
+                AND coalesce(until_seq > (FROM later), true)) AS new_value
     FROM cell_spans
     GROUP BY sink_table, row_key, family, qualifier
 )
 SELECT
     sink_table, row_key, family, qualifier,
-    CASE WHEN old_value IS NULL THEN 'insert' WHEN new_value IS NULL THEN 'delete' ELSE 'update' END AS change,
+    CASE WHEN old_value IS NULL THEN 'insert'
+        WHEN new_value IS NULL THEN 'delete' ELSE 'update' END AS change,
     old_value,
     new_value
 FROM compared

@@ -12,11 +12,13 @@ WITH writes AS (
 SELECT
     *,
     least(
-        lead(seq) OVER (PARTITION BY sink_table, row_key, family, qualifier ORDER BY seq NULLS FIRST),
+        lead(seq) OVER (PARTITION BY sink_table, row_key, family,
+            qualifier ORDER BY seq NULLS FIRST),
         (
             SELECT min(later.seq)
             FROM judged_changes AS later
-            WHERE outcome = 'delete' AND later.sink_table = writes.sink_table AND later.row_key = writes.row_key
+            WHERE outcome = 'delete' AND later.sink_table = writes.sink_table
+                AND later.row_key = writes.row_key
                 AND coalesce(later.seq > writes.seq, true)
         ),
         (

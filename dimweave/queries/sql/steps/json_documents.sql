@@ -8,7 +8,8 @@ WITH objects AS (
     SELECT
         document,
         map_from_entries(list((name, text))) AS texts,
-        map_from_entries(list((name, coalesce(fields, MAP {}))) FILTER (written LIKE '{%')) AS objects
+        map_from_entries(list((name, coalesce(fields, MAP {})))
+            FILTER (written LIKE '{%')) AS objects
     FROM json_fields
     LEFT JOIN objects USING (document, member)
     WHERE parent IS NULL

@@ -17,6 +17,7 @@ SELECT
     member,
     json_extract_string(tokens[1], '$') AS name,
     array_to_string(tokens[3:], '') AS written,
-    CASE WHEN written LIKE '"%' THEN json_extract_string(written, '$') ELSE nullif(written, 'null') END AS text
+    CASE WHEN written LIKE '"%'
+        THEN json_extract_string(written, '$') ELSE nullif(written, 'null') END AS text
 FROM (SELECT * FROM members UNION ALL SELECT * FROM inner_members)
 QUALIFY member = max(member) OVER (PARTITION BY document, parent, name)

@@ -10,7 +10,8 @@ WITH texts AS (
         regexp_extract_all(text, '"(?:[^"\\]|\\.)*"|[{}\[\],:]|[^\s{}\[\],:]+') AS tokens
     FROM texts
     WHERE json_valid(text)
-        AND NOT regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[}\]]')
+        AND NOT regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"',
+            '0', 'g'), '(?i)nan|inf|,\s*[}\]]')
 ), placed AS (
     SELECT document, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
     FROM split

@@ -13,7 +13,8 @@ SELECT
     texts['database'] AS source_db,
     texts['table'] AS source_table,
     texts['type'] AS change_type,
-    CASE WHEN regexp_full_match(texts['ts'], '[0-9]{10}') THEN to_timestamp(texts['ts']::BIGINT) END AS source_time,
+    CASE WHEN regexp_full_match(texts['ts'], '[0-9]{10}')
+        THEN to_timestamp(texts['ts']::BIGINT) END AS source_time,
     CASE
         WHEN coalesce(payload, '') = '' THEN 'empty'
         WHEN document IS NULL THEN 'bad_json'

@@ -4,7 +4,8 @@ WITH parsed AS (
         seq,
         CASE
             WHEN document IS NULL THEN 'bad_json'
-            WHEN objects['source']['db'] = 'sync_config' AND objects['source']['table'] = 'sync_rules' THEN NULL
+            WHEN objects['source']['db'] = 'sync_config'
+                AND objects['source']['table'] = 'sync_rules' THEN NULL
             ELSE 'foreign'
         END AS fault,
         CASE WHEN fault IS NULL THEN texts['op'] END AS op,
@@ -19,7 +20,8 @@ WITH parsed AS (
     FROM (SELECT DISTINCT * FROM rule_log WHERE payload != '')
     LEFT JOIN json_documents ON document = md5_number(payload)
     UNION ALL
-    SELECT NULL, NULL, 'r', [NULL, [source_table, sink_table, sink_family, sink_columns, sink_row_key]]
+    SELECT NULL, NULL, 'r', [NULL, [source_table, sink_table,
+        sink_family, sink_columns, sink_row_key]]
     FROM startup_rules
 ), split AS (
     SELECT
@@ -28,7 +30,8 @@ WITH parsed AS (
         images[2] AS after,
         list_transform(
             list_transform(after[3:4], lambda text: string_split(rtrim(text, ','), ',')),
-            lambda items: list_filter(items, lambda item, place: list_position(items, item) = place AND items != [''])
+            lambda items: list_filter(items, lambda item, place: list_position(items, item) = place
+                AND items != [''])
         ) AS lists
     FROM parsed
 )

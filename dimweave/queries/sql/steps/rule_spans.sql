@@ -14,7 +14,8 @@ SELECT
         FROM rule_records AS later
         WHERE later.status = 'usable'
             AND (later.seq > own.seq OR own.seq IS NULL)
-            AND ((later.ends AND later.before[1] = own.after[1]) OR (later.sets AND later.after[1] = own.after[1]))
+            AND ((later.ends AND later.before[1] = own.after[1])
+                OR (later.sets AND later.after[1] = own.after[1]))
     ) AS to_seq
 FROM rule_records AS own
 WHERE status = 'usable' AND sets

@@ -13,8 +13,11 @@ SELECT
     asset.info['model'] AS asset_model,
     employee.info['name'] AS employee_name
 FROM parsed_changes
-LEFT JOIN dimension AS partner ON partner.sink_table = 'dim_partner' AND partner.row_key = image['partner_id']
-LEFT JOIN dimension AS sector ON sector.sink_table = 'dim_sector' AND sector.row_key = partner.info['sector_id']
+LEFT JOIN dimension AS partner
+    ON partner.sink_table = 'dim_partner' AND partner.row_key = image['partner_id']
+LEFT JOIN dimension AS sector
+    ON sector.sink_table = 'dim_sector' AND sector.row_key = partner.info['sector_id']
 LEFT JOIN dimension AS asset ON asset.sink_table = 'dim_asset' AND asset.row_key = image['asset_id']
-LEFT JOIN dimension AS employee ON employee.sink_table = 'dim_employee' AND employee.row_key = image['employee_id']
+LEFT JOIN dimension AS employee
+    ON employee.sink_table = 'dim_employee' AND employee.row_key = image['employee_id']
 WHERE source_table = 'agreement' AND kind = 'put' AND image IS NOT NULL

@@ -30,7 +30,7 @@ def daily_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     store = catalog_store(data)
     daily.run_daily_merges(data.sync_feeds(), store)
-    return daily.daily_report(store)
+    return daily.daily_report(store.checkout())
 
 
 def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,10 @@ def cells_of(store: DimensionStore):
     return store.cells().select(*CELL, "cell_value", "seq")
 
 
+def report_of(store: DimensionStore):
+    return daily.daily_report(store.checkout())
+
+
 def test_daily_runs_in_steps_and_across_a_failure(data, store, odd, monkeypatch):
     feeds = data.sync_feeds()
     daily.run_daily_merges(feeds, store, date(2025, 3, 9))
@@ -52,10 +56,10 @@ def test_daily_runs_in_steps_and_across_a_failure(data, store, odd, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(StoreVersion, "commit", commit_until_the_15th)
         daily.run_daily_merges(feeds, store)
-    assert max(row.run_date for row in daily.daily_report(store).collect()) == date(2025, 3, 15)
+    assert max(row.run_date for row in report_of(store).collect()) == date(2025, 3, 15)
 
     daily.run_daily_merges(feeds, store)
-    assert_same_rows(daily.daily_report(store), sync_results.daily_incremental_merge(odd))
+    assert_same_rows(report_of(store), sync_results.daily_incremental_merge(odd))
     assert_same_rows(cells_of(store), sync_results.dimension_sync(odd))
     assert store.checkout().rejects().count() == len(list(sync_results.rejected_changes(odd)))
 
@@ -69,7 +73,21 @@ def test_a_target_that_comes_and_goes_in_one_run_is_not_reported(spark, empty_st
         change_log=[change(1, "b", "insert", {"id": 1}), change(3, "a", "insert", {"id": 1})],
     )
     daily.run_daily_merges(DataFolder(spark, folder).sync_feeds(), empty_store)
-    assert_same_rows(daily.daily_report(empty_store), [(date(2025, 3, 3), "dim_a", 1, 0, 0, 1)])
+    assert_same_rows(report_of(empty_store), [(date(2025, 3, 3), "dim_a", 1, 0, 0, 1)])
+
+
+def test_daily_totals_count_rows_that_another_job_added_between_runs(spark, empty_store, tmp_path):
+    folder = made_up.write_folder(
+        tmp_path / "data",
+        startup_rules=[("a", "dim_a", "info", "id", "id")],
+        change_log=[change(seq, "a", "insert", {"id": seq}) for seq in (1, 2000)],
+        source_dump=[(1, "east", "a", '{"id":"dumped"}')],
+    )
+    data = DataFolder(spark, folder)
+    daily.run_daily_merges(data.sync_feeds(), empty_store, date(2025, 3, 3))
+    backfill.backfill_from_dump(empty_store, data.source_dump())
+    daily.run_daily_merges(data.sync_feeds(), empty_store)
+    assert_same_rows(report_of(empty_store).select("rows_added", "rows_total"), [(1, 1), (1, 3)])
 
 
 def test_a_replay_replaces_all_that_the_store_held(data, store, odd):

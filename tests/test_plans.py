@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimweave import queries
+from dimweave.operators.enrichment import Lookup, look_up
 from dimweave.plans import ordered, sizing
 from dimweave.plans.chains import follow_chains
 from dimweave.plans.constants import constant_table
@@ -67,6 +68,27 @@ def test_chains_of_any_length_and_loops(spark, keep_trail):
     assert not keep_trail or ends[69].trail == list(range(70))
 
 
+def test_lookups_beyond_broadcast_size_split_a_row_that_most_facts_refer_to(spark, skewed):
+    cells = materialize(
+        spark.range(700).selectExpr(
+            "'dim' AS sink_table",
+            "IF(id = 0, 'hot', string(id)) AS row_key",
+            "'info' AS family",
+            "'name' AS qualifier",
+            "'x' AS cell_value",
+        )
+    )
+    tiny_partitions = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, AS_IF_HUGE | tiny_partitions):
+        widened = look_up(skewed, cells, [Lookup("name", "key", "dim", "info", "name")])
+        assert len(widened.collect()) == 30_000
+        assert "skew=true" in plan_of(widened)
+
+
 def test_only_checked_sizes_are_broadcast(spark, skewed):
     unknown_size = spark.createDataFrame([("hot",)], "key string")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
