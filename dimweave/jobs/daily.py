@@ -15,6 +15,7 @@ from dimweave.operators.changes import parse_changes
 from dimweave.operators.lifecycle import table_actions
 from dimweave.operators.timeline import cell_changes, period_of
 from dimweave.plans.constants import constant_table
+from dimweave.plans.scratch import scratch_scope
 from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
 from dimweave.schemas import BY_STORED_ROW, STORED_ROW
 from dimweave.sinks.store import DimensionStore, Staged, StoreVersion, in_order
@@ -40,6 +41,7 @@ class _Run:
     actions: list[Row] = field(default_factory=list)
 
 
+@scratch_scope()
 def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | None = None) -> None:
     """Do every run after the last finished one, up to and including the date ``through``.
 

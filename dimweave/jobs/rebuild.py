@@ -10,7 +10,7 @@ from dimweave.operators import routing
 from dimweave.operators.cells import stamped
 from dimweave.operators.changes import parse_changes
 from dimweave.plans.ordered import last_before, look_along
-from dimweave.plans.scratch import materialize
+from dimweave.plans.scratch import materialize, scratch_scope
 from dimweave.schemas import BY_STORED_ROW, STORED_ROW
 from dimweave.sinks.store import DimensionStore, StoreVersion
 from dimweave.sinks.tables import Table
@@ -19,6 +19,7 @@ from dimweave.sources.feeds import SyncFeeds
 ROW_BIRTHS = Table("row_births", "sink_table string, row_key string, first_seq bigint")
 
 
+@scratch_scope()
 def replay(feeds: SyncFeeds, store: DimensionStore) -> None:
     """Rebuild every target from the full logs, as after losing the store.
 

@@ -1,10 +1,14 @@
 """Follow pointers between rows to the end of each chain, in a logarithmic number of joins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from dimweave.plans.scratch import materialize
 from dimweave.plans.sizing import broadcast_if_small
 
+# Trails can be far larger than their compressed files, so only short ones may be broadcast.
+_LONGEST_BROADCAST_TRAIL = 64
+
 
 def follow_chains(links: DataFrame, *, keep_trail: bool = False) -> DataFrame:
     """Walk from every node of ``links(node, next, label)`` until ``next`` is null.
@@ -12,46 +16,51 @@ def follow_chains(links: DataFrame, *, keep_trail: bool = False) -> DataFrame:
     Nodes are unique, and each ``next`` is a node or null. The result has ``node``, the
     ``last_label`` on its walk and the number of ``steps`` to there; with ``keep_trail`` also the
     ``trail`` of nodes from the last back to ``node``. These are null for a walk that never ends.
+    """
+    starts = links.selectExpr("node", "next", "label AS last_label", "0L AS steps")
+    finished, endless = _walk(starts)
+    if keep_trail:
+        # Only now, since trails would grow without use on every walk that leads into a loop.
+        finite = starts.join(broadcast_if_small(endless), "node", "left_anti")
+        finished, _ = _walk(finite.selectExpr("*", "array(node) AS trail"))
+    return finished.unionByName(endless, allowMissingColumns=True)
+
+
+def _walk(starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The walks that end, and the nodes of those that do not.
 
     Each pass doubles the length of the unfinished walks, and only those are written again.
     """
-    trail = ["array(node) AS trail"] if keep_trail else []
-    first = links.selectExpr("node", "next", "label AS last_label", "0L AS steps", *trail)
-    finished, walking, remaining = _store(first)
-
+    finished, walking, remaining = _store(starts)
+    length, before = 1, None
     # Every finite walk has one that is a step shorter, so a pass that ends none leaves only loops.
-    before = None
     while remaining and remaining != before:
-        before = remaining
-        ended, walking, remaining = _store(_doubled(walking, finished.union(walking), keep_trail))
+        doubled = _doubled(walking, finished.union(walking), length)
+        length, before = 2 * length, remaining
+        ended, walking, remaining = _store(doubled)
         finished = finished.union(ended)
-    return finished.drop("next").unionByName(walking.select("node"), allowMissingColumns=True)
+    return finished.drop("next"), walking.select("node")
 
 
 def _store(walks: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Write walks out. Return the finished ones, the others, and the number of the others."""
-    stored = materialize(walks, "chains")
+    seen = Observation()
+    stored = materialize(walks.observe(seen, F.expr("count(next) AS walking")), "chains")
     walking = stored.where("next IS NOT NULL")
-    return stored.where("next IS NULL"), walking, walking.count()
+    return stored.where("next IS NULL"), walking, seen.get.get("walking", 0)
 
 
-def _doubled(walking: DataFrame, all_walks: DataFrame, keep_trail: bool) -> DataFrame:
-    """Append to each walk the one that starts at its next node.
+def _doubled(walking: DataFrame, all_walks: DataFrame, length: int) -> DataFrame:
+    """Append to each walk of ``length`` nodes the one that starts at its next node.
 
     The result is written as it is, so adaptive execution is free to split the join for a node
     that very many walks have reached.
     """
-    ahead = broadcast_if_small(all_walks.selectExpr("node AS next", "struct(*) AS ahead"))
-    columns = {
-        "next": "ahead.next",
-        "last_label": "ahead.last_label",
-        "steps": "steps + 1 + ahead.steps",
-    }
-    looped = "false"
-    if keep_trail:
-        columns["trail"] = "concat(ahead.trail, trail)"
-        # A walk that meets its own trail stops at once, so that loops do not grow long trails.
-        looped = "ahead.trail IS NULL OR array_contains(trail, ahead.trail[0])"
-    return walking.join(ahead, "next").selectExpr(
-        "node", *(f"IF({looped}, NULL, {sql}) AS {name}" for name, sql in columns.items())
-    )
+    columns = ["node", "ahead.next", "ahead.last_label", "steps + 1 + ahead.steps AS steps"]
+    has_trails = "trail" in walking.columns
+    if has_trails:
+        columns.append("concat(ahead.trail, trail) AS trail")
+    ahead = all_walks.selectExpr("node AS next", "struct(*) AS ahead")
+    is_bulky = has_trails and length > _LONGEST_BROADCAST_TRAIL
+    ahead = ahead.hint("merge") if is_bulky else broadcast_if_small(ahead)
+    return walking.join(ahead, "next").selectExpr(*columns)
