@@ -141,7 +141,7 @@ def saved_history(version: StoreVersion) -> DataFrame:
 
 
 def classify(version: StoreVersion, changes: DataFrame) -> DataFrame:
-    """Judge parsed changes by the rule and the targets that held at the seq of each."""
+    """Classify parsed changes by the rule and the targets that held at the seq of each."""
     history = saved_history(version)
     catalog = constant_table(
         version.spark, version.state["given_targets"], "sink_table string, created_seq bigint"
@@ -294,7 +294,7 @@ def _unfit_rule_records(records: DataFrame) -> DataFrame:
 
 
 def _first_offence(trial: StoreVersion, feeds: SyncFeeds, batch: Batch) -> Offence | None:
-    """Judge a batch on a version that is never committed."""
+    """Try a batch out on a version that is never committed."""
     new_rules = trial.append(RULE_RECORDS, rule_records_of(feeds, batch))
     rejected = classify(trial, parse_changes(batch.of(CHANGE_LOG))).where(routing.REJECTED)
     offences = rejected.selectExpr(f"'{CHANGE_LOG}' AS feed", "seq", "outcome").union(
