@@ -100,7 +100,7 @@ class Version:
         if self.number == self._head and self._as_json() == self._committed:
             return
         self.parent = self.number
-        self._files.publish_text(_commit_file(self._head + 1), self._as_json())
+        self._files.publish(_commit_file(self._head + 1), self._as_json().encode())
         self.number = self._head = self._head + 1
         self._committed = self._as_json()
 
