@@ -40,6 +40,12 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def sum_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``rows``, the sums of its values in each of ``size`` groups."""
+    groups = groups.astype(np.intp, copy=False)
+    return np.array([np.bincount(groups, row, size) for row in rows], np.float64)
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Cut a series of runs into portions of whole runs with about ``size`` elements each."""
     cuts = [*run_starts(offsets[:-1] // size).tolist(), len(offsets) - 1]

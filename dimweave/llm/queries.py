@@ -4,14 +4,20 @@ A data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``label
 toxic) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimweave.llm import licenses, quality_rules
+from dimweave.llm import licenses, quality_rules, toxicity
+from dimweave.llm.corpus import doc_id, in_fold
 from dimweave.llm.decontamination import find_contamination
+from dimweave.llm.language_id import identify_languages, train_language_field
+from dimweave.llm.language_model import score_texts, train_language_model
 from dimweave.llm.mixing import place_documents
+from dimweave.llm.near_duplicates import find_near_duplicates
+from dimweave.llm.quality_classifier import train_quality
 from dimweave.llm.repeated_substrings import find_repeats
 
+QUALITY_THRESHOLD = 0.3
 # Weights at the start, the middle and the end of training. They average 1, 2 and 3: the lightest
 # sources fade, the middle ones peak halfway, and the heaviest gain towards the end.
 CURRICULUM = ((1.5, 1.0, 0.5), (1.5, 2.5, 1.5), (2.0, 2.5, 5.0))
@@ -28,6 +34,61 @@ def rotating_schedule(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().withColumn("weights", curves[turn % len(CURRICULUM)])
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of ``labels`` as ``label``, without the fifth that is held out for testing."""
+    labels = read_table(spark, data_dir, "labels").where(~_label_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.train_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the calibrated probability that it is of good quality."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality(docs, training_labels(spark, data_dir, "quality"))
+    scores = docs.select(doc_id(), model.score(F.col("text")).alias("score"))
+    return _predictions(scores, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, and where its worst window starts."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    return _predictions(scores, toxicity.THRESHOLD, "n_windows", "worst_window")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its main language and how often it switches. A quarter is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    labelled = identify_languages(docs, train_language_field(docs.where(~held_out)))
+    switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("n_switches")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability by word counts and by the model. A fifth is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it lies in repeated 400-byte strings, and a digest of the rest."""
     repeats = find_repeats(read_table(spark, data_dir, "documents"))
@@ -95,3 +156,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def _label_held_out() -> Column:
+    return in_fold(5, 0)
+
+
+def _predictions(scores: DataFrame, threshold: float, *further: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _label_held_out().alias("held_out"), "score", predicted, *further)
