@@ -204,7 +204,7 @@ def _compare(
 
 def _verify_tiles(batches: Batches, weighting: TfIdf, matching: Matching) -> Iterator[list]:
     """Compare each seeker with those partners in its tile to which it is not yet connected."""
-    for rows in in_whole_groups(batches, "tile"):
+    for rows in in_whole_groups(batches, lambda rows: arrays.run_starts(rows["tile"].to_numpy())):
         vectors = weighting.vectors(rows["text"])
         signatures = arrays.bytes_of(rows["signature"])[0].view(np.uint32).reshape(len(rows), -1)
         seeks = rows["seeks"].to_numpy(zero_copy_only=False)

@@ -5,8 +5,9 @@ meet in one shard, wherever in the corpus they stand:
 
 1. A window's *anchor* is the least hash among its substrings of some shorter length. Adjacent
    windows mostly have the same anchor, and together they make a *piece*.
-2. Anchors are counted over the corpus. An anchor that occurs once rules out a repeat, so only the
-   pieces of the other anchors are cut out and shuffled by anchor.
+2. Anchors are counted over the corpus. An anchor that occurs once rules out a repeat. The pieces of
+   every other anchor are sent to its *home*, one of the places where it occurs. The anchors along a
+   repeated passage share a home, so its pieces are joined and travel as one.
 3. Each shard of pieces is suffix-sorted by induced sorting. Neighbouring suffixes whose common
    prefix is a window long are the repeats.
 
@@ -30,8 +31,9 @@ from dimweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from dimweave.llm.tasks import Batches, in_portions, in_whole_groups, map_batches, utf8
 
 WINDOW = 400
-PIECES_PER_ANCHOR = 512
+PIECES_PER_ANCHOR = 128
 
+_ANCHORS_PER_HOME = 24
 # Rows that agree in these two columns have the same id and text, and so the same repeats.
 _DOCUMENT = ["id", "checksum"]
 # An excerpt is the part of a document's text that starts at byte ``origin``.
@@ -125,22 +127,39 @@ def _shared_pieces(
     excerpts = excerpts.where(F.length("text") >= window)
     locate = partial(_locate_pieces, window=window, anchor_bytes=anchor_bytes, seed=seed)
     located = store(map_batches(excerpts, locate, _PIECES), "anchors")
-    counts = located.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1")
-    salt = F.pmod(F.xxhash64(*_EXCERPT, "start"), F.ceil(F.col("total") / pieces_per_anchor))
+    stretch = _ANCHORS_PER_HOME * (window - anchor_bytes + 2) // 2
+    place = F.shiftleft(F.shiftright(F.xxhash64(*_EXCERPT), 17), 16) + F.floor(F.col("start") / stretch)
+    anchors = located.groupBy("anchor").agg(
+        F.sum("occurrences").alias("total"), F.min(place).alias("home")
+    )
+    # A power of two, so that neighbouring anchors mostly agree on it.
+    shards = F.pow(2, F.ceil(F.log2(F.ceil(F.col("total") / pieces_per_anchor)))).cast("long")
+    salt = F.pmod(F.xxhash64(*_EXCERPT, F.floor(F.col("start") / (8 * stretch))), shards)
     piece = F.struct(
-        "start",
-        "end",
-        F.xxhash64("anchor", salt).alias("shard"),
-        (F.col("total") > pieces_per_anchor).alias("dealt"),
+        "start", "end", F.xxhash64("home", shards, salt).alias("shard"), (shards > 1).alias("dealt")
     )
-    wanted = located.join(counts, "anchor").groupBy(*_EXCERPT).agg(F.collect_set(piece).alias("all"))
+    shared = located.join(anchors.where("total > 1"), "anchor").groupBy(*_EXCERPT)
+    in_order = F.sort_array(F.collect_set(piece))
+    wanted = shared.agg(let(in_order, partial(_joined, window=window)).alias("pieces"))
     cut = F.transform(
-        "all", lambda one: one.withField("text", _between(F.col("text"), one.start, one.end))
+        "pieces", lambda one: one.withField("text", _between(F.col("text"), one.start, one.end))
     )
     pieces = excerpts.join(wanted, _EXCERPT).select(*_EXCERPT, F.inline(cut))
     return pieces.selectExpr(*_DOCUMENT, "origin + start AS origin", "shard", "dealt", "text")
 
 
+def _joined(pieces: Column, window: int) -> Column:
+    """Sorted pieces, with those joined whose windows adjoin and which go to the same shard."""
+
+    def apart(left: Column, right: Column) -> Column:
+        adjoin = (left.shard == right.shard) & (left.end - window + 1 == right.start)
+        return ~adjoin.eqNullSafe(True)
+
+    firsts = F.filter(pieces, lambda piece, at: apart(F.get(pieces, at - 1), piece))
+    lasts = F.filter(pieces, lambda piece, at: apart(piece, F.get(pieces, at + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last.end))
+
+
 def _locate_pieces(batches: Batches, window: int, anchor_bytes: int, seed: int) -> Iterator[list]:
     """Divide the windows of excerpts, each at least a window long, into pieces."""
     choices = window - anchor_bytes + 1
@@ -178,7 +197,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _search_shards(batches: Batches, window: int, pieces_per_anchor: int) -> Iterator[list]:
     """Yield repeated spans without text, and the excerpts for a further pass with their text."""
-    for shard in in_whole_groups(batches, "shard", most_rows=pieces_per_anchor):
+
+    def group_starts(rows: pa.RecordBatch) -> np.ndarray:
+        # Repeated rows are all dealt alike, so a dealt shard may need cutting again.
+        sizes = np.diff(arrays.run_starts(rows["shard"].to_numpy()), append=len(rows))
+        place, dealt = arrays.ranges(0, sizes), rows["dealt"].to_numpy(zero_copy_only=False)
+        return np.flatnonzero(np.where(dealt, place % (4 * pieces_per_anchor), place) == 0)
+
+    for shard in in_whole_groups(batches, group_starts):
         encoded = shard["text"].dictionary_encode()
         distinct = encoded.indices.to_numpy()
         data, bounds = arrays.bytes_of(encoded.dictionary)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import dimweave
-from dimweave.llm.arrays import binary_array, bytes_of, portions, ranges, run_starts
+from dimweave.llm.arrays import binary_array, bytes_of, portions, run_starts
 from dimweave.plans.files import Files
 from dimweave.plans.scratch import scratch_folder
 
@@ -65,19 +65,14 @@ def in_portions(batches: Batches, payload: str = "text") -> Batches:
 
 
 def in_whole_groups(
-    batches: Batches, group: str, payload: str = "text", most_rows: int | None = None
+    batches: Batches, group_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Batches:
-    """Like :func:`in_portions` for rows sorted by the integer ``group``, keeping groups together.
-
-    Only a group of more than ``most_rows`` rows, if that is given, may be cut.
-    """
+    """Like :func:`in_portions` for sorted rows, but cutting only where a group of them starts."""
     rest = None
     for batch in batches:
         rows = batch if rest is None else pa.concat_batches([rest, batch])
-        starts = run_starts(rows[group].to_numpy())
-        if most_rows:
-            starts = np.flatnonzero(ranges(0, np.diff(starts, append=len(rows))) % most_rows == 0)
-        cuts = starts[run_starts(bytes_of(rows[payload])[1][starts] // PORTION_BYTES)].tolist()
+        starts = group_starts(rows)
+        cuts = starts[run_starts(bytes_of(rows["text"])[1][starts] // PORTION_BYTES)].tolist()
         yield from (rows[first:last] for first, last in pairwise(cuts))
         rest = rows[cuts[-1] :] if cuts else None
     if rest is not None:
