@@ -15,6 +15,10 @@ So a document is *shielded* before ``from_json`` sees it:
 For example ``{"a":1.50,"b":"\n"}`` is parsed as ``{"a":"\\#1.50","b":"\\n","\\#":""}``. No valid
 JSON holds the escapes ``\#`` or ``\!``, so the marks cannot be mistaken for data.
 
+The parser also refuses very long field names and very deep nesting, and has no setting for that. The
+rare document that has either is *reshaped* by inserting more such marks: ``\+`` joins the parts of a
+name, and ``\(``, ``\<``, ``\>`` and ``\)`` lay deep containers side by side.
+
 :func:`text_of` and :func:`fields_of` take the shield off again. They take and give SQL, for the
 ``outputs`` of the ``with_*`` functions, in which the parsed document is called ``doc``.
 """
@@ -29,7 +33,8 @@ SKIPPED = "struct<unread:string>"
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxNumLen', '2147483647', 'columnNameOfCorruptRecord', 'corrupt')"""
+    'maxNumLen', '2147483647', 'maxStringLen', '2147483647',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 
 _UP_TO_LAST_BRACE = r"(?s)\A(.*)\}[ \t\n\r]*\z"
 # An invalid escape is left single, so that the parser still refuses it.
@@ -45,7 +50,17 @@ _FRAGILE_NUMBER = (
 )
 
 _AMBIGUOUS_STRING_START = r'"(?<!\\")(?=[-0-9\[{]|true"|false")'
-_MARKS = r'\A\\!|"\\\\#([^"\\]*)"|(?<!\\)(")\\\\!'
+_MARKS = (
+    r'\A\\!|"\\\\#([^"\\]*)"|(?<!\\)(")\\\\!|\\\\\+":"\\\\\+","'
+    r'|\["\\\\\(",|,"\\\\\)"\]|"\\\\<"[\]}],|,\["\\\\>"|,\{"\\\\>":0'
+)
+
+# Both are well within the parser's fixed limits of 1,000 levels and 50,000 bytes.
+_DEEPEST = 400
+_NAME_PART = 8000
+_BRACKET_TEXT_OR_REST = rf'{_STRING}(?:\s*:)?|[^"\[\]{{}}]+|.'
+_NAME_UNIT = r'(?:\\.|[^"\\])'
+_LONG_NAME_PART = rf'(?:\A"|\G){_NAME_UNIT}{{{_NAME_PART}}}+(?={_NAME_UNIT})'
 
 
 def with_document(
@@ -105,7 +120,7 @@ def text_of(value: str) -> str:
     quotable = rf"""regexp_replace({unmarked}, r'\\(.)|(")', r'\\$1$2')"""
     return rf"""IF(contains({value}, r'\'),
         IF(startswith({value}, r'\#'), substr({value}, 3),
-           from_json(concat('["', {quotable}, '"]'), 'array<string>')[0]),
+           from_json(concat('["', {quotable}, '"]'), 'array<string>', {_STRICT})[0]),
         {value})"""
 
 
@@ -179,17 +194,54 @@ def _parse(text: str, types: Mapping[str, str]) -> str:
 def _top_level(shielded: str) -> str:
     """A map of a document's fields under their real names, or null if it is not one object."""
     # Spark reports errors only for a struct, so the object becomes the one field of another.
-    whole = _parse(rf"""concat(r'{{"\\!":', {shielded}, '}}')""", {r"\!": AS_MAP})
+    wrapped = _let("json", shielded, rf"""concat(r'{{"\\!":', {_reshaped("json")}, '}}')""")
+    whole = _parse(wrapped, {r"\!": AS_MAP})
     unsealed = r"""IF(whole.corrupt IS NULL AND map_contains_key(whole.`\!`, r'\#'),
         map_filter(whole.`\!`, (name, value) -> name != r'\#'), NULL)"""
     return _last_of_each_name(_let("whole", whole, unsealed))
 
 
+def _reshaped(shielded: str) -> str:
+    """A document within the parser's limits, which is valid exactly if the given one is.
+
+    A deep container is closed before each child container and opened again after it. ``open`` holds
+    the brackets of all open containers, the innermost first.
+    """
+    brackets = rf"""regexp_replace({shielded}, r'{_STRING}|[^"\[\]{{}}]+', '')"""
+    is_deep = f"""octet_length({shielded}) > {2 * _DEEPEST} AND aggregate(split({brackets}, ''), 0,
+        (depth, c) -> IF(depth > {_DEEPEST}, depth, depth + IF(c IN ('[', '{{'), 1, -1))
+    ) > {_DEEPEST}"""
+    tokens = rf"""transform(regexp_extract_all({shielded}, r'{_BRACKET_TEXT_OR_REST}', 0),
+        token -> IF(startswith(token, '"') AND endswith(token, ':'),
+            regexp_replace(token, r'{_LONG_NAME_PART}', r'$0\\\\+":"\\\\+","'), token))"""
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    laid_flat = rf"""aggregate(tokens, struct('' AS text, '' AS open), (done, token) -> struct(
+        concat(done.text, CASE
+            WHEN {opens} AND length(done.open) = {_DEEPEST} THEN concat(r'["\\(",', token)
+            WHEN {opens} AND length(done.open) > {_DEEPEST}
+                THEN concat(r'"\\<"', IF(startswith(done.open, '['), '],', '}},'), token)
+            WHEN {closes} AND length(done.open) = {_DEEPEST + 1} THEN concat(token, r',"\\)"]')
+            WHEN {closes} AND length(done.open) > {_DEEPEST + 1}
+                THEN concat(token, IF(substr(done.open, 2, 1) = '[', r',["\\>"', r',{{"\\>":0 '))
+            ELSE token END) AS text,
+        CASE WHEN {opens} THEN concat(token, done.open) WHEN {closes} THEN substr(done.open, 2)
+            ELSE done.open END AS open), done -> done.text)"""
+    rewritten = _let("tokens", tokens, f"IF(deep, {laid_flat}, array_join(tokens, ''))")
+    is_long = f"octet_length({shielded}) > {_NAME_PART}"
+    return _let("deep", is_deep, f"IF(deep OR {is_long}, {rewritten}, {shielded})")
+
+
 def _last_of_each_name(json_object: str) -> str:
     regular = r"""size(array_distinct(map_keys(object))) = size(object)
         AND NOT contains(concat_ws('', map_keys(object)), r'\')"""
+    whole_names = r"""aggregate(map_entries(object), slice(map_entries(object), 1, 0),
+        (before, entry) -> IF(try_element_at(before, -1).value <=> r'\+',
+            array_append(slice(before, 1, size(before) - 1), struct(
+                concat(regexp_replace(element_at(before, -1).key, r'\\\+\z', ''), entry.key) AS key,
+                entry.value)),
+            array_append(before, entry)))"""
     one_by_one = f"""aggregate(
-        transform(map_entries(object), entry -> map({text_of("entry.key")}, entry.value)),
+        transform({whole_names}, entry -> map({text_of("entry.key")}, entry.value)),
         CAST(map() AS {AS_MAP}),
         (kept, field) -> map_concat(
             map_filter(kept, (name, value) -> NOT map_contains_key(field, name)), field))"""

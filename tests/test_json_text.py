@@ -104,6 +104,22 @@ def test_all_but_one_strict_object_is_bad_json(spark, parse):
     assert [text for text, row in zip(NOT_CHANGES, parsed) if row.kind != "bad_json"] == []
 
 
+def test_documents_beyond_the_limits_of_the_parser(spark):
+    deep = '[1.50,{"k":' * 550 + '"\\"]"' + ',"z":[]},2]' * 550
+    name = "é\\n" * 30_000
+    fields = [("v", '"' + "x" * 21_000_000 + '\\n"'), ("v", deep), (name, "1.0")]
+    fields.append(("v", f'{{"{name}":[{deep}]}}'))
+    payloads = [f'{{"table":"t","data":{{"{key}":{value},"id":1}}}}' for key, value in fields]
+    broken = [payloads[1].replace('"z":[]}', new, 1) for new in ('"z":[}}', '"z":[]1}', "[]:1}")]
+
+    parsed = _rows(changes.parse_changes(_frame(spark, payloads + broken)))
+    assert [row.kind for row in parsed] == ["put"] * len(payloads) + ["bad_json"] * len(broken)
+    for (key, value), row in zip(fields, parsed):
+        text = json.loads(value) if value.startswith('"') else value
+        is_exact = row.image == {json.loads(f'"{key}"'): text, "id": "1"}
+        assert is_exact, row.place
+
+
 def test_odd_payloads(spark):
     assert_parsed_exactly(spark, [None, "", *NOT_CHANGES, *ODD_CHANGES])
 
