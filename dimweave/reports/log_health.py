@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dimweave.functions import utc
 from dimweave.operators import changes as change_ops
-from dimweave.plans.ordered import last_before, look_along
+from dimweave.operators.routing import within
+from dimweave.plans.sizing import broadcast_if_small, pin
 
 
 def record_accounting(classified: DataFrame) -> DataFrame:
@@ -79,36 +80,30 @@ def bootstrap_audit(change_log: DataFrame) -> DataFrame:
     """
     start, complete = change_ops.BOOTSTRAP_START, change_ops.BOOTSTRAP_COMPLETE
     source = ("source_db", "source_table")
-    changes = (
-        change_ops.parse_headers(change_log)
-        .where("kind IN ('marker', 'put', 'delete')")
-        .selectExpr(
-            "seq",
-            *source,
-            "IF(kind = 'marker', change_type, NULL) AS marker",
-            f"change_type <=> '{change_ops.BOOTSTRAP_INSERT}' AS is_loaded",
-        )
-        .distinct()
-    )
-    framed = look_along(
-        changes, source[::-1], ["seq"], frame=last_before("nvl2(marker, struct(seq, marker), NULL)")
-    )
-    # A start marker has two roles: it ends the load before it and opens its own.
-    roles = framed.selectExpr(
-        "seq",
+    # Without escapes, a marker's type stands in its payload as it is.
+    spelt = f"contains(payload, '{start}') OR contains(payload, '{complete}')"
+    candidates = change_ops.parse_headers(change_log.where(rf"{spelt} OR contains(payload, r'\u')"))
+    markers = candidates.where("kind = 'marker'").select("seq", *source, "change_type").distinct()
+    following = f"OVER (PARTITION BY {', '.join(source)} ORDER BY seq)"
+    loads = markers.selectExpr(
+        "seq AS start_seq",
         *source,
-        "marker",
-        "is_loaded",
-        f"""explode(array(IF(frame.marker = '{start}', frame.seq, NULL),
-                          IF(marker = '{start}', seq, NULL))) AS start_seq""",
-    ).where("start_seq IS NOT NULL")
-    ending = "marker IS NOT NULL AND seq > start_seq"
-    return roles.groupBy("start_seq", *source).agg(
-        F.expr(f"max(IF({ending}, seq, NULL)) AS end_seq"),
-        F.expr(
-            f"""CASE WHEN bool_or(marker = '{complete}') THEN 'complete'
-                     WHEN bool_or({ending}) THEN 'restarted' ELSE 'open' END AS status"""
-        ),
-        F.expr("count_if(is_loaded) AS loaded"),
-        F.expr("count_if(marker IS NULL AND NOT is_loaded) AS live_changes"),
+        f"lead(seq) {following} AS end_seq",
+        f"""CASE lead(change_type) {following}
+            WHEN '{complete}' THEN 'complete' WHEN '{start}' THEN 'restarted'
+            ELSE 'open' END AS status""",
+        "change_type",
+    )
+    loads = pin(loads.where(f"change_type = '{start}'").drop("change_type"))
+
+    spans = loads.selectExpr(f"struct({', '.join(source)}) AS source", "start_seq", "end_seq")
+    during = F.expr(f"struct({', '.join(source)}) = source") & within("start_seq", "end_seq")
+    counts = (
+        change_ops.row_changes(change_ops.parse_headers(change_log))
+        .join(broadcast_if_small(spans), during)
+        .selectExpr("seq", "start_seq", f"change_type <=> '{change_ops.BOOTSTRAP_INSERT}' is_loaded")
+        .distinct()
+        .groupBy("start_seq")
+        .agg(F.expr("count_if(is_loaded) loaded"), F.expr("count_if(NOT is_loaded) live_changes"))
     )
+    return loads.join(counts, "start_seq", "left").fillna(0, ["loaded", "live_changes"])

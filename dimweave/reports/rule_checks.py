@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimweave.operators import dumps, rules
 from dimweave.operators.changes import parse_changes, parse_headers, row_changes
-from dimweave.operators.routing import route
+from dimweave.operators.routing import possibly_ruled, route
 from dimweave.plans.latest import once_each
 from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
 
@@ -62,7 +62,8 @@ def rule_coverage(change_log: DataFrame, versions: DataFrame) -> DataFrame:
     A column that is always ``missing`` is probably misspelt. Puts are counted per shape before
     they are split into fields, and a table has few shapes.
     """
-    puts = route(parse_changes(change_log).where("kind = 'put' AND image IS NOT NULL"), versions)
+    changes = parse_changes(possibly_ruled(change_log, versions))
+    puts = route(changes.where("kind = 'put' AND image IS NOT NULL"), versions)
     shapes = puts.selectExpr(
         "seq",
         "source_table",

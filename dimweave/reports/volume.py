@@ -6,7 +6,7 @@ so all tables are fitted at once and the fit does not grow with the log.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dimweave.functions import utc
@@ -21,6 +21,8 @@ _SURPRISE = 4.5
 _FEWEST_IN_BULK = 10
 _FEWEST_FOR_LAG = 5
 _HARMLESS_LAG_MS = 60_000
+# A longer silence of the whole log is one finding, and is left out of what is learnt as normal.
+_LONGEST_LULL_HOURS = 72
 
 
 def with_expected(hours: DataFrame, known: str) -> DataFrame:
@@ -113,8 +115,20 @@ def volume_anomalies(change_log: DataFrame) -> DataFrame:
     that quiet tables show one too. 'bulk_change' is over twice the expected changes, which is a
     'backlog' instead if they also lag. 'mass_delete' is over twice the normal share of deletes, and
     'high_lag' a median lag of over ten times the normal one.
+
+    More than three days in which no table changed, as a stray timestamp causes, make a single row
+    without a table, with the finding 'log_silent' and their number as ``hours``.
     """
-    hours = _with_normals(_hourly_activity(change_log))
+    activity = _hourly_activity(change_log)
+    gaps = activity.select("hour").distinct().selectExpr(
+        "hour + 1 AS hour", "lead(hour) OVER (ORDER BY hour) - hour - 1 AS hours"
+    )
+    # The last of these has no end, and marks the end of the log.
+    silences = gaps.where(f"hours IS NULL OR hours > {_LONGEST_LULL_HOURS}")
+    silent = silences.where("hours IS NOT NULL").select(
+        utc.hour_start("hour").alias("hour_start"), F.lit(["log_silent"]).alias("findings"), "hours"
+    )
+    hours = _with_normals(_without_gaps(activity, sorted(silences.collect())))
     in_order = "OVER (PARTITION BY source_table ORDER BY hour)"
     in_lull = "OVER (PARTITION BY source_table, lull, is_low)"
     lagging = f"""changes >= {_FEWEST_FOR_LAG}
@@ -145,14 +159,16 @@ def volume_anomalies(change_log: DataFrame) -> DataFrame:
             "normal_delete_share",
             "lag_ms",
             "normal_lag_ms",
+            "1L AS hours",
         )
+        .unionByName(silent, allowMissingColumns=True)
     )
 
 
 def _hourly_activity(change_log: DataFrame) -> DataFrame:
-    """Changes, deletes and median lag for every hour from each table's first to the log's last."""
+    """Changes, deletes and median lag for each table and hour that has any change."""
     changes = with_lag(row_changes(parse_headers(change_log)).where("source_table IS NOT NULL"))
-    active = materialize(
+    return materialize(
         changes.withColumn("hour", utc.hour_number("arrived_at"))
         .selectExpr("seq", "source_table", "hour", "kind", "lag_ms")
         .distinct()
@@ -164,13 +180,24 @@ def _hourly_activity(change_log: DataFrame) -> DataFrame:
         ),
         "activity",
     )
-    [[last_hour]] = active.selectExpr("coalesce(max(hour), 0)").collect()
+
+
+def _without_gaps(activity: DataFrame, silences: list[Row]) -> DataFrame:
+    """Add the quiet hours from each table's first on, except within the log's ``silences``."""
+    starts = ["first_hour", *(f"{hour + length}L" for hour, length in silences[:-1])]
+    spans = [
+        f"struct(greatest(first_hour, {start}) AS first, {end.hour - 1}L AS last)"
+        for start, end in zip(starts, silences)
+    ]
     calendar = (
-        active.groupBy("source_table")
+        activity.groupBy("source_table")
         .agg(F.expr("min(hour) AS first_hour"))
-        .selectExpr("source_table", f"explode(sequence(first_hour, {last_hour}L)) AS hour")
+        .selectExpr("source_table", f"inline(array({', '.join(spans) or '(0L first, 0L last)'}))")
+        .where("first <= last")
+        .selectExpr("source_table", "explode(sequence(first, last)) AS hour")
     )
-    return calendar.join(active, ["source_table", "hour"], "left").fillna(0, ["changes", "deletes"])
+    hours = calendar.join(activity, ["source_table", "hour"], "left")
+    return hours.fillna(0, ["changes", "deletes"])
 
 
 def _with_normals(hours: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from dimweave.queries import audits
 from tests import made_up
-from tests.brute_force.world import grouped, march
+from tests.brute_force.world import World, grouped, march
 from tests.support import comparable
 
 HOUR = timedelta(hours=1)
@@ -91,6 +91,20 @@ def test_planted_faults_are_flagged_and_nothing_else(spark, troubled):
     assert {hour: findings for hour, findings in found.items() if hour not in edges} == planted
 
 
+def test_a_stray_timestamp_adds_one_finding(spark, troubled, tmp_path):
+    log = [tuple(vars(row).values()) for row in World(troubled).table("change_log")]
+    stray = (len(log), march(31) + 3600 * HOUR, None, log[0][3])
+    with_stray = made_up.write_folder(tmp_path, change_log=[*log, stray])
+    usual, found = (
+        {
+            (row.source_table, _hour(row.hour_start), *row.findings, row.hours)
+            for row in audits.change_volume_anomalies(spark, folder).collect()
+        }
+        for folder in (troubled, with_stray)
+    )
+    assert found == usual | {(None, 672, "log_silent", 3600)}
+
+
 def test_forecast_keeps_a_weekly_job_and_forgets_one_off_faults(spark, troubled):
     rows = audits.change_volume_forecast(spark, troubled).collect()
     predicted = {_hour(row.hour_start) % 168: row.predicted for row in rows}
