@@ -29,7 +29,7 @@ SAMPLE_BYTES = 8 << 20
 _LONGEST_AFFIX = 7
 _EMBEDDING, _HIDDEN = 8, 8
 _WINDOWS_AT_ONCE = 512
-_STEPS, _TEXTS_PER_LABEL, _WINDOWS_PER_STEP = 120, 16, 96
+_STEPS, _TEXTS_PER_LABEL, _UNFAMILIAR_TEXTS, _WINDOWS_PER_STEP = 120, 16, 1, 96
 _NETWORK_RATE, _EMBEDDING_RATE = 0.05, 0.3
 # A feature's link with the label is trusted from about this likelihood-ratio statistic on.
 _CONVINCING = 14.0
@@ -142,15 +142,17 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         windows = Windows.over(words.offsets[batch], words.counts[batch])
         vocabulary, ids = np.unique(words.ids[windows.places], return_inverse=True)
         spellings = all_spellings.take(vocabulary)
-        vectors = spellings.embed(model.embeddings)
+        # Some clean texts lose all their words, which teaches that unfamiliar text is harmless.
+        vectors = np.pad(spellings.embed(model.embeddings), ((0, 0), (0, 1)))
+        ids[:, windows.text < _UNFAMILIAR_TEXTS] = len(vocabulary)
         slopes = _slopes(model.window_odds(windows, vectors, ids), windows.text, toxic[batch])
 
         # Nearly all of the gradient lies in a few windows, so only those are traced back.
         steepest = np.argsort(-np.abs(slopes))[:_WINDOWS_PER_STEP]
         inputs, present = windows.inputs(vectors, ids, steepest)
         gradients, to_inputs = network.gradients(inputs, present, slopes[steepest])
-        by_word = arrays.sum_by(ids[:, steepest][present], to_inputs[:, present], len(vocabulary))
-        rows, gradient = spellings.table_gradient(by_word)
+        by_word = arrays.sum_by(ids[:, steepest][present], to_inputs[:, present], vectors.shape[1])
+        rows, gradient = spellings.table_gradient(by_word[:, :-1])
         pace = min(1.0, 2 * (1 - step / _STEPS))
         optimiser.step(gradients, pace * _NETWORK_RATE)
         model.embeddings[rows] -= pace * _EMBEDDING_RATE * gradient
