@@ -1,6 +1,7 @@
 """Run a job from the command line: ``python -m dimweave <job> --data FOLDER ...``."""
 
 import sys
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -8,16 +9,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dimweave import queries
+from dimweave.functions.text import folder_name
 from dimweave.jobs import backfill, daily, maintenance, rebuild, sync
 from dimweave.operators.rules import current_rules
+from dimweave.operators.topics import of_topic
 from dimweave.queries import settings
 from dimweave.schemas import RULE_DATABASE, RULE_TABLE
+from dimweave.sinks.published import Publisher
 from dimweave.sinks.store import DimensionStore
 from dimweave.sinks.tables import TableSet
 from dimweave.sources.feeds import DataFolder, SyncFeeds
-from dimweave.sources.kafka import KafkaTopic, as_rule_log
+from dimweave.sources.kafka import EARLIEST, KafkaTopic, as_rule_log, parse_start
 from dimweave.sources.rule_table import read_jdbc_rules
-from dimweave.streaming import broker, taps
+from dimweave.streaming import broker, offsets, taps
 from dimweave.streaming.runner import Runner
 from dimweave.streaming.sync import await_sync, start_route_only, start_sync
 
@@ -37,14 +41,21 @@ _OPTIONS = {
     "rule-database": {"default": RULE_DATABASE, "help": "database of the rule table (%(default)s)"},
     "rule-table": {"default": RULE_TABLE, "help": "name of the rule table (%(default)s)"},
     "label": {"help": "text in front of each printed record"},
-    "start": {"type": datetime.fromisoformat, "help": "time to start at, instead of the earliest"},
+    "start": {
+        "type": parse_start,
+        "default": EARLIEST,
+        "help": "where a new job starts: earliest, latest, a time, or offsets like 0=120,1=95",
+    },
+    "group": {"help": "consumer group; its progress is saved apart from that of other groups"},
+    "keep-versions": {"type": int, "help": "versions of the store whose files are still needed"},
+    "refresh-seconds": {"type": float, "help": "keep running, and refresh the tables this often"},
     "moment": {"required": True, "type": datetime.fromisoformat, "help": "time to restore (UTC)"},
     "through": {"required": True, "type": date.fromisoformat, "help": "last date to run"},
     "name": {"required": True, "choices": sorted(queries.by_name()), "metavar": "NAME"},
 }
 _RULES = ("rule-jdbc", "rule-database", "rule-table")
 _STREAM = ("checkpoint", "interval", "drain", "files-per-batch")
-_TOPIC = ("topic", "kafka")
+_TOPIC = ("topic", "kafka", "group", "start")
 
 
 class _Run:
@@ -52,7 +63,11 @@ class _Run:
 
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark, self.options = spark, options
-        self.data = DataFolder(spark, options.data, getattr(options, "files_per_batch", None))
+
+    @property
+    def data(self) -> DataFolder:
+        files_per_batch = getattr(self.options, "files_per_batch", None)
+        return DataFolder(self.spark, self.options.data, files_per_batch)
 
     def store(self) -> DimensionStore:
         return DimensionStore(self.spark, self.options.store)
@@ -60,9 +75,16 @@ class _Run:
     def out(self) -> TableSet:
         return TableSet(self.spark, self.options.out)
 
-    def runner(self) -> Runner:
-        interval = None if self.options.drain else self.options.interval
-        return Runner(self.options.checkpoint, interval)
+    def runner(self, store: DimensionStore | None = None) -> Runner:
+        """With ``--keep-versions``, the job vacuums ``store`` every that many batches."""
+        keep, group = (getattr(self.options, name, None) for name in ("keep_versions", "group"))
+
+        def vacuum(batch_number: int) -> None:
+            if keep and (batch_number + 1) % keep == 0:
+                store.vacuum(keep)
+
+        root = self.options.checkpoint + (f"/group={folder_name(group)}" if group else "")
+        return Runner(root, None if self.options.drain else self.options.interval, vacuum)
 
     def rule_source(self) -> tuple[str, str]:
         return self.options.rule_database, self.options.rule_table
@@ -76,10 +98,14 @@ class _Run:
         logs = (self.data.change_log, self.data.rule_log)
         return SyncFeeds(*logs, self.startup_rules(), *self.rule_source())
 
-    def topic(self) -> tuple[DataFrame, str]:
-        servers, topic = self.options.kafka, self.options.topic
-        source = KafkaTopic(self.spark, servers, topic) if servers else self.data.broker_records
-        return source.stream(), topic
+    def topic(self, destination: TableSet) -> tuple[DataFrame, str]:
+        servers, topic, start = self.options.kafka, self.options.topic, self.options.start
+        if servers:
+            return KafkaTopic(self.spark, servers, topic, start, self.options.group).stream(), topic
+        records = self.data.broker_records
+        if start != EARLIEST:
+            offsets.seek(destination, of_topic(records.read(), topic), start)
+        return records.stream(), topic
 
     def rule_stream(self) -> DataFrame:
         servers, topic = self.options.kafka, self.options.rule_topic
@@ -91,9 +117,9 @@ class _Run:
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {}
 
 
-def _command(name: str, *options: str):
+def _command(name: str, *options: str, reads_data: bool = True):
     def register(function: Callable[[_Run], None]):
-        _COMMANDS[name] = (function, ("data", *options))
+        _COMMANDS[name] = (function, ("data", *options) if reads_data else options)
         return function
 
     return register
@@ -105,19 +131,29 @@ def _adopt(run: _Run) -> None:
     run.store().adopt(run.data.catalog(), run.data.cells())
 
 
-@_command("sync", "store", *_STREAM, "strict", *_RULES)
+@_command("sync", "store", *_STREAM, "strict", "keep-versions", *_RULES)
 def _sync(run: _Run) -> None:
     """Stream the change log and the rule log into the store."""
     store = run.store()
-    await_sync(start_sync(run.feeds(), store, run.runner(), strict=run.options.strict), store)
+    await_sync(start_sync(run.feeds(), store, run.runner(store), strict=run.options.strict), store)
 
 
-@_command("sync-topic", "store", *_STREAM, *_TOPIC, "rule-topic", *_RULES)
+@_command("sync-topic", "store", *_STREAM, *_TOPIC, "rule-topic", "keep-versions", *_RULES)
 def _sync_topic(run: _Run) -> None:
     """Stream a partitioned topic into the store, under rules that change."""
-    rules = (run.rule_stream(), run.startup_rules())
+    store, rules = run.store(), (run.rule_stream(), run.startup_rules())
     broker.start_unordered_sync(
-        *run.topic(), *rules, run.store(), run.runner(), *run.rule_source()
+        *run.topic(store), *rules, store, run.runner(store), *run.rule_source()
+    ).awaitTermination()
+
+
+@_command("route-topic", "store", *_STREAM, *_TOPIC, "rule-topic", "label", *_RULES)
+def _route_topic(run: _Run) -> None:
+    """Print the routed changes of a topic. Targets are created and dropped, but stay empty."""
+    store, rules = run.store(), (run.rule_stream(), run.startup_rules())
+    label = run.options.label or settings.ROUTED_LABEL
+    broker.start_topic_route_only(
+        *run.topic(store), *rules, store, run.runner(), label, *run.rule_source(), echo=True
     ).awaitTermination()
 
 
@@ -131,8 +167,8 @@ def _route_only(run: _Run) -> None:
 @_command("tap", "out", *_STREAM, *_TOPIC, "label")
 def _tap(run: _Run) -> None:
     """Print every payload of a topic."""
-    label = run.options.label or settings.TOPIC_LABEL
-    taps.start_topic_tap(*run.topic(), label, run.out(), run.runner(), echo=True).awaitTermination()
+    out, label = run.out(), run.options.label or settings.TOPIC_LABEL
+    taps.start_topic_tap(*run.topic(out), label, out, run.runner(), echo=True).awaitTermination()
 
 
 @_command("tap-rules", "out", *_STREAM, "kafka", "rule-topic", "label", *_RULES)
@@ -143,10 +179,11 @@ def _tap_rules(run: _Run) -> None:
     taps.start_rule_feed(*rules, label, run.out(), run.runner(), echo=True).awaitTermination()
 
 
-@_command("archive", "out", *_STREAM, *_TOPIC, "start")
+@_command("archive", "out", *_STREAM, *_TOPIC)
 def _archive(run: _Run) -> None:
     """Land a topic as a text archive, divided by day."""
-    taps.start_archive(*run.topic(), run.out(), run.runner(), run.options.start).awaitTermination()
+    out = run.out()
+    taps.start_archive(*run.topic(out), out, run.runner()).awaitTermination()
 
 
 @_command("daily", "store", "through", *_RULES)
@@ -187,6 +224,29 @@ def _purge(run: _Run) -> None:
     maintenance.purge_orphan_cells(store, current_rules(sync.saved_history(store.checkout())))
 
 
+@_command("settle", "store", reads_data=False)
+def _settle(run: _Run) -> None:
+    """Fold each target's additions into one folder, which is then read without a shuffle."""
+    run.store().settle()
+
+
+@_command("publish", "store", "out", "refresh-seconds", reads_data=False)
+def _publish(run: _Run) -> None:
+    """Write each target as a plain Parquet table of its current rows, to a new folder."""
+    publisher = Publisher(run.store(), run.options.out)
+    publisher.refresh()
+    while run.options.refresh_seconds:
+        time.sleep(run.options.refresh_seconds)
+        publisher.refresh()
+
+
+@_command("list-unused", "store", "keep-versions", reads_data=False)
+def _list_unused(run: _Run) -> None:
+    """Print the folders that the latest versions do not need, for a retention job to remove."""
+    for folder in run.store().unused_folders(run.options.keep_versions or 1):
+        print(folder)
+
+
 @_command("query", "name", "out")
 def _query(run: _Run) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""

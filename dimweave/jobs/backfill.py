@@ -1,5 +1,7 @@
 """Fill targets from a dump of the source or from the retained log."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from dimweave.jobs import sync
@@ -7,7 +9,7 @@ from dimweave.operators import cells as cell_ops
 from dimweave.operators import routing, rules
 from dimweave.operators.dumps import DUMP_TIES, parse_dump
 from dimweave.schemas import CELL
-from dimweave.sinks.store import DimensionStore
+from dimweave.sinks.store import DimensionStore, StoreVersion
 from dimweave.sinks.tables import Table
 
 SOURCE_DUMP = "source_dump"
@@ -28,12 +30,29 @@ def backfill_from_dump(store: DimensionStore, dump: DataFrame) -> None:
     Rows of ruled tables that cannot be applied go to the quarantine.
     """
     version = store.checkout()
+    sync.require_log_order(version)
     ruled = sync.classify(version, parse_dump(dump)).where("sink_table IS NOT NULL")
     puts = cell_ops.stamped(sync.worth_storing(ruled), lane=cell_ops.DUMP_LANE)
     version.merge(puts, SOURCE_DUMP, DUMP_TIES)
     version.commit()
 
 
+@dataclass(frozen=True)
+class BackfilledRows(sync.RowSink):
+    """The sink for a store that took ``dump`` while its rule feed may have been behind.
+
+    Where a rule event comes late, the dump rows of its targets are judged again too.
+    """
+
+    dump: DataFrame
+
+    def repair(self, version: StoreVersion, late: sync.Lateness) -> None:
+        if late.targets:
+            sync.redo_targets(version, late, kept=f"stamp.lane = {cell_ops.RECOVERY_LANE}")
+            rows = sync.reclassify(version, late, SOURCE_DUMP, parse_dump(self.dump))
+            version.merge(cell_ops.stamped(rows, lane=cell_ops.DUMP_LANE), SOURCE_DUMP, DUMP_TIES)
+
+
 def cells_with_origin(store: DimensionStore) -> DataFrame:
     """The stored cells with their ``origin``: 'dump', 'log', or 'stored' if never rewritten."""
     return store.cells().selectExpr(

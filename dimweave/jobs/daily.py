@@ -16,7 +16,8 @@ from dimweave.operators.lifecycle import table_actions
 from dimweave.operators.timeline import cell_changes, period_of
 from dimweave.plans.constants import constant_table
 from dimweave.plans.scratch import scratch_scope
-from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
+from dimweave.plans.sizing import broadcast_if_small, gather_if_small
+from dimweave.plans.touched import split_by_keys
 from dimweave.schemas import BY_STORED_ROW, STORED_ROW
 from dimweave.sinks.store import DimensionStore, Staged, StoreVersion, in_order
 from dimweave.sinks.tables import Table
@@ -48,7 +49,13 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     A run takes both logs to the last change that arrived on its date, and is a commit of its own.
     Runs that are due together share one pass over the new records. A finished date is never run
     again, so ``through`` should be a day that is over; by default it is the log's last day.
+
+    Rule events that have come for finished days are applied first. Like a backfill, what they
+    change shows in the later totals, and in no day's additions or removals.
     """
+    if (reached := sync.positions(store.checkout()).get(sync.CHANGE_LOG)) is not None:
+        finished_events = f"feed = '{sync.RULE_LOG}' AND {sync.up_to(reached)}"
+        sync.advance(store, feeds, sync.retained_logs(feeds).where(finished_events))
     before = store.checkout()
     runs = _due_runs(feeds.changes.read(), before, through)
     if not runs:
@@ -65,11 +72,16 @@ def run_daily_merges(feeds: SyncFeeds, store: DimensionStore, through: date | No
     targets = _targets_by_run(set(before.families), version.fork(), runs)
     version.append(_REPORT, _net_effects(before, version.staged_writes(staged), targets))
 
+    if sync.CHANGE_LOG in batch.first:
+        version.state["first_change"] = batch.first[sync.CHANGE_LOG]
+    rule_ends = dict(batch.of(sync.RULE_LOG).groupBy(period_of("seq", ends)).max("seq").collect())
     version.compact()
     for run in runs:
         version.carry_out(run.actions)
         version.attach(staged.get(run.period, {}))
-        version.state["positions"] = {sync.CHANGE_LOG: run.end, sync.RULE_LOG: run.end}
+        version.state["positions"] = sync.positions(version) | {sync.CHANGE_LOG: run.end}
+        if run.period in rule_ends:
+            version.state["positions"][sync.RULE_LOG] = rule_ends[run.period]
         version.state["last_run"] = {"date": run.day.isoformat(), "after_version": version.number}
         version.commit()
 
@@ -135,8 +147,7 @@ def _net_effects(before: StoreVersion, writes: DataFrame, targets: list[Row]) ->
     runs = gather_if_small(constant_table(before.spark, targets, schema))
     if before.state.get("last_run", {}).get("after_version") == before.parent:
         dropped = {target.sink_table for target in targets if target.dropped}
-        written = broadcast_if_small(pin(writes.select(*STORED_ROW).distinct()))
-        touched = before.writes(set(before.families) - dropped).join(written, [*STORED_ROW], "semi")
+        touched, _ = split_by_keys(before.writes(set(before.families) - dropped), writes, STORED_ROW)
         totals = daily_report(before).where(F.col("run_date") == finished_date(before))
         counts = (
             _count_row_changes(touched.unionByName(before.writes(dropped)), writes, runs)

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.jobs.sync import CHANGE_LOG
+from dimweave.jobs.sync import CHANGE_LOG, require_log_order
 from dimweave.operators import rules
 from dimweave.operators.cells import stamped
 from dimweave.operators.lifecycle import table_actions
@@ -13,6 +13,7 @@ from dimweave.operators.routing import mutations
 from dimweave.plans.constants import constant_table
 from dimweave.plans.scratch import materialize
 from dimweave.plans.sizing import broadcast_if_small, gather_if_small
+from dimweave.plans.touched import split_by_keys
 from dimweave.schemas import CELL, CELLS, STORED_ROW
 from dimweave.sinks.store import DimensionStore, in_order
 from dimweave.sinks.tables import Table
@@ -57,24 +58,33 @@ def apply_table_actions(store: DimensionStore, actions: DataFrame) -> DataFrame:
 def upsert_rows(store: DimensionStore, change_log: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Merge the log's puts into targets that keep deleted rows, creating absent targets.
 
-    Returns every stored cell with its ``outcome``: 'untouched', 'inserted', 'unchanged' or
-    'updated'.
+    Returns every stored cell with its ``outcome``: 'untouched' if the log has no put for it, else
+    'inserted', 'unchanged' or 'updated'. Only the rows that have a put are compared.
     """
     version = store.checkout()
-    before = version.cells().selectExpr(*CELL, "cell_value AS old_value", "stamp AS old_stamp")
+    require_log_order(version)
+    before = version.cells()
     snapshot = rules.usable_events(rules.snapshot_records(rule_table))
     version.carry_out(in_order(table_actions(snapshot)))
     puts = mutations(change_log, rules.usable_rules(rule_table)).where("kind = 'put'")
-    version.merge(stamped(puts), CHANGE_LOG)
+    written = version.staged_writes(version.merge(stamped(puts), CHANGE_LOG))
     version.commit()
 
+    held, _ = split_by_keys(before, written, STORED_ROW)
+    touched, resting = split_by_keys(version.cells(), written, STORED_ROW)
+    put_cells = (
+        written.select(*CELL)
+        .distinct()
+        .join(held.selectExpr(*CELL, "cell_value AS old_value"), list(CELL), "left")
+        .withColumn("has_put", F.lit(True))
+    )
     outcome = """CASE
+        WHEN has_put IS NULL THEN 'untouched'
         WHEN old_value IS NULL THEN 'inserted'
-        WHEN stamp <=> old_stamp THEN 'untouched'
         WHEN cell_value = old_value THEN 'unchanged'
         ELSE 'updated' END AS outcome"""
-    compared = version.cells().join(before, list(CELL), "left")
-    return compared.selectExpr(*CELL, "cell_value", "seq", outcome)
+    compared = touched.join(put_cells, list(CELL), "left").unionByName(resting, True)
+    return compared.selectExpr(*CELL, "cell_value", "IF(has_put, seq, NULL) AS seq", outcome)
 
 
 def delete_rows(store: DimensionStore, change_log: DataFrame, rule_table: DataFrame) -> DataFrame:
@@ -91,7 +101,9 @@ def delete_rows(store: DimensionStore, change_log: DataFrame, rule_table: DataFr
         "doomed",
     )
     version = store.checkout()
-    before = version.cells().selectExpr(*STORED_ROW, "true AS held")
+    require_log_order(version)
+    before, _ = split_by_keys(version.cells(), doomed, STORED_ROW)
+    before = before.selectExpr(*STORED_ROW, "true AS held")
     blanks = ("family", "qualifier", "cell_value", "source_table")
     tombstones = stamped(doomed).selectExpr(
         *STORED_ROW, "stamp", *(f"string(NULL) AS {name}" for name in blanks)
@@ -115,7 +127,7 @@ def delete_rows(store: DimensionStore, change_log: DataFrame, rule_table: DataFr
         """CASE WHEN delete_seq IS NULL THEN 'kept' WHEN cells_held > 0 THEN 'deleted'
                 ELSE 'unknown' END AS outcome""",
         "delete_seq",
-        "cells_held - cells_left AS cells_removed",
+        "IF(delete_seq IS NULL, 0, cells_held - cells_left) AS cells_removed",
         "cells_left",
     )
 

@@ -9,9 +9,8 @@ from dimweave.jobs import sync
 from dimweave.operators import routing
 from dimweave.operators.cells import stamped
 from dimweave.operators.changes import parse_changes
-from dimweave.plans.ordered import last_before, look_along
 from dimweave.plans.scratch import materialize, scratch_scope
-from dimweave.schemas import BY_STORED_ROW, STORED_ROW
+from dimweave.schemas import STORED_ROW
 from dimweave.sinks.store import DimensionStore, StoreVersion
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import SyncFeeds
@@ -28,7 +27,8 @@ def replay(feeds: SyncFeeds, store: DimensionStore) -> None:
     version = store.checkout(0)
     sync.load_startup_rules(version, feeds.startup_rules)
     batch = sync.Batch.unseen(sync.retained_logs(feeds), version)
-    sync.apply_batch(version, feeds, batch, _merge_noting_births)
+    sync.apply_batch(version, feeds, batch, _NotingBirths())
+    version.write_empty_targets()
     version.commit()
 
 
@@ -65,21 +65,24 @@ def restore(
     sync.advance(store, feeds, sync.retained_logs(feeds).where(sync.up_to(position)))
 
 
-def _merge_noting_births(version: StoreVersion, records: DataFrame) -> None:
-    """Merge the changes, and note for each row its first put since it was last absent."""
-    classified = sync.worth_storing(sync.classify(version, parse_changes(records)))
-    kept = materialize(
-        classified.selectExpr(
-            *("seq", "kind", "outcome", "source_db", "source_table", "from_seq", *STORED_ROW),
-            *("family", "qualifiers", "cell_values"),
-            f"IF({routing.REJECTED}, payload, NULL) AS payload",
-        ),
-        "replay",
-    )
-    version.merge(stamped(kept), sync.CHANGE_LOG)
+class _NotingBirths(sync.RowSink):
+    def apply(self, version: StoreVersion, records: DataFrame) -> None:
+        """Merge the changes, and note for each row its first put since its last delete."""
+        classified = sync.worth_storing(sync.classify(version, parse_changes(records)))
+        kept = materialize(
+            classified.selectExpr(
+                *("seq", "kind", "outcome", "source_db", "source_table", "from_seq", *STORED_ROW),
+                *("family", "qualifiers", "cell_values"),
+                f"IF({routing.REJECTED}, payload, NULL) AS payload",
+            ),
+            "replay",
+        )
+        staged = version.stage(stamped(kept), sync.CHANGE_LOG)
+        version.attach(staged.get(0, {}))
 
-    applied = kept.where(routing.APPLIED).select(*STORED_ROW, "seq", "kind").distinct()
-    births = look_along(applied, BY_STORED_ROW, ["seq"], previous=last_before("kind")).where(
-        "kind = 'put' AND NOT previous <=> 'put'"
-    )
-    version.replace(ROW_BIRTHS, births.groupBy(*STORED_ROW).agg(F.expr("max(seq) AS first_seq")))
+        # Staged tombstones are few per row and a bare scan, so a hot row's join can be split.
+        tombstones = version.staged_writes(staged).where("family IS NULL")
+        deletes = tombstones.selectExpr("sink_table AS t", "row_key AS k", "stamp.position AS at")
+        puts = kept.where("outcome = 'put'").select(*STORED_ROW, "seq")
+        lasting = puts.join(deletes, F.expr("sink_table = t AND row_key = k AND seq < at"), "anti")
+        version.replace(ROW_BIRTHS, lasting.groupBy(*STORED_ROW).agg(F.expr("min(seq) first_seq")))

@@ -6,7 +6,6 @@ a whole batch that is repeated after a failure, changes nothing, and no rebuild
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Self
@@ -16,11 +15,12 @@ from pyspark.sql import functions as F
 
 from dimweave.functions import utc
 from dimweave.operators import routing, rules
-from dimweave.operators.cells import stamped
+from dimweave.operators.cells import BACKFILLED, stamped
 from dimweave.operators.changes import parse_changes
 from dimweave.operators.lifecycle import table_actions, target_lifetimes
 from dimweave.plans.constants import constant_table
-from dimweave.sinks.store import DimensionStore, StoreVersion, in_order
+from dimweave.schemas import RULE_FIELDS
+from dimweave.sinks.store import QUARANTINE, DimensionStore, StoreVersion, in_order
 from dimweave.sinks.tables import Table
 from dimweave.sources.feeds import SyncFeeds
 
@@ -29,9 +29,6 @@ _LOG = logging.getLogger(__name__)
 CHANGE_LOG, RULE_LOG = "change_log", "rule_log"
 RULE_RECORDS = Table("rule_records", rules.RULE_RECORD)
 
-# Given a version that already holds a batch's rule records, deal with the batch's changes.
-ChangeHandler = Callable[[StoreVersion, DataFrame], None]
-
 
 @dataclass(frozen=True)
 class Offence:
@@ -80,6 +77,49 @@ class Batch:
         return self.records.where(f"feed = '{feed}'").drop("feed")
 
 
+@dataclass(frozen=True)
+class Lateness:
+    """What rule events put in doubt that came after later changes had been applied."""
+
+    # The seq of the first such event, and the source tables and targets that they concern.
+    seq: int
+    sources: set[str]
+    targets: set[str]
+    # The versions back to the last one that had applied no change from ``seq`` on.
+    lineage: list[StoreVersion]
+    # The records of the change log that were applied since that version.
+    changes: DataFrame
+
+
+class RowSink:
+    """Where a sync puts the changes: as upserts and deletes, into the rows of their targets."""
+
+    def apply(self, version: StoreVersion, records: DataFrame) -> None:
+        """Deal with records of the change log, given a version that holds their rule events."""
+        version.merge(stamped(worth_storing(classify(version, parse_changes(records)))), CHANGE_LOG)
+
+    def repair(self, version: StoreVersion, late: Lateness) -> None:
+        """Redo the targets that late events concern. Backfills and all other targets stay."""
+        if late.targets:
+            redo_targets(version, late, kept=BACKFILLED)
+
+
+def redo_targets(version: StoreVersion, late: Lateness, kept: str) -> None:
+    """Undo the doubtful writes other than those ``kept``, and apply the changes to them again."""
+    version.take_back(late.targets, late.lineage, kept)
+    writers = rules.rule_versions(saved_history(version)).where(F.col("sink_table").isin(late.targets))
+    changes = parse_changes(routing.possibly_ruled(late.changes, writers))
+    version.merge(stamped(reclassify(version, late, CHANGE_LOG, changes)), CHANGE_LOG)
+
+
+def reclassify(version: StoreVersion, late: Lateness, feed: str, changes: DataFrame) -> DataFrame:
+    """Release a feed's doubtful rejects, and give what its ``changes`` now mean for those targets."""
+    doubtful = F.expr(f"reject.feed = '{feed}' AND reject.seq >= {late.seq}")
+    doubtful &= F.col("reject.sink_table").isin(late.targets)
+    version.retract(QUARANTINE, late.lineage[-1], doubtful)
+    return worth_storing(classify(version, changes)).where(F.col("sink_table").isin(late.targets))
+
+
 def both_logs(changes: DataFrame, rule_log: DataFrame) -> DataFrame:
     """The two logs as one table or stream, told apart by ``feed``."""
     columns = ("seq", "arrived_at", "payload")
@@ -95,9 +135,16 @@ def retained_logs(feeds: SyncFeeds) -> DataFrame:
 
 def positions(version: StoreVersion) -> dict[str, int]:
     """The last seq applied from each log that has delivered anything."""
+    require_log_order(version)
     return dict(version.state.get("positions", {}))
 
 
+def require_log_order(version: StoreVersion) -> None:
+    """Refuse a store that a topic feeds. Its writes are ordered by time, which no seq can beat."""
+    if "partitions" in version.state:
+        raise ValueError("this store is ordered by a topic's clock, not by the seq of a log or dump")
+
+
 def positions_at(change_log: DataFrame, *moments: datetime) -> list[int | None]:
     """For each moment the greatest seq that arrived before it, or None if nothing did."""
     arrived_at, seq = F.col("arrived_at"), F.col("seq")
@@ -156,43 +203,39 @@ def worth_storing(classified: DataFrame) -> DataFrame:
     return classified.where(f"{routing.REJECTED} OR {routing.APPLIED} AND dropped_seq IS NULL")
 
 
-def merge_changes(version: StoreVersion, records: DataFrame) -> None:
-    """Upsert and delete rows for records of the change log, and quarantine the bad ones."""
-    version.merge(stamped(worth_storing(classify(version, parse_changes(records)))), CHANGE_LOG)
-
-
 def advance(
     store: DimensionStore,
     feeds: SyncFeeds,
     records: DataFrame,
     *,
     strict: bool = False,
-    handle_changes: ChangeHandler = merge_changes,
+    sink: RowSink = RowSink(),
 ) -> None:
     """Apply what is new in ``records``, a table of :func:`both_logs`, in one commit.
 
     The two logs need not keep pace. If rule events run ahead, each change still finds its own
-    rule in the saved history. If one comes in after later changes were applied, the store goes back
-    to the last version before it and catches up from the retained logs; a backfill made since that
-    version has to be repeated.
+    rule in the saved history. If one comes in after later changes were applied, the targets that it
+    concerns are redone from the retained change log.
     """
-    version = store.checkout()
+    version, undone = store.checkout(), []
     if halted_at(version):
         # A halt leaves records unapplied that the stream will not deliver again.
         records = retained_logs(feeds)
-    version, batch = _line_up(store, feeds, version, records)
 
-    offence = _first_offence(version.fork(), feeds, batch) if strict else None
+    offence = _first_offence(store, feeds, version, records) if strict else None
     if offence:
         # One feed may lag behind the other, so the verdict must rest on all that they hold.
-        base, whole = _line_up(store, feeds, version, retained_logs(feeds))
-        if whole.last != batch.last:
-            version, batch, offence = base, whole, _first_offence(base.fork(), feeds, whole)
+        delivered, records = records, retained_logs(feeds)
+        if Batch.unseen(records, version).last != Batch.unseen(delivered, version).last:
+            offence = _first_offence(store, feeds, version, records)
     if offence:
-        version = _go_back(store, feeds, version, offence.seq)
-        batch = Batch.unseen(retained_logs(feeds).where(offence.preceding), version)
+        *undone, version = _lineage(store, feeds, version, offence.seq, (CHANGE_LOG, RULE_LOG))
+        load_startup_rules(version, feeds.startup_rules)
+        records = records.where(offence.preceding)
 
-    apply_batch(version, feeds, batch, handle_changes)
+    batch = Batch.unseen(records, version)
+    apply_batch(version, feeds, batch, sink, _lateness(store, feeds, version, batch))
+    version.keep_backfills(undone)
     version.state.pop("halt", None)
     if offence:
         version.state["halt"] = asdict(offence)
@@ -205,13 +248,17 @@ def apply_batch(
     version: StoreVersion,
     feeds: SyncFeeds,
     batch: Batch,
-    handle_changes: ChangeHandler = merge_changes,
+    sink: RowSink = RowSink(),
+    late: Lateness | None = None,
 ) -> None:
     """Apply a batch's rule events and changes to a version, without committing it."""
     if RULE_LOG in batch.last:
         apply_rule_records(version, rule_records_of(feeds, batch))
+    if late:
+        _LOG.warning("rule event %d came late; redoing %s", late.seq, sorted(late.targets))
+        sink.repair(version, late)
     if CHANGE_LOG in batch.last:
-        handle_changes(version, batch.of(CHANGE_LOG))
+        sink.apply(version, batch.of(CHANGE_LOG))
         version.state["first_change"] = batch.first[CHANGE_LOG]
     if batch.last:
         version.state["positions"] = positions(version) | batch.last
@@ -250,36 +297,46 @@ def rule_records_of(feeds: SyncFeeds, batch: Batch) -> DataFrame:
     return rules.parse_rule_records(batch.of(RULE_LOG), feeds.rule_database, feeds.rule_table)
 
 
-def _line_up(
-    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, records: DataFrame
-) -> tuple[StoreVersion, Batch]:
-    """A version and the batch to apply to it, such that no rule event in that comes too late."""
-    batch = Batch.unseen(records, version)
+def _lateness(
+    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, batch: Batch
+) -> Lateness | None:
+    """Look for late events in a batch. One that only restates a rule concerns no target."""
     applied = positions(version).get(CHANGE_LOG)
-    if applied is None or RULE_LOG not in batch.last:
-        return version, batch
-    events = rule_records_of(feeds, batch).where(f"status = 'usable' AND seq <= {applied}")
-    [[late]] = events.selectExpr("min(seq)").collect()
-    if late is None:
-        return version, batch
-    _LOG.warning("rule event %d came after later changes, which are applied again", late)
-    earlier = _go_back(store, feeds, version, late)
-    return earlier, Batch.unseen(retained_logs(feeds), earlier)
-
-
-def _go_back(
-    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, seq: int
-) -> StoreVersion:
-    """The nearest ancestor of a version, or itself, that has applied nothing from ``seq`` on."""
-    needed = None
-    while any(position >= seq for position in positions(version).values()):
-        undone, version = version, store.checkout(version.parent)
-        if undone.state.get("first_change") != version.state.get("first_change"):
-            needed = undone.state["first_change"]
+    if applied is None or batch.first.get(RULE_LOG, applied + 1) > applied:
+        return None
+    events = rules.usable_events(rule_records_of(feeds, batch)).where(f"seq <= {applied}").collect()
+    if not events:
+        return None
+    current = rules.current_rules(saved_history(version)).select(*RULE_FIELDS).collect()
+    in_force = {rule.source_table: rule for rule in current}
+
+    sources, targets = set(), set()
+    for _, op, before, after in events:
+        images = {"r": [after], "c": [after], "d": [before]}.get(op, [before, after])
+        sources |= {image.source_table for image in images}
+        restates = op in ("r", "c") and after == in_force.get(after.source_table)
+        if not (restates and after.sink_table in version.families):
+            replaced = [in_force.get(image.source_table, image) for image in images]
+            targets |= {rule.sink_table for rule in images + replaced}
+
+    seq = min(event.seq for event in events)
+    lineage = _lineage(store, feeds, version, seq, (CHANGE_LOG,))
+    since = f"NOT ({up_to(positions(lineage[-1]).get(CHANGE_LOG))}) AND seq <= {applied}"
+    return Lateness(seq, sources, targets, lineage, feeds.changes.read().where(since))
+
+
+def _lineage(
+    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, seq: int, logs: tuple[str, ...]
+) -> list[StoreVersion]:
+    """A version and its ancestors, up to one that has applied nothing of ``logs`` from ``seq`` on."""
+    lineage, needed = [version.fork()], None
+    while any(positions(lineage[-1]).get(log, seq - 1) >= seq for log in logs):
+        lineage.append(store.checkout(lineage[-1].parent))
+        undone, earlier = (past.state.get("first_change") for past in lineage[-2:])
+        needed = undone if undone != earlier else needed
     if needed is not None and feeds.changes.read().where(f"seq = {needed}").isEmpty():
         raise LookupError(f"the change log no longer reaches back to seq {needed}")
-    load_startup_rules(version, feeds.startup_rules)
-    return version
+    return lineage
 
 
 def _unfit_rule_records(records: DataFrame) -> DataFrame:
@@ -293,10 +350,16 @@ def _unfit_rule_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_offence(trial: StoreVersion, feeds: SyncFeeds, batch: Batch) -> Offence | None:
-    """Try a batch out on a version that is never committed."""
+def _first_offence(
+    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, records: DataFrame
+) -> Offence | None:
+    """Try out what is new in ``records`` on a copy of a version, which is never committed."""
+    trial, batch = version.fork(), Batch.unseen(records, version)
+    changes = batch.of(CHANGE_LOG)
+    if late := _lateness(store, feeds, version, batch):
+        changes = changes.union(late.changes.where(f"seq >= {late.seq}").select(changes.columns))
     new_rules = trial.append(RULE_RECORDS, rule_records_of(feeds, batch))
-    rejected = classify(trial, parse_changes(batch.of(CHANGE_LOG))).where(routing.REJECTED)
+    rejected = classify(trial, parse_changes(changes)).where(routing.REJECTED)
     offences = rejected.selectExpr(f"'{CHANGE_LOG}' AS feed", "seq", "outcome").union(
         _unfit_rule_records(new_rules).selectExpr("feed", "seq", "reject_reason")
     )

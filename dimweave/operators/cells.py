@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.plans.latest import latest
-from dimweave.plans.sizing import fits_one_task, is_small
+from dimweave.plans.touched import split_by_keys
 from dimweave.schemas import STORED_ROW
 
 WRITE = (
@@ -21,6 +21,7 @@ WRITE = (
 
 # At one seq a change of the log comes first, then dump rows, then cells recovered from the log.
 LOG_LANE, DUMP_LANE, RECOVERY_LANE = 0, 1, 2
+BACKFILLED = f"stamp.lane != {LOG_LANE}"
 
 
 def stamped(
@@ -82,14 +83,8 @@ def settle(writes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def settle_onto(settled: DataFrame, writes: DataFrame) -> DataFrame:
-    """:func:`settle` of more writes on top of settled ones.
-
-    If few writes meet a large table, only the rows that they touch are shuffled.
-    """
-    if fits_one_task(settled) or not is_small(writes):
-        return settle(settled.union(writes))
-    touched = F.broadcast(writes.select(*STORED_ROW).distinct())
-    changing, resting = (settled.join(touched, list(STORED_ROW), how) for how in ("semi", "anti"))
+    """:func:`settle` of more writes on top of settled ones. Untouched rows are not shuffled."""
+    changing, resting = split_by_keys(settled, writes, STORED_ROW)
     return resting.union(settle(changing.union(writes)))
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from dimweave.operators.cells import widen
 from dimweave.plans.latest import once_each
 from dimweave.plans.ordered import last_before, look_along
-from dimweave.plans.sizing import broadcast_if_small
+from dimweave.plans.scratch import materialize
+from dimweave.plans.sizing import BROADCAST_BYTES
+from dimweave.schemas import BY_STORED_ROW
 
 _BEFORE_ALL_RECORDS = -(2**62)
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -33,16 +36,31 @@ def with_fields(changes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def look_up(facts: DataFrame, cells: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Apply lookups in turn, so that one can go through the result of another. No fact is lost.
 
-    Each side is a bare scan of one column's cells. Beyond broadcast size that is the shape which
-    lets adaptive execution split the join for a row that very many facts refer to.
+    The wanted cells are read once and widened into a scratch table, whose true size decides on
+    broadcasting. Lookups of the same row share one join. Its side is a bare scan, which lets adaptive
+    execution split the join for a row that very many facts refer to.
     """
-    for lookup in lookups:
-        column = cells.where(
-            (F.col("sink_table") == lookup.target)
-            & (F.col("family") == lookup.family)
-            & (F.col("qualifier") == lookup.qualifier)
-        ).selectExpr(f"row_key AS {lookup.via}", f"cell_value AS {lookup.name}")
-        facts = facts.join(broadcast_if_small(column), lookup.via, "left")
+    cell = F.array("sink_table", "family", "qualifier")
+    wanted = {
+        lookup.name: cell == F.array(*map(F.lit, (lookup.target, lookup.family, lookup.qualifier)))
+        for lookup in lookups
+    }
+    values = [F.max(F.when(test, F.col("cell_value"))).alias(name) for name, test in wanted.items()]
+    row_bytes = F.octet_length(F.concat_ws("", "row_key", *wanted)) + _ROW_OVERHEAD_BYTES
+    dimensions = materialize(
+        cells.where(F.col("qualifier").isin([lookup.qualifier for lookup in lookups]))
+        .where(F.col("sink_table").isin([lookup.target for lookup in lookups]))
+        .groupBy(*BY_STORED_ROW)
+        .agg(*values),
+        "dimensions",
+    )
+    [[size]] = dimensions.agg(F.sum(row_bytes)).collect()
+    is_small = (size or 0) <= BROADCAST_BYTES.of(cells.sparkSession)
+
+    for via, target in dict.fromkeys((lookup.via, lookup.target) for lookup in lookups):
+        names = [lookup.name for lookup in lookups if (lookup.via, lookup.target) == (via, target)]
+        rows = dimensions.where(F.col("sink_table") == target).selectExpr(f"row_key AS {via}", *names)
+        facts = facts.join(rows.hint("broadcast" if is_small else "merge"), via, "left")
     return facts
 
 

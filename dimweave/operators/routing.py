@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimweave.functions.json_text import sorted_pairs
 from dimweave.operators.changes import parse_changes, row_changes, with_named_table
 from dimweave.plans.sizing import broadcast_if_small, gather_if_small
 
@@ -38,6 +39,22 @@ def project_columns(routed: DataFrame) -> DataFrame:
     return routed.withColumn("fields", F.expr(f"IF(kind = 'delete', image, {listed})"))
 
 
+def trimmed_changes(records: DataFrame, rules: DataFrame, label: str) -> DataFrame:
+    """The routed changes as they are shown: with ``label``, ``rule_seq`` and sorted ``fields``."""
+    changes = row_changes(parse_changes(possibly_ruled(records, rules))).where("image IS NOT NULL")
+    shown = {
+        "label": F.lit(label),
+        "rule_seq": F.col("from_seq"),
+        "fields": F.expr(sorted_pairs("fields")),
+    }
+    return project_columns(route(with_seq(changes), rules)).withColumns(shown)
+
+
+def with_seq(changes: DataFrame) -> DataFrame:
+    """Changes that have no place among the rule events get a null ``seq``, which is in any span."""
+    return changes if "seq" in changes.columns else changes.selectExpr("*", "bigint(NULL) AS seq")
+
+
 def extract_row_key(routed: DataFrame) -> DataFrame:
     """Add ``row_key``, the text of the rule's key column.
 
@@ -62,18 +79,22 @@ def to_mutations(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mutations(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """:func:`to_mutations` of raw records. Copies of a record stay.
+    """:func:`to_mutations` of raw records. Copies of a record stay."""
+    return to_mutations(parse_changes(possibly_ruled(records, rules)), rules)
+
+
+def possibly_ruled(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """The raw records but those that plainly name a table without rules.
 
-    Most of a log is usually facts, so records that plainly name a table without rules go unparsed.
+    Most of a log is usually facts, which can thus go unparsed.
     """
     ruled = gather_if_small(rules).selectExpr("source_table AS named_table", "true AS ruled")
-    candidates = (
+    return (
         with_named_table(records)
         .join(broadcast_if_small(ruled.distinct()), "named_table", "left")
         .where("named_table IS NULL OR ruled")
         .selectExpr(*records.columns)
     )
-    return to_mutations(parse_changes(candidates), rules)
 
 
 def with_lifetime(routed: DataFrame, lifetimes: DataFrame, how: str = "inner") -> DataFrame:

@@ -14,6 +14,7 @@ class Files:
         path = self._path_class(root)
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._system.makeQualified(path).toString()
+        self._claimed: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -50,6 +51,35 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{self.root}/{path}")
 
+    def claim(self, folder: str) -> str:
+        """The URL of a folder that is about to be made. Raise ``FileExistsError`` if it is there."""
+        if self.exists(folder):
+            raise FileExistsError(f"{self.root}/{folder}")
+        self._claimed.add(folder)
+        return f"{self.root}/{folder}"
+
+    def owns(self, path: str) -> bool:
+        """Whether a path is, or lies in, a folder that this very object has claimed."""
+        parts = path.split("/")
+        folders = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+        return ".." not in parts and not self._claimed.isdisjoint(folders)
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that this object :meth:`owns`. Nothing else can be removed."""
+        self._system.delete(self._own_path(path), True)
+        self._claimed.discard(path)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a folder that this object :meth:`owns` a name that is still free."""
+        if not self._system.rename(self._own_path(path), self._path_class(self.claim(new_path))):
+            raise OSError(f"could not move {path} to {new_path} in {self.root}")
+        self._claimed.discard(path)
+
+    def _own_path(self, path: str):
+        if not self.owns(path):
+            raise PermissionError(f"{self.root}/{path} was not made by this run")
+        return self._path(path)
+
     def _path(self, path: str):
         return self._path_class(f"{self.root}/{path}")
 
@@ -59,11 +89,11 @@ class TemporaryFolder(Files):
 
     def __init__(self, spark: SparkSession, root: str, label: str):
         super().__init__(spark, root)
-        self._own = self._path(f"{label}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._own)
-        self._system.deleteOnExit(self._own)
-        self.url: str = self._own.toString()
-
-    def remove(self) -> None:
-        self._system.delete(self._own, True)
-        self._system.cancelDeleteOnExit(self._own)
+        self._name = f"{label}-{uuid.uuid4().hex}"
+        self.url = self.claim(self._name)
+        self._system.mkdirs(self._path(self._name))
+        self._system.deleteOnExit(self._path(self._name))
+
+    def discard(self) -> None:
+        self.remove(self._name)
+        self._system.cancelDeleteOnExit(self._path(self._name))

@@ -38,7 +38,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _SCOPE.reset(token)
         for folder in made:
-            folder.remove()
+            folder.discard()
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

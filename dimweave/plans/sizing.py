@@ -45,7 +45,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table that is no larger than its input fits a broadcast."""
+    """Whether a table that is no larger than its input fits a broadcast.
+
+    Files count by their compressed size, so this is for rules, names and numbers. Values of rows
+    can be any number of times larger than their files.
+    """
     return input_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 

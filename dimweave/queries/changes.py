@@ -183,9 +183,9 @@ def split_unrouted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _under_startup_rules(data: DataFolder) -> DataFrame:
-    parsed = changes.row_changes(changes.parse_changes(data.change_log.read()))
-    imaged = parsed.where("image IS NOT NULL")
-    return routing.route(imaged, rules.usable_rules(data.startup_rules()))
+    usable = rules.usable_rules(data.startup_rules())
+    parsed = changes.parse_changes(routing.possibly_ruled(data.change_log.read(), usable))
+    return routing.route(changes.row_changes(parsed).where("image IS NOT NULL"), usable)
 
 
 def _classified(data: DataFolder) -> DataFrame:

@@ -17,6 +17,7 @@ RULES_LABEL = "rules>>>"
 
 ARCHIVE_START = datetime(2025, 3, 5, tzinfo=UTC)
 RESTORE_MOMENT = datetime(2025, 3, 23, tzinfo=UTC)
+FIRST_PUBLICATION = datetime(2025, 3, 17, tzinfo=UTC)
 NET_CHANGE_SPAN = (datetime(2025, 3, 17, tzinfo=UTC), datetime(2025, 3, 24, tzinfo=UTC))
 TRAINING_SPAN = (datetime(2025, 3, 3, tzinfo=UTC), datetime(2025, 3, 24, tzinfo=UTC))
 FORECAST_AHEAD = timedelta(weeks=1)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dimweave.jobs import backfill, daily, maintenance, rebuild, sync
+from dimweave.plans.scratch import scratch_folder
 from dimweave.queries import settings
 from dimweave.queries.support import catalog_store, cell_store, history_of, new_store
 from dimweave.reports import store_changes
 from dimweave.schemas import CELL
+from dimweave.sinks.published import Publisher, published_records
 from dimweave.sinks.store import DimensionStore
 from dimweave.sources.feeds import DataFolder
 
@@ -33,6 +35,19 @@ def daily_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_report(store.checkout())
 
 
+def publish_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of plain tables that were published midway through the logs, and refreshed."""
+    data, root = DataFolder(spark, data_dir), scratch_folder(spark, "published")
+    feeds, store = data.sync_feeds(), catalog_store(data)
+    publisher = Publisher(store, root)
+    [midway] = sync.positions_at(data.change_log.read(), settings.FIRST_PUBLICATION)
+    sync.prepare(store, feeds.startup_rules)
+    for wanted in (sync.up_to(midway), "true"):
+        sync.advance(store, feeds, sync.retained_logs(feeds).where(wanted))
+        publisher.refresh()
+    return published_records(spark, root)
+
+
 def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell after merging the log's puts into the stored targets, and what happened to it."""
     data = DataFolder(spark, data_dir)

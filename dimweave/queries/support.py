@@ -52,5 +52,6 @@ def fixed_rule_mutations(data: DataFolder) -> DataFrame:
 
 def mutations_with_old(data: DataFolder) -> DataFrame:
     """:func:`fixed_rule_mutations` with both row images."""
-    parsed = changes.parse_both_images(data.change_log.read())
-    return routing.to_mutations(parsed, rules.usable_rules(data.startup_rules()))
+    usable = rules.usable_rules(data.startup_rules())
+    parsed = changes.parse_both_images(routing.possibly_ruled(data.change_log.read(), usable))
+    return routing.to_mutations(parsed, usable)

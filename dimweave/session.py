@@ -1,7 +1,14 @@
-"""A session for running the jobs on one machine. On a cluster, bring your own."""
+"""A session for running the jobs on one machine, and settings that hold for a while."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = f"{_STATE_PACKAGE}.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
     """Start or reuse a local session. The library needs none of these settings to be right."""
@@ -20,5 +27,23 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # So does writing a checksum file beside every local file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # RocksDB insists on those files, so the state of streams stays on the heap here.
+        STATE_PROVIDER: f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider",
     }
     return builder.config(map=defaults | settings).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

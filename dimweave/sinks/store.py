@@ -1,21 +1,27 @@
 """The dimension store: a namespace of wide-column target tables, and its quarantine.
 
 A merge adds each target's net writes as a new Parquet folder of that target, so its cost follows
-the batch and not the table. Reading a target folds its folders, and folders are merged as they
-pile up. Dropping a target forgets its folders; a name taken from a rule never deletes a path.
+the batch and not the table. Reading folds those additions into the rows they touch, until
+:meth:`DimensionStore.settle` has done so for good. Dropping a target forgets its folders, which
+leaves them to :meth:`DimensionStore.vacuum`; a name taken from a rule never deletes a path.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dimweave.functions.text import folder_column, folder_name, require_plain_name
 from dimweave.operators import cells as cell_ops
 from dimweave.operators.lifecycle import ACTION_ORDER
 from dimweave.operators.routing import REJECTED
 from dimweave.plans.sizing import cluster_for_writing
+from dimweave.schemas import CELL
 from dimweave.sinks.tables import Table, TableSet, Version
 
 _STORED_WRITE = f"{cell_ops.WRITE}, written_at timestamp"
@@ -49,6 +55,7 @@ class StoreVersion(Version):
         if target in self.families:
             return False
         self.families[target] = list(families)
+        self.state.setdefault("created_in", {})[target] = self._head + 1
         return True
 
     def drop(self, target: str) -> bool:
@@ -57,6 +64,7 @@ class StoreVersion(Version):
             require_plain_name(target)
             return False
         del self.families[target]
+        self.state.get("created_in", {}).pop(target, None)
         self.folders.pop(_table_name(target), None)
         return True
 
@@ -79,10 +87,12 @@ class StoreVersion(Version):
         listed = cells.where(F.col("sink_table").isin(list(adopted)))
         self.rewrite(adopted, cell_ops.existing_cells(listed))
 
-    def merge(self, records: DataFrame, feed: str, ties: Sequence[str] = ()) -> None:
-        """Upsert and delete rows in their targets; see :meth:`stage`."""
+    def merge(self, records: DataFrame, feed: str, ties: Sequence[str] = ()) -> dict[int, Staged]:
+        """Upsert and delete rows in their targets, and return what :meth:`stage` wrote."""
         self.compact()
-        self.attach(self.stage(records, feed, ties).get(0, {}))
+        staged = self.stage(records, feed, ties)
+        self.attach(staged.get(0, {}))
+        return staged
 
     def stage(self, records: DataFrame, feed: str, ties: Sequence[str] = ()) -> dict[int, Staged]:
         """Write the net effect of stamped mutations, without yet adding it to the targets.
@@ -131,25 +141,66 @@ class StoreVersion(Version):
         """Replace all that ``targets`` hold with settled ``writes``."""
         staged = self._write_settled(writes)
         for target in targets:
-            self.folders[_table_name(target)] = _folders_of(target, staged)
+            self.folders[_table_name(target)] = _staged_for(target, staged)
+
+    def settle(self, targets: Iterable[str]) -> None:
+        """Fold each of ``targets`` that is not settled into one folder, which is read as it is."""
+        unsettled = [
+            target
+            for target in targets
+            if [folder.split("/")[0] for folder in self.folders_of(target)] not in ([], [_SETTLED])
+        ]
+        if unsettled:
+            self.rewrite(unsettled, self.writes(unsettled))
+
+    def write_empty_targets(self) -> None:
+        """Give each target that was never written to a Parquet table without rows."""
+        content = pa.BufferOutputStream()
+        pq.write_table(to_arrow_schema(StructType.fromDDL(_STORED_WRITE)).empty_table(), content)
+        empty, written = content.getvalue().to_pybytes(), self._new_folder(_SETTLED)
+        for target in self.families:
+            if not self.folders_of(target):
+                folder = f"{written}/target={folder_name(target)}"
+                self._files.publish(f"{folder}/empty.parquet", empty)
+                self.folders[_table_name(target)] = [folder]
+
+    def take_back(self, targets: Iterable[str], lineage: Sequence["StoreVersion"], kept: str) -> None:
+        """Take ``targets`` back to the last of ``lineage``, but for later writes that are ``kept``.
+
+        ``lineage`` is this version's ancestors, the nearest first. A target that has been created
+        anew keeps nothing from before that.
+        """
+        added = set()
+        for target in set(targets) & set(self.families):
+            created_in = self.state.get("created_in", {}).get(target, 0)
+            lives = [past.folders_of(target) if past.number >= created_in else [] for past in lineage]
+            self.folders[_table_name(target)] = list(lives[-1])
+            added |= set().union(*lives) - set(lives[-1])
+        self._add_again(sorted(added), kept)
+
+    def keep_backfills(self, undone: Sequence["StoreVersion"]) -> None:
+        """Add what was backfilled into later versions, from which the store goes back to this one."""
+        later = {folder for v in undone for name in self.families for folder in v.folders_of(name)}
+        own = {folder for name in self.families for folder in self.folders_of(name)}
+        self._add_again(sorted(later - own), cell_ops.BACKFILLED)
 
     def compact(self) -> None:
         """Merge the newest folders of each target that has too many, all in one job."""
         self.merge_crowded(QUARANTINE)
-        crowded = {target: self._crowded(self._folders(target)) for target in self.families}
+        crowded = {target: self._crowded(self.folders_of(target)) for target in self.families}
         merging = [folder for folders in crowded.values() for folder in folders]
         if not merging:
             return
         staged = self._write_settled(cell_ops.settle(self._scan(merging, _STORED_WRITE)))
         for target, folders in crowded.items():
             if folders:
-                self._folders(target)[-len(folders) :] = _folders_of(target, staged)
+                self.folders_of(target)[-len(folders) :] = _staged_for(target, staged)
 
     def writes(self, targets: Iterable[str] | None = None) -> DataFrame:
         """The stored cells and tombstones of the given targets, by default of all."""
         ready, bases, additions = [], [], []
         for target in self.families if targets is None else targets:
-            folders = self._folders(target)
+            folders = self.folders_of(target)
             if folders and folders[0].startswith(_SETTLED):
                 (bases if folders[1:] else ready).append(folders[0])
                 folders = folders[1:]
@@ -169,9 +220,15 @@ class StoreVersion(Version):
         """The changes and dump rows that could not be applied, each once, with the reason."""
         return self.read(QUARANTINE).select("reject.*")
 
-    def _folders(self, target: str) -> list[str]:
+    def folders_of(self, target: str) -> list[str]:
+        """The folders that hold a target. As long as they are the same, so are its cells."""
         return self.folders.get(_table_name(target), [])
 
+    def _add_again(self, folders: Sequence[str], wanted: str) -> None:
+        if folders:
+            writes = self._scan(folders, _STORED_WRITE).where(wanted)
+            self.attach(self._write_settled(cell_ops.settle(writes)))
+
     def _write_settled(self, writes: DataFrame) -> Staged:
         placed = writes.withColumn("target", folder_column("sink_table"))
         clustered = cluster_for_writing(placed, ["target"], ["row_key", "qualifier"])
@@ -194,6 +251,12 @@ class DimensionStore(TableSet):
             version.adopt(catalog, cells)
             version.commit()
 
+    def settle(self) -> None:
+        """Fold all additions into their targets. Run it on a schedule, while no other job writes."""
+        version = self.checkout()
+        version.settle(version.families)
+        version.commit()
+
     def cells(self) -> DataFrame:
         return self.checkout().cells()
 
@@ -212,6 +275,18 @@ class DimensionStore(TableSet):
         return named.groupBy("row_key").pivot("name").agg(F.max("cell_value"))
 
 
+def changed_cells(before: StoreVersion, after: StoreVersion) -> DataFrame:
+    """The cells whose ``old_value`` and ``new_value`` differ between two versions; null is absent.
+
+    Targets that have the same folders in both are not read.
+    """
+    targets = {*before.families, *after.families}
+    changed = sorted(name for name in targets if before.folders_of(name) != after.folders_of(name))
+    old = before.cells(changed).selectExpr(*CELL, "cell_value AS old_value")
+    new = after.cells(changed).selectExpr(*CELL, "cell_value AS new_value")
+    return old.join(new, list(CELL), "full").where("NOT old_value <=> new_value")
+
+
 def in_order(actions: DataFrame) -> list[Row]:
     """Table actions as a list in their order. Like any DDL they are issued one at a time."""
     return actions.orderBy(*ACTION_ORDER).collect()
@@ -226,7 +301,7 @@ def _table_name(target: str) -> str:
     return f"target:{target}"
 
 
-def _folders_of(target: str, staged: Staged) -> list[str]:
+def _staged_for(target: str, staged: Staged) -> list[str]:
     folder = staged.get(folder_name(target))
     return [folder] if folder else []
 

@@ -2,19 +2,20 @@
 
 Spark writes every batch to a new folder. A numbered JSON file then lists the folders that make up
 each table, beside the job's own state. Until that file appears nothing has changed, so a job can
-fail anywhere and run again. Nothing is ever overwritten or removed. One job writes at a time.
+fail anywhere and run again. Nothing is ever overwritten. One job writes at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from copy import copy, deepcopy
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from pathlib import PurePosixPath
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dimweave.plans.constants import constant_table
@@ -78,22 +79,33 @@ class Version:
         return self._scan_table(table, self.folders.get(table.name, []))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        self.merge_crowded(table)
-        folder = self._write_table(table, rows)
-        self.folders.setdefault(table.name, []).append(folder)
-        return self._scan_table(table, [folder])
-
-    def merge_crowded(self, table: Table) -> None:
-        """Merge a table's newest folders if it has too many. Its rows stay the same."""
+        """Add rows to a table, and return them as written.
+
+        Only partitions that take new rows have their folders merged, so closed ones stay as they are.
+        """
+        written = self._write_table(table, rows)
+        self.merge_crowded(table, set(map(_partition_of, written)))
+        self.folders.setdefault(table.name, []).extend(written)
+        return self._scan_table(table, written)
+
+    def merge_crowded(self, table: Table, partitions: Iterable[str] = ("",)) -> None:
+        """Merge the newest folders of partitions that have too many. The rows stay the same."""
         folders = self.folders.get(table.name, [])
-        if crowded := self._crowded(folders):
+        groups = ([f for f in folders if f.endswith(partition)] for partition in partitions)
+        if crowded := [folder for group in groups for folder in self._crowded(group)]:
             rows = self._scan_table(table, crowded)
-            merged = table.fold(rows) if table.fold else rows
-            folders[-len(crowded) :] = [self._write_table(table, merged)]
+            merged = self._write_table(table, table.fold(rows) if table.fold else rows)
+            folders[:] = [folder for folder in folders if folder not in crowded] + merged
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.folders[table.name] = [self._write_table(table, rows)]
+        self.folders[table.name] = self._write_table(table, rows)
+
+    def retract(self, table: Table, since: "Version", stale: Column) -> None:
+        """Take out ``stale`` rows, all of which were appended after the version ``since``."""
+        folders, earlier = self.folders.get(table.name, []), since.folders.get(table.name, [])
+        if newer := [folder for folder in folders if folder not in earlier]:
+            rest = self._scan_table(table, newer).where(~stale.eqNullSafe(True))
+            folders[:] = [f for f in folders if f in earlier] + self._write_table(table, rest)
 
     def commit(self) -> None:
         """Make this the latest version. Raise ``FileExistsError`` if another job was faster."""
@@ -107,17 +119,25 @@ class Version:
     def _as_json(self) -> str:
         return json.dumps({"parent": self.parent, "folders": self.folders, "state": self.state})
 
-    def _write_table(self, table: Table, rows: DataFrame) -> str:
+    def _write_table(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder. Return it, or its partitions if the table has any."""
         rows = rows.selectExpr(*table.columns)
-        if table.partition_by:
-            rows = cluster_for_writing(rows, table.partition_by)
-        return self._write(table.name, rows, table.partition_by)
+        if not table.partition_by:
+            return [self._write(table.name, rows)]
+        clustered = cluster_for_writing(rows, table.partition_by)
+        folder = self._write(table.name, clustered, table.partition_by)
+        return self._files.glob(folder + "/*=*" * len(table.partition_by))
 
-    def _write(self, area: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{area}/write=v{self._head + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, area: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = self._new_folder(area)
         rows.write.parquet(f"{self._files.root}/{folder}", partitionBy=list(partition_by))
         return folder
 
+    def _new_folder(self, area: str) -> str:
+        folder = f"{area}/write=v{self._head + 1}-{uuid.uuid4().hex[:12]}"
+        self._files.claim(folder)
+        return folder
+
     def _scan_table(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not table.partition_by:
             return self._scan(folders, table.schema)
@@ -173,20 +193,40 @@ class TableSet:
         return version.read(table)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Written folders that none of the latest versions needs, for a retention job to remove."""
+        """Folders that none of the latest versions needs, down to single targets and partitions."""
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
         head = self._head()
         needed = {
-            "/".join(folder.split("/")[:2])
+            folder
             for number in range(max(0, head - keep_versions) + 1, head + 1)
             for folders in self.checkout(number).folders.values()
             for folder in folders
         }
+        partly_needed = {str(above) for folder in needed for above in PurePosixPath(folder).parents}
         being_written = f"/write=v{head + 1}-"
-        return [
-            f"{self._files.root}/{folder}"
-            for folder in self._files.glob("*/write=*")
-            if folder not in needed and being_written not in folder
-        ]
+        unused, folders = [], self._files.glob("*/write=*")
+        while folders:
+            folder = folders.pop()
+            if folder in partly_needed:
+                folders += self._files.glob(f"{folder}/*=*")
+            elif folder not in needed and being_written not in folder:
+                unused.append(f"{self._files.root}/{folder}")
+        return sorted(unused)
+
+    def vacuum(self, keep_versions: int = 1) -> list[str]:
+        """Remove the :meth:`unused_folders` that were written through this object.
+
+        Returns the others. They are from earlier runs, and left to a retention job.
+        """
+        left = []
+        for url in self.unused_folders(keep_versions):
+            folder = url.removeprefix(f"{self._files.root}/")
+            if self._files.owns(folder):
+                self._files.remove(folder)
+            else:
+                left.append(url)
+        return left
 
     def _head(self) -> int:
         """The last commit's number, found by bisection as a long-lived stream makes very many."""
@@ -204,3 +244,8 @@ class TableSet:
 
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    """What follows ``<table>/write=...`` in a folder's path."""
+    return "".join(f"/{part}" for part in folder.split("/")[2:])

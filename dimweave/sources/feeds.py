@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimweave import schemas
 from dimweave.plans.files import Files
@@ -15,7 +16,8 @@ class Feed:
     """A Parquet file, or a folder to which files are added in the order of their records.
 
     ``files_per_batch`` limits the size of a stream's batches. Files are then taken in the order of
-    their modification times, which must be the order of their records too.
+    their modification times. A stream that needs this to be the order of their records checks so
+    when it starts.
     """
 
     spark: SparkSession
@@ -27,11 +29,13 @@ class Feed:
         """All that the feed holds now."""
         return self.spark.read.schema(self.schema).parquet(self._literal_path())
 
-    def stream(self) -> DataFrame:
-        """The feed from its start, without end."""
+    def stream(self, *, in_any_order: bool = False) -> DataFrame:
+        """The feed from its start, without end. See :meth:`require_ordered_files`."""
         reader = self.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+            if not in_any_order:
+                self.require_ordered_files()
         path = self._literal_path()
         if Files(self.spark, self.path).is_file():
             # A file stream takes a single file only in the form of a pattern.
@@ -39,6 +43,35 @@ class Feed:
             path = f"{parent}{slash}{{{name}}}"
         return reader.parquet(path)
 
+    def require_ordered_files(self) -> None:
+        """Raise ``ValueError`` if a record first comes after a file that reaches beyond it.
+
+        Batches of a few files each would take that record for a repeat, and lose it.
+        """
+        records = self.read()
+        is_log = "seq" in records.columns
+        places = records.selectExpr(
+            "0 AS lane" if is_log else "struct(topic, partition_id) AS lane",
+            "seq AS place" if is_log else "msg_offset AS place",
+            "struct(_metadata.file_modification_time AS time, _metadata.file_name AS name) AS file",
+        )
+        earlier = "PARTITION BY lane ORDER BY file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        overtaken = (
+            places.groupBy("lane", "place")
+            .agg(F.expr("min(file) AS file"))
+            .groupBy("lane", "file")
+            .agg(F.expr("min(place) AS first"), F.expr("max(place) AS last"))
+            .withColumn("reached", F.expr(f"max(last) OVER ({earlier})"))
+            .where("first < reached")
+            .first()
+        )
+        if overtaken:
+            raise ValueError(
+                f"the files of {self.path} are not in the order of their records: "
+                f"{overtaken.file.name} brings {overtaken.first} after {overtaken.reached}; "
+                "stream them without files_per_batch"
+            )
+
     def _literal_path(self) -> str:
         """The path, escaped because Spark reads every path as a pattern."""
         return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path)

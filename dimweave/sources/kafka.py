@@ -1,20 +1,37 @@
 """Kafka topics in the shapes that the jobs read. Needs the ``spark-sql-kafka`` package."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimweave.functions import utc
 from dimweave.functions.text import decoded
 
+EARLIEST, LATEST = "earliest", "latest"
+# One of those two, a time, or each partition's first offset.
+StartPosition = str | datetime | Mapping[int, int]
+
+
+def parse_start(text: str) -> StartPosition:
+    """'earliest', 'latest', a time in ISO format, or offsets such as '0=120,1=95'."""
+    if text in (EARLIEST, LATEST):
+        return text
+    if "=" in text:
+        return dict(map(int, pair.split("=")) for pair in text.split(","))
+    return datetime.fromisoformat(text)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """One topic, read from ``starting_offsets``: 'earliest', 'latest' or offsets as JSON."""
+    """One topic, read from ``start`` unless the job's checkpoint already holds offsets."""
 
     spark: SparkSession
     servers: str
     topic: str
-    starting_offsets: str = "earliest"
+    start: StartPosition = EARLIEST
     group_id: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
@@ -23,7 +40,7 @@ class KafkaTopic:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
-            "startingOffsets": self.starting_offsets,
+            **self._start_options(),
             **group,
             **self.options,
         }
@@ -33,6 +50,16 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options())
         return as_broker_records(reader.load())
 
+    def _start_options(self) -> dict[str, str]:
+        if isinstance(self.start, datetime):
+            return {
+                "startingTimestamp": str(utc.since_epoch(self.start) // timedelta(milliseconds=1)),
+                "startingOffsetsByTimestampStrategy": LATEST,
+            }
+        if isinstance(self.start, str):
+            return {"startingOffsets": self.start}
+        return {"startingOffsets": json.dumps({self.topic: dict(self.start)})}
+
 
 def as_broker_records(messages: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of ``schemas.BROKER_RECORDS``."""

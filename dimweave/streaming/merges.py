@@ -10,7 +10,7 @@ from dimweave.operators.routing import mutations
 from dimweave.operators.rules import usable_rules
 from dimweave.plans.latest import latest, once_each
 from dimweave.plans.scratch import materialize
-from dimweave.plans.sizing import broadcast_if_small, pin
+from dimweave.plans.touched import split_by_keys
 from dimweave.schemas import BY_SOURCE_ROW, SOURCE_ROW
 from dimweave.sinks.tables import Table, TableSet, Version
 from dimweave.streaming.runner import Runner
@@ -20,10 +20,12 @@ EFFECTIVE_CHANGES = Table(
     "seq bigint, source_table string, row_key string, effect string, changed array<string>, "
     "cell_values array<string>",
 )
+_BUCKETS = 32
 # In both keyed tables, null values stand for a deleted row.
 _LAST_VALUES = Table(
     "last_values",
-    "source_table string, row_key string, seq bigint, cell_values array<string>",
+    "source_table string, row_key string, seq bigint, cell_values array<string>, bucket int",
+    partition_by=("bucket",),
     fold=lambda rows: latest(rows, BY_SOURCE_ROW, ["seq"]),
 )
 _WINNERS = Table(
@@ -38,24 +40,30 @@ _WINNERS = Table(
 def start_effective_changes(
     change_log: DataFrame, rule_table: DataFrame, out: TableSet, runner: Runner
 ) -> StreamingQuery:
-    """Append to ``EFFECTIVE_CHANGES`` only the mutations that alter their row's listed columns."""
+    """Append to ``EFFECTIVE_CHANGES`` only the mutations that alter their row's listed columns.
+
+    Rows are remembered in buckets by key, of which a batch reads only those that it touches.
+    """
     rules = usable_rules(rule_table)
+    bucket = F.pmod(F.hash(*SOURCE_ROW), F.lit(_BUCKETS))
     changed = F.expr(
         """filter(qualifiers, (name, place) ->
             effect != 'update' OR cell_values[place] != old_values[place])"""
     )
 
     def write(version: Version, batch: DataFrame) -> None:
-        new = once_each(mutations(batch, rules).select(*_LAST_VALUES.columns, "qualifiers"))
+        new = mutations(batch, rules).withColumn("bucket", bucket)
+        new = once_each(new.select(*_LAST_VALUES.columns, "qualifiers"))
         if _LAST_VALUES.name in version.folders:
             new = materialize(new, "mutations")
-            keys = broadcast_if_small(pin(new.select(*SOURCE_ROW).distinct()))
-            known = version.read_appends(_LAST_VALUES).join(keys, list(SOURCE_ROW), "left_semi")
+            [[buckets]] = new.agg(F.collect_set("bucket")).collect()
+            known = version.read_appends(_LAST_VALUES).where(F.col("bucket").isin(buckets))
+            known, _ = split_by_keys(known, new, SOURCE_ROW)
             new = new.unionByName(_LAST_VALUES.fold(known), allowMissingColumns=True)
         # Remembered rows lead their keys' mutations, and are told from them by having no columns.
         effective = effective_changes(new).where("qualifiers IS NOT NULL")
         written = version.append(EFFECTIVE_CHANGES, effective.withColumn("changed", changed))
-        version.append(_LAST_VALUES, _LAST_VALUES.fold(written))
+        version.append(_LAST_VALUES, _LAST_VALUES.fold(written).withColumn("bucket", bucket))
 
     return runner.follow_log("effective_changes", change_log, out, write)
 

@@ -45,6 +45,7 @@ class Runner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(on_batch)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.checkpoint_root}/{job}")
             .trigger(**trigger)
             .start()

@@ -1,14 +1,14 @@
 """The dimension sync as a stream, for a change log and a rule log that share one order."""
 
+from dataclasses import dataclass
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimweave.functions.json_text import sorted_pairs
 from dimweave.jobs import sync
-from dimweave.operators.changes import parse_changes, row_changes
-from dimweave.operators.routing import project_columns, route
+from dimweave.operators.routing import trimmed_changes
 from dimweave.operators.rules import rule_versions
 from dimweave.plans.latest import once_each
 from dimweave.sinks.console import print_labelled
@@ -33,12 +33,7 @@ def start_sync(
     in seq order, with rule events first at ties. Records that cannot be applied are quarantined;
     with ``strict`` the first of them stops the job instead, see :func:`await_sync`.
     """
-    sync.prepare(store, feeds.startup_rules)
-    return runner.start(
-        "dimension_sync",
-        _both_streams(feeds),
-        lambda batch: sync.advance(store, feeds, batch, strict=strict),
-    )
+    return _start("dimension_sync", feeds, store, runner, strict=strict)
 
 
 def await_sync(query: StreamingQuery, store: DimensionStore) -> None:
@@ -59,26 +54,52 @@ def start_route_only(
 
     This is no dry run: targets in ``store`` are still created and dropped as the rules demand.
     """
+    return _start("route_only", feeds, store, runner, sink=_RoutedSink(label, echo))
+
 
-    def emit(version: StoreVersion, records: DataFrame) -> None:
-        changes = row_changes(parse_changes(records)).where("image IS NOT NULL")
-        routed = project_columns(route(changes, rule_versions(sync.saved_history(version))))
-        shown = {
-            "label": F.lit(label),
-            "rule_seq": F.col("from_seq"),
-            "fields": F.expr(sorted_pairs("fields")),
-        }
-        written = version.append(ROUTED_CHANGES, once_each(routed.withColumns(shown)))
-        if echo:
+@dataclass(frozen=True)
+class _RoutedSink(sync.RowSink):
+    label: str
+    echo: bool
+
+    def apply(self, version: StoreVersion, records: DataFrame) -> None:
+        self._emit(version, records, rule_versions(sync.saved_history(version)))
+
+    def repair(self, version: StoreVersion, late: sync.Lateness) -> None:
+        concerned, since = F.col("source_table").isin(late.sources), F.col("seq") >= late.seq
+        version.retract(ROUTED_CHANGES, late.lineage[-1], concerned & since)
+        rules = rule_versions(sync.saved_history(version)).where(concerned)
+        self._emit(version, late.changes.where(since), rules)
+
+    def _emit(self, version: StoreVersion, records: DataFrame, rules: DataFrame) -> None:
+        trimmed = once_each(trimmed_changes(records, rules, self.label))
+        written = version.append(ROUTED_CHANGES, trimmed)
+        if self.echo:
             print_labelled(written)
 
+
+def _start(
+    job: str, feeds: SyncFeeds, store: DimensionStore, runner: Runner, **options
+) -> StreamingQuery:
+    logs = (feeds.changes, feeds.rule_changes)
+    limited = any(log.files_per_batch for log in logs)
+
+    def handle(batch: DataFrame) -> None:
+        sync.advance(store, feeds, _whole_ranges(feeds, batch) if limited else batch, **options)
+
     sync.prepare(store, feeds.startup_rules)
-    return runner.start(
-        "route_only",
-        _both_streams(feeds),
-        lambda batch: sync.advance(store, feeds, batch, handle_changes=emit),
-    )
+    both = sync.both_logs(*(log.stream(in_any_order=True) for log in logs))
+    return runner.start(job, both.select("feed", "seq") if limited else both, handle)
 
 
-def _both_streams(feeds: SyncFeeds) -> DataFrame:
-    return sync.both_logs(feeds.changes.stream(), feeds.rule_changes.stream())
+def _whole_ranges(feeds: SyncFeeds, batch: DataFrame) -> DataFrame:
+    """All records of each log up to the batch's last seq, whichever files they lie in.
+
+    A batch of some of the files may skip records that later files hold, and these would be taken
+    for repeats once the position has passed them.
+    """
+    ends = dict(batch.groupBy("feed").max("seq").collect())
+    return sync.both_logs(
+        feeds.changes.read().where(sync.up_to(ends.get(sync.CHANGE_LOG))),
+        feeds.rule_changes.read().where(sync.up_to(ends.get(sync.RULE_LOG))),
+    )

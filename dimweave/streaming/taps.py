@@ -10,11 +10,12 @@ from dimweave import schemas
 from dimweave.functions import utc
 from dimweave.operators import rules
 from dimweave.operators.topics import TOPIC_RECORD, decode_payloads, of_topic
-from dimweave.plans.latest import latest, once_each
-from dimweave.plans.sizing import broadcast_if_small, pin
+from dimweave.plans.latest import once_each
+from dimweave.plans.scratch import materialize
+from dimweave.session import ROCKS_DB, STATE_PROVIDER, settings
 from dimweave.sinks.console import print_labelled
 from dimweave.sinks.tables import Table, TableSet, Version
-from dimweave.streaming.runner import Runner, new_topic_records
+from dimweave.streaming.runner import Runner, new_log_records, new_topic_records
 
 TAPPED = Table(
     "tapped",
@@ -94,23 +95,28 @@ def start_archive(
 def start_dropping_retries(change_log: DataFrame, out: TableSet, runner: Runner) -> StreamingQuery:
     """Append to ``CLEAN_LOG`` the first of all records with the same message key and payload.
 
-    A producer's retry has a new seq, so it would apply an old change again. The clean log's own
-    column of SHA-256 fingerprints is the memory, so copies are found however far apart they are.
+    A producer's retry has a new seq, so it would apply an old change again. Spark's state store
+    keeps the first seq of every SHA-256 fingerprint, without a watermark, so copies are found however
+    far apart they are and a batch looks up only its own. Unless the session names another provider,
+    that state is kept in RocksDB and so off the heap.
     """
     content = "concat(coalesce(concat(length(msg_key), ':', msg_key), '-'), payload)"
+    records = change_log.where("payload != ''").withColumn(
+        "fingerprint", F.expr(f"unhex(sha2({content}, 256))")
+    )
+    first_seqs = records.groupBy("fingerprint").agg(F.expr("min(seq) AS seq"))
 
     def write(version: Version, batch: DataFrame) -> None:
-        records = batch.where("payload != ''").withColumn(
-            "fingerprint", F.expr(f"unhex(sha2({content}, 256))")
-        )
-        firsts = latest(records, ["fingerprint"], ["-seq"])
-        if CLEAN_LOG.name in version.folders:
-            asked = broadcast_if_small(pin(records.select("fingerprint").distinct()))
-            seen = version.read(CLEAN_LOG).join(asked, "fingerprint", "left_semi")
-            firsts = firsts.join(seen.select("fingerprint"), "fingerprint", "left_anti")
-        version.append(CLEAN_LOG, firsts)
-
-    return runner.follow_log("drop_retries", change_log, out, write)
+        # Every batch must be computed, and just once, for the state to take it in.
+        if (new := new_log_records(version, materialize(batch, "batch"))) is not None:
+            firsts = new.where("payload IS NULL").select("seq")
+            copies = once_each(new.where("payload IS NOT NULL"))
+            version.append(CLEAN_LOG, copies.join(firsts, "seq", "left_semi"))
+
+    spark = change_log.sparkSession
+    with settings(spark, {STATE_PROVIDER: spark.conf.get(STATE_PROVIDER, ROCKS_DB)}):
+        both = records.unionByName(first_seqs, allowMissingColumns=True)
+        return runner.start_writing("drop_retries", both, out, write)
 
 
 def _emit(version: Version, table: Table, rows: DataFrame, label: str, echo: bool) -> None:

@@ -2,8 +2,9 @@
 
 from collections import Counter
 from datetime import UTC, datetime, time, timedelta
+from hashlib import sha224
 
-from tests.brute_force.world import BEFORE_ALL, RuleRecord, Store, grouped, march
+from tests.brute_force.world import BEFORE_ALL, RuleRecord, Store, grouped, is_plain, march
 
 _REJECTS = ("bad_json", "missing_row", "missing_key", "sink_missing")
 
@@ -53,6 +54,25 @@ def sync_unordered_feeds(world):
     return _after_topic(world, world.store().run(world.events))
 
 
+def broker_route_only(world):
+    store = world.store().run(world.events)
+    for change in world.topic_changes:
+        rule = store.rules.get(change.table)
+        if change.kind in ("put", "delete") and rule and change.image is not None:
+            event = store.set_by[rule.source]
+            routed = rule.source, rule.target, event and event.seq, rule.fields(change)
+            yield *change.seq, "dim>>>>", change.type, *routed
+
+
+def publish_dimensions(world):
+    for target, rows in world.store().run(world.both_logs).rows.items():
+        table = target if is_plain(target) else f"x-{sha224(target.encode()).hexdigest()}"
+        columns = sorted({column for row in rows.values() for column in row}, key=":".join)
+        for key, row in rows.items() or [("", {})]:
+            values = [row[column].value if column in row else None for column in columns]
+            yield table, key, list(map(":".join, columns)), values
+
+
 def route_only(world):
     for change, _, rule, rule_seq in world.judged:
         if change.kind in ("put", "delete") and rule and change.image is not None:

@@ -1,7 +1,6 @@
-"""Comparing results, and running under other settings."""
+"""Comparing results and plans."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -19,21 +18,6 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def comparable(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -61,3 +45,18 @@ def assert_same_rows(actual, expected) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows went through shuffles when a DataFrame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())

@@ -94,7 +94,9 @@ def test_a_replay_replaces_all_that_the_store_held(data, store, odd):
     for _ in range(2):
         rebuild.replay(data.sync_feeds(), store)
     assert_same_rows(rebuild.replayed_rows(store), sync_results.dimension_replay(odd))
-    assert store.checkout().families == odd.store(from_catalog=False).run(odd.events).families
+    version = store.checkout()
+    assert version.families == odd.store(from_catalog=False).run(odd.events).families
+    assert all(map(version.folders_of, version.families))
 
 
 def test_backfills_change_nothing_the_second_time(data, store, odd):
@@ -131,12 +133,13 @@ def test_the_sync_writes_to_a_target_that_a_backfill_brought_back(spark, empty_s
     assert_same_rows(names, [("1", "old"), ("3", "new")])
 
 
-def test_upserting_a_batch_again_touches_nothing(data, store):
+def test_upserting_a_batch_again_leaves_its_cells_unchanged(data, store):
     first, second = (
         maintenance.upsert_rows(store, data.change_log.read(), data.startup_rules()).collect()
         for _ in range(2)
     )
-    assert_same_rows(second, [(*row[:-1], "untouched") for row in first])
+    again = [(*row[:-1], "untouched" if row.seq is None else "unchanged") for row in first]
+    assert_same_rows(second, again)
 
 
 def test_purged_and_remaining_cells_are_the_stored_ones(data, empty_store):

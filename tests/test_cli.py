@@ -5,7 +5,7 @@ import pytest
 from dimweave.cli import main
 from dimweave.sinks.store import DimensionStore
 from dimweave.sinks.tables import TableSet
-from dimweave.streaming import sync, taps
+from dimweave.streaming import broker, sync, taps
 from tests import made_up
 from tests.made_up import START, change, record
 
@@ -27,9 +27,9 @@ def run(spark, tmp_path):
     places["DRAIN"] = ["--checkpoint", f"{tmp_path}/progress", "--drain"]
 
     def run_line(line: str) -> int:
-        return main(
-            [part for word in line.split() for part in places.get(word, [word])] + ["--data", data]
-        )
+        arguments = [part for word in line.split() for part in places.get(word, [word])]
+        reads_data = arguments[0] not in ("settle", "publish", "list-unused")
+        return main(arguments + ["--data", data] * reads_data)
 
     return run_line
 
@@ -39,6 +39,7 @@ def run(spark, tmp_path):
     [
         (["adopt STORE", "sync STORE DRAIN", "recover STORE"], {"stored", "1", "3", "2000"}),
         (["sync-topic STORE DRAIN"], {"1"}),
+        (["sync-topic STORE DRAIN --group late --start latest", "sync-topic STORE DRAIN"], set()),
         (["daily STORE --through 2025-03-03"], {"1", "3"}),
         (["replay STORE"], {"1", "3", "2000"}),
         (["restore STORE --moment 2025-03-03T00:03"], {"stored", "1"}),
@@ -55,6 +56,7 @@ def test_store_commands(spark, run, tmp_path, lines, keys):
     ("line", "folder", "table", "rows"),
     [
         ("route-only STORE DRAIN", "store", sync.ROUTED_CHANGES, 3),
+        ("route-topic STORE DRAIN --start 0=5", "store", broker.ROUTED_RECORDS, 1),
         ("tap OUT DRAIN --label >", "out", taps.TAPPED, 1),
         ("tap-rules OUT DRAIN", "out", taps.RULE_FEED, 1),
         ("archive OUT DRAIN --start 2025-03-03", "out", taps.ARCHIVE, 1),
@@ -65,6 +67,13 @@ def test_feed_commands(spark, run, tmp_path, line, folder, table, rows):
     assert TableSet(spark, f"{tmp_path}/{folder}").read(table).count() == rows
 
 
+def test_a_store_is_settled_published_and_listed_for_removal(spark, run, tmp_path, capsys):
+    lines = ["sync STORE DRAIN --keep-versions 1", "settle STORE", "publish STORE OUT"]
+    assert [run(line) for line in [*lines, "list-unused STORE"]] == [0] * 4
+    assert spark.read.parquet(f"{tmp_path}/out/dim_customer").count() == 3
+    assert capsys.readouterr().out.strip().endswith("/target=dim_customer")
+
+
 def test_a_query_is_written_to_a_new_folder(spark, run, tmp_path):
     assert run("query --name drop_markers OUT") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

@@ -14,7 +14,8 @@ from dimweave.plans.chains import follow_chains
 from dimweave.plans.constants import constant_table
 from dimweave.plans.latest import latest
 from dimweave.plans.scratch import materialize, scratch_folder, scratch_scope
-from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, settings
+from dimweave.session import settings
+from tests.support import AS_IF_HUGE, assert_same_rows, plan_of
 
 LOOKS = {
     "last": ordered.last_before("rare"),
@@ -89,6 +90,23 @@ def test_lookups_beyond_broadcast_size_split_a_row_that_most_facts_refer_to(spar
         assert "skew=true" in plan_of(widened)
 
 
+def test_a_dimension_is_joined_once_and_broadcast_only_if_truly_small(spark, skewed):
+    def plan_for(value_bytes: int) -> str:
+        cells = spark.range(200).selectExpr(
+            "'dim' AS sink_table",
+            "string(id div 2) AS row_key",
+            "'info' AS family",
+            "IF(id % 2 = 0, 'name', 'note') AS qualifier",
+            f"repeat('x', {value_bytes}) AS cell_value",
+        )
+        lookups = [Lookup(name, "key", "dim", "info", name) for name in ("name", "note")]
+        assert sizing.is_small(compressed := materialize(cells))
+        return plan_of(look_up(skewed, compressed, lookups))
+
+    assert plan_for(10).count("BroadcastHashJoin") == 1
+    assert "Broadcast" not in plan_for(100_000)
+
+
 def test_only_checked_sizes_are_broadcast(spark, skewed):
     unknown_size = spark.createDataFrame([("hot",)], "key string")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -59,6 +59,19 @@ def test_a_kafka_topic_has_the_shape_of_broker_records(spark):
     assert_same_rows(records, [("changes", 3, 7, SENT, b"k", b"{}")])
 
 
+@pytest.mark.parametrize(
+    ("start", "option", "value"),
+    [
+        ("latest", "startingOffsets", "latest"),
+        ("0=120,1=95", "startingOffsets", '{"changes": {"0": 120, "1": 95}}'),
+        ("1970-01-01T00:01", "startingTimestamp", "60000"),
+    ],
+)
+def test_the_start_position_reaches_the_reader(start, option, value):
+    topic = kafka.KafkaTopic(None, "broker.example:9092", "changes", kafka.parse_start(start))
+    assert topic.reader_options()[option] == value
+
+
 def test_a_rule_topic_must_have_one_partition(spark):
     first, second = (kafka.as_broker_records(kafka_messages(spark, number)) for number in (0, 1))
     assert_same_rows(kafka.as_rule_log(first), [(7, SENT, "{}")])

@@ -1,14 +1,18 @@
 """Commits, table actions and folder merging."""
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dimweave.operators.cells import stamped
 from dimweave.plans.constants import constant_table
+from dimweave.session import settings
+from dimweave.sinks.published import Publisher
 from dimweave.sinks.store import DimensionStore
 from dimweave.sinks.tables import Table, TableSet
-from tests.support import plan_of, settings
+from tests.support import AS_IF_HUGE, plan_of, rows_shuffled
 
 NUMBERS = Table("numbers", "id bigint")
 
@@ -142,3 +146,65 @@ def test_a_large_old_folder_is_not_rewritten_for_small_appends(spark, tables):
     assert version.folders[NUMBERS.name][0] == large
     assert len(version.folders[NUMBERS.name]) == 3
     assert version.read(NUMBERS).count() == 200_004
+
+
+def test_closed_partitions_are_never_rewritten(spark, tables):
+    daily, version = Table("daily", "id bigint, day int", ("day",)), tables.checkout()
+    with settings(spark, {"spark.dimweave.maxFolders": "2"}):
+        for day in (1, 1):
+            version.append(daily, spark.range(1).selectExpr("id", f"{day} AS day"))
+        closed = list(version.folders[daily.name])
+        for day in (2, 2, 2):
+            version.append(daily, spark.range(1).selectExpr("id", f"{day} AS day"))
+    assert version.folders[daily.name][:2] == closed and len(version.folders[daily.name]) == 4
+    assert version.read(daily).count() == 5
+
+
+def test_untouched_and_settled_cells_pass_through_no_shuffle(spark, store):
+    merge(store, *((seq, "dim_a", str(seq), "old") for seq in range(500)))
+    store.settle()
+    assert "Exchange" not in plan_of(store.cells())
+
+    merge(store, (600, "dim_a", "1", "new"), (601, "dim_a", "2", None))
+    with settings(spark, AS_IF_HUGE):
+        cells = store.cells()
+        assert Counter(row.cell_value for row in cells.collect()) == {"old": 498, "new": 1}
+    assert rows_shuffled(cells) < 10
+
+
+def test_a_vacuum_frees_a_dropped_target_and_only_what_this_run_wrote(spark, store, tmp_path):
+    def stored() -> set[str]:
+        return {path.parent.name for path in tmp_path.rglob("*.parquet")}
+
+    merge(store, (1, "dim_a", "1", "a"), (2, "dim_b", "1", "b"))
+    version = store.checkout()
+    version.drop("dim_a")
+    version.commit()
+    assert store.vacuum(keep_versions=2) == []
+
+    [unused] = DimensionStore(spark, str(tmp_path / "with space")).vacuum()
+    assert unused.endswith("/target=dim_a") and stored() == {"target=dim_a", "target=dim_b"}
+    assert store.vacuum() == [] and stored() == {"target=dim_b"}
+    assert names(store, "dim_b") == {"1": "b"}
+
+
+def test_published_tables_hold_the_current_rows_for_any_reader(store, tmp_path):
+    def published() -> dict[str, list[dict]]:
+        return {table.name: pq.read_table(table).to_pylist() for table in place.iterdir()}
+
+    place = tmp_path / "published"
+    publisher = Publisher(store, str(place))
+    merge(store, *((seq, name, "1", "old") for seq, name in enumerate(["a", "b", "c", "Dim_D"])))
+    publisher.refresh()
+    resting = list((place / "Dim_D").iterdir())
+
+    merge(store, (5, "a", "1", "new"), (6, "b", "1", None))
+    version = store.checkout()
+    version.drop("c")
+    version.commit()
+    publisher.refresh()
+    old, new = ([{"row_key": "1", "info:name": name}] for name in ("old", "new"))
+    assert published() == {"a": new, "b": [], "Dim_D": old}
+    assert list((place / "Dim_D").iterdir()) == resting
+    with pytest.raises(FileExistsError):
+        Publisher(store, str(place)).refresh()

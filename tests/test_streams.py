@@ -12,7 +12,9 @@ from dimweave import schemas
 from dimweave.jobs.sync import Offence, SyncHalted, quarantine
 from dimweave.plans.scratch import scratch_folder
 from dimweave.queries import settings as chosen
+from dimweave.session import settings
 from dimweave.sinks.store import DimensionStore
+from dimweave.sinks.tables import TableSet, Version
 from dimweave.sources.feeds import DataFolder, Feed, SyncFeeds
 from dimweave.streaming import broker, enrichment, merges, monitors, sync, taps
 from dimweave.streaming.runner import Runner
@@ -25,7 +27,7 @@ from tests.brute_force import (
     sync_results,
 )
 from tests.made_up import change, rule_event
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of
 
 CUSTOMERS = ("customer", "dim_customer", "info", "id,name", "id")
 _SCHEMAS = {
@@ -174,6 +176,15 @@ def test_a_repeated_rebuild_wipes_nothing_and_an_idle_run_commits_nothing(rig):
     assert rig.store.checkout().number == 3
 
 
+def test_files_out_of_order_lose_nothing_in_a_sync_and_are_refused_elsewhere(rig):
+    log = [change(seq, "customer", "insert", {"id": seq, "name": "a"}) for seq in range(9)]
+    rig.deliver("change_log", log[1::3], log[2::3], log[::3])
+    sync.start_sync(rig.feeds(rig.rules(CUSTOMERS)), rig.store, rig.runner()).awaitTermination()
+    assert rig.names() == {str(seq): "a" for seq in range(9)}
+    with pytest.raises(ValueError, match="not in the order of their records"):
+        rig.feed("change_log").stream()
+
+
 def test_a_running_sync_picks_up_new_files(rig):
     runner = Runner(str(rig.folder / "progress"), "100 milliseconds")
     query = sync.start_sync(rig.feeds(rig.rules(CUSTOMERS)), rig.store, runner)
@@ -379,6 +390,28 @@ def test_dropping_retries(rig, log, odd):
     )
 
 
+def test_small_batches_do_not_read_all_that_is_remembered(rig, monkeypatch):
+    many = [change(seq, "customer", "insert", {"id": seq, "name": "a"}) for seq in range(400)]
+    retries = ([made_up.record(400 + n, many[n][3])] for n in range(10))
+    rig.deliver("change_log", many, *retries)
+    log, rows_read, split_by_keys = rig.feed("change_log").stream(), [], merges.split_by_keys
+
+    def counting(remembered, *others):
+        rows_read.append(remembered.count())
+        return split_by_keys(remembered, *others)
+
+    with settings(rig.spark, {"spark.sql.shuffle.partitions": "1", "spark.dimweave.maxFolders": "16"}):
+        with monkeypatch.context() as patch:
+            patch.delattr(Version, "read_appends")
+            taps.start_dropping_retries(log, rig.store, rig.runner()).awaitTermination()
+        monkeypatch.setattr(merges, "split_by_keys", counting)
+        out = TableSet(rig.spark, str(rig.folder / "effective"))
+        merges.start_effective_changes(log, rig.rules(CUSTOMERS), out, rig.runner()).awaitTermination()
+
+    assert rig.store.read(taps.CLEAN_LOG).count() == out.read(merges.EFFECTIVE_CHANGES).count() == 400
+    assert len(rows_read) == 10 and max(rows_read) < 40
+
+
 def test_fact_enrichment(rig, log, data, odd):
     wide = chosen.WIDE_AGREEMENTS
     rig.run_with_a_failure(
@@ -401,7 +434,7 @@ def test_effective_changes(rig, log, data, odd):
 
 def test_late_safe_merge_takes_records_in_any_order(rig, data, odd, odd_tables):
     rig.deliver("change_log", *cut(odd_tables["change_log"], 0.3, 0.7), [])
-    log, rules = rig.feed("change_log").stream(), data.startup_rules()
+    log, rules = rig.feed("change_log").stream(in_any_order=True), data.startup_rules()
     rig.run_with_a_failure(
         lambda runner: merges.start_late_safe_merge(log, rules, rig.store, runner)
     )
