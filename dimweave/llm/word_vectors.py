@@ -24,7 +24,7 @@ REACH = 2
 _SLOTS = 2 << SLOT_BITS
 # The upper ends of the classes into which the cosine of neighbouring words is counted.
 _COSINE_EDGES = np.array([0.3, 0.5, 0.7, 0.8, 0.9, 0.97, 0.99999], np.float32)
-POOLED_SIZE = 2 * DIMENSIONS + len(_COSINE_EDGES) + 3
+POOLED_SIZE = 2 * DIMENSIONS + len(_COSINE_EDGES) + 2
 _WORDS_AT_ONCE = 1 << 12
 
 
@@ -35,7 +35,7 @@ class WordVectors:
     table: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its mean word vector, how alike neighbouring vectors are, and its length."""
+        """Per text: its mean word vector, how alike neighbouring vectors are, and its brevity."""
         words = split_words(texts, lower=False)
         slots = _slots_of(words).T
         text = arrays.owners(words.counts)
@@ -54,7 +54,7 @@ class WordVectors:
         cell = text[pairs] * likeness.shape[1] + np.searchsorted(_COSINE_EDGES, cosines[pairs])
         np.add.at(likeness.reshape(-1), cell, 1.0)
         size = np.maximum(words.counts, 1)[:, None]
-        return np.hstack([sums / size, likeness / size, np.log(size), size**-0.5]).astype(np.float32)
+        return np.hstack([sums / size, likeness / size, size**-0.5]).astype(np.float32)
 
 
 def index_words(docs: DataFrame) -> WordVectors:
