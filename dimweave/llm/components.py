@@ -7,7 +7,7 @@ the number of steps grows with the logarithm of a component's size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.llm.corpus import store
+from dimweave.llm.corpus import per_key, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return per_key(edges, "node", F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

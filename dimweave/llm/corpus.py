@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.plans.scratch import scratch_folder, scratch_scope
+from dimweave.session import settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,6 +35,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, for joining back to rows among which one key may be very frequent.
+
+    Adaptive execution splits a hot key's join only if both sides come straight from a shuffle.
+    Grouping by a derived column as well makes Spark shuffle this small side once more.
+    """
+    return rows.groupBy(key, F.hash(key).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared checkpoint folder."""
     return _write(rows, scratch_folder(rows.sparkSession, label))
@@ -49,10 +59,6 @@ def store_result(spark: SparkSession, label: str, compute: Callable[[], DataFram
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     """The written table replaces its lineage, so the shuffle files behind it are freed at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
         rows.write.parquet(f"{folder}/rows")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -12,27 +12,27 @@ Classes are the connected components of those links.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm import arrays
 from dimweave.llm.components import connected_components
-from dimweave.llm.corpus import doc_id, store, store_result, whole_row
+from dimweave.llm.corpus import doc_id, per_key, store, store_result, whole_row
 from dimweave.llm.tasks import Batches, in_whole_groups, map_batches, per_text, utf8
-from dimweave.llm.weighted_minhash import TfIdf, fit_tf_idf
+from dimweave.llm.weighted_minhash import ShingleVectors, TfIdf, fit_tf_idf
 from dimweave.plans.latest import once_each
 
 _SAMPLE_BYTES = 4
 # What a text costs in a tile beside its bytes, which bounds the number of short texts there.
-_MEMBER_BYTES = 2048
+_MEMBER_BYTES = 8192
 # From this many blocks on, it pays to look for followers that can match nobody.
-_CROWD_BLOCKS = 8
+_CROWD_BLOCKS = 32
 _ROUNDING = 1e-9
 
 
@@ -100,7 +100,7 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
         rooted = signed.join(roots, signed.digest == roots.node, "left")
         rooted = rooted.selectExpr("digest", "doc_id", "copies", "coalesce(root, digest) AS root")
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-        classes = rooted.groupBy("root").agg(first, F.sum("copies").alias("class_size"))
+        classes = per_key(rooted, "root", first, F.sum("copies").alias("class_size"))
         return rooted.join(classes, "root").selectExpr(
             "digest", "first.doc_id AS class_id", "class_size", "digest = first.digest AS is_first"
         )
@@ -127,27 +127,28 @@ def _links(docs: DataFrame, signed: DataFrame, weighting: TfIdf, matching: Match
     members = store(members.withColumn("size", F.length("text") + _MEMBER_BYTES), "members")
 
     seats = members.select(F.explode("buckets").alias("bucket"), "digest", "size", "contacts")
-    pivots = seats.groupBy("bucket").agg(F.max(F.struct("contacts", "digest")).digest.alias("pivot"))
-    circles = store(seats.join(pivots, "bucket").select("pivot", "digest", "size").distinct(), "circles")
+    pivots = per_key(seats, "bucket", F.max(F.struct("contacts", "digest")).digest.alias("pivot"))
+    circles = seats.join(pivots, "bucket").select("pivot", "digest", "size")
+    circles = store(circles.distinct(), "circles")
     followers = circles.where("digest != pivot")
 
     compare = partial(_compare, members=members, weighting=weighting, matching=matching)
     to_pivots = store(compare(circles.where("digest = pivot"), followers), "links")
     matched = to_pivots.selectExpr("one AS pivot", "other AS digest", "true AS matched")
-    followers = _without_loners(followers, members, matching).join(matched, ["pivot", "digest"], "left")
-    followers = store(followers, "followers")
+    followers = _without_loners(followers, members, matching)
+    followers = store(followers.join(matched, ["pivot", "digest"], "left"), "followers")
     return to_pivots.union(compare(followers.where("matched IS NULL"), followers))
 
 
 def _bucket_members(signed: DataFrame, matching: Matching) -> DataFrame:
     """The texts that share a band, with those ``buckets`` and their total size as ``contacts``."""
-    bands = _signature_parts(matching.bands, matching.band_samples)
-    seats = signed.where(F.length("signature") > 0).select("digest", F.explode(bands).alias("bucket"))
-    shared = seats.groupBy("bucket").count().where("count > 1")
+    bucket = F.explode(_signature_parts(matching.bands, matching.band_samples)).alias("bucket")
+    seats = signed.where(F.length("signature") > 0).select("digest", bucket)
+    shared = per_key(seats, "bucket", F.count("*").alias("texts")).where("texts > 1")
     return (
         seats.join(shared, "bucket")
         .groupBy("digest")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("contacts"))
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("texts").alias("contacts"))
     )
 
 
@@ -158,8 +159,8 @@ def _signature_parts(parts: int, samples: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(at, F.substring("signature", at, size)))
 
 
-def _blocks(side: DataFrame, matching: Matching, name: str) -> DataFrame:
-    return side.groupBy("pivot").agg(F.ceil(F.sum("size") / matching.block_bytes).alias(name))
+def _blocks(size: Column, matching: Matching) -> Column:
+    return F.ceil(F.sum(size) / matching.block_bytes)
 
 
 def _without_loners(followers: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
@@ -167,62 +168,89 @@ def _without_loners(followers: DataFrame, members: DataFrame, matching: Matching
 
     This loses no candidate, and keeps the work linear where only boilerplate makes a large bucket.
     """
-    crowds = _blocks(followers, matching, "blocks").where(F.col("blocks") >= _CROWD_BLOCKS)
+    sizes = per_key(followers, "pivot", _blocks(F.col("size"), matching).alias("blocks"))
+    crowds = sizes.where(F.col("blocks") >= _CROWD_BLOCKS)
     if crowds.isEmpty():
         return followers
     sample = F.explode(_signature_parts(matching.samples, 1)).alias("sample")
-    samples = followers.join(crowds, "pivot").join(members, "digest").select("pivot", "digest", sample)
-    holders = samples.groupBy("pivot", "sample").agg(F.count("*"), F.first("digest").alias("digest"))
-    unshared = holders.where(F.col("count(1)") == 1).groupBy("pivot", "digest").count()
+    unshared = (
+        followers.join(crowds, "pivot")
+        .join(members, "digest")
+        .select("pivot", "digest", sample)
+        .groupBy("pivot", "sample")
+        .agg(F.count("*").alias("holders"), F.first("digest").alias("digest"))
+        .where("holders = 1")
+        .groupBy("pivot", "digest")
+        .count()
+    )
     loners = unshared.where(matching.samples - F.col("count") < matching.least_agreement)
     return followers.join(loners, ["pivot", "digest"], "left_anti")
 
 
 def _compare(
-    seekers: DataFrame, partners: DataFrame, members: DataFrame, weighting: TfIdf, matching: Matching
+    seekers: DataFrame,
+    partners: DataFrame,
+    members: DataFrame,
+    weighting: TfIdf,
+    matching: Matching,
 ) -> DataFrame:
     """Link each pivot's ``seekers`` to its ``partners``. A tile is one block of either."""
-    grid = _blocks(seekers, matching, "rows").join(_blocks(partners, matching, "columns"), "pivot")
-
-    def seated(side: DataFrame, seeks: bool) -> DataFrame:
-        own, across = ("rows", "columns") if seeks else ("columns", "rows")
-        block = F.pmod(F.xxhash64("digest"), F.col(own))
-        tiles = F.transform(
-            F.sequence(F.lit(0), F.col(across) - 1),
-            lambda other: F.xxhash64("pivot", *((block, other) if seeks else (other, block))),
-        )
-        columns = "pivot", "digest", F.lit(seeks).alias("seeks"), tiles.alias("tiles")
-        return side.join(grid, "pivot").select(*columns)
-
-    seats = seated(seekers, True).union(seated(partners, False)).join(members, "digest")
-    tile = F.explode("tiles").alias("tile")
-    tiles = seats.select(tile, "pivot", "digest", "seeks", "signature", "text")
+    seats = seekers.selectExpr("*", "true AS seeks").union(partners.selectExpr("*", "false"))
+    seeks, size = F.col("seeks"), F.col("size")
+    rows, columns = (_blocks(F.when(side, size), matching) for side in (seeks, ~seeks))
+    grid = per_key(seats, "pivot", rows.alias("n_rows"), columns.alias("n_columns")).dropna()
+    tile = """explode(IF(seeks,
+        transform(sequence(0, n_columns - 1), c -> xxhash64(pivot, pmod(hash(digest), n_rows), c)),
+        transform(sequence(0, n_rows - 1), r -> xxhash64(pivot, r, pmod(hash(digest), n_columns)))
+    )) AS tile"""
+    seats = seats.join(grid, "pivot").join(members, "digest")
+    tiles = seats.selectExpr(tile, "pivot", "digest", "seeks", "signature", "text")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile", "pivot", "digest", "seeks")
     verify = partial(_verify_tiles, weighting=weighting, matching=matching)
     return map_batches(tiles, verify, "one binary, other binary")
 
 
 def _verify_tiles(batches: Batches, weighting: TfIdf, matching: Matching) -> Iterator[list]:
-    """Compare each seeker with those partners in its tile to which it is not yet connected."""
-    for rows in in_whole_groups(batches, lambda rows: arrays.run_starts(rows["tile"].to_numpy())):
-        vectors = weighting.vectors(rows["text"])
+    def codes(values: pa.Array) -> np.ndarray:
+        return values.dictionary_encode().indices.to_numpy()
+
+    def tile_starts(rows: pa.RecordBatch) -> np.ndarray:
+        return arrays.run_starts(rows["tile"].to_numpy(), codes(rows["pivot"]))
+
+    for rows in in_whole_groups(batches, tile_starts):
         signatures = arrays.bytes_of(rows["signature"])[0].view(np.uint32).reshape(len(rows), -1)
-        seeks = rows["seeks"].to_numpy(zero_copy_only=False)
-        pivots, trees = (rows[c].dictionary_encode().indices.to_numpy() for c in ("pivot", "digest"))
-        ones, others = [], []
-        for first, last in pairwise([*arrays.run_starts(rows["tile"].to_numpy(), pivots), len(rows)]):
-            tree = trees[first:last].copy()
-            partners = np.flatnonzero(~seeks[first:last])
-            for seeker in np.flatnonzero(seeks[first:last]):
-                apart = first + partners[tree[partners] != tree[seeker]]
-                agreement = (signatures[apart] == signatures[first + seeker]).sum(axis=1)
-                candidates = apart[agreement >= matching.least_agreement]
-                if not len(candidates):
-                    continue
-                similarities = vectors.similarities(first + seeker, candidates)
-                similar = candidates[similarities >= matching.threshold - _ROUNDING]
-                joined, one_of_each = np.unique(tree[similar - first], return_index=True)
-                tree[np.isin(tree, joined)] = tree[seeker]
-                ones += [first + seeker] * len(joined)
-                others += similar[one_of_each].tolist()
-        yield [rows["digest"].take(np.array(ends, np.int64)) for ends in (ones, others)]
+        similar = partial(_similar, weighting.vectors(rows["text"]), signatures, matching)
+        seeks, texts = rows["seeks"].to_numpy(zero_copy_only=False), codes(rows["digest"])
+        links = [
+            link
+            for tile in np.split(np.arange(len(rows)), tile_starts(rows)[1:])
+            for link in _spanning_links(tile, seeks[tile], texts[tile], similar)
+        ]
+        yield [rows["digest"].take(ends) for ends in np.array(links, np.int64).reshape(-1, 2).T]
+
+
+def _similar(
+    vectors: ShingleVectors, signatures: np.ndarray, matching: Matching, row: int, others: np.ndarray
+) -> np.ndarray:
+    """Which of the ``others`` are candidates for a row, and pass the exact test."""
+    passed = (signatures[others] == signatures[row]).sum(axis=1) >= matching.least_agreement
+    if passed.any():
+        similarities = vectors.similarities(row, others[passed])
+        passed[np.flatnonzero(passed)] = similarities >= matching.threshold - _ROUNDING
+    return passed
+
+
+def _spanning_links(
+    rows: np.ndarray,
+    seeks: np.ndarray,
+    trees: np.ndarray,
+    similar: Callable[[int, np.ndarray], np.ndarray],
+) -> Iterator[tuple[int, int]]:
+    """Compare each seeker with the partners that are not yet in its tree, and merge the trees."""
+    for seeker in np.flatnonzero(seeks):
+        apart = np.flatnonzero(~seeks & (trees != trees[seeker]))
+        matches = apart[similar(rows[seeker], rows[apart])]
+        if len(matches):
+            joined, one_of_each = np.unique(trees[matches], return_index=True)
+            trees[np.isin(trees, joined)] = trees[seeker]
+            yield from ((rows[seeker], partner) for partner in rows[matches[one_of_each]])
