@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm import arrays
-from dimweave.llm.corpus import doc_id, let, store, store_result, whole_row
+from dimweave.llm.corpus import doc_id, let, per_key, store, store_result, whole_row
 from dimweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from dimweave.llm.tasks import Batches, in_portions, in_whole_groups, map_batches, utf8
 
 WINDOW = 400
-PIECES_PER_ANCHOR = 128
+PIECES_PER_ANCHOR = 64
 
 _ANCHORS_PER_HOME = 24
 # Rows that agree in these two columns have the same id and text, and so the same repeats.
@@ -128,10 +128,9 @@ def _shared_pieces(
     locate = partial(_locate_pieces, window=window, anchor_bytes=anchor_bytes, seed=seed)
     located = store(map_batches(excerpts, locate, _PIECES), "anchors")
     stretch = _ANCHORS_PER_HOME * (window - anchor_bytes + 2) // 2
-    place = F.shiftleft(F.shiftright(F.xxhash64(*_EXCERPT), 17), 16) + F.floor(F.col("start") / stretch)
-    anchors = located.groupBy("anchor").agg(
-        F.sum("occurrences").alias("total"), F.min(place).alias("home")
-    )
+    place = F.shiftright(F.xxhash64(*_EXCERPT), 1) + F.floor(F.col("start") / stretch)
+    total, home = F.sum("occurrences").alias("total"), F.min(place).alias("home")
+    anchors = per_key(located, "anchor", total, home)
     # A power of two, so that neighbouring anchors mostly agree on it.
     shards = F.pow(2, F.ceil(F.log2(F.ceil(F.col("total") / pieces_per_anchor)))).cast("long")
     salt = F.pmod(F.xxhash64(*_EXCERPT, F.floor(F.col("start") / (8 * stretch))), shards)
