@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm import arrays
-from dimweave.llm.corpus import doc_id
+from dimweave.llm.corpus import doc_id, store
 from dimweave.llm.gru import AttentiveGru
 from dimweave.llm.spelling import FEATURE_BITS, Spellings
 from dimweave.llm.tasks import per_text, utf8
 from dimweave.llm.training import EXAMPLE_BYTES, Adam, labelled_texts, sample_per_label, sigmoid
 from dimweave.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from dimweave.plans.scratch import scratch_scope
 
 THRESHOLD = 0.5
 WINDOW, STRIDE = 64, 48
@@ -118,8 +119,10 @@ def train_toxicity(
     """
     known = labelled_texts(docs, labels, most_examples)
     known = known.select("doc_id", "label", utf8(F.col("text")).alias("text"))
-    sample = sample_per_label(known, F.length("text") + EXAMPLE_BYTES, sample_bytes)
-    table = sample.toArrow().sort_by("draw")
+    with scratch_scope():
+        cost = F.length("text") + EXAMPLE_BYTES
+        table = sample_per_label(store(known, "labelled"), cost, sample_bytes).toArrow()
+    table = table.sort_by("draw")
     return fit_toxicity(table["text"].combine_chunks(), table["label"].to_numpy())
 
 

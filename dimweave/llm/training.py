@@ -1,41 +1,46 @@
 """What the classifiers share: bounded samples of labelled documents, and an optimiser."""
 
+from itertools import groupby
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm.corpus import doc_id
+from dimweave.plans.constants import constant_table
 
-MOST_LABELS = 1000
+MOST_LABELS = 500
 # What an example costs beside the bytes of its text, so that empty texts are bounded too.
 EXAMPLE_BYTES = 100
 
+_LOTS_PER_DOUBLING = 4
+_MOST_LOTS = MOST_LABELS * 64 * _LOTS_PER_DOUBLING
+
 
 def sample_per_label(rows: DataFrame, cost: Column, budget: int) -> DataFrame:
     """A repeatable sample of rows in which every ``label`` has an equal part of ``budget``.
 
-    Rows are taken in the order of their hash until their ``cost`` has used the part up, so each
-    label has at least one. The result gains that hash as ``draw``, and ``label_rows``, the number
-    of rows that the label has in all.
+    Rows fall into ever larger lots by their hash, and whole lots are taken as long as their ``cost``
+    fits. A label's first lot is always taken. The result gains that hash as ``draw``, and
+    ``label_rows``, the number of rows that the label has in all. Repeated rows are taken once.
     """
-    rows = rows.withColumn("draw", F.xxhash64("*") / 2.0**64 + 0.5)
-    totals = rows.groupBy("label").agg(F.count("*"), F.sum(cost), F.min("draw"))
-    totals = totals.limit(MOST_LABELS + 1).collect()
-    if len(totals) > MOST_LABELS:
+    lot = F.floor(F.log2(F.shiftrightunsigned("draw", 1) + 1.0) * _LOTS_PER_DOUBLING)
+    rows = rows.withColumn("draw", F.xxhash64("*")).withColumn("lot", lot)
+    lots = rows.groupBy("label", "lot").agg(F.count("*").alias("label_rows"), F.sum(cost))
+    totals = sorted(lots.limit(_MOST_LOTS + 1).collect())
+    labels = [list(own) for _, own in groupby(totals, lambda total: total.label)]
+    if len(totals) > _MOST_LOTS or len(labels) > MOST_LABELS:
         raise ValueError(f"a classifier can learn at most {MOST_LABELS} labels")
-    if not totals:
-        return rows.withColumn("label_rows", F.lit(0))
-    part = budget / len(totals)
-
-    def of_label(values: list) -> Column:
-        return F.map_from_arrays(F.lit([total[0] for total in totals]), F.lit(values))[rows.label]
-
-    # About twice the part passes this filter, so a frequent label never meets in one task.
-    likely = rows.draw <= of_label([least + 2 * part / size for _, _, size, least in totals])
-    order = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    chosen = rows.where(likely).withColumn("spent", F.sum(cost).over(order) - cost)
-    label_rows = of_label([float(total[1]) for total in totals])
-    return chosen.where(F.col("spent") < part).drop("spent").withColumn("label_rows", label_rows)
+
+    taken = []
+    for own in labels:
+        left, label_rows = budget / len(labels), sum(total.label_rows for total in own)
+        for label, number, _, size in own:
+            if size <= left or number == own[0].lot:
+                taken.append((label, number, label_rows))
+                left -= size
+    taken = constant_table(rows.sparkSession, taken, lots.schema[:3])
+    return rows.join(F.broadcast(taken), ["label", "lot"]).drop("lot").dropDuplicates(["draw"])
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:

@@ -12,7 +12,6 @@ from dimweave.llm.training import sample_per_label
 from dimweave.llm.word_vectors import DIMENSIONS, index_words
 from dimweave.plans.constants import constant_table
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
 
 JUNK = (str.upper, "{0}###".format, "{0} |".format, "{0} {0} {0}".format)
 
@@ -67,7 +66,8 @@ def test_probabilities_are_calibrated_where_labels_are_noisy():
 def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
     rows = spark.range(5000).selectExpr("id", "IF(id < 3, 'rare', 'common') AS label")
     sample = sample_per_label(rows, F.lit(2), 400).groupBy("label", "label_rows").count()
-    assert_same_rows(sample, [("rare", 3, 3), ("common", 4997, 100)])
+    common, rare = sorted(sample.collect())
+    assert rare == ("rare", 3, 3) and common[1] == 4997 and 75 <= common[2] <= 100
 
 
 def test_no_documents(spark):
