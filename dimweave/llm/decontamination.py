@@ -43,8 +43,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. It is sent to the tasks in blocks of about
     ``block_bytes``, with one pass over the documents for each. Null and empty texts match nothing,
     and nor does an empty benchmark. Items with one id count as one. An item without an id hits
-    words but is not listed in ``item_ids``. Repeated documents each get their row, no documents give
-    no rows, and other columns are ignored.
+    words but is not listed in ``item_ids``. Repeated documents each get their row, no documents
+    give no rows, and other columns are ignored.
 
     Returns per row ``doc_id``, ``n_words``, ``n_hit`` (words inside matches), ``longest_match``,
     ``item_ids`` (sorted as strings) and ``matches``: every maximal match, tied ones too, as its

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm import arrays
@@ -50,7 +50,7 @@ class LanguageField:
     transitions: np.ndarray
 
     def label(self, texts: pa.Array) -> pa.Array:
-        """Per text its main language, that language's expected share of the words, and its spans."""
+        """Per text the main language, its expected share of the words, and the spans."""
         words = split_words(texts, NOT_ALPHANUMERIC)
         listed = self.listed_in(words.vocabulary)
         spellings = Spellings.of(words.vocabulary, _LONGEST_AFFIX)
@@ -77,18 +77,18 @@ class LanguageField:
         """Forward-backward over the words ``ids`` of a vocabulary with the given features."""
         scores = spellings.embed(self.spelling_weights) + (listed @ self.lexicon_weights).T
         potentials = np.exp(np.maximum(scores - scores.max(axis=0), -30))
-        start = np.ones(len(self.languages))
-        return forward_backward(potentials.take(ids, axis=1), first, start, np.exp(self.transitions))
+        start, moves = np.ones(len(self.languages)), np.exp(self.transitions)
+        return forward_backward(potentials.take(ids, axis=1), first, start, moves)
 
 
 def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     """Label every word of every text.
 
     Returns per row ``doc_id``, the main language ``lang_pred``, its expected share of the words as
-    ``score``, and ``spans``: runs of words in one language, with ``start``, ``length`` and ``lang``.
-    A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with
-    score 0 and no spans. Repeated rows are labelled alike, no documents give no rows, and other
-    columns are ignored.
+    ``score``, and ``spans``: runs of words in one language, with ``start``, ``length`` and
+    ``lang``. A tie goes to the language that sorts first. A text that is null or has no letter is
+    ``und`` with score 0 and no spans. Repeated rows are labelled alike, no documents give no rows,
+    and other columns are ignored.
     """
     labelled = docs.select(
         doc_id(),
@@ -105,7 +105,7 @@ def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
 
 
 def train_language_field(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> LanguageField:
-    """Fit a field to whole documents of about ``sample_bytes`` in all, equally many per ``lang``.
+    """Fit a field to whole documents of about ``sample_bytes`` in all, split evenly by ``lang``.
 
     Rows with a null ``lang`` or without a letter are left out. If that leaves none, the field calls
     every text ``und``.

@@ -113,8 +113,8 @@ def train_language_model(
     """Count all words of all texts, then run Baum-Welch over all of them.
 
     Tasks hold only the ``frequent_words`` most frequent words; of equally frequent ones, those that
-    sort first. A null text is one end token, and repeated rows count each time. An empty table gives
-    a model to which every word is unseen.
+    sort first. A null text is one end token, and repeated rows count each time. An empty table
+    gives a model to which every word is unseen.
     """
     texts = docs.select(utf8(F.col("text")).alias("text"))
     counts = map_batches(texts, _count_words, "word binary, uses long")
@@ -180,9 +180,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count_words(batches: Batches) -> Iterator[list]:
     """Count words over several portions at a time, so that few rows leave Python."""
-    counted = (split_words(batch["text"]).spellings.value_counts() for batch in in_portions(batches))
-    for several in batched(counted, _PORTIONS_PER_COUNT):
-        table = pa.Table.from_struct_array(pa.chunked_array(several))
+    for several in batched(in_portions(batches), _PORTIONS_PER_COUNT):
+        counted = [split_words(batch["text"]).spellings.value_counts() for batch in several]
+        table = pa.Table.from_struct_array(pa.chunked_array(counted))
         sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         yield from (batch.columns for batch in sums.select(["values", "counts_sum"]).to_batches())
 

@@ -49,7 +49,8 @@ def evaluate_expression(line: str) -> Terms:
         tokens = list(_leading_tokens(line))
         stack: list[str | Terms] = []
         for token in _postfix(tokens):
-            stack.append(_combine(token, stack.pop(-2), stack.pop()) if token in _PRECEDENCE else token)
+            is_operator = token in _PRECEDENCE
+            stack.append(_combine(token, stack.pop(-2), stack.pop()) if is_operator else token)
     except ValueError:
         return Terms([UNKNOWN], RESTRICTION[UNKNOWN], None)
     written = " ".join(tokens).replace("( ", "(").replace(" )", ")")

@@ -66,16 +66,18 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     notice, repeated rows each get their row, no documents give no rows, and other columns are
     ignored.
 
-    Returns per row ``doc_id``, ``n_words``, the sorted ``labels``, ``restriction`` (that of the most
-    restrictive notice from 0 to 1, or 0 without one) and ``notices``. Each has its first ``word``,
-    ``phrase``, ``labels``, ``restriction`` and, for a tag with a valid one, its ``expression``.
+    Returns per row ``doc_id``, ``n_words``, the sorted ``labels``, ``restriction`` (that of the
+    most restrictive notice from 0 to 1, or 0 without one) and ``notices``. Each has its first
+    ``word``, ``phrase``, ``labels``, ``restriction`` and, for a tag with a valid one, its
+    ``expression``.
     """
     return _scanned(docs, doc_id(), notices)
 
 
 def license_inventory(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """``n_docs`` and ``n_words`` by ``source`` and ``label``, which is null for no notice."""
-    labelled = _scanned(docs, F.col("source"), notices).withColumn("label", F.explode_outer("labels"))
+    scanned = _scanned(docs, F.col("source"), notices)
+    labelled = scanned.withColumn("label", F.explode_outer("labels"))
     return labelled.groupBy("source", "label").agg(
         F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")
     )
@@ -115,8 +117,8 @@ def _scan(texts: pa.Array, notices: dict[str, str]) -> pa.Array:
                 own.append((word, phrase, *evaluate_expression(line.decode("latin-1"))))
                 limit = starts[word]
             else:
-                label = notices[phrase]
-                own.append((word, phrase, [label], RESTRICTION.get(label, RESTRICTION[UNKNOWN]), None))
+                restriction = RESTRICTION.get(notices[phrase], RESTRICTION[UNKNOWN])
+                own.append((word, phrase, [notices[phrase]], restriction, None))
         found.append(own[::-1])
     columns = [pa.array(words.counts), pa.array(found, pa.list_(_NOTICE))]
     return pa.StructArray.from_arrays(columns, fields=list(_SCAN))

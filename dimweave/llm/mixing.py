@@ -32,8 +32,8 @@ def place_documents(docs: DataFrame, schedule: DataFrame, budget: Budget = Budge
     """Decide how often and where the mix takes each document.
 
     Targets are in proportion to the integrals of the weights. What a source cannot supply within
-    ``max_epochs`` is shared among the others in the same way. Documents are taken whole, so a source
-    misses its target by at most half a document.
+    ``max_epochs`` is shared among the others in the same way. Documents are taken whole, so a
+    source misses its target by at most half a document.
 
     ``schedule`` has one row per source, and all rows have equally many weights, at least two. Null
     is a source like any other. A source without a schedule and a text without words are never
@@ -41,8 +41,9 @@ def place_documents(docs: DataFrame, schedule: DataFrame, budget: Budget = Budge
     is which, the result depends only on the rows and the seed. No documents give no rows, and other
     columns are ignored.
 
-    Returns per row ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``taken``
-    and ``positions``: for each epoch that takes it, about how many words of the mix come before.
+    Returns per row ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``,
+    ``taken`` and ``positions``: for each epoch that takes it, about how many words of the mix come
+    before.
     """
     placed = _placed(docs, F.struct(doc_id(), "source").alias("row"), schedule, budget)
     taken = (F.col("size") * F.size("positions")).alias("taken")
@@ -104,8 +105,8 @@ def _sum_before(amount: str | Column, order) -> Column:
 def _demands(sources: DataFrame, schedule: DataFrame, budget: Budget) -> DataFrame:
     """Per source its ``target``, and its weights scaled to ``rates`` that integrate to the target.
 
-    Sources run dry in the order of supply per weight. Supposing that the first few do gives a number
-    of words per unit of weight for the others, and the true level is the highest of those.
+    Sources run dry in the order of supply per weight. Supposing that the first few do gives a
+    number of words per unit of weight for the others, and the true level is the highest of those.
     """
     curves = schedule.select(_source_key(), F.col("weights").cast("array<double>"))
     _check_schedule(curves)
@@ -161,7 +162,8 @@ def _time_of(rates: Column, words: Column) -> Column:
 
     def solve(phase: Column) -> Column:
         rate, rest = F.get(rates, phase), words - _area(rates, phase)
-        root = F.sqrt(F.greatest(rate * rate + 2 * rest * (F.get(rates, phase + 1) - rate), F.lit(0)))
+        slope = F.get(rates, phase + 1) - rate
+        root = F.sqrt(F.greatest(rate * rate + 2 * rest * slope, F.lit(0)))
         return phase + F.least(F.try_divide(2 * rest, rate + root), F.lit(1.0))
 
     begun = F.filter(F.sequence(F.lit(0), F.size(rates) - 2), lambda p: _area(rates, p) < words)

@@ -64,10 +64,10 @@ class Matching:
 def find_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Put documents in classes that are joined by chains of similar texts.
 
-    Words are separated by ASCII white space, with A to Z in lower case. Equal texts, and so repeated
-    rows, are always in one class; null equals the empty text, and a text without words is similar
-    to no other. A similarity exactly at the threshold is a link. No documents give no rows, and
-    other columns are ignored.
+    Words are separated by ASCII white space, with A to Z in lower case. Equal texts, and so
+    repeated rows, are always in one class; null equals the empty text, and a text without words is
+    similar to no other. A similarity exactly at the threshold is a link. No documents give no rows,
+    and other columns are ignored.
 
     Returns per row ``doc_id``, ``class_id`` (the least ``doc_id`` of its class, null only if all
     are), ``class_size`` and ``is_duplicate``, which is false where the two ids are equal.
@@ -230,7 +230,11 @@ def _verify_tiles(batches: Batches, weighting: TfIdf, matching: Matching) -> Ite
 
 
 def _similar(
-    vectors: ShingleVectors, signatures: np.ndarray, matching: Matching, row: int, others: np.ndarray
+    vectors: ShingleVectors,
+    signatures: np.ndarray,
+    matching: Matching,
+    row: int,
+    others: np.ndarray,
 ) -> np.ndarray:
     """Which of the ``others`` are candidates for a row, and pass the exact test."""
     passed = (signatures[others] == signatures[row]).sum(axis=1) >= matching.least_agreement

@@ -67,9 +67,9 @@ def train_quality(
 ) -> QualityModel:
     """Index the words of all ``docs``, and fit the network to at most ``most_examples`` of them.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels are left out, and 1 wins where a
-    document has both. Only pooled vectors are collected, never texts. Without any example, as from
-    an empty table, every text scores 0.5.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels are left out, and 1 wins where
+    a document has both. Only pooled vectors are collected, never texts. Without any example, as
+    from an empty table, every text scores 0.5.
     """
     vectors = index_words(docs)
 
@@ -102,8 +102,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
 
     aside = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     chances = weights * ~aside
+    batches = random.choice(len(labels), (_STEPS, _BATCH), p=chances / chances.sum())
     optimiser = Adam(layers, _DECAY)
-    for step, rows in enumerate(random.choice(len(labels), (_STEPS, _BATCH), p=chances / sum(chances))):
+    for step, rows in enumerate(batches):
         optimiser.step(network.gradients(features[rows], labels[rows]), _RATE * (1 - step / _STEPS))
     return _calibrated(network, features[aside], labels[aside], weights[aside])
 

@@ -1,7 +1,7 @@
 """The corpus operators with production settings, as functions of ``(spark, data_dir)``.
 
-A data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
+A data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
+quality, toxic) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -164,4 +164,5 @@ def _label_held_out() -> Column:
 
 def _predictions(scores: DataFrame, threshold: float, *further: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scores.select("doc_id", _label_held_out().alias("held_out"), "score", predicted, *further)
+    held_out = _label_held_out().alias("held_out")
+    return scores.select("doc_id", held_out, "score", predicted, *further)

@@ -94,7 +94,7 @@ def _with_cuts(docs: DataFrame, carried: Column, window: int, pieces_per_anchor:
         data.alias("bytes"),
         carried,
     )
-    texts = keyed.select(*_DOCUMENT, F.lit(0).cast("long").alias("origin"), keyed.bytes.alias("text"))
+    texts = keyed.selectExpr(*_DOCUMENT, "0L AS origin", "bytes AS text")
     cuts = store_result(
         docs.sparkSession, "repeats", partial(_repeated_runs, texts, window, pieces_per_anchor)
     )
@@ -181,7 +181,8 @@ def _locate_pieces(batches: Batches, window: int, anchor_bytes: int, seed: int)
 
         row = np.searchsorted(bounds, starts, "right") - 1
         inside = ends <= bounds[row + 1]
-        pieces = starts - bounds[row], ends - bounds[row], anchors[starts].view(np.int64), occurrences
+        signed = anchors[starts].view(np.int64)
+        pieces = starts - bounds[row], ends - bounds[row], signed, occurrences
         yield [*batch.select(_EXCERPT).take(row[inside]).columns, *(c[inside] for c in pieces)]
 
 

@@ -2,15 +2,15 @@
 
 A word enters the network as the sum of an embedding of the word itself and embeddings of its
 character affixes and trigrams, so inflected and unseen forms are recognised. Every window of a text
-gets a logit, and the text's logit is the log of their mean odds: one clearly toxic passage decides a
-long text, while faint suspicions do not add up with length. Training needs only document labels.
+gets a logit, and the text's logit is the log of their mean odds: one clearly toxic passage decides
+a long text, while faint suspicions do not add up with length. Training needs only document labels.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm import arrays
@@ -114,8 +114,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to at most ``most_examples`` whole documents of about ``sample_bytes`` in all.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels are left out, and 1 wins where a
-    document has both. Unless there are examples of both labels, the model finds nothing toxic.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels are left out, and 1 wins where
+    a document has both. Unless there are examples of both labels, the model finds nothing toxic.
     """
     known = labelled_texts(docs, labels, most_examples)
     known = known.select("doc_id", "label", utf8(F.col("text")).alias("text"))

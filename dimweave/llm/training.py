@@ -20,8 +20,8 @@ _MOST_LOTS = MOST_LABELS * 64 * _LOTS_PER_DOUBLING
 def sample_per_label(rows: DataFrame, cost: Column, budget: int) -> DataFrame:
     """A repeatable sample of rows in which every ``label`` has an equal part of ``budget``.
 
-    Rows fall into ever larger lots by their hash, and whole lots are taken as long as their ``cost``
-    fits. A label's first lot is always taken. The result gains that hash as ``draw``, and
+    Rows fall into ever larger lots by their hash, and whole lots are taken as long as their
+    ``cost`` fits. A label's first lot is always taken. The result gains that hash as ``draw``, and
     ``label_rows``, the number of rows that the label has in all. Repeated rows are taken once.
     """
     lot = F.floor(F.log2(F.shiftrightunsigned("draw", 1) + 1.0) * _LOTS_PER_DOUBLING)
@@ -46,8 +46,8 @@ def sample_per_label(rows: DataFrame, cost: Column, budget: int) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:
     """``doc_id``, ``text``, ``label`` and ``label_rows`` of at most ``most_examples`` documents.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Nulls in either are left out, 1 wins where a
-    document has both labels, and of several texts with one id the greatest is used.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Nulls in either are left out, 1 wins where
+    a document has both labels, and of several texts with one id the greatest is used.
     """
     known = labels.select(doc_id(), (F.col("label").cast("int") > 0).alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -1,7 +1,7 @@
 """Texts as TF-IDF vectors over word shingles, and their signatures.
 
-Signatures come from improved consistent weighted sampling (Ioffe, 2010): two texts agree in a sample
-with a probability equal to their weighted Jaccard similarity.
+Signatures come from improved consistent weighted sampling (Ioffe, 2010): two texts agree in a
+sample with a probability equal to their weighted Jaccard similarity.
 """
 
 from dataclasses import dataclass

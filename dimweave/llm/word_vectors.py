@@ -47,7 +47,8 @@ class WordVectors:
             vectors = vectors.reshape(-1, 2 * DIMENSIONS)
             runs = arrays.run_starts(own)
             sums[own[runs]] += np.add.reduceat(vectors[: len(own)], runs)
-            cosines[start:][: len(vectors) - 1] = np.einsum("ij,ij->i", vectors[:-1], vectors[1:]) / 2
+            products = np.einsum("ij,ij->i", vectors[:-1], vectors[1:])
+            cosines[start : start + len(products)] = products / 2
 
         pairs = np.flatnonzero(text[:-1] == text[1:])
         likeness = np.zeros((len(texts), len(_COSINE_EDGES) + 1))

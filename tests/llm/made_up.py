@@ -22,8 +22,8 @@ CLASHING = (
 
 
 def prose(chance: random.Random, words: int, lang: str = "ka") -> str:
-    syllables = SYLLABLES[lang]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    parts = SYLLABLES[lang]
+    return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
 
 
 def odd_rows(long_words: int = 30_000) -> list[tuple]:

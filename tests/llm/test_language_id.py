@@ -10,8 +10,8 @@ from tests.support import assert_same_rows
 
 
 def in_one_language(chance: random.Random, count: int) -> list[tuple]:
-    languages = chance.choices(list(SYLLABLES), [8, 1, 1], k=count)
-    return [(n, prose(chance, chance.randint(3, 60), lang), lang) for n, lang in enumerate(languages)]
+    langs = chance.choices(list(SYLLABLES), [8, 1, 1], k=count)
+    return [(n, prose(chance, chance.randint(3, 60), lang), lang) for n, lang in enumerate(langs)]
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +39,17 @@ def test_code_switched_words_and_a_word_that_two_languages_share(spark, field):
 
 def test_odd_rows(spark, field):
     found = identify_languages(with_clashing_columns(documents(spark, odd_rows())), field).collect()
-    expected = [(n, lang if any(map(str.isalpha, t or "")) else "und") for n, t, lang, _ in odd_rows()]
+    expected = [
+        (doc_id, lang if any(map(str.isalpha, text or "")) else "und")
+        for doc_id, text, lang, _ in odd_rows()
+    ]
     assert_same_rows([row[:2] for row in found], expected)
-    assert all(row[2:] == (0, []) if row.lang_pred == "und" else 0 < row.score <= 1 for row in found)
+    for row in found:
+        assert row[2:] == (0, []) if row.lang_pred == "und" else 0 < row.score <= 1
 
 
 def test_no_documents(spark):
     untrained = train_language_field(documents(spark, []))
     assert identify_languages(documents(spark, []), untrained).collect() == []
-    assert_same_rows(identify_languages(documents(spark, [(1, "ka")]), untrained), [(1, "und", 0, [])])
+    found = identify_languages(documents(spark, [(1, "ka")]), untrained)
+    assert_same_rows(found, [(1, "und", 0, [])])

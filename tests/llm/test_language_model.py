@@ -79,7 +79,8 @@ def test_training_raises_the_likelihood_and_scores_are_exact(spark):
         unigram = sum(math.log10((counts[token] + 0.5) / all_mass) for token in tokens)
         expected.append((len(tokens), sum(token in counts for token in tokens), score, unigram))
 
-    rows = score_texts(with_clashing_columns(documents(spark, training + held_out)), model).collect()
+    docs = with_clashing_columns(documents(spark, training + held_out))
+    rows = score_texts(docs, model).collect()
     found = sorted((row.n_tokens, row.n_known, row.score, row.unigram_score) for row in rows)
     assert model.train_tokens == counts.total()
     assert np.array(found) == pytest.approx(np.array(sorted(expected)), rel=1e-9)

@@ -58,7 +58,7 @@ def test_every_place_of_every_phrase_is_found(spark):
 
 def test_tags_are_read_to_the_end_of_their_line_and_counted_by_source(spark):
     tagged = "é // SPDX-License-Identifier: MIT OR GPL-2.0\nAND AGPL-3.0 spdx-license-identifier"
-    docs = documents(spark, [(1, "plain", None, "a"), (2, tagged, None, "a"), (3, "ISC", None, None)])
+    docs = documents(spark, [(1, "plain", None, "a"), (2, tagged, None, "a"), (3, "ISC")])
     [notices] = [row.notices for row in scan_licenses(docs).collect() if row.doc_id == 2]
     assert [(n.word, n.expression, n.restriction) for n in notices] == [
         (1, "MIT OR GPL-2.0", RESTRICTION["mit"]),

@@ -31,7 +31,10 @@ def targets_by_resharing(sizes: Counter) -> dict:
 def test_targets_caps_and_odd_rows(spark):
     chance = random.Random(1)
     sources = ["hot"] * 8 + ["b", "c", "c", "d", None]
-    rows = [(n, prose(chance, chance.randint(0, 60)), "ka", chance.choice(sources)) for n in range(900)]
+    rows = [
+        (number, prose(chance, chance.randint(0, 60)), "ka", chance.choice(sources))
+        for number in range(900)
+    ]
     rows += [*odd_rows(long_words=3000), (901, "", "ka", "wordless")]
     sizes, largest = Counter(), Counter()
     for _, text, _, source in rows:
@@ -43,7 +46,8 @@ def test_targets_caps_and_odd_rows(spark):
     placed, taken = place_documents(docs, rotating_schedule(docs)).collect(), Counter()
     assert_same_rows([r[:3] for r in placed], [(r[0], r[3], len(spaced_words(r[1]))) for r in rows])
     for row in placed:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.size * len(row.positions) <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in sizes)

@@ -27,7 +27,7 @@ def test_planted_cases_go_and_clean_and_odd_documents_stay(spark, tmp_path):
     chance = random.Random(1)
     clean = {number: prose(chance, 150) for number in range(80)}
     # The insults are made up for the test.
-    toxic = {n: f"{prose(chance, 40)} grolb fnurz {prose(chance, 9)} grolb" for n in range(100, 130)}
+    toxic = {n: f"{prose(chance, 40)} grolb fnurz kaki grolb" for n in range(100, 130)}
     passage, item = prose(chance, 100), prose(chance, 15)
     planted = {
         200: clean[0],

@@ -31,7 +31,7 @@ def labels(spark, rows):
 
 
 def test_words_in_like_contexts_get_like_vectors_however_the_corpus_is_divided(spark):
-    rows = list(enumerate(["the small cat sleeps here", "the small dog sleeps here", "12 # tax = 9"]))
+    rows = [(1, "the small cat sleeps here"), (2, "the small dog sleeps here"), (3, "12 # tax = 9")]
     vectors, undivided = (index_words(documents(spark, rows, parts)) for parts in (3, 1))
     cat, dog, tax = vectors.pool(pa.array([b"cat", b"dog", b"tax"]))[:, :DIMENSIONS]
     assert cat @ dog == pytest.approx(1) and cat @ tax < 0.6

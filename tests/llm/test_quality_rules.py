@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from dimweave.llm import quality_rules as rules
-from tests.llm.made_up import documents, odd_rows, prose, spaced_words, with_clashing_columns
+from tests.llm.made_up import documents, odd_rows, spaced_words, with_clashing_columns
 from tests.support import assert_same_rows, plan_of
 
 _CHANCE = random.Random(1)
@@ -74,6 +74,7 @@ def test_ablations_equal_applying_the_policy_without_the_rule(ledger):
 
 
 def test_rules_need_no_python_no_shuffle_and_no_documents(spark):
-    plan = plan_of(rules.apply_policy(rules.evaluate_rules(documents(spark, ROWS[:2]))).where("kept"))
+    verdicts = rules.apply_policy(rules.evaluate_rules(documents(spark, ROWS[:2])))
+    plan = plan_of(verdicts.where("kept"))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
     assert rules.ablations(rules.build_ledger(documents(spark, []))).collect() == []
