@@ -15,9 +15,9 @@ So a document is *shielded* before ``from_json`` sees it:
 For example ``{"a":1.50,"b":"\n"}`` is parsed as ``{"a":"\\#1.50","b":"\\n","\\#":""}``. No valid
 JSON holds the escapes ``\#`` or ``\!``, so the marks cannot be mistaken for data.
 
-The parser also refuses very long field names and very deep nesting, and has no setting for that. The
-rare document that has either is *reshaped* by inserting more such marks: ``\+`` joins the parts of a
-name, and ``\(``, ``\<``, ``\>`` and ``\)`` lay deep containers side by side.
+The parser also refuses very long field names and very deep nesting, and has no setting for that.
+The rare document that has either is *reshaped* by inserting more such marks: ``\+`` joins the parts
+of a name, and ``\(``, ``\<``, ``\>`` and ``\)`` lay deep containers side by side.
 
 :func:`text_of` and :func:`fields_of` take the shield off again. They take and give SQL, for the
 ``outputs`` of the ``with_*`` functions, in which the parsed document is called ``doc``.

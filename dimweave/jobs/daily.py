@@ -147,7 +147,8 @@ def _net_effects(before: StoreVersion, writes: DataFrame, targets: list[Row]) ->
     runs = gather_if_small(constant_table(before.spark, targets, schema))
     if before.state.get("last_run", {}).get("after_version") == before.parent:
         dropped = {target.sink_table for target in targets if target.dropped}
-        touched, _ = split_by_keys(before.writes(set(before.families) - dropped), writes, STORED_ROW)
+        lasting = before.writes(set(before.families) - dropped)
+        touched, _ = split_by_keys(lasting, writes, STORED_ROW)
         totals = daily_report(before).where(F.col("run_date") == finished_date(before))
         counts = (
             _count_row_changes(touched.unionByName(before.writes(dropped)), writes, runs)

@@ -107,13 +107,14 @@ class RowSink:
 def redo_targets(version: StoreVersion, late: Lateness, kept: str) -> None:
     """Undo the doubtful writes other than those ``kept``, and apply the changes to them again."""
     version.take_back(late.targets, late.lineage, kept)
-    writers = rules.rule_versions(saved_history(version)).where(F.col("sink_table").isin(late.targets))
+    rule_versions = rules.rule_versions(saved_history(version))
+    writers = rule_versions.where(F.col("sink_table").isin(late.targets))
     changes = parse_changes(routing.possibly_ruled(late.changes, writers))
     version.merge(stamped(reclassify(version, late, CHANGE_LOG, changes)), CHANGE_LOG)
 
 
 def reclassify(version: StoreVersion, late: Lateness, feed: str, changes: DataFrame) -> DataFrame:
-    """Release a feed's doubtful rejects, and give what its ``changes`` now mean for those targets."""
+    """Release a feed's doubtful rejects, and judge its ``changes`` for those targets again."""
     doubtful = F.expr(f"reject.feed = '{feed}' AND reject.seq >= {late.seq}")
     doubtful &= F.col("reject.sink_table").isin(late.targets)
     version.retract(QUARANTINE, late.lineage[-1], doubtful)
@@ -142,7 +143,7 @@ def positions(version: StoreVersion) -> dict[str, int]:
 def require_log_order(version: StoreVersion) -> None:
     """Refuse a store that a topic feeds. Its writes are ordered by time, which no seq can beat."""
     if "partitions" in version.state:
-        raise ValueError("this store is ordered by a topic's clock, not by the seq of a log or dump")
+        raise ValueError("this store is ordered by a topic's clock, not by seq")
 
 
 def positions_at(change_log: DataFrame, *moments: datetime) -> list[int | None]:
@@ -328,7 +329,7 @@ def _lateness(
 def _lineage(
     store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, seq: int, logs: tuple[str, ...]
 ) -> list[StoreVersion]:
-    """A version and its ancestors, up to one that has applied nothing of ``logs`` from ``seq`` on."""
+    """A version and its ancestors, up to one that has none of ``logs`` from ``seq`` on."""
     lineage, needed = [version.fork()], None
     while any(positions(lineage[-1]).get(log, seq - 1) >= seq for log in logs):
         lineage.append(store.checkout(lineage[-1].parent))

@@ -37,8 +37,8 @@ def look_up(facts: DataFrame, cells: DataFrame, lookups: Sequence[Lookup]) -> Da
     """Apply lookups in turn, so that one can go through the result of another. No fact is lost.
 
     The wanted cells are read once and widened into a scratch table, whose true size decides on
-    broadcasting. Lookups of the same row share one join. Its side is a bare scan, which lets adaptive
-    execution split the join for a row that very many facts refer to.
+    broadcasting. Lookups of the same row share one join. Its side is a bare scan, which lets
+    adaptive execution split the join for a row that very many facts refer to.
     """
     cell = F.array("sink_table", "family", "qualifier")
     wanted = {
@@ -59,7 +59,8 @@ def look_up(facts: DataFrame, cells: DataFrame, lookups: Sequence[Lookup]) -> Da
 
     for via, target in dict.fromkeys((lookup.via, lookup.target) for lookup in lookups):
         names = [lookup.name for lookup in lookups if (lookup.via, lookup.target) == (via, target)]
-        rows = dimensions.where(F.col("sink_table") == target).selectExpr(f"row_key AS {via}", *names)
+        rows = dimensions.where(F.col("sink_table") == target)
+        rows = rows.selectExpr(f"row_key AS {via}", *names)
         facts = facts.join(rows.hint("broadcast" if is_small else "merge"), via, "left")
     return facts
 

@@ -52,7 +52,7 @@ class Files:
             raise FileExistsError(f"{self.root}/{path}")
 
     def claim(self, folder: str) -> str:
-        """The URL of a folder that is about to be made. Raise ``FileExistsError`` if it is there."""
+        """The URL of a folder that is about to be made. Raise ``FileExistsError`` if it exists."""
         if self.exists(folder):
             raise FileExistsError(f"{self.root}/{folder}")
         self._claimed.add(folder)

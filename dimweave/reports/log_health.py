@@ -101,7 +101,8 @@ def bootstrap_audit(change_log: DataFrame) -> DataFrame:
     counts = (
         change_ops.row_changes(change_ops.parse_headers(change_log))
         .join(broadcast_if_small(spans), during)
-        .selectExpr("seq", "start_seq", f"change_type <=> '{change_ops.BOOTSTRAP_INSERT}' is_loaded")
+        .withColumn("is_loaded", F.col("change_type").eqNullSafe(change_ops.BOOTSTRAP_INSERT))
+        .select("seq", "start_seq", "is_loaded")
         .distinct()
         .groupBy("start_seq")
         .agg(F.expr("count_if(is_loaded) loaded"), F.expr("count_if(NOT is_loaded) live_changes"))

@@ -86,8 +86,9 @@ def published_records(spark: SparkSession, root: str) -> DataFrame:
             if not names:
                 records.append(constant_table(spark, [(name, "", [], [])], _RECORD))
                 continue
-            table = table.toDF("row_key", *(f"value_{place}" for place in range(len(names))))
-            records.append(table.select(F.lit(name), "row_key", F.lit(names), F.array(table.columns[1:])))
+            values = [f"value_{place}" for place in range(len(names))]
+            table = table.toDF("row_key", *values)
+            records.append(table.select(F.lit(name), "row_key", F.lit(names), F.array(values)))
         return materialize(reduce(DataFrame.union, records), "published")
 
 

@@ -8,6 +8,7 @@ leaves them to :meth:`DimensionStore.vacuum`; a name taken from a rule never del
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -164,7 +165,7 @@ class StoreVersion(Version):
                 self._files.publish(f"{folder}/empty.parquet", empty)
                 self.folders[_table_name(target)] = [folder]
 
-    def take_back(self, targets: Iterable[str], lineage: Sequence["StoreVersion"], kept: str) -> None:
+    def take_back(self, targets: Iterable[str], lineage: Sequence[Self], kept: str) -> None:
         """Take ``targets`` back to the last of ``lineage``, but for later writes that are ``kept``.
 
         ``lineage`` is this version's ancestors, the nearest first. A target that has been created
@@ -172,14 +173,14 @@ class StoreVersion(Version):
         """
         added = set()
         for target in set(targets) & set(self.families):
-            created_in = self.state.get("created_in", {}).get(target, 0)
-            lives = [past.folders_of(target) if past.number >= created_in else [] for past in lineage]
+            born = self.state.get("created_in", {}).get(target, 0)
+            lives = [past.folders_of(target) if past.number >= born else [] for past in lineage]
             self.folders[_table_name(target)] = list(lives[-1])
             added |= set().union(*lives) - set(lives[-1])
         self._add_again(sorted(added), kept)
 
-    def keep_backfills(self, undone: Sequence["StoreVersion"]) -> None:
-        """Add what was backfilled into later versions, from which the store goes back to this one."""
+    def keep_backfills(self, undone: Sequence[Self]) -> None:
+        """Add what was backfilled into later versions, before the store goes back to this one."""
         later = {folder for v in undone for name in self.families for folder in v.folders_of(name)}
         own = {folder for name in self.families for folder in self.folders_of(name)}
         self._add_again(sorted(later - own), cell_ops.BACKFILLED)
@@ -252,7 +253,7 @@ class DimensionStore(TableSet):
             version.commit()
 
     def settle(self) -> None:
-        """Fold all additions into their targets. Run it on a schedule, while no other job writes."""
+        """Fold all additions into their targets. Run it regularly, while no other job writes."""
         version = self.checkout()
         version.settle(version.families)
         version.commit()

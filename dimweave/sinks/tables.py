@@ -81,7 +81,8 @@ class Version:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written.
 
-        Only partitions that take new rows have their folders merged, so closed ones stay as they are.
+        Only partitions that take new rows have their folders merged, so closed ones stay as they
+        are.
         """
         written = self._write_table(table, rows)
         self.merge_crowded(table, set(map(_partition_of, written)))

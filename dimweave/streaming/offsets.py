@@ -55,7 +55,8 @@ def progress(held: DataFrame, before: StoreVersion, after: StoreVersion) -> Data
     taken = held.groupBy("partition_id").agg(
         F.count_distinct(consumed).alias("records"), F.min(consumed).alias("first_offset")
     )
-    cells = after.cells().groupBy(F.expr("stamp.lane AS partition_id")).agg(F.expr("count(*) cells"))
+    writers = after.cells().selectExpr("stamp.lane AS partition_id")
+    cells = writers.groupBy("partition_id").agg(F.expr("count(*) AS cells"))
     saved = taken.withColumn("next_offset", _next_offset(after))
     return saved.join(cells, "partition_id", "left").fillna({"cells": 0})
 

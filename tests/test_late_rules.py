@@ -21,7 +21,8 @@ LOG = [
     change(7, "customer", "update", {"id": 2, "name": "over the dump"}),
 ]
 DUMP = [(2, "east", "customer", f'{{"id":{key},"name":"dumped"}}') for key in (2, 3)]
-SYNCED = [("dim_customer", *row) for row in (("1", "second"), ("2", "over the dump"), ("3", "dumped"))]
+SYNCED = [("dim_customer", *row) for row in zip("123", ["second", "over the dump", "dumped"])]
+UNDONE = [("dim_customer", *row) for row in zip("123", ["first", "dumped", "dumped"])]
 
 
 @pytest.fixture
@@ -62,18 +63,13 @@ def test_unrelated_and_restating_events_leave_a_target_and_its_files(backfilled,
 def test_undone_changes_uncover_the_values_that_they_replaced(backfilled, delivered):
     moved = rule_event(4, "c", None, ("customer", *OTHERS[1:]))
     sync.catch_up(backfilled, delivered(moved).sync_feeds())
-    uncovered = [("dim_customer", *row) for row in (("1", "first"), ("2", "dumped"), ("3", "dumped"))]
-    assert_same_rows(names(backfilled), uncovered + [("dim_other", *row[1:]) for row in SYNCED[:2]])
+    assert_same_rows(names(backfilled), UNDONE + [("dim_other", *row[1:]) for row in SYNCED[:2]])
 
 
 def test_a_halt_that_goes_back_keeps_the_backfill(backfilled, delivered):
     with pytest.raises(sync.SyncHalted):
         sync.catch_up(backfilled, delivered(rule_event(4, "d")).sync_feeds(), strict=True)
-    assert {row[1:] for row in names(backfilled).collect()} == {
-        ("1", "first"),
-        ("2", "dumped"),
-        ("3", "dumped"),
-    }
+    assert_same_rows(names(backfilled), UNDONE)
 
 
 def test_a_daily_run_takes_a_late_event_of_a_finished_day(store, delivered):

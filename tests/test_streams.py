@@ -400,15 +400,17 @@ def test_small_batches_do_not_read_all_that_is_remembered(rig, monkeypatch):
         rows_read.append(remembered.count())
         return split_by_keys(remembered, *others)
 
-    with settings(rig.spark, {"spark.sql.shuffle.partitions": "1", "spark.dimweave.maxFolders": "16"}):
+    out, rules = TableSet(rig.spark, str(rig.folder / "effective")), rig.rules(CUSTOMERS)
+    frugal = {"spark.sql.shuffle.partitions": "1", "spark.dimweave.maxFolders": "16"}
+    with settings(rig.spark, frugal):
         with monkeypatch.context() as patch:
             patch.delattr(Version, "read_appends")
             taps.start_dropping_retries(log, rig.store, rig.runner()).awaitTermination()
         monkeypatch.setattr(merges, "split_by_keys", counting)
-        out = TableSet(rig.spark, str(rig.folder / "effective"))
-        merges.start_effective_changes(log, rig.rules(CUSTOMERS), out, rig.runner()).awaitTermination()
+        merges.start_effective_changes(log, rules, out, rig.runner()).awaitTermination()
 
-    assert rig.store.read(taps.CLEAN_LOG).count() == out.read(merges.EFFECTIVE_CHANGES).count() == 400
+    assert rig.store.read(taps.CLEAN_LOG).count() == 400
+    assert out.read(merges.EFFECTIVE_CHANGES).count() == 400
     assert len(rows_read) == 10 and max(rows_read) < 40
 
 
