@@ -19,6 +19,9 @@ from dimweave.llm.queries import read_table, rotating_schedule, toxicity_model
 from dimweave.llm.repeated_substrings import remove_repeats
 from dimweave.llm.toxicity import drop_toxic
 
+# A repeated passage is cut out from this many words on. Even short words fill a window that long.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 240
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels rejects."""
@@ -32,7 +35,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages and correct ``n_chars``. A document left without a word goes."""
-    cut = remove_repeats(docs).where(F.col("text").rlike(WORD))
+    cut = remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS).where(F.col("text").rlike(WORD))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

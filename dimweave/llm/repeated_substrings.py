@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm import arrays
-from dimweave.llm.corpus import doc_id, let, per_key, store, store_result, whole_row
+from dimweave.llm.corpus import WORD, doc_id, let, per_key, store, store_result, whole_row
 from dimweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from dimweave.llm.tasks import Batches, in_portions, in_whole_groups, map_batches, utf8
 
@@ -64,22 +64,27 @@ def find_repeats(
     )
 
 
-def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, pieces_per_anchor: int = PIECES_PER_ANCHOR
-) -> DataFrame:
-    """All of ``docs``, with what :func:`find_repeats` finds cut out of ``text``.
+def remove_repeats(docs: DataFrame, window: int = WINDOW, least_words: int = 0) -> DataFrame:
+    """All of ``docs``, with the runs that :func:`find_repeats` finds cut out of ``text``.
 
-    A character that a run covers in part goes whole. A null text stays null.
+    Runs of fewer than ``least_words`` words are spared. A character that a run covers in part goes
+    whole. A null text stays null.
     """
-    marked = _with_cuts(docs, whole_row(), window, pieces_per_anchor)
-    data = utf8(F.col("row.text"))
+    marked = _with_cuts(docs, whole_row(), window, PIECES_PER_ANCHOR)
+
+    def rest(data: Column) -> Column:
+        def whole_characters(run: Column) -> Column:
+            start, end = _character_edge(data, run.start, -1), _character_edge(data, run.end, 1)
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        def long_enough(run: Column) -> Column:
+            passage = _between(data, run.start, run.end).cast("string")
+            return F.regexp_count(passage, F.lit(WORD)) >= least_words
 
-    def whole_characters(run: Column) -> Column:
-        start, end = _character_edge(data, run.start, -1), _character_edge(data, run.end, 1)
-        return F.struct(start.alias("start"), end.alias("end"))
+        return _without(data, F.filter(F.transform("removed", whole_characters), long_enough))
 
-    rest = _without(data, F.transform("removed", whole_characters))
-    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("row.text"))
+    text = F.col("row.text")
+    text = F.when(F.size("removed") > 0, let(utf8(text), rest)).otherwise(text)
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -286,13 +291,13 @@ def _between(data: Column, start: Column, end: Column) -> Column:
 def _without(data: Column, runs: Column) -> Column:
     """The bytes around sorted ``runs``, as a string that is not checked for valid UTF-8."""
 
-    def joined(data: Column, runs: Column) -> Column:
+    def joined(runs: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), runs.end)
         ends = F.concat(runs.start, F.array(F.length(data)))
         parts = F.zip_with(starts, ends, lambda s, e: _between(data, s, e).cast("string"))
         return F.array_join(parts, "")
 
-    return let(F.struct(data.alias("data"), runs.alias("runs")), lambda x: joined(x.data, x.runs))
+    return let(runs, joined)
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:

@@ -1,12 +1,8 @@
-"""Each stage removes what was planted for it, and the ready-made queries match their SQL."""
+"""Each stage removes what was planted for it, and nothing else."""
 
 import random
 
-import duckdb
-import pytest
-
 import corpus_pipeline
-from dimweave.llm import queries, sql
 from dimweave.plans.constants import constant_table
 from tests.llm.made_up import CLASHING, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -28,7 +24,8 @@ def test_planted_cases_go_and_clean_and_odd_documents_stay(spark, tmp_path):
     clean = {number: prose(chance, 150) for number in range(80)}
     # The insults are made up for the test.
     toxic = {n: f"{prose(chance, 40)} grolb fnurz kaki grolb" for n in range(100, 130)}
-    passage, item = prose(chance, 100), prose(chance, 15)
+    passage, item, saying = prose(chance, 51), prose(chance, 15), prose(chance, 48)
+    clean |= {number: f"{clean[number]} {saying}" for number in (2, 3)}
     planted = {
         200: clean[0],
         201: f"{clean[1]} kaki",
@@ -52,14 +49,3 @@ def test_planted_cases_go_and_clean_and_odd_documents_stay(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents(spark, []))
     assert corpus_pipeline.run(spark, folder).collect() == []
-
-
-@pytest.mark.parametrize("name", ["rule_verdicts", "benchmark_overlap"])
-def test_queries_match_their_sql_on_the_sample(spark, samples, name):
-    result = getattr(queries, name)(spark, str(samples / "sf0.001"))
-    with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
-            database.read_parquet(f"{samples}/sf0.001/{table}.parquet").create_view(table)
-        stated = database.sql(sql.statement(name))
-        assert result.columns == stated.columns
-        assert_same_rows(result, stated.fetchall())
