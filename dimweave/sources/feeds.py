@@ -1,12 +1,15 @@
 """Feeds kept as Parquet files, which can be read whole or followed as they grow."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave import schemas
+from dimweave.plans.constants import constant_table
 from dimweave.plans.files import Files
 from dimweave.sources.rule_table import bind_rule_columns
 
@@ -27,7 +30,14 @@ class Feed:
 
     def read(self) -> DataFrame:
         """All that the feed holds now."""
-        return self.spark.read.schema(self.schema).parquet(self._literal_path())
+        return self.spark.read.schema(self.schema).parquet(_literal(self.path))
+
+    def read_files(self, urls: Sequence[str]) -> DataFrame:
+        """The records of some of the feed's files, named as in Spark's ``_metadata.file_path``."""
+        if not urls:
+            return constant_table(self.spark, [], self.schema)
+        paths = (_literal(unquote(url)) for url in urls)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stream(self, *, in_any_order: bool = False) -> DataFrame:
         """The feed from its start, without end. See :meth:`require_ordered_files`."""
@@ -36,7 +46,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
             if not in_any_order:
                 self.require_ordered_files()
-        path = self._literal_path()
+        path = _literal(self.path)
         if Files(self.spark, self.path).is_file():
             # A file stream takes a single file only in the form of a pattern.
             parent, slash, name = path.rpartition("/")
@@ -72,10 +82,6 @@ class Feed:
                 "stream them without files_per_batch"
             )
 
-    def _literal_path(self) -> str:
-        """The path, escaped because Spark reads every path as a pattern."""
-        return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path)
-
 
 @dataclass(frozen=True)
 class SyncFeeds:
@@ -128,3 +134,8 @@ class DataFolder:
 
     def _feed(self, name: str, schema: str) -> Feed:
         return Feed(self.spark, f"{self.path}/{name}.parquet", schema, self.files_per_batch)
+
+
+def _literal(path: str) -> str:
+    """A path, escaped because Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from dimweave.plans.latest import once_each
 from dimweave.sinks.console import print_labelled
 from dimweave.sinks.store import DimensionStore, StoreVersion
 from dimweave.sinks.tables import Table
-from dimweave.sources.feeds import SyncFeeds
+from dimweave.sources.feeds import Feed, SyncFeeds
 from dimweave.streaming.runner import Runner
 
 ROUTED_CHANGES = Table(
@@ -81,25 +81,31 @@ class _RoutedSink(sync.RowSink):
 def _start(
     job: str, feeds: SyncFeeds, store: DimensionStore, runner: Runner, **options
 ) -> StreamingQuery:
-    logs = (feeds.changes, feeds.rule_changes)
-    limited = any(log.files_per_batch for log in logs)
+    """Stream only the news of which files have come.
+
+    A stream's batch cannot be pruned, so every look at its positions would read all its payloads.
+    """
+    logs = {sync.CHANGE_LOG: feeds.changes, sync.RULE_LOG: feeds.rule_changes}
 
     def handle(batch: DataFrame) -> None:
-        sync.advance(store, feeds, _whole_ranges(feeds, batch) if limited else batch, **options)
+        files = batch.groupBy("feed", "url").agg(F.max("seq").alias("last")).collect()
+        new = (_records(log, [f for f in files if f.feed == name]) for name, log in logs.items())
+        sync.advance(store, feeds, sync.both_logs(*new), **options)
 
     sync.prepare(store, feeds.startup_rules)
-    both = sync.both_logs(*(log.stream(in_any_order=True) for log in logs))
-    return runner.start(job, both.select("feed", "seq") if limited else both, handle)
+    changes, rule_changes = (
+        log.stream(in_any_order=True).selectExpr(f"'{name}' feed", "_metadata.file_path url", "seq")
+        for name, log in logs.items()
+    )
+    return runner.start(job, changes.union(rule_changes), handle)
 
 
-def _whole_ranges(feeds: SyncFeeds, batch: DataFrame) -> DataFrame:
-    """All records of each log up to the batch's last seq, whichever files they lie in.
+def _records(log: Feed, files: list[Row]) -> DataFrame:
+    """The records of a batch's files or, if it is limited, of all files up to its last seq.
 
-    A batch of some of the files may skip records that later files hold, and these would be taken
-    for repeats once the position has passed them.
+    A limited batch may skip records that later files hold, and these would be taken for repeats
+    once the position has passed them.
     """
-    ends = dict(batch.groupBy("feed").max("seq").collect())
-    return sync.both_logs(
-        feeds.changes.read().where(sync.up_to(ends.get(sync.CHANGE_LOG))),
-        feeds.rule_changes.read().where(sync.up_to(ends.get(sync.RULE_LOG))),
-    )
+    if log.files_per_batch and files:
+        return log.read().where(sync.up_to(max(file.last for file in files)))
+    return log.read_files([file.url for file in files])

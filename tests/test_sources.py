@@ -98,6 +98,8 @@ def test_a_feed_path_is_taken_literally(spark, tmp_path):
         made_up.write_table(tmp_path / name, "change_log", [made_up.record(1, name)])
     feed = Feed(spark, str(tmp_path / "log[1],{a}.parquet"), schemas.CHANGE_LOG)
     assert [row.payload for row in feed.read().collect()] == ["log[1],{a}.parquet"]
+    [[url]] = feed.read().select("_metadata.file_path").collect()
+    assert_same_rows(feed.read_files([url]), feed.read())
 
 
 def test_records_are_printed_behind_their_label(spark):
