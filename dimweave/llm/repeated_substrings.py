@@ -34,6 +34,7 @@ WINDOW = 400
 PIECES_PER_ANCHOR = 64
 
 _ANCHORS_PER_HOME = 24
+_EXCERPT_WINDOWS = 1 << 17
 # Rows that agree in these two columns have the same id and text, and so the same repeats.
 _DOCUMENT = ["id", "checksum"]
 # An excerpt is the part of a document's text that starts at byte ``origin``.
@@ -99,7 +100,13 @@ def _with_cuts(docs: DataFrame, carried: Column, window: int, pieces_per_anchor:
         data.alias("bytes"),
         carried,
     )
-    texts = keyed.selectExpr(*_DOCUMENT, "0L AS origin", "bytes AS text")
+    # A very long text is searched in overlapping excerpts, each window in exactly one of them.
+    excerpt = f"substr(bytes, int(at) + 1, {_EXCERPT_WINDOWS + window - 1})"
+    texts = keyed.selectExpr(
+        *_DOCUMENT,
+        f"""inline(transform(sequence(0L, length(bytes), {_EXCERPT_WINDOWS}),
+                             at -> struct(at AS origin, {excerpt} AS text)))""",
+    )
     cuts = store_result(
         docs.sparkSession, "repeats", partial(_repeated_runs, texts, window, pieces_per_anchor)
     )
@@ -149,6 +156,8 @@ def _shared_pieces(
         "pieces", lambda one: one.withField("text", _between(F.col("text"), one.start, one.end))
     )
     pieces = excerpts.join(wanted, _EXCERPT).select(*_EXCERPT, F.inline(cut))
+    # Repeated rows can leave excerpts of unequal length at one origin, which share their pieces.
+    pieces = pieces.where(F.length("text") >= window)
     return pieces.selectExpr(*_DOCUMENT, "origin + start AS origin", "shard", "dealt", "text")
 
 

@@ -64,6 +64,7 @@ def test_repeats_at_the_limit_overlapping_and_in_odd_rows(spark):
         (6, split[:300]),
         (7, split[300:600]),
         (8, split),
+        (9, odd_rows()[-1][1][(1 << 17) - 150 :][:450]),
     ]
     found = find_repeats(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(found, repeats_by_counting(rows, 400))
