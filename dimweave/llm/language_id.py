@@ -111,7 +111,8 @@ def train_language_field(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> L
     every text ``und``.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    known = known.select(doc_id(), F.col("lang").alias("label"), utf8(F.col("text")).alias("text"))
+    label, text = F.col("lang").cast("string"), utf8(F.col("text"))
+    known = known.select(doc_id(), label.alias("label"), text.alias("text"))
     sample = sample_per_label(known, F.length("text") + EXAMPLE_BYTES, sample_bytes)
     table = sample.toArrow().sort_by("draw")
     return fit_field(table["text"].combine_chunks(), table["label"].to_pylist())

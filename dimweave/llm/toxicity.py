@@ -30,10 +30,12 @@ SAMPLE_BYTES = 8 << 20
 _LONGEST_AFFIX = 7
 _EMBEDDING, _HIDDEN = 8, 8
 _WINDOWS_AT_ONCE = 512
-_STEPS, _TEXTS_PER_LABEL, _UNFAMILIAR_TEXTS, _WINDOWS_PER_STEP = 120, 16, 1, 96
-_NETWORK_RATE, _EMBEDDING_RATE = 0.05, 0.3
+_FEWEST_STEPS, _MOST_STEPS = 60, 120
+_TEXTS_PER_LABEL, _UNFAMILIAR_TEXTS, _WINDOWS_PER_STEP = 16, 1, 96
+_LONG_TEXT_WORDS = 2000
+_NETWORK_RATE, _EMBEDDING_RATE = 0.05, 0.1
 # A feature's link with the label is trusted from about this likelihood-ratio statistic on.
-_CONVINCING = 14.0
+_CONVINCING = 18.0
 _VERDICT = "struct<score: double, n_windows: long, worst_window: long>"
 
 
@@ -140,8 +142,10 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     all_spellings = Spellings.of(words.vocabulary, _LONGEST_AFFIX)
     model.embeddings[:, 0] = _evidence(words, all_spellings, toxic)
     optimiser = Adam(network.parameters)
-    for step in range(_STEPS):
-        batch = np.concatenate([random.choice(members, _TEXTS_PER_LABEL) for members in classes])
+    # Few examples get few steps, or they would be learnt by heart.
+    steps = np.clip(2 * min(map(len, classes)), _FEWEST_STEPS, _MOST_STEPS)
+    batches = np.hstack([_draw(random, own, words.counts[own], steps) for own in classes])
+    for step, batch in enumerate(batches):
         windows = Windows.over(words.offsets[batch], words.counts[batch])
         vocabulary, ids = np.unique(words.ids[windows.places], return_inverse=True)
         spellings = all_spellings.take(vocabulary)
@@ -156,12 +160,20 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         gradients, to_inputs = network.gradients(inputs, present, slopes[steepest])
         by_word = arrays.sum_by(ids[:, steepest][present], to_inputs[:, present], vectors.shape[1])
         rows, gradient = spellings.table_gradient(by_word[:, :-1])
-        pace = min(1.0, 2 * (1 - step / _STEPS))
+        pace = min(1.0, 2 * (1 - step / steps))
         optimiser.step(gradients, pace * _NETWORK_RATE)
         model.embeddings[rows] -= pace * _EMBEDDING_RATE * gradient
     return model
 
 
+def _draw(
+    random: np.random.Generator, texts: np.ndarray, lengths: np.ndarray, steps: int
+) -> np.ndarray:
+    """The texts of one label for each step. A very long one comes more rarely, as it costs more."""
+    chances = 1 / np.maximum(lengths, _LONG_TEXT_WORDS)
+    return random.choice(texts, (steps, _TEXTS_PER_LABEL), p=chances / chances.sum())
+
+
 def _slopes(odds: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The gradient of the texts' mean cross-entropy for each window's logit."""
     totals = np.bincount(text, odds)
