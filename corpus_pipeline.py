@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
-whatever further ones it has. A null text counts as empty, repeated rows are separate documents, and
-no documents give no rows.
+whatever further ones it has. Texts of any length are processed whole, repeated rows are separate
+documents, and no documents give no rows.
 """
 
 from functools import partial
@@ -24,28 +24,40 @@ PASSAGE_WORDS, PASSAGE_BYTES = 50, 240
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels rejects."""
+    """Drop the documents that a model trained on the folder's labels rejects.
+
+    A score exactly at the threshold rejects. Null and empty texts stay, and copies fare alike.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of repeated rows one stays, and a null id comes last. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and correct ``n_chars``. A document left without a word goes."""
+    """Cut out repeated passages and correct ``n_chars``. A document left without a word goes.
+
+    That includes null and empty texts. Every occurrence of a passage is cut, so there are no ties.
+    """
     cut = remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS).where(F.col("text").rlike(WORD))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document, with its ``epoch``, sorted by training ``position``."""
+    """One row for each use of a document, with its ``epoch``, sorted by training ``position``.
+
+    Null is a source of its own, texts without a word are not used, and ties go by ``doc_id``.
+    """
     return mix_documents(docs, rotating_schedule(docs))
 
 
