@@ -98,7 +98,8 @@ def start_dropping_retries(change_log: DataFrame, out: TableSet, runner: Runner)
     A producer's retry has a new seq, so it would apply an old change again. Spark's state store
     keeps the first seq of every SHA-256 fingerprint, without a watermark, so copies are found
     however far apart they are and a batch looks up only its own. Unless the session names another
-    provider, that state is kept in RocksDB and so off the heap.
+    provider, that state is kept in RocksDB and so off the heap. It lives in the checkpoint: a job
+    that has lost it remembers only what the log still holds.
     """
     content = "concat(coalesce(concat(length(msg_key), ':', msg_key), '-'), payload)"
     records = change_log.where("payload != ''").withColumn(
