@@ -205,7 +205,8 @@ def _compare(
     )) AS tile"""
     seats = seats.join(grid, "pivot").join(members, "digest")
     tiles = seats.selectExpr(tile, "pivot", "digest", "seeks", "signature", "text")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "pivot", "digest", "seeks")
+    # Tiles differ much in size. Ranges even that out, where hashing would pile large ones up.
+    tiles = tiles.repartitionByRange("tile").sortWithinPartitions("tile", "pivot", "digest")
     verify = partial(_verify_tiles, weighting=weighting, matching=matching)
     return map_batches(tiles, verify, "one binary, other binary")
 
