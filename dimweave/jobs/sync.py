@@ -6,6 +6,7 @@ a whole batch that is repeated after a failure, changes nothing, and no rebuild
 """
 
 import logging
+from collections.abc import Set
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Self
@@ -258,6 +259,7 @@ def apply_batch(
     if late:
         _LOG.warning("rule event %d came late; redoing %s", late.seq, sorted(late.targets))
         sink.repair(version, late)
+        version.state["last_repair"] = {"seq": late.seq, "targets": sorted(late.targets)}
     if CHANGE_LOG in batch.last:
         sink.apply(version, batch.of(CHANGE_LOG))
         version.state["first_change"] = batch.first[CHANGE_LOG]
@@ -321,20 +323,31 @@ def _lateness(
             targets |= {rule.sink_table for rule in images + replaced}
 
     seq = min(event.seq for event in events)
-    lineage = _lineage(store, feeds, version, seq, (CHANGE_LOG,))
+    lineage = _lineage(store, feeds, version, seq, (CHANGE_LOG,), targets)
     since = f"NOT ({up_to(positions(lineage[-1]).get(CHANGE_LOG))}) AND seq <= {applied}"
     return Lateness(seq, sources, targets, lineage, feeds.changes.read().where(since))
 
 
 def _lineage(
-    store: DimensionStore, feeds: SyncFeeds, version: StoreVersion, seq: int, logs: tuple[str, ...]
+    store: DimensionStore,
+    feeds: SyncFeeds,
+    version: StoreVersion,
+    seq: int,
+    logs: tuple[str, ...],
+    targets: Set[str] = frozenset(),
 ) -> list[StoreVersion]:
-    """A version and its ancestors, up to one that has none of ``logs`` from ``seq`` on."""
+    """A version and its ancestors, up to one that has none of ``logs`` from ``seq`` on.
+
+    Versions before a repair of ``targets`` still hold what it mended, so those are passed too.
+    """
     lineage, needed = [version.fork()], None
     while any(positions(lineage[-1]).get(log, seq - 1) >= seq for log in logs):
-        lineage.append(store.checkout(lineage[-1].parent))
-        undone, earlier = (past.state.get("first_change") for past in lineage[-2:])
-        needed = undone if undone != earlier else needed
+        undone, earlier = lineage[-1], store.checkout(lineage[-1].parent)
+        news = {key: item for key, item in undone.state.items() if item != earlier.state.get(key)}
+        needed = news.get("first_change", needed)
+        if (repair := news.get("last_repair")) and not targets.isdisjoint(repair["targets"]):
+            seq = min(seq, repair["seq"])
+        lineage.append(earlier)
     if needed is not None and feeds.changes.read().where(f"seq = {needed}").isEmpty():
         raise LookupError(f"the change log no longer reaches back to seq {needed}")
     return lineage

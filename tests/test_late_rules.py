@@ -66,6 +66,13 @@ def test_undone_changes_uncover_the_values_that_they_replaced(backfilled, delive
     assert_same_rows(names(backfilled), UNDONE + [("dim_other", *row[1:]) for row in SYNCED[:2]])
 
 
+def test_a_second_repair_keeps_what_the_first_one_mended(store, delivered):
+    events = [rule_event(4, "c", None, OTHERS), rule_event(7, "c", None, ("third", *OTHERS[1:]))]
+    for data in (delivered(log=LOG[:2]), delivered(), delivered(events[0]), delivered(*events)):
+        sync.catch_up(store, data.sync_feeds())
+    assert_same_rows(names(store), [*SYNCED[:2], ("dim_other", "1", "other")])
+
+
 def test_a_halt_that_goes_back_keeps_the_backfill(backfilled, delivered):
     with pytest.raises(sync.SyncHalted):
         sync.catch_up(backfilled, delivered(rule_event(4, "d")).sync_feeds(), strict=True)
