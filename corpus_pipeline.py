@@ -19,7 +19,7 @@ from dimweave.llm.queries import read_table, rotating_schedule, toxicity_model
 from dimweave.llm.repeated_substrings import remove_repeats
 from dimweave.llm.toxicity import drop_toxic
 
-# A repeated passage is cut out from this many words on. Even short words fill a window that long.
+# A repeated passage is cut out from this many words on. Nearly all of them fill a window that long.
 PASSAGE_WORDS, PASSAGE_BYTES = 50, 240
 
 

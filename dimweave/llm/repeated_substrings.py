@@ -29,6 +29,7 @@ from dimweave.llm import arrays
 from dimweave.llm.corpus import WORD, doc_id, let, per_key, store, store_result, whole_row
 from dimweave.llm.suffix_array import permuted_common_prefixes, suffix_array
 from dimweave.llm.tasks import Batches, in_portions, in_whole_groups, map_batches, utf8
+from dimweave.llm.words import word_edges
 
 WINDOW = 400
 PIECES_PER_ANCHOR = 64
@@ -39,6 +40,7 @@ _EXCERPT_WINDOWS = 1 << 17
 _DOCUMENT = ["id", "checksum"]
 # An excerpt is the part of a document's text that starts at byte ``origin``.
 _EXCERPT = [*_DOCUMENT, "origin"]
+_TEXTS = "id long, checksum long, origin long, text binary"
 _PIECES = "id long, checksum long, origin long, start long, end long, anchor long, occurrences int"
 _FINDINGS = "id long, checksum long, start long, end long, text binary"
 
@@ -68,10 +70,13 @@ def find_repeats(
 def remove_repeats(docs: DataFrame, window: int = WINDOW, least_words: int = 0) -> DataFrame:
     """All of ``docs``, with the runs that :func:`find_repeats` finds cut out of ``text``.
 
-    Runs of fewer than ``least_words`` words are spared. A character that a run covers in part goes
-    whole. A null text stays null.
+    With ``least_words``, runs of fewer words are spared, and every repeated string of that many
+    words goes even if it is shorter than a window. Stretches of such short words are searched again
+    for this, with the least window that they can fill; choose ``window`` so that they are rare.
+
+    A character that a run covers in part goes whole. A null text stays null.
     """
-    marked = _with_cuts(docs, whole_row(), window, PIECES_PER_ANCHOR)
+    marked = _with_cuts(docs, whole_row(), window, PIECES_PER_ANCHOR, least_words)
 
     def rest(data: Column) -> Column:
         def whole_characters(run: Column) -> Column:
@@ -89,7 +94,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, least_words: int = 0)
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_cuts(docs: DataFrame, carried: Column, window: int, pieces_per_anchor: int) -> DataFrame:
+def _with_cuts(
+    docs: DataFrame, carried: Column, window: int, pieces_per_anchor: int, least_words: int = 0
+) -> DataFrame:
     """Per document the ``carried`` column, its ``bytes`` and the runs to be ``removed``."""
     if window < 1 or pieces_per_anchor < 2:
         raise ValueError("window must be at least 1 and pieces_per_anchor at least 2")
@@ -100,22 +107,35 @@ def _with_cuts(docs: DataFrame, carried: Column, window: int, pieces_per_anchor:
         data.alias("bytes"),
         carried,
     )
-    # A very long text is searched in overlapping excerpts, each window in exactly one of them.
-    excerpt = f"substr(bytes, int(at) + 1, {_EXCERPT_WINDOWS + window - 1})"
-    texts = keyed.selectExpr(
-        *_DOCUMENT,
-        f"""inline(transform(sequence(0L, length(bytes), {_EXCERPT_WINDOWS}),
-                             at -> struct(at AS origin, {excerpt} AS text)))""",
-    )
-    cuts = store_result(
-        docs.sparkSession, "repeats", partial(_repeated_runs, texts, window, pieces_per_anchor)
-    )
-    marked = keyed.join(cuts, _DOCUMENT, "left")
+    texts = keyed.selectExpr(*_DOCUMENT, "0L AS origin", "bytes AS text")
+    search = partial(_repeated_runs, texts, window, pieces_per_anchor, least_words)
+    marked = keyed.join(store_result(docs.sparkSession, "repeats", search), _DOCUMENT, "left")
     return marked.withColumn("removed", F.coalesce("removed", F.array()))
 
 
-def _repeated_runs(excerpts: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
+def _repeated_runs(
+    texts: DataFrame, window: int, pieces_per_anchor: int, least_words: int
+) -> DataFrame:
     """The runs to remove from each document that has any."""
+    spans = _repeated_spans(texts, window, pieces_per_anchor)
+    least_bytes = 2 * least_words - 1
+    if 0 < least_bytes < window:
+        locate = partial(_dense_stretches, window=window, least_words=least_words)
+        dense = store(map_batches(texts, locate, _TEXTS), "dense")
+        spans = spans.union(_repeated_spans(dense, least_bytes, pieces_per_anchor))
+    spans = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.select(*_DOCUMENT, _merged(F.col("spans")).alias("removed"))
+
+
+def _repeated_spans(texts: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
+    """Spans, which may overlap, that cover just the repeated windows of ``texts``."""
+    # A very long text is searched in overlapping excerpts, each window in exactly one of them.
+    excerpt = f"substr(text, int(at) + 1, {_EXCERPT_WINDOWS + window - 1})"
+    excerpts = texts.selectExpr(
+        *_DOCUMENT,
+        f"""inline(transform(sequence(0L, length(text), {_EXCERPT_WINDOWS}),
+                             at -> struct(origin + at AS origin, {excerpt} AS text)))""",
+    )
     search = partial(_search_shards, window=window, pieces_per_anchor=pieces_per_anchor)
     found = []
     for level in count():
@@ -126,10 +146,33 @@ def _repeated_runs(excerpts: DataFrame, window: int, pieces_per_anchor: int) ->
         found.append(findings.where("text IS NULL"))
         excerpts = findings.where("text IS NOT NULL").selectExpr(*_DOCUMENT, "start origin", "text")
         if excerpts.isEmpty():
-            break
-    spans = reduce(DataFrame.union, found).groupBy(*_DOCUMENT)
-    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return spans.select(*_DOCUMENT, _merged(F.col("spans")).alias("removed"))
+            return reduce(DataFrame.union, found)
+
+
+def _dense_stretches(batches: Batches, window: int, least_words: int) -> Iterator[list]:
+    """Disjoint excerpts that hold every string of ``least_words`` words shorter than a window."""
+    for batch in in_portions(batches):
+        data, bounds = arrays.bytes_of(batch["text"])
+        word_starts, word_ends = word_edges(batch["text"])
+        # The shortest string with that many words has just one byte of its first and last word.
+        lasts = word_starts[least_words - 1 :] + 1
+        firsts = word_ends[: len(lasts)] - 1
+        short = lasts - firsts < window
+        firsts, lasts = firsts[short], lasts[short]
+        row = np.searchsorted(bounds, firsts, "right") - 1
+        inside = lasts <= bounds[row + 1]
+        row, firsts, lasts = row[inside], firsts[inside], lasts[inside]
+
+        starts = np.maximum(lasts - window + 1, bounds[row])
+        ends = np.minimum(firsts + window - 1, bounds[row + 1])
+        opens = starts >= np.append(0, ends)[:-1]
+        row, starts, ends = row[opens], starts[opens], ends[np.roll(opens, -1)]
+        documents = batch.select(_DOCUMENT).take(row).columns
+        yield [*documents, starts - bounds[row], _excerpts(data, starts, ends - starts)]
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
 
 
 def _shared_pieces(
@@ -231,9 +274,8 @@ def _search_shards(batches: Batches, window: int, pieces_per_anchor: int) -> Ite
         holders = np.unique(distinct, return_index=True)[1]
         holders = holders[shard["dealt"].to_numpy(zero_copy_only=False)[holders]]
         rows, starts, ends = _spans_of_rows(first, bounds, distinct[holders], window)
-        rows, lengths = holders[rows], ends - starts
-        content = data[arrays.ranges(bounds[distinct[rows]] + starts, lengths)]
-        excerpts = arrays.binary_array(content, arrays.offsets_of(lengths))
+        rows = holders[rows]
+        excerpts = _excerpts(data, bounds[distinct[rows]] + starts, ends - starts)
         yield [*_placed(shard, rows, starts, ends), excerpts]
 
 

@@ -48,17 +48,22 @@ class Words:
         return self.spellings.dictionary_encode()
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
-    """Split UTF-8 texts at ``separators``. With ``lower``, A to Z are put in lower case."""
+def word_edges(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words of UTF-8 texts start and end, counted through all the texts."""
     data, bounds = bytes_of(texts)
-    raw = data.tobytes()
-    inside = np.frombuffer(raw.translate(bytes(b not in separators for b in range(256))), bool)
-    joined = np.zeros(len(raw) + 1, bool)
+    is_letter = bytes(byte not in separators for byte in range(256))
+    inside = np.frombuffer(data.tobytes().translate(is_letter), bool)
+    joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    letters = raw.translate(bytes(range(256)).lower() if lower else None, separators)
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
+    """Split UTF-8 texts at ``separators``. With ``lower``, A to Z are put in lower case."""
+    data, bounds = bytes_of(texts)
+    starts, ends = word_edges(texts, separators)
+    letters = data.tobytes().translate(bytes(range(256)).lower() if lower else None, separators)
     spellings = binary_array(np.frombuffer(letters, np.uint8), offsets_of(ends - starts))
     return Words(spellings, np.searchsorted(starts, bounds), starts)
 

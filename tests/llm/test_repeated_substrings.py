@@ -93,5 +93,32 @@ def test_removal_keeps_valid_text_and_all_columns(spark):
     assert_same_rows(found, [(n, text, CLASHING) for n, text in enumerate(texts, 1)])
 
 
+def test_passages_of_short_words_go_though_they_fill_no_window(spark):
+    chance = random.Random(3)
+
+    def letters(words: int) -> str:
+        return " ".join(chance.choices("abcdefgh", k=words))
+
+    least, mixed, too_few = letters(50), f"{letters(40)} {prose(chance, 11)}", letters(49)
+    ordinary, very_long = prose(chance, 60), letters(70_000)
+    across_excerpts = very_long[(1 << 17) - 60 :][:121]
+    very_long = very_long.replace(across_excerpts, f"<{across_excerpts}>")
+    texts = [
+        least,
+        f"{prose(chance, 80)}1{least}2{prose(chance, 80)}",
+        f"3{mixed}4{letters(300)}5{too_few}6",
+        f"{too_few}7{prose(chance, 70)}8{ordinary}9{mixed}",
+        f"{ordinary}({across_excerpts})",
+        very_long,
+        least[:49],
+        least[49:],
+        "",
+    ]
+    cut = remove_repeats(documents(spark, enumerate(texts), 1), window=240, least_words=50)
+    repeated = "|".join((least, mixed, ordinary, across_excerpts))
+    expected = [(number, re.sub(repeated, "", text)) for number, text in enumerate(texts)]
+    assert_same_rows(cut.select("doc_id", "text"), expected)
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).collect() == []
