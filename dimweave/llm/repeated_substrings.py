@@ -342,13 +342,14 @@ def _between(data: Column, start: Column, end: Column) -> Column:
 def _without(data: Column, runs: Column) -> Column:
     """The bytes around sorted ``runs``, as a string that is not checked for valid UTF-8."""
 
-    def joined(runs: Column) -> Column:
+    def joined(data: Column, runs: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), runs.end)
         ends = F.concat(runs.start, F.array(F.length(data)))
         parts = F.zip_with(starts, ends, lambda s, e: _between(data, s, e).cast("string"))
         return F.array_join(parts, "")
 
-    return let(runs, joined)
+    # Unbound, a binary column would be copied whole for every run.
+    return let(data, lambda bound: let(runs, partial(joined, bound)))
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
