@@ -45,26 +45,33 @@ def cell_changes(writes: DataFrame) -> DataFrame:
     must be netted per period, which bounds the writes of one row. The result has a row with
     ``old_value`` and ``new_value`` for each cell and period in which they differ; null is absent.
     """
-    row = "PARTITION BY row_key, sink_table"
-    ends = {
-        "deleted_period": F.expr(
-            f"""min(IF(family IS NULL, period, NULL))
-                OVER ({row} ORDER BY period DESC, stamp DESC ROWS UNBOUNDED PRECEDING)"""
-        )
-    }
-    replaced = f"lead(period) OVER ({row}, family, qualifier ORDER BY period, stamp)"
+    # Every window has this order, so the writes are shuffled and sorted once.
+    row = "PARTITION BY row_key, sink_table ORDER BY family, qualifier, period, stamp"
+    whole_row = f"{row} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+    def of_same_cell(neighbour: str, column: str) -> str:
+        same = (f"{neighbour}({name}) OVER ({row}) <=> {name}" for name in ("family", "qualifier"))
+        return f"IF({' AND '.join(same)}, {neighbour}({column}) OVER ({row}), NULL)"
+
+    moment = "struct(period, stamp)"
+    deleted = f"array_min(filter(deletes, delete -> delete >= {moment})).period"
     spans = (
-        writes.withColumns(ends)
-        .where("family IS NOT NULL")
-        .withColumn("until", F.expr(f"least({replaced}, deleted_period, dropped_period)"))
-        .where("until IS NULL OR until > period")
-    )
-    edges = spans.selectExpr(
-        *CELL, "stack(2, period, NULL, cell_value, until, cell_value, NULL) AS (period, old, new)"
-    )
-    return (
-        edges.where("period IS NOT NULL")
-        .groupBy("row_key", "sink_table", "family", "qualifier", "period")
-        .agg(F.expr("max(old) AS old_value"), F.expr("max(new) AS new_value"))
-        .where("NOT old_value <=> new_value")
+        writes.selectExpr(
+            *(*CELL, "cell_value", "period", "stamp", "dropped_period"),
+            f"collect_list(IF(family IS NULL, {moment}, NULL)) OVER ({whole_row}) AS deletes",
+            f"{of_same_cell('lead', 'period')} AS replaced_period",
+        )
+        .withColumn("until", F.expr(f"least(replaced_period, {deleted}, dropped_period)"))
+        .where("family IS NOT NULL AND coalesce(until > period, true)")
+        .selectExpr(
+            *(*CELL, "cell_value", "period", "until"),
+            f"{of_same_cell('lag', 'until')} <=> period AS replaces",
+            f"{of_same_cell('lag', 'cell_value')} AS last_value",
+            f"{of_same_cell('lead', 'period')} <=> until AS is_replaced",
+        )
     )
+    edges = """stack(2,
+        period, IF(replaces, last_value, NULL), cell_value,
+        IF(is_replaced, NULL, until), cell_value, NULL
+    ) AS (period, old_value, new_value)"""
+    return spans.selectExpr(*CELL, edges).where("period IS NOT NULL AND NOT old_value <=> new_value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimweave import queries
 from dimweave.operators.enrichment import Lookup, look_up
+from dimweave.operators.timeline import cell_changes
 from dimweave.plans import ordered, sizing
 from dimweave.plans.chains import follow_chains
 from dimweave.plans.constants import constant_table
@@ -158,3 +159,27 @@ def test_the_log_is_read_and_parsed_once_and_meets_its_rules_without_a_shuffle(s
     assert sum("from_json" in line for line in plan.splitlines()) == 1
     assert re.search(r"BroadcastHashJoin \[source_table#\d+\], \[ruled_table", plan)
     assert not re.search("msg_key|Python|Cartesian|NestedLoop", plan)
+
+
+def test_cells_are_compared_between_periods_in_one_shuffle_and_one_sort(spark):
+    # One row's writes, each as period, qualifier and value. Without a qualifier it is a delete.
+    history = [
+        *((0, "a", "1"), (0, "b", "1"), (1, "a", "1"), (2, None, None), (2, "a", "2")),
+        *((3, "a", "3"), (3, None, None), (5, "b", "4")),
+    ]
+    writes = constant_table(
+        spark,
+        [("t", "k", write[1] and "f", stamp, 7, *write) for stamp, write in enumerate(history)],
+        "sink_table string, row_key string, family string, stamp int, dropped_period int, "
+        "period int, qualifier string, cell_value string",
+    )
+    changes = cell_changes(materialize(writes))
+    assert re.findall(r"Sort \[|Exchange", plan_of(changes)) == ["Sort [", "Exchange"]
+    assert_same_rows(
+        changes.select("period", "qualifier", "old_value", "new_value"),
+        [
+            *((0, "a", None, "1"), (0, "b", None, "1")),
+            *((2, "a", "1", "2"), (2, "b", "1", None), (3, "a", "2", None)),
+            *((5, "b", None, "4"), (7, "b", "4", None)),
+        ],
+    )
