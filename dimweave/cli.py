@@ -18,7 +18,7 @@ from dimweave.schemas import RULE_DATABASE, RULE_TABLE
 from dimweave.sinks.published import Publisher
 from dimweave.sinks.store import DimensionStore
 from dimweave.sinks.tables import TableSet
-from dimweave.sources.feeds import DataFolder, SyncFeeds
+from dimweave.sources.feeds import DataFolder, Feed, OrderGuard, SyncFeeds
 from dimweave.sources.kafka import EARLIEST, KafkaTopic, as_rule_log, parse_start
 from dimweave.sources.rule_table import read_jdbc_rules
 from dimweave.streaming import broker, offsets, taps
@@ -63,6 +63,7 @@ class _Run:
 
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark, self.options = spark, options
+        self._guards: list[OrderGuard] = []
 
     @property
     def data(self) -> DataFolder:
@@ -84,7 +85,13 @@ class _Run:
                 store.vacuum(keep)
 
         root = self.options.checkpoint + (f"/group={folder_name(group)}" if group else "")
-        return Runner(root, None if self.options.drain else self.options.interval, vacuum)
+        interval = None if self.options.drain else self.options.interval
+        return Runner(root, interval, vacuum, self._guards)
+
+    def follow(self, feed: Feed) -> DataFrame:
+        """The feed as a stream, whose order the runner guards."""
+        self._guards.append(OrderGuard(feed))
+        return feed.stream()
 
     def rule_source(self) -> tuple[str, str]:
         return self.options.rule_database, self.options.rule_table
@@ -105,13 +112,13 @@ class _Run:
         records = self.data.broker_records
         if start != EARLIEST:
             offsets.seek(destination, of_topic(records.read(), topic), start)
-        return records.stream(), topic
+        return self.follow(records), topic
 
     def rule_stream(self) -> DataFrame:
         servers, topic = self.options.kafka, self.options.rule_topic
         if servers and topic:
             return as_rule_log(KafkaTopic(self.spark, servers, topic).stream())
-        return self.data.rule_log.stream()
+        return self.follow(self.data.rule_log)
 
 
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], Sequence[str]]] = {}

@@ -20,7 +20,7 @@ class Feed:
 
     ``files_per_batch`` limits the size of a stream's batches. Files are then taken in the order of
     their modification times. A stream that needs this to be the order of their records checks so
-    when it starts.
+    when it starts, and an :class:`OrderGuard` does while it runs.
     """
 
     spark: SparkSession
@@ -53,16 +53,21 @@ class Feed:
             path = f"{parent}{slash}{{{name}}}"
         return reader.parquet(path)
 
-    def require_ordered_files(self) -> None:
+    def require_ordered_files(self, new_files: Sequence[str] = ()) -> None:
         """Raise ``ValueError`` if a record first comes after a file that reaches beyond it.
 
-        Batches of a few files each would take that record for a repeat, and lose it.
+        Batches of a few files each would take that record for a repeat, and lose it. With
+        ``new_files``, the feed is read only from their earliest record on.
         """
         records = self.read()
         is_log = "seq" in records.columns
+        place = "seq" if is_log else "msg_offset"
+        if new_files:
+            [[earliest]] = self.read_files(new_files).agg(F.min(place)).collect()
+            records = records.where(F.col(place) >= earliest)
         places = records.selectExpr(
             "0 AS lane" if is_log else "struct(topic, partition_id) AS lane",
-            "seq AS place" if is_log else "msg_offset AS place",
+            f"{place} AS place",
             "struct(_metadata.file_modification_time AS time, _metadata.file_name AS name) AS file",
         )
         earlier = "PARTITION BY lane ORDER BY file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -79,10 +84,30 @@ class Feed:
             raise ValueError(
                 f"the files of {self.path} are not in the order of their records: "
                 f"{overtaken.file.name} brings {overtaken.first} after {overtaken.reached}; "
-                "stream them without files_per_batch"
+                "stream them without files_per_batch, from a new checkpoint"
             )
 
 
+class OrderGuard:
+    """Checks the order of the files that a limited feed gains. Make it before the feed's stream.
+
+    As one of a runner's ``guards``, it stops the job before a batch can pass over their records.
+    """
+
+    def __init__(self, feed: Feed):
+        self._feed = feed
+        self._known = self._files()
+
+    def __call__(self) -> None:
+        files = self._files()
+        if new_files := files - self._known:
+            self._feed.require_ordered_files(sorted(new_files))
+        self._known = files
+
+    def _files(self) -> set[str]:
+        return set(self._feed.read().inputFiles()) if self._feed.files_per_batch else set()
+
+
 @dataclass(frozen=True)
 class SyncFeeds:
     """What a sync reads: row changes, rule changes, and the rule table as it was at start-up.

@@ -4,7 +4,7 @@ Feeds deliver in order, so one position per log or partition recognises every re
 it comes. The position is committed with the job's output; no state grows with the feed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,11 +25,13 @@ class Runner:
 
     A batch starts every ``interval``; with None a job takes what its feeds hold and stops.
     ``after_batch`` gets each batch's number once it is stored, before progress is saved.
+    ``guards`` are called before each batch, and stop the job by raising.
     """
 
     checkpoint_root: str
     interval: str | None = "10 seconds"
     after_batch: Callable[[int], None] | None = None
+    guards: Sequence[Callable[[], None]] = ()
 
     def start(
         self, job: str, stream: DataFrame, handle: Callable[[DataFrame], None]
@@ -37,6 +39,8 @@ class Runner:
         """Pass each batch of ``stream`` to ``handle``, which must cope with a repeated batch."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
+            for guard in self.guards:
+                guard()
             with scratch_scope():
                 handle(batch)
             if self.after_batch:

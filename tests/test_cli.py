@@ -58,6 +58,7 @@ def test_store_commands(spark, run, tmp_path, lines, keys):
         ("route-only STORE DRAIN", "store", sync.ROUTED_CHANGES, 3),
         ("route-topic STORE DRAIN --start 0=5", "store", broker.ROUTED_RECORDS, 1),
         ("tap OUT DRAIN --label >", "out", taps.TAPPED, 1),
+        ("tap OUT DRAIN --files-per-batch 1", "out", taps.TAPPED, 1),
         ("tap-rules OUT DRAIN", "out", taps.RULE_FEED, 1),
         ("archive OUT DRAIN --start 2025-03-03", "out", taps.ARCHIVE, 1),
     ],

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -14,8 +15,8 @@ from dimweave.plans.scratch import scratch_folder
 from dimweave.queries import settings as chosen
 from dimweave.session import settings
 from dimweave.sinks.store import DimensionStore
-from dimweave.sinks.tables import TableSet, Version
-from dimweave.sources.feeds import DataFolder, Feed, SyncFeeds
+from dimweave.sinks.tables import Table, TableSet, Version
+from dimweave.sources.feeds import DataFolder, Feed, OrderGuard, SyncFeeds
 from dimweave.streaming import broker, enrichment, merges, monitors, sync, taps
 from dimweave.streaming.runner import Runner
 from tests import made_up
@@ -185,6 +186,32 @@ def test_files_out_of_order_lose_nothing_in_a_sync_and_are_refused_elsewhere(rig
         rig.feed("change_log").stream()
 
 
+def test_files_that_come_out_of_order_stop_a_running_stream_before_it_loses_any(rig):
+    log = [change(seq, "customer", "insert", {"id": seq}) for seq in range(9)]
+    deliveries = [[[log[0], *log[2:4]]], [[]], [log[4::2], log[5::2]]]
+    rig.deliver("change_log", log[:2])
+    feed, seen = rig.feed("change_log"), Table("seen", "seq bigint")
+
+    def follow(feed: Feed, runner: Runner):
+        return runner.follow_log("copy", feed.stream(), rig.store, lambda v, b: v.append(seen, b))
+
+    def deliver_more(_: int) -> None:
+        if deliveries:
+            rig.deliver("change_log", *deliveries.pop(0))
+
+    runner = Runner(str(rig.folder / "first"), "100 milliseconds", deliver_more, [OrderGuard(feed)])
+    query = follow(feed, runner)
+    try:
+        with pytest.raises(StreamingQueryException, match="brings 5 after 8"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+    assert_same_rows(rig.store.read(seen), [(seq,) for seq in range(4)])
+
+    follow(replace(feed, files_per_batch=None), rig.runner()).awaitTermination()
+    assert_same_rows(rig.store.read(seen), [(seq,) for seq in range(9)])
+
+
 def test_a_running_sync_picks_up_new_files(rig):
     runner = Runner(str(rig.folder / "progress"), "100 milliseconds")
     query = sync.start_sync(rig.feeds(rig.rules(CUSTOMERS)), rig.store, runner)
