@@ -74,4 +74,5 @@ def cell_changes(writes: DataFrame) -> DataFrame:
         period, IF(replaces, last_value, NULL), cell_value,
         IF(is_replaced, NULL, until), cell_value, NULL
     ) AS (period, old_value, new_value)"""
-    return spans.selectExpr(*CELL, edges).where("period IS NOT NULL AND NOT old_value <=> new_value")
+    differs = "period IS NOT NULL AND NOT old_value <=> new_value"
+    return spans.selectExpr(*CELL, edges).where(differs)

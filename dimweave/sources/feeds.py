@@ -1,7 +1,7 @@
 """Feeds kept as Parquet files, which can be read whole or followed as they grow."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -53,22 +53,28 @@ class Feed:
             path = f"{parent}{slash}{{{name}}}"
         return reader.parquet(path)
 
-    def require_ordered_files(self, new_files: Sequence[str] = ()) -> None:
+    def require_ordered_files(self, known: Set[str] = frozenset()) -> set[str]:
         """Raise ``ValueError`` if a record first comes after a file that reaches beyond it.
 
-        Batches of a few files each would take that record for a repeat, and lose it. With
-        ``new_files``, the feed is read only from their earliest record on.
+        Batches of a few files each would take that record for a repeat, and lose it. New files come
+        after the ``known`` ones even if they are older, as one that was moved in may be, and the
+        feed is read only from their earliest record on. Returns the files that are known now.
         """
         records = self.read()
+        files = set(records.inputFiles())
+        if not (new_files := sorted(files - known)):
+            return files
         is_log = "seq" in records.columns
         place = "seq" if is_log else "msg_offset"
-        if new_files:
+        name, is_new = F.col("_metadata.file_name"), F.lit(True)
+        if known:
             [[earliest]] = self.read_files(new_files).agg(F.min(place)).collect()
             records = records.where(F.col(place) >= earliest)
-        places = records.selectExpr(
-            "0 AS lane" if is_log else "struct(topic, partition_id) AS lane",
-            f"{place} AS place",
-            "struct(_metadata.file_modification_time AS time, _metadata.file_name AS name) AS file",
+            is_new = name.isin([url.rpartition("/")[2] for url in new_files])
+        places = records.select(
+            F.expr("0 AS lane" if is_log else "struct(topic, partition_id) AS lane"),
+            F.col(place).alias("place"),
+            F.struct(is_new, "_metadata.file_modification_time", name.alias("name")).alias("file"),
         )
         earlier = "PARTITION BY lane ORDER BY file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         overtaken = (
@@ -86,6 +92,7 @@ class Feed:
                 f"{overtaken.file.name} brings {overtaken.first} after {overtaken.reached}; "
                 "stream them without files_per_batch, from a new checkpoint"
             )
+        return files
 
 
 class OrderGuard:
@@ -96,16 +103,11 @@ class OrderGuard:
 
     def __init__(self, feed: Feed):
         self._feed = feed
-        self._known = self._files()
+        self._known = set(feed.read().inputFiles()) if feed.files_per_batch else set()
 
     def __call__(self) -> None:
-        files = self._files()
-        if new_files := files - self._known:
-            self._feed.require_ordered_files(sorted(new_files))
-        self._known = files
-
-    def _files(self) -> set[str]:
-        return set(self._feed.read().inputFiles()) if self._feed.files_per_batch else set()
+        if self._feed.files_per_batch:
+            self._known = self._feed.require_ordered_files(self._known)
 
 
 @dataclass(frozen=True)

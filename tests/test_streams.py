@@ -212,6 +212,23 @@ def test_files_that_come_out_of_order_stop_a_running_stream_before_it_loses_any(
     assert_same_rows(rig.store.read(seen), [(seq,) for seq in range(9)])
 
 
+def test_a_late_file_cannot_pass_the_guard_with_an_old_modification_time(rig):
+    log = [change(seq, "customer", "insert", {"id": seq}) for seq in range(6)]
+    rig.deliver("change_log", log[2:4])
+    guard = OrderGuard(rig.feed("change_log"))
+
+    def move_in(name: str, records) -> None:
+        path = rig.folder / "change_log" / name
+        made_up.write_table(path, "change_log", records)
+        os.utime(path, (0, 0))
+
+    move_in("sent again.parquet", log[2:4])
+    guard()
+    move_in("held up ä 100%.parquet", log[:2])
+    with pytest.raises(ValueError, match="brings 0 after 3"):
+        guard()
+
+
 def test_a_running_sync_picks_up_new_files(rig):
     runner = Runner(str(rig.folder / "progress"), "100 milliseconds")
     query = sync.start_sync(rig.feeds(rig.rules(CUSTOMERS)), rig.store, runner)
