@@ -15,7 +15,7 @@ from dimweave.llm.language_model import score_texts, train_language_model
 from dimweave.llm.mixing import place_documents
 from dimweave.llm.near_duplicates import find_near_duplicates
 from dimweave.llm.quality_classifier import train_quality
-from dimweave.llm.repeated_substrings import find_repeats
+from dimweave.llm.repeated_substrings import PASSAGE_WORDS, find_repeats
 
 QUALITY_THRESHOLD = 0.3
 # Weights at the start, the middle and the end of training. They average 1, 2 and 3: the lightest
@@ -90,14 +90,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much of it lies in repeated 400-byte strings, and a digest of the rest."""
-    repeats = find_repeats(read_table(spark, data_dir, "documents"))
+    """Per document, how much of it lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_passage_bytes`` is how much lies in repeated passages of 50 words, which are often shorter.
+    """
+    repeats = find_repeats(read_table(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS)
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
     return repeats.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered.alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

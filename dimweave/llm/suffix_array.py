@@ -20,18 +20,19 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """For each byte of ``data``, the bytes its suffix shares with the one before it in order.
+    """For each symbol of ``data``, the symbols its suffix shares with the one before it in order.
 
-    Only suffixes that are preceded by another byte than their neighbour need comparing. Every other
-    value is one less than the value to its left.
+    Only suffixes that are preceded by another symbol than their neighbour need comparing. Every
+    other value is one less than the value to its left.
     """
-    size = len(data)
+    size, width = len(data), data.itemsize
     neighbour = np.full(size, size, np.int32)
     neighbour[suffixes[1:]] = suffixes[:-1]
-    byte_before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.int16)
-    compared = np.flatnonzero(byte_before[:size] != byte_before[neighbour])
+    before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.result_type(data, np.int16))
+    compared = np.flatnonzero(before[:size] != before[neighbour])
+    shared = _common_prefixes(data.view(np.uint8), compared * width, neighbour[compared] * width)
     match_ends = np.zeros(size, np.int32)
-    match_ends[compared] = compared + _common_prefixes(data, compared, neighbour[compared])
+    match_ends[compared] = compared + shared // width
     return np.maximum.accumulate(match_ends) - np.arange(size, dtype=np.int32)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -11,9 +12,9 @@ import pytest
 
 from dimweave.llm import queries, sql
 from dimweave.llm.licenses import BASE_NOTICES
-from tests.llm.made_up import plain_words
+from tests.llm.made_up import documents, plain_words, prose
 from tests.llm.test_language_model import tokens_of
-from tests.llm.test_repeated_substrings import repeats_by_counting
+from tests.llm.test_repeated_substrings import passages_by_counting, repeats_by_counting
 from tests.support import assert_same_rows
 
 
@@ -62,14 +63,29 @@ def test_held_out_languages_are_predicted(spark, folder):
 
 def test_repeated_bytes(spark, samples):
     smallest = str(samples / "sf0.001")
-    repeats = repeats_by_counting(list(column(smallest, "documents", "text").items()), 400)
+    rows = list(column(smallest, "documents", "text").items())
+    repeats, passages = repeats_by_counting(rows, 400), dict(passages_by_counting(rows, 50))
     expected = [
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        + (sum(end - start for start, end in passages[doc_id]), len(passages[doc_id]))
         for doc_id, size, runs, kept in repeats
     ]
     assert_same_rows(queries.repeated_bytes(spark, smallest), expected)
 
 
+def test_a_shared_passage_is_reported_though_it_is_too_short_to_be_removed(spark, tmp_path):
+    chance = random.Random(1)
+    passage = prose(chance, 51)
+    assert len(passage) < 400
+    texts = [f"{prose(chance, 90)} {passage}", f"{passage} {prose(chance, 9)}", prose(chance, 200)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_bytes(spark, str(tmp_path))
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_passage_bytes", "n_passages"),
+        [(0, 0, len(passage), 1), (1, 0, len(passage), 1), (2, 0, 0, 0)],
+    )
+
+
 def test_license_notices(spark, folder):
     expected = []
     for doc_id, text in column(folder, "documents", "text").items():

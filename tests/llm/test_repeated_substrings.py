@@ -32,6 +32,23 @@ def repeats_by_counting(rows, window):
         yield row[0], len(text), [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
+def passages_by_counting(rows, words):
+    texts = [(row[1] or "").encode() for row in rows]
+
+    def windows(text):
+        spelt, found = text.split(), list(re.finditer(rb"\S+", text))
+        for at in range(len(found) - words + 1):
+            yield b" ".join(spelt[at : at + words]), found[at].start(), found[at + words - 1].end()
+
+    counts = Counter(window for text in texts for window, _, _ in windows(text))
+    for row, text in zip(rows, texts):
+        covered = bytearray(len(text))
+        for window, start, end in windows(text):
+            if counts[window] > 1:
+                covered[start:end] = b"x" * (end - start)
+        yield row[0], [run.span() for run in re.finditer(b"x+", covered)]
+
+
 @hypothesis.settings(max_examples=300, deadline=None, derandomize=True)
 @given(_RUNS.map(b"".join) | st.binary(max_size=60))
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text):
@@ -51,6 +68,15 @@ def test_deep_recursion_and_large_alphabets():
     assert suffix_array(np.array(fibonacci)).tolist() == expected
 
 
+def test_common_prefixes_of_symbols_wider_than_a_byte():
+    text = random.Random(4).choices([0, 1, 256, 257, 65_536, 65_537], k=3000) + [0] * 5
+    data = np.array(text, np.int32)
+    suffixes = suffix_array(data)
+    ordered = [text[start:] for start in suffixes]
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *ordered], ordered)]
+    assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == shared
+
+
 def test_repeats_at_the_limit_overlapping_and_in_odd_rows(spark):
     chance = random.Random(1)
     enough, too_few, split = (prose(chance, 200) for _ in range(3))
@@ -120,5 +146,54 @@ def test_passages_of_short_words_go_though_they_fill_no_window(spark):
     assert_same_rows(cut.select("doc_id", "text"), expected)
 
 
+def test_passages_at_the_limit_respaced_across_excerpts_and_in_odd_rows(spark):
+    chance = random.Random(5)
+    enough, too_few, split = prose(chance, 50, "öl"), prose(chance, 49), prose(chance, 80).split()
+    very_long = odd_rows()[-1][1].split()
+    rows = [
+        *odd_rows(),
+        (1, f"1 {enough} 2 {too_few} 3"),
+        (2, f"{too_few} 4 " + enough.replace(" ", "\r\n\t") + "\n"),
+        (3, f"{enough}s {enough.upper()}"),
+        (4, "z " * 51),
+        (5, "y " * 50),
+        (6, prose(chance, 50) + " tick tock" * 2000),
+        (7, " ".join(split[:40])),
+        (8, " ".join(split[40:])),
+        (9, " ".join(split)),
+        (10, " ".join(very_long[(1 << 17) // 6 - 1 :][:51])),
+        (11, "x" * 140_000),
+        (12, " " * 140_000),
+    ]
+    found = find_repeats(with_clashing_columns(documents(spark, rows)), passage_words=50).collect()
+    assert_same_rows([row[:4] for row in found], repeats_by_counting(rows, 400))
+    assert_same_rows([(row.doc_id, row.passages) for row in found], passages_by_counting(rows, 50))
+
+
+def test_crowded_passages_take_further_passes_and_lose_nothing(spark):
+    chance = random.Random(6)
+    boilerplate, original = prose(chance, 9), prose(chance, 30, "жа")
+    rows = [(0, original)] * 40
+    for number in range(1, 120):
+        before, after = (" ".join(chance.choices(["a", "bb", "ö"], k=7)) for _ in range(2))
+        edited = f"{original[: chance.randrange(len(original))]}{number}"
+        rows += [(number, f"{before} {boilerplate}\n {after}"), (-number, edited)]
+    with settings(spark, _SEPARATE_SHARDS):
+        found = find_repeats(documents(spark, rows), pieces_per_anchor=6, passage_words=14)
+    assert_same_rows(found.select("doc_id", "passages"), passages_by_counting(rows, 14))
+
+
+def test_a_passage_is_whole_when_only_a_short_text_follows_it(spark):
+    passage = prose(random.Random(7), 50)
+    rows = [(1, passage), (2, passage), (3, "x" * 60)]
+    found = find_repeats(documents(spark, rows, 1), passage_words=50)
+    assert_same_rows(found.select("doc_id", "passages"), passages_by_counting(rows, 50))
+
+
+def test_no_passages_where_no_text_has_enough_words(spark):
+    found = find_repeats(documents(spark, [(1, " " * 60), (2, "long " * 49)]), passage_words=50)
+    assert_same_rows(found.select("doc_id", "passages"), [(1, []), (2, [])])
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).collect() == []
