@@ -44,6 +44,12 @@ class Spellings:
         features[arrays.ranges(offsets[1:] - trigrams, trigrams)] = hashed(3, inner, inner + 3)
         return cls(features, offsets)
 
+    @classmethod
+    def joined(cls, parts: list["Spellings"]) -> "Spellings":
+        """The words of one or more ``parts``, in their order."""
+        counts = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.features for part in parts]), arrays.offsets_of(counts))
+
     def take(self, words: np.ndarray) -> "Spellings":
         counts = self.offsets[words + 1] - self.offsets[words]
         chosen = arrays.ranges(self.offsets[words], counts)

@@ -6,6 +6,7 @@ gets a logit, and the text's logit is the log of their mean odds: one clearly to
 a long text, while faint suspicions do not add up with length. Training needs only document labels.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,9 @@ from dimweave.llm import arrays
 from dimweave.llm.corpus import doc_id, store
 from dimweave.llm.gru import AttentiveGru
 from dimweave.llm.spelling import FEATURE_BITS, Spellings
-from dimweave.llm.tasks import per_text, utf8
+from dimweave.llm.tasks import Batches, map_batches, per_text, utf8
 from dimweave.llm.training import EXAMPLE_BYTES, Adam, labelled_texts, sample_per_label, sigmoid
-from dimweave.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from dimweave.llm.words import NOT_ALPHANUMERIC, split_words
 from dimweave.plans.scratch import scratch_scope
 
 THRESHOLD = 0.5
@@ -29,7 +30,7 @@ SAMPLE_BYTES = 8 << 20
 
 _LONGEST_AFFIX = 7
 _EMBEDDING, _HIDDEN = 8, 8
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _BYTES_AT_ONCE = 512, 1 << 17
 _FEWEST_STEPS, _MOST_STEPS = 60, 120
 _TEXTS_PER_LABEL, _UNFAMILIAR_TEXTS, _WINDOWS_PER_STEP = 16, 1, 96
 _LONG_TEXT_WORDS = 2000
@@ -70,6 +71,17 @@ class ToxicityModel:
     embeddings: np.ndarray
     network: AttentiveGru
 
+    @classmethod
+    def untrained(cls, random: np.random.Generator) -> "ToxicityModel":
+        """A model that finds nothing toxic."""
+        network = AttentiveGru.untrained(_EMBEDDING, _HIDDEN, random)
+        network.bias[:] = -2
+        return cls(np.zeros((1 << FEATURE_BITS, _EMBEDDING), np.float32), network)
+
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        return [self.embeddings, *self.network.parameters]
+
     def judge(self, texts: pa.Array) -> pa.Array:
         """Per text its score, its number of windows, and the first word of the worst of them."""
         words = split_words(texts, NOT_ALPHANUMERIC)
@@ -118,36 +130,43 @@ def train_toxicity(
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels are left out, and 1 wins where
     a document has both. Unless there are examples of both labels, the model finds nothing toxic.
+
+    A task fits that bounded sample. Only the parameters, whose size is fixed, are collected.
     """
     known = labelled_texts(docs, labels, most_examples)
     known = known.select("doc_id", "label", utf8(F.col("text")).alias("text"))
     with scratch_scope():
         cost = F.length("text") + EXAMPLE_BYTES
-        table = sample_per_label(store(known, "labelled"), cost, sample_bytes).toArrow()
-    table = table.sort_by("draw")
-    return fit_toxicity(table["text"].combine_chunks(), table["label"].to_numpy())
+        sample = sample_per_label(store(known, "labelled"), cost, sample_bytes)
+        sample = sample.repartition(1).sortWithinPartitions("draw").select("text", "label")
+        fitted = map_batches(sample, _fit_parameters, "number int, values binary").toArrow()
+    model = ToxicityModel.untrained(np.random.default_rng(0))
+    for number, values in zip(fitted["number"].to_pylist(), fitted["values"], strict=True):
+        model.parameters[number].flat = np.frombuffer(values.as_buffer(), np.float32)
+    return model
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Lower the cross-entropy of batches that hold equally many texts of each label."""
     random = np.random.default_rng(0)
-    network = AttentiveGru.untrained(_EMBEDDING, _HIDDEN, random)
-    model = ToxicityModel(np.zeros((1 << FEATURE_BITS, _EMBEDDING), np.float32), network)
-    network.bias[:] = -2
-    words = split_words(texts, NOT_ALPHANUMERIC)
-    classes = [np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True)]
+    model = ToxicityModel.untrained(random)
+    words, counts = _encoded_words(texts)
+    classes = [np.flatnonzero((toxic == label) & (counts > 0)) for label in (False, True)]
     if not all(map(len, classes)):
         return model
 
-    all_spellings = Spellings.of(words.vocabulary, _LONGEST_AFFIX)
-    model.embeddings[:, 0] = _evidence(words, all_spellings, toxic)
-    optimiser = Adam(network.parameters)
+    all_ids, offsets = words.indices.to_numpy(), arrays.offsets_of(counts)
+    all_spellings = Spellings.joined(
+        [Spellings.of(words.dictionary[part], _LONGEST_AFFIX) for part in _parts(words.dictionary)]
+    )
+    model.embeddings[:, 0] = _evidence(np.split(all_ids, offsets[1:-1]), all_spellings, toxic)
+    optimiser = Adam(model.network.parameters)
     # Few examples get few steps, or they would be learnt by heart.
     steps = np.clip(2 * min(map(len, classes)), _FEWEST_STEPS, _MOST_STEPS)
-    batches = np.hstack([_draw(random, own, words.counts[own], steps) for own in classes])
+    batches = np.hstack([_draw(random, own, counts[own], steps) for own in classes])
     for step, batch in enumerate(batches):
-        windows = Windows.over(words.offsets[batch], words.counts[batch])
-        vocabulary, ids = np.unique(words.ids[windows.places], return_inverse=True)
+        windows = Windows.over(offsets[batch], counts[batch])
+        vocabulary, ids = np.unique(all_ids[windows.places], return_inverse=True)
         spellings = all_spellings.take(vocabulary)
         # Some clean texts lose all their words, which teaches that unfamiliar text is harmless.
         vectors = np.pad(spellings.embed(model.embeddings), ((0, 0), (0, 1)))
@@ -157,7 +176,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         # Nearly all of the gradient lies in a few windows, so only those are traced back.
         steepest = np.argsort(-np.abs(slopes))[:_WINDOWS_PER_STEP]
         inputs, present = windows.inputs(vectors, ids, steepest)
-        gradients, to_inputs = network.gradients(inputs, present, slopes[steepest])
+        gradients, to_inputs = model.network.gradients(inputs, present, slopes[steepest])
         by_word = arrays.sum_by(ids[:, steepest][present], to_inputs[:, present], vectors.shape[1])
         rows, gradient = spellings.table_gradient(by_word[:, :-1])
         pace = min(1.0, 2 * (1 - step / steps))
@@ -166,6 +185,30 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return model
 
 
+def _fit_parameters(batches: Batches) -> Iterator[list]:
+    """One row for each parameter of the model that fits all the examples, if there are any."""
+    if examples := list(batches):
+        sample = pa.concat_batches(examples)
+        model = fit_toxicity(sample["text"], sample["label"].to_numpy(zero_copy_only=False))
+        for number, values in enumerate(model.parameters):
+            yield [[number], [values.tobytes()]]
+
+
+def _encoded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words as places in one vocabulary, and the number of words in each text."""
+    spellings, counts = [], np.zeros(len(texts), np.int64)
+    for part in _parts(texts):
+        words = split_words(texts[part], NOT_ALPHANUMERIC)
+        spellings.append(words.spellings)
+        counts[part] = words.counts
+    return pa.chunked_array(spellings, pa.binary()).dictionary_encode().combine_chunks(), counts
+
+
+def _parts(values: pa.Array) -> Iterator[slice]:
+    """Small parts, since splitting and hashing take some tens of times the bytes that they read."""
+    return arrays.portions(arrays.bytes_of(values)[1], _BYTES_AT_ONCE)
+
+
 def _draw(
     random: np.random.Generator, texts: np.ndarray, lengths: np.ndarray, steps: int
 ) -> np.ndarray:
@@ -181,14 +224,14 @@ def _slopes(odds: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray
     return (errors[text] * odds / totals[text]).astype(np.float32)
 
 
-def _evidence(words: Words, spellings: Spellings, toxic: np.ndarray) -> np.ndarray:
+def _evidence(texts: list[np.ndarray], spellings: Spellings, toxic: np.ndarray) -> np.ndarray:
     """A starting value for each feature: its log-count ratio, as far as chance cannot explain it.
 
     A toxic text may have two telling words among thousands. Starting from these values, the network
     needs far fewer examples and steps to find them than from noise.
     """
     texts_with = np.zeros((2, 1 << FEATURE_BITS))
-    for label, ids in zip(toxic, np.split(words.ids, words.offsets[1:-1]), strict=True):
+    for label, ids in zip(toxic, texts, strict=True):
         texts_with[int(label), spellings.take(ids).features] += 1
     shares = texts_with.sum(axis=1, keepdims=True) / texts_with.sum()
     lift = np.log((texts_with + shares) / ((texts_with.sum(axis=0) + 1) * shares))

@@ -4,8 +4,9 @@ import random
 
 import corpus_pipeline
 from dimweave.plans.constants import constant_table
+from dimweave.session import settings
 from tests.llm.made_up import CLASHING, documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, peak_bytes
 
 
 def write_folder(spark, folder, docs, labels=(), items=()) -> str:
@@ -46,6 +47,21 @@ def test_planted_cases_go_and_clean_and_odd_documents_stay(spark, tmp_path):
     assert all(use.n_chars == len(use.text) and use[5:-2] == CLASHING for use in uses)
 
 
+def test_training_on_a_remote_folder_costs_the_caller_little_memory(spark, tmp_path):
+    chance = random.Random(2)
+    # The insults are made up for the test, and the other words are random hexadecimal digits.
+    rows = [(n, chance.randbytes(600).hex(" ", 6) + " grolb fnurz" * (n % 2)) for n in range(2000)]
+    write_folder(spark, tmp_path, documents(spark, rows), [(n, 1, n % 2) for n, _ in rows])
+
+    def keep_clean_texts() -> None:
+        docs = spark.read.parquet("viewfs://store/corpus/documents.parquet")
+        kept = corpus_pipeline.filter_toxicity(spark, docs, "viewfs://store/corpus")
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 2000, 2))
+
+    with settings(spark, {"fs.viewfs.mounttable.store.link./corpus": tmp_path.as_uri()}):
+        assert peak_bytes(keep_clean_texts) < 64 << 20
+
+
 def test_no_documents(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents(spark, []))
     assert corpus_pipeline.run(spark, folder).collect() == []

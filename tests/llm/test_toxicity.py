@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dimweave.llm import toxicity
 from dimweave.llm.gru import AttentiveGru
 from dimweave.plans.constants import constant_table
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, peak_bytes
 
 
 def corpus(chance: random.Random, count: int, endings: list[str]) -> list[tuple]:
@@ -75,6 +76,21 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_stay(spark, model):
     assert_same_rows(toxicity.drop_toxic(docs, model), docs.where("NOT doc_id <=> 1"))
 
 
+def test_a_large_vocabulary_is_fitted_in_little_memory():
+    chance = random.Random(4)
+    texts = pa.array([chance.randbytes(600).hex(" ", 6).encode() for _ in range(2000)])
+    peak = peak_bytes(lambda: toxicity.fit_toxicity(texts, np.arange(len(texts)) % 2 == 0))
+    assert peak < 30 * texts.nbytes
+
+
+def test_reading_examples_in_parts_does_not_change_the_model(monkeypatch):
+    texts = pa.array([b"", *(text.encode() for _, text in corpus(random.Random(5), 50, [""])), b""])
+    toxic = np.arange(len(texts)) % 5 == 1
+    whole = toxicity.fit_toxicity(texts, toxic)
+    monkeypatch.setattr(toxicity, "_BYTES_AT_ONCE", 100)
+    np.testing.assert_equal(toxicity.fit_toxicity(texts, toxic).parameters, whole.parameters)
+
+
 def test_no_documents(spark):
     untrained = toxicity.train_toxicity(documents(spark, []), labels(spark, []))
     assert toxicity.score_toxicity(documents(spark, []), untrained).collect() == []

@@ -1,5 +1,6 @@
 """Comparing results and plans."""
 
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -60,3 +61,13 @@ def rows_shuffled(collected: DataFrame) -> int:
         return own + sum(below(children.apply(place)) for place in range(children.size()))
 
     return below(collected._jdf.queryExecution().executedPlan())
+
+
+def peak_bytes(work) -> int:
+    """The most memory that Python and numpy hold for ``work()`` in this process."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
