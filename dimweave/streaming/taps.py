@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -102,17 +102,18 @@ def start_dropping_retries(change_log: DataFrame, out: TableSet, runner: Runner)
     that has lost it remembers only what the log still holds.
     """
     content = "concat(coalesce(concat(length(msg_key), ':', msg_key), '-'), payload)"
-    records = change_log.where("payload != ''").withColumn(
-        "fingerprint", F.expr(f"unhex(sha2({content}, 256))")
-    )
-    first_seqs = records.groupBy("fingerprint").agg(F.expr("min(seq) AS seq"))
+    fingerprint = F.expr(f"unhex(sha2({content}, 256))").alias("fingerprint")
+    records = change_log.where("payload != ''")
+    first_seqs = records.groupBy(fingerprint).agg(F.expr("min(seq) AS seq")).select("seq")
 
     def write(version: Version, batch: DataFrame) -> None:
         # Every batch must be computed, and just once, for the state to take it in.
-        if (new := new_log_records(version, materialize(batch, "batch"))) is not None:
+        seen = Observation()
+        stored = materialize(batch.observe(seen, F.expr("max(seq) AS last")), "batch")
+        if (new := new_log_records(version, stored, seen.get["last"])) is not None:
             firsts = new.where("payload IS NULL").select("seq")
-            copies = once_each(new.where("payload IS NOT NULL"))
-            version.append(CLEAN_LOG, copies.join(firsts, "seq", "left_semi"))
+            kept = once_each(new.where("payload IS NOT NULL")).join(firsts, "seq", "left_semi")
+            version.append(CLEAN_LOG, kept.withColumn("fingerprint", fingerprint))
 
     spark = change_log.sparkSession
     with settings(spark, {STATE_PROVIDER: spark.conf.get(STATE_PROVIDER, ROCKS_DB)}):

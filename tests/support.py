@@ -4,7 +4,8 @@ import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 # Limits so low that a few rows take the plans meant for very large and skewed input, in a session
 # whose defaults the library must not depend on.
@@ -63,6 +64,15 @@ def rows_shuffled(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def rows_scanned(spark: SparkSession, query: StreamingQuery) -> int:
+    """How many rows a stream that has ended read from files, its own scratch tables included."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def peak_bytes(work) -> int:
     """The most memory that Python and numpy hold for ``work()`` in this process."""
     tracemalloc.start()

@@ -3,6 +3,7 @@
 import os
 import random
 from dataclasses import replace
+from hashlib import sha256
 from itertools import count
 from pathlib import Path
 
@@ -28,7 +29,7 @@ from tests.brute_force import (
     sync_results,
 )
 from tests.made_up import change, rule_event
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_scanned
 
 CUSTOMERS = ("customer", "dim_customer", "info", "id,name", "id")
 _SCHEMAS = {
@@ -434,6 +435,41 @@ def test_dropping_retries(rig, log, odd):
     )
 
 
+def test_dropping_retries_does_not_read_a_batch_for_its_position(rig):
+    rig.deliver("change_log", [made_up.record(seq, f"change {seq}") for seq in range(100)])
+    log = rig.feed("change_log").stream()
+    query = taps.start_dropping_retries(log, rig.store, rig.runner())
+    query.awaitTermination()
+
+    assert rig.store.checkout().state["position"] == 99
+    # The records and their first seqs, each once from the feed and once from the stored batch.
+    assert 100 <= rows_scanned(rig.spark, query) <= 400
+
+
+def test_dropping_retries_of_odd_records_and_batches_without_news(rig):
+    def record(seq, key, payload):
+        return seq, made_up.START, key, payload
+
+    # Records made up for the test; none of the payloads is JSON.
+    firsts = [record(-2, None, "a"), record(-1, "", "a"), record(0, "k", "a")]
+    empty = [record(1, "k", None), record(2, None, "")]
+    late = record(3, "k", " a")
+    retries = [record(4, None, "a"), record(5, "k", " a")]
+    rig.deliver("change_log", [], firsts * 2, empty, [*retries, late, late], firsts)
+    log, positions = rig.feed("change_log").stream(), []
+    runner = replace(
+        rig.runner(),
+        after_batch=lambda _: positions.append(rig.store.checkout().state.get("position")),
+    )
+    taps.start_dropping_retries(log, rig.store, runner).awaitTermination()
+
+    assert positions == [None, 0, 0, 5, 5]
+    contents = zip([*firsts, late], [b"-a", b"0:a", b"1:ka", b"1:k a"])
+    assert_same_rows(
+        rig.store.read(taps.CLEAN_LOG), [(*row, sha256(text).digest()) for row, text in contents]
+    )
+
+
 def test_small_batches_do_not_read_all_that_is_remembered(rig, monkeypatch):
     many = [change(seq, "customer", "insert", {"id": seq, "name": "a"}) for seq in range(400)]
     retries = ([made_up.record(400 + n, many[n][3])] for n in range(10))
