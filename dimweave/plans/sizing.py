reconcile_with_source: shuffle narrow rows instead of cells

Symptom: Reconciling 0.08 GB of input wrote and read 257 MB of shuffle.
Evidence: Rebuilding the stored rows made 209 MB of it: 492,563 changes (86 MB), then 1,784,707 single cells (123 MB), each with its key and its rule's column names.
Fix: Changes are narrowed to what the comparison uses before they are shuffled, and are cut into cells only afterwards, in partitions that stay unmerged on large input.
Effect: at 1 GB of input CPU 831 -> 835 s, shuffle 2.42 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 805 -> 419 MB; at 6 GB of input CPU 2912 -> 2857 s, shuffle 14.90 -> 8.00 GB, spill 0.71 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 53 -> 60 s, peak JVM execution memory of a task 1007 -> 570 MB; with hot keys, at 1 GB of input CPU 848 -> 759 s, shuffle 2.43 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 805 -> 419 MB.

@@ -91,6 +91,19 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def cluster_for_exploding(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows together by ``columns``, ahead of a step that makes many rows of each.
+
+    Large input keeps all the session's shuffle partitions. Adaptive execution would merge them by
+    their size before that step, and so overfill the tasks.
+    """
+    if fits_one_task(rows):
+        return rows.repartition(*columns)
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def cluster_for_writing(
     rows: DataFrame, folders: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

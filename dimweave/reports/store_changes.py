@@ -12,7 +12,7 @@ from dimweave.operators import dumps, routing, timeline
 from dimweave.operators.lifecycle import table_actions, target_lifetimes
 from dimweave.operators.rules import rule_versions
 from dimweave.plans.latest import latest
-from dimweave.plans.sizing import broadcast_if_small, gather_if_small, pin
+from dimweave.plans.sizing import broadcast_if_small, cluster_for_exploding, gather_if_small, pin
 from dimweave.schemas import BY_SOURCE_ROW, CELL, SOURCE_ROW
 
 
@@ -129,23 +129,36 @@ def _stored_at(inputs: SyncInputs, reads: DataFrame) -> DataFrame:
     [[last_read]] = gather_if_small(reads).selectExpr("max(seq)").collect()
     mutations = inputs.mutations(up_to(last_read))
     seen = mutations.join(checks, "sink_table").where(f"seq <= read_seq AND {lasts}")
-    check = ("checked_table", "checked_family", "checked_columns")
-    writes = cell_ops.to_writes(cell_ops.net_mutations(seen, ["checked_table"]), *check)
-    stored = inputs.initial_writes().join(checks, "sink_table").where(lasts).select(*writes.columns)
-    listed = (
-        writes.union(stored)
-        .withColumns(
-            {
-                "place": F.expr("array_position(checked_columns, qualifier)"),
-                "width": F.expr("size(checked_columns)"),
-            }
-        )
-        .where("family IS NULL OR family = checked_family AND place > 0")
+    net = cell_ops.net_mutations(_narrow_to_check(seen), ["checked_table"])
+    stored = inputs.initial_writes().join(checks, "sink_table").where(lasts)
+    as_puts = stored.selectExpr(
+        "*", "'put' AS kind", "array(qualifier) AS qualifiers", "array(cell_value) AS cell_values"
     )
+    both = net.unionByName(_narrow_to_check(as_puts), allowMissingColumns=True)
+    # Puts are cut into cells only after the shuffle, where each cell would repeat its row's key.
+    row = ("row_key", "sink_table", "checked_table")
+    writes = cell_ops.to_writes(cluster_for_exploding(both, *row), "checked_table", "width")
     return (
-        cell_ops.visible_cells(listed, ["checked_table"])
-        .groupBy("row_key", "sink_table", "checked_table", "width")
-        .agg(F.expr("sort_array(collect_list(struct(place, cell_value))) AS cells"))
+        cell_ops.visible_cells(writes.where("family IS NULL OR qualifier > 0"), ["checked_table"])
+        .groupBy(*row, "width")
+        .agg(F.expr("sort_array(collect_list(struct(qualifier, cell_value))) AS cells"))
         .where("size(cells) = width")
         .selectExpr("checked_table AS source_table", "row_key", "cells.cell_value AS actual")
     )
+
+
+def _narrow_to_check(mutations: DataFrame) -> DataFrame:
+    """The deletes, and the puts that write a checked column, in a form that is cheap to shuffle.
+
+    Each qualifier becomes its place among the ``width`` checked columns, or 0 if it has none. The
+    stamp becomes its position, which is enough to order the changes of one log.
+    """
+    is_checked = "family = checked_family AND arrays_overlap(qualifiers, checked_columns)"
+    places = "transform(qualifiers, name -> int(array_position(checked_columns, name)))"
+    return mutations.where(f"kind = 'delete' OR {is_checked}").withColumns(
+        {
+            "qualifiers": F.expr(places),
+            "width": F.expr("size(checked_columns)"),
+            "stamp": F.col("stamp.position"),
+        }
+    )

@@ -16,7 +16,8 @@ from dimweave.plans.constants import constant_table
 from dimweave.plans.latest import latest
 from dimweave.plans.scratch import materialize, scratch_folder, scratch_scope
 from dimweave.session import settings
-from tests.support import AS_IF_HUGE, assert_same_rows, plan_of
+from tests import made_up
+from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, rows_shuffled
 
 LOOKS = {
     "last": ordered.last_before("rare"),
@@ -120,6 +121,17 @@ def test_only_checked_sizes_are_broadcast(spark, skewed):
         assert sizing.gather_if_small(skewed) is skewed
 
 
+def test_partitions_that_are_yet_to_be_exploded_are_merged_only_for_small_input(spark, skewed):
+    def partitions() -> int:
+        return sizing.cluster_for_exploding(skewed, "seq").rdd.getNumPartitions()
+
+    assert partitions() == 1
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "5"}):
+        assert partitions() == 5
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "9"}):
+            assert partitions() == 9
+
+
 def test_pinning_keeps_all_rows_beyond_its_limit(skewed):
     assert sizing.pin(skewed).count() == 30_000
 
@@ -161,6 +173,22 @@ def test_the_log_is_read_and_parsed_once_and_meets_its_rules_without_a_shuffle(s
     assert not re.search("msg_key|Python|Cartesian|NestedLoop", plan)
 
 
+def test_reconciling_shuffles_whole_rows_and_only_for_the_tables_they_bear_on(spark, tmp_path):
+    folder = made_up.write_folder(
+        tmp_path,
+        startup_rules=[
+            ("partner", "dim_partner", "info", "id,a,b,c,d,e,f,g,h,i", "id"),
+            ("rating", "dim_partner", "risk", "id,grade", "id"),
+        ],
+        change_log=[made_up.change(seq, "partner", "insert", {"id": seq}) for seq in range(100)],
+        source_dump=[(100, "east", table, '{"id":0}') for table in ("partner", "rating")],
+    )
+    findings = queries.by_name()["reconcile_with_source"](spark, folder)
+    assert len(findings.collect()) == 100
+    # Each row goes to the changes of its key, to its stored cells, and to its row of the dump.
+    assert rows_shuffled(findings) <= 3 * 100 + 2
+
+
 def test_cells_are_compared_between_periods_in_one_shuffle_and_one_sort(spark):
     # One row's writes, each as period, qualifier and value. Without a qualifier it is a delete.
     history = [
