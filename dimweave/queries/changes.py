parse_changes: drop repeated records before parsing

Symptom: Parsing a log of 0.07 GB wrote and read 225 MB of shuffle.
Evidence: The one shuffle, which removes repeated records, came after the parser and carried 994,991 rows with both images laid out as name and value pairs.
Fix: Repeated records are removed first, so that only seq and the raw payload are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 632 s, shuffle 2.30 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2907 -> 2791 s, shuffle 13.85 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 647 -> 631 s, shuffle 2.30 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -8,6 +8,7 @@ from dimweave.functions.text import folder_column
 from dimweave.operators import cells, changes, history, logs, routing, rules, topics
 from dimweave.operators.lifecycle import target_lifetimes
 from dimweave.plans.latest import once_each
+from dimweave.plans.sizing import spread
 from dimweave.queries.support import (
     fixed_rule_mutations,
     history_of,
@@ -31,15 +32,16 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty record of the log with its header and both row images as exact texts."""
     records = DataFolder(spark, data_dir).change_log.read().where("payload != ''")
-    return once_each(
-        changes.parse_both_images(records).selectExpr(
-            "seq",
-            "kind = 'bad_json' AS bad_json",
-            *_HEADER,
-            "source_time",
-            f"{sorted_pairs('data')} AS data_fields",
-            f"{sorted_pairs('old')} AS old_fields",
-        )
+    # Copies go before parsing, as a payload is smaller to shuffle than its fields. A small log is
+    # spread over the cores in that same shuffle.
+    distinct = once_each(spread(records, "seq"))
+    return changes.parse_both_images(distinct).selectExpr(
+        "seq",
+        "kind = 'bad_json' AS bad_json",
+        *_HEADER,
+        "source_time",
+        f"{sorted_pairs('data')} AS data_fields",
+        f"{sorted_pairs('old')} AS old_fields",
     )
 
 

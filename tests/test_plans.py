@@ -173,6 +173,14 @@ def test_the_log_is_read_and_parsed_once_and_meets_its_rules_without_a_shuffle(s
     assert not re.search("msg_key|Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"], ids=["unspread", "spread"])
+def test_changes_are_shuffled_once_and_parsed_afterwards(spark, samples, scale):
+    plan = plan_of(queries.by_name()["parse_changes"](spark, str(samples / scale)))
+    after, before = plan.split("Exchange")
+    assert "from_json" in after and "from_json" not in before
+    assert not re.search("msg_key|arrived_at", plan)
+
+
 def test_reconciling_shuffles_whole_rows_and_only_for_the_tables_they_bear_on(spark, tmp_path):
     folder = made_up.write_folder(
         tmp_path,
